@@ -8,8 +8,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space and the four ASCII separators; U+3000 is the last of them.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Unicode white space and the four ASCII separators. Spark's own trim knows only the space.
+_WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
 # Cell texts that spreadsheet and statistics tools write for a missing value.
 NULL_WORDS = (
@@ -45,13 +45,13 @@ _NOT_ALPHANUMERIC = "[^a-z0-9]+"
 
 def trim_text(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s)^[{_WHITE_SPACE}]*+(.*[^{_WHITE_SPACE}])?", 1)
 
 
 def clean_label(text: Column) -> Column:
     """Trim and lower-case. Accents and inner spaces stay; white space alone becomes ``''``."""
     # Most labels start and end with a visible ASCII character. Comparing two bytes spares them
-    # the trim, which allocates for every character it looks at.
+    # the regular expression.
     last_byte = F.substring(text.cast("binary"), -1, 1)
     unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
     return F.lower(F.when(unpadded, text).otherwise(trim_text(text)))

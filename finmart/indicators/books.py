@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,8 @@ from finmart.model import INVOICE, RECEIVABLES, REGISTER_SHEET, Fact, Sheet
 from finmart.operators.cleaning import normalize_table
 from finmart.operators.grain import complete_rows, current_rows, drop_null_keys, newest_per_key
 from finmart.operators.lookup import with_member
-from finmart.runtime import spread
 from finmart.sources.sheets import read_sheet
-from finmart.warehouse.staging import STAGING_PREFIX
+from finmart.warehouse.staging import STAGING
 from finmart.warehouse.store import Snapshot
 from finmart.warehouse.views import fact_view
 
@@ -73,7 +73,7 @@ class SheetBooks(Books):
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, policy: Policy = Policy()) -> SheetBooks:
-        return cls(spark, lambda sheet: spread(read_sheet(spark, folder, sheet), "row_id"), policy)
+        return cls(spark, partial(read_sheet, spark, folder), policy)
 
     def versions(self, fact: Fact) -> DataFrame:
         """Every delivered row with a complete grain; unlike a warehouse, sheets keep them all."""
@@ -100,8 +100,7 @@ class WarehouseBooks(Books):
         return fact_view(self._snapshot, fact)
 
     def register_entries(self) -> DataFrame:
-        table = STAGING_PREFIX + REGISTER_SHEET.name
-        return self._snapshot.table(table, empty=REGISTER_SHEET.schema)
+        return self._snapshot.table(STAGING.table(REGISTER_SHEET.name), empty=REGISTER_SHEET.schema)
 
     def totals(self, fact: Fact, *by: str) -> DataFrame:
         """Sum by ids first and look up labels afterwards, so no join sees the fact's rows."""

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from finmart.functions.dates import parse_timestamp
 from finmart.functions.text import clean_label, standard_name_of
 from finmart.model import LINEAGE, PROVENANCE, TIME
-from finmart.operators.frames import all_of
+from finmart.operators.frames import all_of, column_named
 
 # Portuguese for "date". Any name that contains it marks a date column, "metadata" too.
 DATE_WORD = "data"
@@ -60,7 +60,7 @@ def normalize_table(
         if is_date_column(field.name) if date_columns is None else field.name in date_columns:
             cleaned[field.name] = _as_timestamp(field, day_first)
         elif isinstance(field.dataType, T.StringType):
-            cleaned[field.name] = clean_label(_column(field))
+            cleaned[field.name] = clean_label(column_named(field.name))
     return rows.withColumns(cleaned)
 
 
@@ -79,13 +79,8 @@ def standardize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
-def _column(field: T.StructField) -> Column:
-    """The field as a column; delivered headers may contain dots and backticks."""
-    return F.col("`{}`".format(field.name.replace("`", "``")))
-
-
 def _is_empty(field: T.StructField) -> Column:
-    column = _column(field)
+    column = column_named(field.name)
     if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
         return column.isNull() | F.isnan(column)
     return column.isNull()
@@ -93,7 +88,7 @@ def _is_empty(field: T.StructField) -> Column:
 
 def _as_timestamp(field: T.StructField, day_first: bool) -> Column:
     if isinstance(field.dataType, T.StringType):
-        return parse_timestamp(_column(field), day_first)
+        return parse_timestamp(column_named(field.name), day_first)
     if isinstance(field.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return _column(field).cast(TIME)
+        return column_named(field.name).cast(TIME)
     return F.lit(None).cast(TIME)

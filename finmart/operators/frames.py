@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -44,6 +44,20 @@ def subtotals(
     )
 
 
+def window_by(*keys: str) -> WindowSpec:
+    """``Window.partitionBy(keys)``, but faster to sort for.
+
+    Spark sorts by an 8-byte prefix of the first key and compares whole rows on ties. Days and
+    labels tie all the time; a hash of all keys in front of them hardly ever does.
+    """
+    return Window.partitionBy(F.hash(*keys), *keys)
+
+
+def column_named(name: str) -> Column:
+    """The column of exactly this name; delivered headers may contain dots and backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every condition holds, or there is none."""
     return reduce(operator.and_, conditions, F.lit(True))

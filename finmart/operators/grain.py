@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finmart.functions.dates import time_literal
 from finmart.model import LINEAGE, PROVENANCE, RECENCY, Fact, Link
-from finmart.operators.frames import all_of
+from finmart.operators.frames import all_of, window_by
 
 
 def link_value(link: Link) -> Column:
@@ -75,7 +75,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     Spark applies a rank-1 filter on both sides of the shuffle, so each map task sends one row
     per key, however many copies a hot key has.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rank = F.row_number().over(window_by(*keys).orderBy(*order))
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 

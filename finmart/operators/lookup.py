@@ -28,12 +28,12 @@ def with_id(rows: DataFrame, link: Link, members: Members) -> DataFrame:
     if link.is_date:
         rows = rows.where(F.col(link.name).isNotNull()) if link.required else rows
         return rows.withColumn(link.id_column, date_key(F.col(link.name)))
-    return rows.join(_in_role(members, link), link.name, "inner" if link.required else "left")
+    return rows.join(in_role(members, link), link.name, "inner" if link.required else "left")
 
 
 def with_member(rows: DataFrame, link: Link, members: Members) -> DataFrame:
     """Add the day or label that a stored id stands for, losing no row."""
-    return rows.join(_in_role(members, link), link.id_column, "left")
+    return rows.join(in_role(members, link), link.id_column, "left")
 
 
 def with_verdict(rows: DataFrame, fact: Fact, members: Members) -> DataFrame:
@@ -49,7 +49,7 @@ def with_verdict(rows: DataFrame, fact: Fact, members: Members) -> DataFrame:
     return judged.select(*rows.columns, "complete", accepted.alias("accepted"))
 
 
-def _in_role(members: Members, link: Link) -> DataFrame:
+def in_role(members: Members, link: Link) -> DataFrame:
     """A dimension under the link's names, so that one fact can use it more than once."""
     return members(link.dimension).select(
         F.col(link.dimension.id_column).alias(link.id_column),

@@ -5,32 +5,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WILDCARD = "?"
+from finmart.operators.frames import window_by
+
 _DIGEST_LENGTH = 64
 
 
 def compact(text: Column) -> Column:
     """Short texts as they are and long ones as their SHA-256 digest, to bound a key's size."""
-    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
 
 
 def one_edit_links(names: DataFrame) -> DataFrame:
     """Links that connect all names within one inserted, deleted or replaced character.
 
     ``names`` has one column of distinct texts over a-z and 0-9; links join their
-    :func:`compact` forms. Each name is written with a wildcard over and before each position.
-    Two names share such a pattern exactly if they are one edit apart, and at most 37 can: one
-    per character in the wildcard's place and one without. Linking them to the least of them
-    connects the same names as all their pairs would.
+    :func:`compact` forms. Each name is listed whole and with each character left out. A name
+    is then linked to a whole name that equals such a stub, or else to the least name that gives
+    the same stub at the same position. That connects the same names as all their pairs would.
+    No stub is hot: at most 36 names per position can give it.
     """
-    name, position = F.col(names.columns[0]), F.col("_position")
-    patterns = [compact(F.overlay(name, F.lit(_WILDCARD), position, width)) for width in (0, 1)]
-    return (
-        names.withColumn("_key", compact(name))
-        .withColumn("_position", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
-        .select("_key", F.explode(F.array(*patterns)).alias("pattern"))
-        .groupBy("pattern")
-        .agg(F.collect_set("_key").alias("alike"))
-        .where(F.size("alike") > 1)
-        .select(F.array_min("alike").alias("name"), F.explode("alike").alias("other"))
+    # Every character is one byte, and bytes are cut without walking the text.
+    name, position = F.col(names.columns[0]).cast("binary"), F.col("position")
+    stub = F.overlay(name, F.lit(b""), position, 1).cast("string")
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stubs = (
+        # Spark would size these tasks by their input, which the stubs multiply many times.
+        names.repartition(tasks, *names.columns)
+        .withColumn("name_key", compact(F.col(names.columns[0])))
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
+        .select(
+            "name_key",
+            "position",
+            compact(stub).alias("stub"),
+            (position > F.length(name)).alias("is_whole"),
+        )
     )
+    same_stub = window_by("stub")
+    shared = stubs.select(
+        "*",
+        F.count("*").over(same_stub).alias("names"),
+        F.max(F.when(F.col("is_whole"), F.col("name_key"))).over(same_stub).alias("whole"),
+    ).where(F.col("names") > 1)
+    least = F.min("name_key").over(window_by("stub", "position"))
+    return shared.select("name_key", F.coalesce("whole", least).alias("linked_key"))

@@ -15,7 +15,7 @@ from finmart.sources.sheets import read_sheets
 from finmart.warehouse.constraints import check_dimensions
 from finmart.warehouse.dimensions import extend_dimensions, stored_members
 from finmart.warehouse.load import clean_sheets
-from finmart.warehouse.staging import stage_sheets, staged_batch
+from finmart.warehouse.staging import STAGING
 from finmart.warehouse.store import Snapshot
 
 
@@ -24,9 +24,9 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     for batch, sheets in two_runs(_feeding_sheets(spark, data_dir, DIMENSIONS)):
         with warehouse.transaction() as transaction:
-            stage_sheets(transaction, clean_sheets(sheets), batch)
+            STAGING.write(transaction, clean_sheets(sheets), batch)
         with warehouse.transaction() as transaction:
-            staged = staged_batch(transaction, batch.batch_id)
+            staged = STAGING.read_batch(transaction, batch.batch_id)
             check_dimensions(transaction, extend_dimensions(transaction, staged, batch))
     return stored_members(warehouse.snapshot())
 

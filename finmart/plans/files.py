@@ -12,7 +12,7 @@ from finmart.operators.frames import stack
 from finmart.plans.runs import new_warehouse
 from finmart.quality.profiles import header_spellings, staged_columns
 from finmart.runtime import for_each, new_work_folder
-from finmart.sources.blocks import unreadable_files
+from finmart.sources.blocks import data_rows, unreadable_files
 from finmart.sources.conform import conform, problem_rows, records_with_amount
 from finmart.sources.extracts import read_extracts
 from finmart.sources.landing import restore_archive
@@ -21,7 +21,7 @@ from finmart.sources.workbooks import discover_schemas, read_workbooks, typed_ce
 from finmart.warehouse.audit import table_summary
 from finmart.warehouse.file_loads import load_extracts, load_workbooks, stage_workbooks
 from finmart.warehouse.quarantine import PROBLEM_ROWS, UNREADABLE_FILES, quarantine
-from finmart.warehouse.staging import Batch
+from finmart.warehouse.staging import DISCOVERED, Batch
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def workbooks_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every sheet of the workbooks under its own name, and describe the staged columns."""
     warehouse = new_warehouse(spark)
     stage_workbooks(spark, _workbook_folder(spark, data_dir), warehouse.folder.location)
-    return staged_columns(warehouse.snapshot())
+    return staged_columns(warehouse.snapshot(), DISCOVERED)
 
 
 def xlsx_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue rows of all workbooks in one typed schema, flagged if a measure is bad."""
-    rows = _with_quarantine(conform(_workbook_blocks(spark, data_dir), [REVENUE.sheet]))
+    rows = _with_quarantine(conform(data_rows(_workbook_blocks(spark, data_dir)), [REVENUE.sheet]))
     return rows.where(F.col("sheet") == REVENUE.sheet.name).select(
         "file_id",
         "sheet_name",

@@ -10,7 +10,7 @@ from finmart.operators.frames import stack
 from finmart.operators.grain import fact_rows
 from finmart.operators.lookup import with_verdict
 from finmart.warehouse.constraints import fact_violations
-from finmart.warehouse.staging import STAGING_PREFIX
+from finmart.warehouse.staging import STAGING
 from finmart.warehouse.store import Snapshot
 
 FINDINGS = (
@@ -42,7 +42,7 @@ def integrity_report(snapshot: Snapshot) -> DataFrame:
 
 
 def _refusals(snapshot: Snapshot, fact: Fact) -> DataFrame:
-    staged = snapshot.table(STAGING_PREFIX + fact.sheet.name, empty=fact.sheet.schema)
+    staged = snapshot.table(STAGING.table(fact.sheet.name), empty=fact.sheet.schema)
     complete = F.col("complete")
     return with_verdict(fact_rows(staged, fact), fact, snapshot.dimension).agg(
         F.lit(fact.table).alias("fact"),

@@ -17,7 +17,7 @@ from finmart.operators.frames import literal_frame, stack
 from finmart.operators.members import feeding_links
 from finmart.sources.blocks import header_cells
 from finmart.sources.discovery import delivered_name
-from finmart.warehouse.staging import staged_sheet, staged_sheet_names
+from finmart.warehouse.staging import StagingArea
 from finmart.warehouse.store import Snapshot
 
 Sheets = Mapping[str, DataFrame]
@@ -120,11 +120,11 @@ def header_spellings(blocks: DataFrame) -> DataFrame:
     )
 
 
-def staged_columns(snapshot: Snapshot) -> DataFrame:
+def staged_columns(snapshot: Snapshot, area: StagingArea) -> DataFrame:
     """Each sheet column of each staging table, with the table's rows and the column's values."""
 
     def describe(sheet: str) -> DataFrame:
-        rows = staged_sheet(snapshot, sheet)
+        rows = snapshot.table(area.table(sheet))
         columns = [
             F.struct(
                 F.lit(sheet).alias("sheet"),
@@ -138,4 +138,4 @@ def staged_columns(snapshot: Snapshot) -> DataFrame:
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
     none = literal_frame(snapshot.spark, _STAGED_COLUMNS)
-    return stack([none, *map(describe, staged_sheet_names(snapshot))])
+    return stack([none, *map(describe, area.sheet_names(snapshot))])

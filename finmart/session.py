@@ -15,6 +15,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    # The JDK lower-cases accented labels twice as fast as ICU, and needs no warm-up.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Every batch runs the same few hundred generated classes again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing ten years of monthly folders takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every column takes longer than planning most reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

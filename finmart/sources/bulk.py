@@ -1,0 +1,73 @@
+"""CSV exports too large for one task, read in splits by Spark's own reader.
+
+Splitting is only possible if every record is one line. The files also have to share their
+sheet, settings and header; a file with another header fails the scan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from finmart.functions.text import NULL_WORDS, standard_name_of
+from finmart.model import TEXT, schema_of
+from finmart.operators.frames import column_named
+from finmart.sources.extracts import CsvSettings
+from finmart.sources.landing import file_provenance
+
+_UNPARSED = "_unparsed"
+# ``monotonically_increasing_id`` counts a task's rows in this many low bits.
+_ROW_BITS = 33
+# Splits of one file start at least 2^10 bytes apart, which leaves room for files of a terabyte.
+_SPLIT_BITS = 10
+
+
+def read_bulk_extract(spark: SparkSession, folder: str, settings: CsvSettings) -> DataFrame:
+    """The records of one sheet in the shape of :func:`~finmart.sources.blocks.data_rows`.
+
+    A split cannot know its line numbers, so ``row_no`` is null. ``row_id`` still rises through
+    each file, being made of the split's offset and the record's place in the split.
+    """
+    if settings.sheet_name is None:
+        raise ValueError("a bulk extract needs a sheet_name")
+    reader = spark.read.options(
+        header=True,
+        enforceSchema=False,
+        recursiveFileLookup=True,
+        encoding=settings.text_encoding,
+        sep=settings.field_separator,
+        escape='"',
+        columnNameOfCorruptRecord=_UNPARSED,
+        columnPruning=False,
+    )
+    headers = reader.csv(folder).columns
+    names = [standard_name_of(header) for header in headers]
+    used = [name if name and names.index(name) == n else None for n, name in enumerate(names)]
+
+    scan = reader.schema(schema_of(dict.fromkeys([*headers, _UNPARSED], TEXT))).csv(folder)
+    cells = [F.when(~field.isin("", *NULL_WORDS), field) for field in map(column_named, headers)]
+    file, malformed = scan.metadataColumn("_metadata"), F.col(_UNPARSED).isNotNull()
+    split = F.shiftleft(F.shiftright(file.file_block_start, _SPLIT_BITS), _ROW_BITS)
+    place = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+    filled = F.coalesce(*[cell for cell, name in zip(cells, used) if name]).isNotNull()
+    constants = {
+        "sheet_name": F.lit(settings.sheet_name),
+        "sheet": F.lit(standard_name_of(settings.sheet_name)),
+        "headers": F.lit(headers),
+        "names": F.lit(used),
+        "day_first": F.lit(settings.day_first),
+        "decimal_mark": F.lit(settings.decimal_mark),
+        "thousands_mark": F.lit("," if settings.decimal_mark == "." else "."),
+        "date1904": F.lit(False),
+        "kinds": F.lit(None).cast("array<string>"),
+        "row_no": F.lit(None).cast("long"),
+        "file_problem": F.lit(None).cast(TEXT),
+    }
+    rows = scan.select(
+        *file_provenance(file.file_path, file.file_modification_time),
+        (split + place).alias("row_id"),
+        F.array(*cells).alias("cells"),
+        malformed.alias("malformed"),
+        (malformed | filled).alias("_kept"),
+    )
+    return rows.where("_kept").drop("_kept").withColumns(constants)

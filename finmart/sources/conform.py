@@ -1,4 +1,4 @@
-"""From blocks with any layout to cleaned rows of the known sheets."""
+"""From files with any layout to cleaned rows of the known sheets."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from finmart.functions.text import clean_label, standard_name
 from finmart.model import FACTS, MONEY, PROVENANCE, SHEETS, TEXT, Sheet
 from finmart.operators.cleaning import is_date_column
 from finmart.operators.frames import any_of
-from finmart.sources.blocks import Cell, data_rows, is_unreadable
+from finmart.sources.blocks import Cell, is_unreadable
 
 MALFORMED_RECORD = "malformed_record"
 BAD_MEASURE = "bad_measure"
@@ -20,8 +20,8 @@ BAD_MEASURE = "bad_measure"
 _PLACE = (*PROVENANCE, "sheet", "sheet_name", "row_no")
 
 
-def conform(blocks: DataFrame, sheets: Collection[Sheet] = SHEETS.values()) -> DataFrame:
-    """The non-blank rows of all ``sheets`` in one pass, cleaned and typed.
+def conform(rows: DataFrame, sheets: Collection[Sheet] = SHEETS.values()) -> DataFrame:
+    """Clean and type the :func:`~finmart.sources.blocks.data_rows` of all ``sheets`` in one pass.
 
     Columns are matched by standard name, and one that a file or a sheet lacks is null. A row
     with a ``problem`` must not be loaded; it keeps its ``headers`` and original ``cells``. An
@@ -29,7 +29,6 @@ def conform(blocks: DataFrame, sheets: Collection[Sheet] = SHEETS.values()) -> D
     """
     kinds = {name: kind for sheet in sheets for name, kind in sheet.columns.items()}
     wanted = F.col("sheet").isin([sheet.name for sheet in sheets])
-    rows = data_rows(blocks).where(wanted | is_unreadable())
     found = {}
     for name in kinds:
         cell = Cell.named(name)
@@ -48,7 +47,8 @@ def conform(blocks: DataFrame, sheets: Collection[Sheet] = SHEETS.values()) -> D
         for name in ("headers", "cells")
     ]
     return (
-        rows.withColumns(found)
+        rows.where(wanted | is_unreadable())
+        .withColumns(found)
         .withColumns(values)
         .withColumn("problem", problem)
         .select(*_PLACE, *kinds, "file_problem", "problem", *originals)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,16 +83,20 @@ def restore_archive(archive: DataFrame, folder: str) -> None:
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
+def file_provenance(path: Column, modified: Column) -> list[Column]:
+    """The ``file_id``, ``source_file`` and ``received_at`` of a file in a landing folder."""
+    stated_id = F.regexp_extract(path, _STATED_NAME, 1).try_cast(LONG)
+    stated_arrival = F.translate(F.regexp_extract(path, _STATED_NAME, 2), "_", ":").try_cast(TIME)
+    arrival = F.when(stated_id.isNull(), utc_time(modified)).otherwise(stated_arrival)
+    return [
+        F.coalesce(stated_id, F.xxhash64(path)).alias("file_id"),
+        path.alias("source_file"),
+        arrival.alias("received_at"),
+    ]
+
+
 def _as_deliveries(files: DataFrame) -> DataFrame:
-    stated_id = F.regexp_extract("path", _STATED_NAME, 1).try_cast(LONG)
-    stated_arrival = F.translate(F.regexp_extract("path", _STATED_NAME, 2), "_", ":").try_cast(TIME)
-    modified = utc_time(F.col("modificationTime"))
-    return files.select(
-        F.coalesce(stated_id, F.xxhash64("path")).alias("file_id"),
-        F.col("path").alias("source_file"),
-        F.when(stated_id.isNull(), modified).otherwise(stated_arrival).alias("received_at"),
-        "content",
-    )
+    return files.select(*file_provenance(F.col("path"), F.col("modificationTime")), "content")
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from finmart.model import FACT_SHEETS, PROVENANCE, SHEETS, TIME, Sheet
 from finmart.operators.cleaning import is_date_column
-from finmart.runtime import for_each
+from finmart.runtime import for_each, spread
 
 
 class SchemaMismatch(ValueError):
@@ -24,7 +24,8 @@ def table_path(folder: str, name: str) -> str:
 
 def read_sheet(spark: SparkSession, folder: str, sheet: Sheet) -> DataFrame:
     """A sheet's raw rows under its declared schema; a column that the files lack is null."""
-    return spark.read.schema(sheet.schema).parquet(table_path(folder, sheet.name))
+    scan = spark.read.schema(sheet.schema).parquet(table_path(folder, sheet.name))
+    return spread(scan, "row_id")
 
 
 def read_sheets(
@@ -37,7 +38,7 @@ def read_sheets(
 def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
     """Delivered tables with the schemas that their files have, for :func:`check_sheet` to judge."""
     tables = for_each(spark, lambda name: spark.read.parquet(table_path(folder, name)), names)
-    return dict(zip(names, tables))
+    return dict(zip(names, tables, strict=True))
 
 
 def check_sheet(name: str, rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from finmart.operators.frames import stack
 from finmart.operators.merge import Precedence
 from finmart.quality.rejects import refused_rows
 from finmart.runtime import together
-from finmart.sources.blocks import FILE_COLUMNS
+from finmart.sources.blocks import FILE_COLUMNS, data_rows
 from finmart.sources.conform import conform
 from finmart.sources.landing import empty_files, stream_files
 from finmart.sources.workbooks import decode_workbooks
@@ -41,7 +41,7 @@ def start_workbook_load(
         rows = stack([conformed, _unreported_empty_files(transaction, folder)])
         open_file_batch(transaction, rows, batch, _OPTIONS)
 
-    stream = conform(decode_workbooks(files, day_first=day_first))
+    stream = conform(data_rows(decode_workbooks(files, day_first=day_first)))
     return start_stream(warehouse, "workbooks", stream, apply, pace)
 
 

@@ -23,9 +23,9 @@ from finmart.indicators.revenue import billing
 from finmart.model import BUDGET, COSTS, INVOICE, PERIOD, RECEIVABLES, REVENUE, Fact
 from finmart.operators.cleaning import is_blank, normalize_table
 from finmart.operators.frames import any_of, stack
-from finmart.operators.grain import complete_rows, fact_day
+from finmart.operators.grain import complete_rows, fact_day, fact_rows
 from finmart.operators.merge import Precedence, upsert
-from finmart.runtime import cached, for_each
+from finmart.runtime import for_each
 from finmart.streaming.runner import Pace, start_stream, stream_sheet
 from finmart.warehouse.staging import Batch
 from finmart.warehouse.store import Snapshot, Transaction, Warehouse
@@ -41,12 +41,11 @@ def start_revenue_kpis(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -
     """Keep each unit's monthly revenue, billed clients and average ticket in ``REVENUE_KPIS``."""
 
     def apply(transaction: Transaction, increment: DataFrame, batch: Batch) -> None:
-        with cached(increment) as versions:
-            periods = _merge(transaction, REVENUE_KPIS, REVENUE, versions, REVENUE.grain)
-        books = _LiveBooks(transaction, REVENUE_KPIS, periods)
-        _replace_months(transaction, REVENUE_KPIS, billing(books, "month", "business_unit"), periods)
+        periods = _merge(transaction, REVENUE_KPIS, REVENUE, increment, REVENUE.grain)
+        kpis = billing(_LiveBooks(transaction, REVENUE_KPIS, periods), "month", "business_unit")
+        _replace_months(transaction, REVENUE_KPIS, kpis, periods)
 
-    stream = _versions(warehouse, folder, REVENUE, pace)
+    stream = _stream(warehouse, folder, REVENUE, pace)
     return start_stream(warehouse, REVENUE_KPIS, stream, apply, pace)
 
 
@@ -56,13 +55,12 @@ def start_overdue_balances(
     """Keep the overdue invoices, and in ``OVERDUE_BALANCES`` the clients that have any."""
 
     def apply(transaction: Transaction, increment: DataFrame, batch: Batch) -> None:
-        with cached(increment) as listings:
-            periods = _merge(transaction, OVERDUE_BALANCES, RECEIVABLES, listings, INVOICE)
+        periods = _merge(transaction, OVERDUE_BALANCES, RECEIVABLES, increment, INVOICE)
         invoices = transaction.table(_state_table(OVERDUE_BALANCES, RECEIVABLES), periods)
         transaction.replace_periods(OVERDUE_INVOICES, invoices.where(policy.is_overdue()), periods)
         transaction.replace(OVERDUE_BALANCES, overdue_balances(transaction.table(OVERDUE_INVOICES)))
 
-    stream = _versions(warehouse, folder, RECEIVABLES, pace)
+    stream = _stream(warehouse, folder, RECEIVABLES, pace)
     return start_stream(warehouse, OVERDUE_BALANCES, stream, apply, pace)
 
 
@@ -78,7 +76,7 @@ def start_budget_overruns(
     Costs and budget are read as one stream, so a correction on either side can withdraw a row.
     ``register`` holds the raw cost-center register, which is taken not to change.
     """
-    streams = {fact: _versions(warehouse, folder, fact, pace) for fact in (COSTS, BUDGET)}
+    streams = {fact: _stream(warehouse, folder, fact, pace) for fact in (COSTS, BUDGET)}
     entries = normalize_table(register)
 
     def apply(transaction: Transaction, increment: DataFrame, batch: Batch) -> None:
@@ -86,8 +84,7 @@ def start_budget_overruns(
             own = increment.where(F.col("fact") == fact.name).select(*streams[fact].columns)
             return _merge(transaction, BUDGET_OVERRUNS, fact, own, fact.grain)
 
-        with cached(increment):
-            periods = set().union(*for_each(warehouse.spark, merge, streams))
+        periods = set().union(*for_each(warehouse.spark, merge, streams))
         books = _LiveBooks(transaction, BUDGET_OVERRUNS, periods, entries, policy)
         _replace_months(transaction, BUDGET_OVERRUNS, budget_overruns(books), periods)
 
@@ -151,17 +148,21 @@ def _state_table(monitor: str, fact: Fact) -> str:
     return f"{monitor}_{fact.name}"
 
 
-def _versions(warehouse: Warehouse, folder: str, fact: Fact, pace: Pace) -> DataFrame:
-    raw = stream_sheet(warehouse.spark, folder, fact.sheet, pace).drop("source_file")
-    return complete_rows(normalize_table(raw), fact).withColumn(PERIOD, period_of(fact_day(fact)))
+def _stream(warehouse: Warehouse, folder: str, fact: Fact, pace: Pace) -> DataFrame:
+    """The raw columns that a fact needs; Spark cannot prune an increment once it has read it."""
+    columns = [*(link.source for link in fact.links), *fact.measures.values()]
+    raw = stream_sheet(warehouse.spark, folder, fact.sheet, pace)
+    return raw.select(*columns, "received_at", "row_id")
 
 
 def _merge(
-    transaction: Transaction, monitor: str, fact: Fact, versions: DataFrame, keys: Sequence[str]
+    transaction: Transaction, monitor: str, fact: Fact, raw: DataFrame, keys: Sequence[str]
 ) -> list[int]:
     """Keep the newest row per key in a monitor's state; return the months that were touched."""
     table = _state_table(monitor, fact)
-    periods = [period for (period,) in versions.select(PERIOD).distinct().collect()]
+    cleaned, period = normalize_table(raw), period_of(fact_day(fact))
+    periods = [row[0] for row in fact_rows(cleaned, fact).select(period).distinct().collect()]
+    versions = complete_rows(cleaned, fact).withColumn(PERIOD, period)
     stored = transaction.table(table, periods, empty=versions.schema)
     merged = upsert(stored, versions, keys, Precedence.NEWEST_ROW)
     transaction.replace_periods(table, merged, periods)

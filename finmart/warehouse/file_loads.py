@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from finmart.model import SHEETS
 from finmart.runtime import cached, together
 from finmart.sources.blocks import data_rows, unreadable_files
+from finmart.sources.bulk import read_bulk_extract
 from finmart.sources.conform import accepted_rows, conform, problem_rows
 from finmart.sources.discovery import discover_tables
 from finmart.sources.extracts import CsvSettings, read_extracts
 from finmart.sources.workbooks import read_workbooks
 from finmart.warehouse.load import LoadOptions, finish_open_batch, open_batch
 from finmart.warehouse.quarantine import PROBLEM_ROWS, UNREADABLE_FILES, quarantine
-from finmart.warehouse.staging import Batch, stage_sheets
+from finmart.warehouse.staging import DISCOVERED, Batch
 from finmart.warehouse.store import Transaction, Warehouse
 
 
@@ -30,8 +31,8 @@ def load_workbooks(
     day_first: bool = False,
 ) -> Batch:
     """Load all workbooks in ``folder``, as one batch, into the warehouse at ``location``."""
-    blocks = read_workbooks(spark, folder, day_first=day_first)
-    return _load(Warehouse(spark, location), blocks, batch or Batch(), options)
+    rows = data_rows(read_workbooks(spark, folder, day_first=day_first))
+    return _load(Warehouse(spark, location), rows, batch or Batch(), options)
 
 
 def load_extracts(
@@ -44,8 +45,22 @@ def load_extracts(
     options: LoadOptions = LoadOptions(),
 ) -> Batch:
     """Load all CSV extracts in ``folder``, as one batch, into the warehouse at ``location``."""
-    blocks = read_extracts(spark, folder, settings)
-    return _load(Warehouse(spark, location), blocks, batch or Batch(), options)
+    rows = data_rows(read_extracts(spark, folder, settings))
+    return _load(Warehouse(spark, location), rows, batch or Batch(), options)
+
+
+def load_bulk_extract(
+    spark: SparkSession,
+    folder: str,
+    settings: CsvSettings,
+    location: str,
+    *,
+    batch: Batch | None = None,
+    options: LoadOptions = LoadOptions(),
+) -> Batch:
+    """:func:`load_extracts` for one sheet in files of any size, with one record per line."""
+    rows = read_bulk_extract(spark, folder, settings)
+    return _load(Warehouse(spark, location), rows, batch or Batch(), options)
 
 
 def stage_workbooks(
@@ -59,13 +74,12 @@ def stage_workbooks(
 ) -> Batch:
     """Stage every sheet of the workbooks in ``folder``, known or not, without loading facts."""
     batch, warehouse = batch or Batch(), Warehouse(spark, location)
-    finish_open_batch(warehouse)
     decoded = data_rows(read_workbooks(spark, folder, day_first=day_first))
     with cached(_by_sheet(decoded)) as rows, warehouse.transaction() as transaction:
         tables = discover_tables(rows)
         together(
             spark,
-            partial(stage_sheets, transaction, tables, batch, keep_earlier=keep_earlier),
+            partial(DISCOVERED.write, transaction, tables, batch, keep_earlier=keep_earlier),
             partial(quarantine, transaction, UNREADABLE_FILES, unreadable_files(rows), batch),
         )
     return batch
@@ -89,10 +103,10 @@ def open_file_batch(
         )
 
 
-def _load(warehouse: Warehouse, blocks: DataFrame, batch: Batch, options: LoadOptions) -> Batch:
+def _load(warehouse: Warehouse, rows: DataFrame, batch: Batch, options: LoadOptions) -> Batch:
     finish_open_batch(warehouse)
     with warehouse.transaction() as transaction:
-        open_file_batch(transaction, conform(blocks), batch, options)
+        open_file_batch(transaction, conform(rows), batch, options)
     finish_open_batch(warehouse)
     return batch
 

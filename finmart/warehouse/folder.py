@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Local disks and object stores don't, so there only
+# jobs of one process are kept from taking the same name at the same instant.
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """A folder on the cluster's Hadoop file system. Names are relative to it."""
@@ -23,7 +28,8 @@ class Folder:
         return self._files.exists(self._path(self / name))
 
     def names_in(self, name: str) -> list[str]:
-        return [item.getPath().getName() for item in self._files.listStatus(self._path(self / name))]
+        items = self._files.listStatus(self._path(self / name))
+        return [item.getPath().getName() for item in items]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(self / name))
@@ -32,7 +38,7 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
+    def publish(self, name: str, text: str) -> bool:
         """Make a file appear whole, by renaming a draft; false if the name is already taken."""
         target = self._path(self / name)
         draft = self._path(target.getParent(), f".draft-{uuid.uuid4().hex}")
@@ -41,4 +47,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._files.exists(target) and self._files.rename(draft, target)
+        with _RENAMING:
+            return not self._files.exists(target) and self._files.rename(draft, target)

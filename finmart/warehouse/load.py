@@ -23,7 +23,7 @@ from finmart.warehouse.audit import record_batch
 from finmart.warehouse.constraints import check_dimensions, check_fact
 from finmart.warehouse.dimensions import extend_dimensions
 from finmart.warehouse.facts import FactLoad, upsert_fact
-from finmart.warehouse.staging import Batch, stage_sheets, staged_batch
+from finmart.warehouse.staging import STAGING, Batch
 from finmart.warehouse.store import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -109,7 +109,7 @@ def reload_batch(
     batch = batch or Batch()
     finish_open_batch(warehouse)
     with warehouse.transaction() as transaction:
-        if not staged_batch(transaction, staged_as):
+        if not STAGING.read_batch(transaction, staged_as):
             raise LookupError(f"batch {staged_as!r} is not in staging")
         OpenBatch(batch, staged_as, options).note_in(transaction)
     finish_open_batch(warehouse)
@@ -122,7 +122,7 @@ def open_batch(
     """Stage cleaned sheets for :func:`finish_open_batch` to load."""
     if unfinished := OpenBatch.find(transaction):
         raise RuntimeError(f"batch {unfinished.batch.batch_id!r} must be finished first")
-    stage_sheets(transaction, cleaned, batch, keep_earlier=options.keep_staged)
+    STAGING.write(transaction, cleaned, batch, keep_earlier=options.keep_staged)
     OpenBatch(batch, batch.batch_id, options).note_in(transaction)
 
 
@@ -136,7 +136,7 @@ def finish_open_batch(warehouse: Warehouse) -> Batch | None:
     opened = OpenBatch.find(snapshot)
     if opened is None:
         return None
-    staged = staged_batch(snapshot, opened.staged_as)
+    staged = STAGING.read_batch(snapshot, opened.staged_as)
     with warehouse.transaction() as transaction:
         _load_dimensions(transaction, staged, opened)
     with warehouse.transaction() as transaction:
@@ -146,6 +146,17 @@ def finish_open_batch(warehouse: Warehouse) -> Batch | None:
     return opened.batch
 
 
+def abandon_open_batch(warehouse: Warehouse) -> Batch | None:
+    """Give up a batch that cannot be finished. Members that it has added stay."""
+    transaction = warehouse.transaction()
+    opened = OpenBatch.find(transaction)
+    if opened is None:
+        return None
+    del transaction.notes[_OPEN_BATCH]
+    transaction.commit()
+    return opened.batch
+
+
 def _load_dimensions(
     transaction: Transaction, staged: Mapping[str, DataFrame], opened: OpenBatch
 ) -> None:

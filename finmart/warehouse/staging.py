@@ -14,8 +14,6 @@ from finmart.functions.dates import time_literal
 from finmart.runtime import for_each
 from finmart.warehouse.store import Snapshot, Transaction
 
-STAGING_PREFIX = "stg_"
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -31,41 +29,50 @@ class Batch:
         )
 
 
-def stage_sheets(
-    transaction: Transaction,
-    cleaned: Mapping[str, DataFrame],
-    batch: Batch,
-    *,
-    keep_earlier: bool = False,
-) -> None:
-    """Stamp each cleaned sheet and store it under its own name.
-
-    The batch replaces what was staged, or joins it if ``keep_earlier``. Either way, staging a
-    batch id again replaces that batch's rows instead of doubling them.
-    """
-    write = transaction.append if keep_earlier else transaction.replace
-
-    def stage(sheet: str) -> None:
-        write(STAGING_PREFIX + sheet, batch.stamp(cleaned[sheet]), part=batch.batch_id)
-
-    for_each(transaction.spark, stage, cleaned)
-
-
-def staged_sheet_names(snapshot: Snapshot) -> list[str]:
-    """The sheets that have a staging table."""
-    tables = [name for name in snapshot.table_names if name.startswith(STAGING_PREFIX)]
-    return [name.removeprefix(STAGING_PREFIX) for name in tables]
-
-
-def staged_sheet(snapshot: Snapshot, sheet: str, batch_id: str | None = None) -> DataFrame:
-    """A staging table, or only the rows of one batch."""
-    return snapshot.table(STAGING_PREFIX + sheet, None if batch_id is None else [batch_id])
-
-
-def staged_batch(snapshot: Snapshot, batch_id: str) -> dict[str, DataFrame]:
-    """The sheets that are still staged for a batch."""
-    return {
-        sheet: staged_sheet(snapshot, sheet, batch_id)
-        for sheet in staged_sheet_names(snapshot)
-        if batch_id in snapshot.parts(STAGING_PREFIX + sheet)
-    }
+@dataclass(frozen=True)
+class StagingArea:
+    """One table per sheet, named with a common prefix and divided into batches."""
+
+    prefix: str
+
+    def table(self, sheet: str) -> str:
+        return self.prefix + sheet
+
+    def write(
+        self,
+        transaction: Transaction,
+        cleaned: Mapping[str, DataFrame],
+        batch: Batch,
+        *,
+        keep_earlier: bool = False,
+    ) -> None:
+        """Stamp each cleaned sheet and store it under its own name.
+
+        The batch replaces what was staged, or joins it if ``keep_earlier``. Either way, staging
+        a batch id again replaces that batch's rows instead of doubling them.
+        """
+        store = transaction.append if keep_earlier else transaction.replace
+
+        def stage(sheet: str) -> None:
+            store(self.table(sheet), batch.stamp(cleaned[sheet]), part=batch.batch_id)
+
+        for_each(transaction.spark, stage, cleaned)
+
+    def sheet_names(self, snapshot: Snapshot) -> list[str]:
+        """The sheets that have a table here."""
+        tables = [name for name in snapshot.table_names if name.startswith(self.prefix)]
+        return [name.removeprefix(self.prefix) for name in tables]
+
+    def read_batch(self, snapshot: Snapshot, batch_id: str) -> dict[str, DataFrame]:
+        """The sheets that are still staged for a batch; other batches' files aren't opened."""
+        return {
+            sheet: snapshot.table(self.table(sheet), [batch_id])
+            for sheet in self.sheet_names(snapshot)
+            if batch_id in snapshot.parts(self.table(sheet))
+        }
+
+
+# Sheets in their declared schemas, from which dimensions and facts are loaded.
+STAGING = StagingArea("stg_")
+# Sheets with whatever columns and types their files had.
+DISCOVERED = StagingArea("sheet_")

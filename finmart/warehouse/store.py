@@ -5,7 +5,7 @@ reads. So every write goes to a new folder, and a numbered manifest says which f
 each table. Publishing the next manifest is the commit. Nothing is changed in place or deleted:
 a stopped job leaves no trace for readers, and earlier states stay readable.
 
-There is one writer at a time, and any number of readers.
+Jobs may write at the same time as long as they write different tables.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from finmart.warehouse.folder import Folder
 
 
 class ConcurrentWrite(RuntimeError):
-    """Another writer committed since this transaction began."""
+    """Another job has changed something that this transaction changed too."""
 
 
 class Warehouse:
@@ -122,6 +122,11 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that sees its own writes. Different tables may be written from many threads."""
 
+    def __init__(self, warehouse: Warehouse, version: int) -> None:
+        super().__init__(warehouse, version)
+        self._warehouse = warehouse
+        self._began_with = dict(self._tables), dict(self.notes)
+
     def __enter__(self) -> Transaction:
         return self
 
@@ -154,11 +159,17 @@ class Transaction(Snapshot):
         self._record(name, columns, {**kept, **written}, monthly=True)
 
     def commit(self) -> None:
-        """Show all writes to readers at once."""
-        manifest = json.dumps({"tables": self._tables, "notes": self.notes})
-        if not self._folder.publish_text(_manifest_name(self.version + 1), manifest):
-            raise ConcurrentWrite(f"{self._folder.location} changed after version {self.version}")
-        self.version += 1
+        """Show all writes to readers at once, on top of what others have committed meanwhile."""
+        tables, notes = self._began_with
+        published = False
+        while not published:
+            latest = self._warehouse.snapshot()
+            manifest = {
+                "tables": _merged(tables, self._tables, latest._tables),
+                "notes": _merged(notes, self.notes, latest.notes),
+            }
+            self.version = latest.version + 1
+            published = self._folder.publish(_manifest_name(self.version), json.dumps(manifest))
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         if not name.replace("_", "").isalnum():
@@ -179,9 +190,22 @@ class Transaction(Snapshot):
         self._tables[name] = {"schema": schema, "monthly": monthly, "parts": parts}
 
 
+def written_for(folder_name: str) -> int:
+    """The earliest version that can refer to one of a table's folders."""
+    return int(folder_name.partition("-")[0])
+
+
 def _manifest_name(version: int) -> str:
     return f"_commits/{version:012d}.json"
 
 
+def _merged(base: dict, ours: dict, theirs: dict) -> dict:
+    changed = {key for key in base | ours if base.get(key) != ours.get(key)}
+    if clashes := [key for key in changed if base.get(key) != theirs.get(key)]:
+        raise ConcurrentWrite(f"another job has changed {sorted(clashes)}")
+    unchanged = {key: value for key, value in theirs.items() if key not in changed}
+    return unchanged | {key: value for key, value in ours.items() if key in changed}
+
+
 def _columns(schema: T.StructType) -> dict[str, T.DataType]:
     return {field.name: field.dataType for field in schema.toNullable()}

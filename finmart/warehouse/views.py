@@ -7,8 +7,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from finmart.model import DIMENSIONS, FACTS, Fact
-from finmart.operators.lookup import with_member
+from finmart.functions.dates import period_of
+from finmart.model import DIMENSIONS, FACTS, PERIOD, Fact
+from finmart.operators.grain import fact_day
+from finmart.operators.lookup import in_role, with_member
 from finmart.warehouse.store import Snapshot
 
 
@@ -18,10 +20,17 @@ def view_name(fact: Fact) -> str:
 
 
 def fact_view(snapshot: Snapshot, fact: Fact) -> DataFrame:
-    """Every row of a fact with its days and labels in front of the stored columns."""
+    """Every row of a fact with its days and labels in front of the stored columns.
+
+    The fact's main date is joined on its period too, so a filter on that date prunes months.
+    """
     rows = snapshot.fact(fact)
     for link in fact.links:
-        rows = with_member(rows, link, snapshot.dimension)
+        if link == fact.dated_by:
+            days = in_role(snapshot.dimension, link).withColumn(PERIOD, period_of(fact_day(fact)))
+            rows = rows.join(days, [link.id_column, PERIOD], "left")
+        else:
+            rows = with_member(rows, link, snapshot.dimension)
     return rows.select(*[link.name for link in fact.links], *fact.schema.names)
 
 
