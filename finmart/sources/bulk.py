@@ -1,25 +1,32 @@
-"""CSV exports too large for one task, read in splits by Spark's own reader.
+"""A few CSV exports too large for one task each, read in splits by Spark's own reader.
 
-Splitting is only possible if every record is one line. The files also have to share their
-sheet, settings and header; a file with another header fails the scan.
+Splitting is only possible if every record is one line. The files share their sheet and
+settings. Bytes that the encoding doesn't allow are replaced rather than refused.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.functions.text import NULL_WORDS, standard_name_of
 from finmart.model import TEXT, schema_of
-from finmart.operators.frames import column_named
+from finmart.operators.frames import any_of, stack
+from finmart.runtime import for_each
 from finmart.sources.extracts import CsvSettings
 from finmart.sources.landing import file_provenance
 
-_UNPARSED = "_unparsed"
+_UNPARSED = "unparsed"
 # ``monotonically_increasing_id`` counts a task's rows in this many low bits.
 _ROW_BITS = 33
 # Splits of one file start at least 2^10 bytes apart, which leaves room for files of a terabyte.
 _SPLIT_BITS = 10
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
 def read_bulk_extract(spark: SparkSession, folder: str, settings: CsvSettings) -> DataFrame:
@@ -30,31 +37,49 @@ def read_bulk_extract(spark: SparkSession, folder: str, settings: CsvSettings) -
     """
     if settings.sheet_name is None:
         raise ValueError("a bulk extract needs a sheet_name")
-    reader = spark.read.options(
-        header=True,
-        enforceSchema=False,
-        recursiveFileLookup=True,
-        encoding=settings.text_encoding,
-        sep=settings.field_separator,
-        escape='"',
-        columnNameOfCorruptRecord=_UNPARSED,
-        columnPruning=False,
+    listed = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in listed]
+
+    def header_line(path: str) -> str | None:
+        first = spark.read.text(path).where(F.length("value") > 0).first()
+        return first and first.value
+
+    layouts = defaultdict(list)
+    for path, line in zip(paths, for_each(spark, header_line, paths)):
+        if line:
+            layouts[line].append(path)
+    if not layouts:
+        raise ValueError(f"{folder} holds no extract")
+    return stack(_scan(spark, same_header, settings) for same_header in layouts.values())
+
+
+def _reader(spark: SparkSession, settings: CsvSettings) -> DataFrameReader:
+    return spark.read.options(
+        encoding=settings.text_encoding, sep=settings.field_separator, escape='"'
     )
-    headers = reader.csv(folder).columns
-    names = [standard_name_of(header) for header in headers]
-    used = [name if name and names.index(name) == n else None for n, name in enumerate(names)]
 
-    scan = reader.schema(schema_of(dict.fromkeys([*headers, _UNPARSED], TEXT))).csv(folder)
-    cells = [F.when(~field.isin("", *NULL_WORDS), field) for field in map(column_named, headers)]
+
+def _scan(spark: SparkSession, paths: Sequence[str], settings: CsvSettings) -> DataFrame:
+    headers = list(_reader(spark, settings).csv(paths[0]).first())
+    names = [standard_name_of(header or "") for header in headers]
+    used = [name if name and names.index(name) == n else None for n, name in enumerate(names)]
+    fields = [f"field_{n}" for n in range(len(headers))]
+    scan = (
+        _reader(spark, settings)
+        # Only a record that is parsed whole shows whether it has the right number of fields.
+        .options(header=True, columnPruning=False, columnNameOfCorruptRecord=_UNPARSED)
+        .csv(list(paths), schema_of(dict.fromkeys([*fields, _UNPARSED], TEXT)))
+    )
+    cells = [F.when(~field.isin("", *NULL_WORDS), field) for field in map(F.col, fields)]
     file, malformed = scan.metadataColumn("_metadata"), F.col(_UNPARSED).isNotNull()
     split = F.shiftleft(F.shiftright(file.file_block_start, _SPLIT_BITS), _ROW_BITS)
     place = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    filled = F.coalesce(*[cell for cell, name in zip(cells, used) if name]).isNotNull()
+    filled = any_of(cell.isNotNull() for cell, name in zip(cells, used) if name)
     constants = {
         "sheet_name": F.lit(settings.sheet_name),
         "sheet": F.lit(standard_name_of(settings.sheet_name)),
-        "headers": F.lit(headers),
-        "names": F.lit(used),
+        "headers": F.lit(headers).cast("array<string>"),
+        "names": F.lit(used).cast("array<string>"),
         "day_first": F.lit(settings.day_first),
         "decimal_mark": F.lit(settings.decimal_mark),
         "thousands_mark": F.lit("," if settings.decimal_mark == "." else "."),
@@ -68,6 +93,6 @@ def read_bulk_extract(spark: SparkSession, folder: str, settings: CsvSettings) -
         (split + place).alias("row_id"),
         F.array(*cells).alias("cells"),
         malformed.alias("malformed"),
-        (malformed | filled).alias("_kept"),
+        (malformed | filled).alias("kept"),
     )
-    return rows.where("_kept").drop("_kept").withColumns(constants)
+    return rows.where("kept").drop("kept").withColumns(constants)

@@ -9,6 +9,19 @@ from finmart.session import build_session
 from finmart.warehouse.store import Warehouse
 from tests.awkward import write_awkward_tables, write_empty_tables
 
+BUILT_TABLES = {"awkward": write_awkward_tables, "empty": write_empty_tables}
+
+
+def pytest_addoption(parser):
+    hint = "comma-separated tables to check all jobs on: awkward, empty, folders in TEST_DATA_DIR"
+    parser.addoption("--tables", default="awkward", help=hint)
+
+
+def pytest_generate_tests(metafunc):
+    if "data_dir" in metafunc.fixturenames:
+        names = metafunc.config.getoption("tables", "awkward").split(",")
+        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +30,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tests plan far more than they compute, which the quick compiler serves best.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -40,11 +55,11 @@ def sample_data():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory):
-    """A folder of delivered tables: realistic ones, ones full of oddities, and empty ones."""
-    if request.param == "sample":
-        return str(request.getfixturevalue("sample_data") / "sf0.01")
+    """One of the folders of delivered tables that ``--tables`` names."""
+    if request.param not in BUILT_TABLES:
+        return str(request.getfixturevalue("sample_data") / request.param)
     folder = tmp_path_factory.mktemp(request.param)
-    (write_awkward_tables if request.param == "awkward" else write_empty_tables)(folder)
+    BUILT_TABLES[request.param](folder)
     return str(folder)
