@@ -16,6 +16,7 @@ from finmart.indicators.policy import Policy
 from finmart.model import DIMENSIONS, SHEETS
 from finmart.models import segments
 from finmart.quality.integrity import integrity_report
+from finmart.quality.register import register_issues
 from finmart.runtime import checkpoint
 from finmart.session import build_session
 from finmart.sources.extracts import DECIMAL_MARKS, ENCODINGS, CsvSettings
@@ -24,6 +25,7 @@ from finmart.streaming.loads import start_workbook_load
 from finmart.streaming.runner import Pace
 from finmart.warehouse import file_loads, load, upkeep
 from finmart.warehouse.audit import AUDIT_TABLE
+from finmart.warehouse.changes import fact_changes
 from finmart.warehouse.constraints import check_dimensions
 from finmart.warehouse.folder import Folder
 from finmart.warehouse.staging import Batch
@@ -46,6 +48,7 @@ REPORTS = {
         revenue.ytd_vs_prior_year,
         revenue.client_concentration,
         revenue.revenue_bridge,
+        revenue.client_retention,
         profit.gross_margin,
         profit.ebitda,
         profit.net_margin,
@@ -67,6 +70,7 @@ REPORTS = {
         receivables.days_late_quantiles,
         insights.executive_insights,
         segments.client_segments,
+        register_issues,
     )
 }
 
@@ -180,6 +184,12 @@ def sql(warehouse: Warehouse, arguments: Arguments) -> None:
     _deliver(run_sql(snapshot, arguments.statement, dict(arguments.parameter)), arguments)
 
 
+def changes(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Show which months of which facts have changed since an earlier version."""
+    later = _existing(warehouse, arguments.version)
+    _deliver(fact_changes(warehouse.snapshot(arguments.since), later), arguments)
+
+
 def tidy(warehouse: Warehouse, arguments: Arguments) -> None:
     """Compact scattered tables, and print the folders that may be deleted."""
     upkeep.compact(warehouse)
@@ -223,6 +233,8 @@ def _parser() -> argparse.ArgumentParser:
     add = command(sql, _reading)
     add("statement")
     add("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    add = command(changes, _reading)
+    add("since", type=int, help="the earlier version; every load logs the version it commits")
     add = command(tidy)
     add("--keep-versions", type=int, default=upkeep.KEPT_VERSIONS)
     return parser

@@ -72,6 +72,11 @@ def period_of(day: Column) -> Column:
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
+def month_from_period(period: Column) -> Column:
+    """The first day of a :func:`period_of`; null for the period of undated rows."""
+    return F.when(period > 0, date_from_key(period * 100 + 1))
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")

@@ -84,21 +84,29 @@ def _quartile_times_four(ascending: Column, quartile: int) -> Column:
     return below * 4 + (above - below) * (quarters % 4).cast("byte")
 
 
-def cost_center_rollup(books: Books) -> DataFrame:
-    """Each center's own costs, and those of all centers that report to it at any depth."""
-    entry = F.struct(F.col("cost_center").alias("node"), "parent")
-    named_parent = F.struct(F.col("parent").alias("node"), F.lit(None).alias("parent"))
+def center_nodes(books: Books) -> DataFrame:
+    """One ``node`` per center that costs or the register name, with its own costs and entry."""
+    register = books.register().withColumn("registered", F.lit(True))
     mentions = [
-        books.register().select(F.inline(F.array(entry, named_parent))),
-        books.totals(COSTS, "cost_center").select(F.col("cost_center").alias("node"), "amount"),
+        register,
+        register.select(F.col("parent").alias("cost_center")).dropna(),
+        books.totals(COSTS, "cost_center"),
     ]
-    centers = (
+    return (
         stack(mentions)
-        .where(F.col("node").isNotNull())
-        .groupBy("node")
-        .agg(F.max("parent").alias("parent"), total("amount").alias("amount"))
-        .withColumn("centers", F.lit(1).cast("long"))
+        .groupBy(F.col("cost_center").alias("node"))
+        .agg(
+            F.max("parent").alias("parent"),
+            F.max("business_unit").alias("business_unit"),
+            (F.count("registered") > 0).alias("registered"),
+            total("amount").alias("amount"),
+        )
     )
+
+
+def cost_center_rollup(books: Books) -> DataFrame:
+    """Each center's own costs, and those of all centers that report to it at any depth."""
+    centers = center_nodes(books).withColumn("centers", F.lit(1).cast("long"))
     return subtree_totals(centers, ["amount", "centers"]).select(
         F.col("node").alias("cost_center"),
         F.col("own.amount").alias("own_amount"),

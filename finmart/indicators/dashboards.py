@@ -31,11 +31,12 @@ def indicator_cards(books: Books) -> DataFrame:
     planned = books.totals(BUDGET, "month", "budget_type").where(
         F.col("budget_type") == books.policy.revenue_budget_type
     )
+    due = receivables.delinquency(books).withColumnRenamed("due_month", "month")
     cards = profit.monthly_results(books)
     for monthly, column in (
         (revenue.average_ticket(books), "average_ticket"),
         (planned, "budget_amount"),
-        (receivables.delinquency(books).withColumnRenamed("due_month", "month"), "delinquency_rate"),
+        (due, "delinquency_rate"),
     ):
         cards = cards.join(monthly.select("month", column), "month", "left")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.functions.dates import month_of
-from finmart.functions.measures import money, ratio
+from finmart.functions.measures import money, ratio, total
 from finmart.indicators.books import SheetBooks
 from finmart.model import INVOICE, RECEIVABLES, REVENUE
 from finmart.operators.grain import newest_first, received_before, recency
@@ -90,3 +90,25 @@ def delinquency_history(books: SheetBooks, closings: Closings) -> DataFrame:
             ratio("overdue_amount", "unpaid_amount").alias("overdue_share"),
         )
     )
+
+
+def days_sales_outstanding(books: SheetBooks, closings: Closings, months: int = 3) -> DataFrame:
+    """The days of billing that were unpaid at each closing, at the last ``months``' pace."""
+    following = F.explode(F.sequence(F.lit(1), F.lit(months)))
+    billed = (
+        books.totals(REVENUE, "month")
+        .withColumn("ahead", following)
+        .groupBy(F.add_months("month", "ahead").alias("as_of"))
+        .agg(total("gross_revenue").alias("recent_gross"))
+    )
+    days = F.datediff("as_of", F.add_months("as_of", -months))
+    return (
+        delinquency_history(books, closings)
+        .join(billed, "as_of", "left")
+        .select(
+            "as_of",
+            "unpaid_amount",
+            money("recent_gross").alias("recent_gross"),
+            (ratio("unpaid_amount", "recent_gross") * days).alias("days_outstanding"),
+        )
+    )

@@ -161,3 +161,21 @@ def revenue_bridge(books: Books) -> DataFrame:
             total(net, now).alias("net_revenue"),
         )
     )
+
+
+def client_retention(books: Books) -> DataFrame:
+    """For the clients first billed in each month: how many of them, and how much of their first
+    net revenue, each later month still has. Months in which none was billed have no row.
+    """
+    cohort = Window.partitionBy("cohort_month").orderBy("month")
+    return (
+        books.totals(REVENUE, "client", "month")
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("client")))
+        .groupBy("cohort_month", "month")
+        .agg(F.count("*").alias("clients"), total("net_revenue").alias("net_revenue"))
+        .select(
+            "*",
+            ratio("clients", F.first("clients").over(cohort)).alias("client_retention"),
+            ratio("net_revenue", F.first("net_revenue").over(cohort)).alias("revenue_retention"),
+        )
+    )

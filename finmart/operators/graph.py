@@ -63,7 +63,7 @@ def subtree_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """For each ``node``, sum ``amounts`` over all nodes that reach it through ``parent``.
 
     The node's original amounts are returned too, as the struct ``own``. Every parent must have
-    a row. Parents may form cycles, whose members all reach each other. Listing ancestors would
+    a row. Nodes may lie ``on_cycle``, where they all reach each other. Listing ancestors would
     be quadratic in the length of a chain; instead each pass doubles how far a node's pointer
     reaches and keeps one row per node.
     """
@@ -84,11 +84,11 @@ def subtree_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     # Only members of cycles are still reached, and ``least`` names their cycle. Their sums
     # went round in circles, so they are taken afresh from all nodes that lead into the cycle.
     sums = [F.sum(name).alias(name) for name in amounts]
-    on_cycle = state.where("reached").select("node", "least", "own")
+    on_cycle = state.where("reached").select("node", "least", "own", "reached")
     leading_in = state.select(F.col("ahead").alias("node"), "own.*").groupBy("node").agg(*sums)
     cycles = leading_in.join(on_cycle, "node").groupBy("least").agg(*sums)
     return stack(
-        rows.select("node", "own", *amounts)
+        rows.select("node", "own", F.col("reached").alias("on_cycle"), *amounts)
         for rows in (state.where(~F.col("reached")), on_cycle.join(cycles, "least"))
     )
 

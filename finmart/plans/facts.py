@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.functions.dates import date_from_key, month_of
+from finmart.functions.dates import month_from_period
 from finmart.functions.measures import total
-from finmart.model import BUDGET, BUSINESS_UNIT, COSTS, FACTS, RECEIVABLES, REVENUE, TARGETS, Fact
+from finmart.model import (
+    BUDGET,
+    BUSINESS_UNIT,
+    COSTS,
+    FACTS,
+    PERIOD,
+    RECEIVABLES,
+    REVENUE,
+    TARGETS,
+    Fact,
+)
 from finmart.operators.frames import stack
 from finmart.plans.runs import FIRST_RUN, load_in_two_runs, new_warehouse, two_runs
 from finmart.sources.sheets import read_sheets
@@ -54,10 +64,9 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = load_in_two_runs(spark, data_dir, options=LoadOptions(verify=True)).snapshot()
 
     def amounts(fact: Fact) -> DataFrame:
-        key = F.col(fact.dated_by.id_column) if fact.dated_by else F.lit(None).cast("int")
         return snapshot.fact(fact).select(
             F.lit(fact.table).alias("fact"),
-            month_of(date_from_key(key)).alias("month"),
+            month_from_period(F.col(PERIOD)).alias("month"),
             "batch_id",
             F.col(fact.main_amount).alias("amount"),
         )

@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from finmart.model import REVENUE
 from finmart.operators.frames import stack
 from finmart.plans.runs import new_warehouse
+from finmart.quality import deliveries
 from finmart.quality.profiles import header_spellings, staged_columns
 from finmart.runtime import for_each, new_work_folder
 from finmart.sources.blocks import data_rows, unreadable_files
 from finmart.sources.conform import conform, problem_rows, records_with_amount
-from finmart.sources.extracts import read_extracts
-from finmart.sources.landing import restore_archive
+from finmart.sources.extracts import decode_extracts, read_extracts, with_settings
+from finmart.sources.landing import read_files, restore_archive
 from finmart.sources.sheets import table_path
-from finmart.sources.workbooks import discover_schemas, read_workbooks, typed_cells
+from finmart.sources.workbooks import (
+    decode_workbooks,
+    discover_schemas,
+    read_workbooks,
+    typed_cells,
+)
 from finmart.warehouse.audit import table_summary
 from finmart.warehouse.file_loads import load_extracts, load_workbooks, stage_workbooks
 from finmart.warehouse.quarantine import PROBLEM_ROWS, UNREADABLE_FILES, quarantine
@@ -71,7 +77,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard name of every header spelling in all files, with dates and collisions marked."""
-    blocks = for_each(spark, lambda read: read(spark, data_dir), [_workbook_blocks, _extract_blocks])
+    blocks = [_workbook_blocks(spark, data_dir), _extract_blocks(spark, data_dir)]
     return header_spellings(stack(blocks))
 
 
@@ -88,6 +94,22 @@ def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each workbook and extract: whether it is readable or a copy, and its rows by outcome."""
+
+    def report(archive_name: str) -> DataFrame:
+        archive = read_archive(spark, data_dir, archive_name)
+        files = read_files(spark, _restore(archive))
+        if archive_name == WORKBOOK_ARCHIVE:
+            blocks = decode_workbooks(files)
+        else:
+            blocks = decode_extracts(with_settings(files, archive))
+        found = deliveries.delivery_report(files, conform(data_rows(blocks)))
+        return found.select(F.lit(archive_name).alias("archive"), "*").drop("source_file")
+
+    return stack(for_each(spark, report, [WORKBOOK_ARCHIVE, EXTRACT_ARCHIVE]))
+
+
 def _restore(archive: DataFrame) -> str:
     folder = new_work_folder(archive.sparkSession, "landing")
     restore_archive(archive, folder)

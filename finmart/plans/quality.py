@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finmart.indicators.books import SheetBooks
 from finmart.model import CLIENT, DATED_FACTS, FACT_SHEETS, FACTS, Fact
 from finmart.operators.frames import stack
 from finmart.plans.runs import new_warehouse
-from finmart.quality import client_names, profiles, rejects
+from finmart.quality import client_names, profiles, register, rejects
 from finmart.runtime import for_each
 from finmart.sources.sheets import read_sheet, read_sheets
 from finmart.warehouse.quarantine import quarantine, refused_rows_table
@@ -52,14 +53,18 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             quarantine(transaction, refused_rows_table(fact.sheet), rows, batch)
 
         for_each(spark, set_aside, FACTS)
-    columns = ["row_id", "source_file", "column_name", "reason", "raw_value"]
     return stack(
-        transaction.table(refused_rows_table(sheet)).select(F.lit(sheet.name).alias("sheet"), *columns)
+        transaction.table(refused_rows_table(sheet)).withColumn("sheet", F.lit(sheet.name))
         for sheet in FACT_SHEETS
-    )
+    ).select("sheet", "row_id", "source_file", "column_name", "reason", "raw_value")
 
 
 def client_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients grouped with those that differ only by accents, punctuation or typing slips."""
     members = rejects.members_in(read_sheets(spark, data_dir))
     return client_names.client_name_groups(members(CLIENT))
+
+
+def register_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost centers that are missing from the register, have no unit, or report in a circle."""
+    return register.register_issues(SheetBooks.from_folder(spark, data_dir))

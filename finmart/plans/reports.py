@@ -76,6 +76,11 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_bridge(SheetBooks.from_folder(spark, data_dir))
 
 
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clients and how much revenue each month's new clients keep in later months."""
+    return revenue.client_retention(SheetBooks.from_folder(spark, data_dir))
+
+
 def gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly margin after direct costs."""
     return profit.gross_margin(SheetBooks.from_folder(spark, data_dir))
@@ -206,6 +211,13 @@ def delinquency_history(
     return hindsight.delinquency_history(SheetBooks.from_folder(spark, data_dir), closings)
 
 
+def days_sales_outstanding(
+    spark: SparkSession, data_dir: str, closings: Closings = MONTH_STARTS
+) -> DataFrame:
+    """The unpaid balance at the start of each month, in days of the last quarter's billing."""
+    return hindsight.days_sales_outstanding(SheetBooks.from_folder(spark, data_dir), closings)
+
+
 def executive_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse, refresh the executive dashboard, and return its monthly cards."""
     sheets = [REVENUE.sheet, COSTS.sheet, BUDGET.sheet, RECEIVABLES.sheet]

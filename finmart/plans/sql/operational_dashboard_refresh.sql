@@ -1,5 +1,7 @@
 WITH balances AS (
-    SELECT client, $total(unpaid) AS unpaid, $total(overdue) AS overdue FROM invoices GROUP BY client
+    SELECT client, $total(unpaid) AS unpaid, $total(overdue) AS overdue
+    FROM invoices
+    GROUP BY client
 )
 SELECT client, coalesce(net_revenue, 0) AS net_revenue, last_billed,
        coalesce(net_revenue - allocated_costs, 0) AS profit,

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from finmart.functions.dates import parse_timestamp
 from finmart.functions.text import clean_label
 from finmart.indicators.sketches import SKETCH_BITS
-from finmart.model import LONG, TEXT, schema_of
+from finmart.model import LONG, TEXT, Link, schema_of
 from finmart.operators.cleaning import DATE_WORD, is_blank, is_date_column, sheet_fields
 from finmart.operators.frames import literal_frame, stack
 from finmart.operators.members import feeding_links
@@ -68,11 +68,13 @@ def date_readings(sheets: Sheets) -> DataFrame:
 
 def label_variants(sheets: Sheets) -> DataFrame:
     """How many raw spellings cleaning merges into each member, and the most common of them."""
-    cells = stack(
-        sheets[name].unpivot([], labels, "dimension", "spelling")
-        for name, links in feeding_links(sheets).items()
-        if (labels := [F.col(ln.source).alias(ln.dimension.table) for ln in links if not ln.is_date])
-    )
+
+    def label_cells(name: str, links: list[Link]) -> DataFrame:
+        labels = [link for link in links if not link.is_date]
+        columns = [F.col(link.source).alias(link.dimension.table) for link in labels]
+        return sheets[name].unpivot([], columns, "dimension", "spelling")
+
+    cells = stack(label_cells(name, links) for name, links in feeding_links(sheets).items())
     spelling = F.col("spelling")
     return (
         cells.where(spelling.isNotNull())

@@ -22,7 +22,8 @@ def members_in(sheets: Mapping[str, DataFrame]) -> Members:
 
     def members(dimension: Dimension) -> DataFrame:
         feeding = feeding_links(sheets, [dimension])
-        seen = distinct_members({name: normalize_table(sheets[name]) for name in feeding}, [dimension])
+        cleaned = {name: normalize_table(sheets[name]) for name in feeding}
+        seen = distinct_members(cleaned, [dimension])
         return seen.select(F.col("member").alias(dimension.member_column))
 
     return members

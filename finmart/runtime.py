@@ -67,9 +67,9 @@ def for_each(
 
     All jobs have ended when this returns or raises.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inherit(job), item) for item in items]
+        # Wrapped once per item, so that each thread gets its own copy of the job properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
 
 

@@ -46,19 +46,19 @@ SETTING_NAMES = [setting.name for setting in fields(CsvSettings)]
 
 
 def read_extracts(spark: SparkSession, folder: str, settings: CsvSettings | DataFrame) -> DataFrame:
-    """The blocks of every extract in a landing folder.
+    """The blocks of every extract in a landing folder."""
+    return decode_extracts(with_settings(read_files(spark, folder), settings))
 
-    ``settings`` hold for all files, or are a table with one row per ``file_id``.
-    """
-    files = read_files(spark, folder)
+
+def with_settings(files: DataFrame, settings: CsvSettings | DataFrame) -> DataFrame:
+    """Add ``settings``, which hold for all files or are a table with one row per ``file_id``."""
     if isinstance(settings, DataFrame):
-        per_file = settings.select("file_id", *SETTING_NAMES)
-        return decode_extracts(files.join(per_file, "file_id", "left"))
+        return files.join(settings.select("file_id", *SETTING_NAMES), "file_id", "left")
     columns = {name: F.lit(value) for name, value in asdict(settings).items()}
     if settings.sheet_name is None:
         name = standard_name(F.substring_index("source_file", "/", -1))
         columns["sheet_name"] = F.coalesce(F.regexp_substr(name, F.lit("|".join(SHEETS))), name)
-    return decode_extracts(files.withColumns(columns))
+    return files.withColumns(columns)
 
 
 def decode_extracts(

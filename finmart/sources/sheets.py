@@ -37,8 +37,12 @@ def read_sheets(
 
 def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
     """Delivered tables with the schemas that their files have, for :func:`check_sheet` to judge."""
-    tables = for_each(spark, lambda name: spark.read.parquet(table_path(folder, name)), names)
-    return dict(zip(names, tables, strict=True))
+
+    def read(name: str) -> DataFrame:
+        scan = spark.read.parquet(table_path(folder, name))
+        return spread(scan, "row_id") if "row_id" in scan.columns else scan
+
+    return dict(zip(names, for_each(spark, read, names), strict=True))
 
 
 def check_sheet(name: str, rows: DataFrame) -> DataFrame:

@@ -21,16 +21,17 @@ DATES = [
     *["2024-01-31", "1/31/2024", "31/1/2024", "2024-01-31T23:59:59", " 2024-02-29\u00a0"] * 2,
     *["03/04/2024", "2024-03-10 02:30:00", "2024-12-31", "2025-01-01", "2025-03-15"] * 2,
     *["2025-07-01", "2025-09-30", "2025-10-01", "2014-02-01", "1678-01-01", "2261-12-31"],
-    *[None, "", "2023-02-29", "2024-1-5", "45292", "1677-12-31", "13/13/2024", "2024-01-01 24:00:00"],
 ]
+DATES += [None, "", "2023-02-29", "2024-1-5", "45292", "1677-12-31", "13/13/2024"]
+DATES += ["2024-01-01 24:00:00"]
+CLIENTS = ["Açaí Comércio Ltda", "AÇAÍ COMÉRCIO LTDA\u2003", "Acai Comercio Ltda."]
+CLIENTS += ["Acai Comercio Lda", "Beta", "Beto", "beta\u200b"]
+CLIENTS += ["x' or '1'='1", "\x1f", "***", "😀", "\uff21", None]
 UNITS = ["Varejo", " VAREJO\t", "Indústria", "Industria", "Atacado", "unallocated", " ", None]
 CENTERS = [*(f"CC-{n}" for n in range(7)), "cc-1\n", "\u3000", None]
 LABELS = {
     "unidade_negocio": UNITS,
-    "cliente": [
-        *["Açaí Comércio Ltda", "AÇAÍ COMÉRCIO LTDA\u2003", "Acai Comercio Ltda.", "Acai Comercio Lda"],
-        *["Beta", "Beto", "beta\u200b", "x' or '1'='1", "\x1f", "***", "😀", "\uff21", None],
-    ],
+    "cliente": CLIENTS,
     "tipo_contrato": ["Licença", "LICENÇA ", "Licenc\u0327a", "Mensal", "Mensal", None],
     "categoria": ["Custo Direto", "DEPRECIAÇÃO", "Depreciacao", "Financeiro", "Pessoal", "", None],
     "tipo_despesa": ["Fixa", "fixa ", "Variável", "", None],
@@ -57,8 +58,14 @@ ARRIVALS = [
 ]
 ROW_COUNTS = {"metas_negocio": 12, "mapa_centros": 14}
 
-WORKBOOK_DATES = [datetime(2024, 1, 31, 8, 0, 1), RawCell(f's="{CUSTOM_DATE}"', "<v>45000</v>"), 7, True]
-TYPED_NUMBERS = ["12", " -0.005 ", "1,234.5", "1.234,5", "", "NA", "dez", "1e3", "+1", "1.", "9" * 20]
+WORKBOOK_DATES = [
+    datetime(2024, 1, 31, 8, 0, 1),
+    RawCell(f's="{CUSTOM_DATE}"', "<v>45000</v>"),
+    7,
+    True,
+]
+TYPED_NUMBERS = ["12", " -0.005 ", "1,234.5", "1.234,5", "", "NA"]
+NO_NUMBERS = ["dez", "1e3", "+1", "1.", "9" * 20]
 WORKBOOK_NUMBERS = [
     *[12, 0.125, -2.5, 1.005, 937.4999999999999, None] * 5,
     *[RawCell(f's="{CURRENCY}"', "<f>A1*2</f><v>2.5E+1</v>"), RawCell('t="e"', "<v>#DIV/0!</v>")],
@@ -77,15 +84,18 @@ CSV_SETTINGS = [
     ("UTF-8", "\\", ",", False),
 ]
 
-FILE_FIELDS = [("file_id", pa.int64()), ("file_name", pa.string()), ("received_at", pa.timestamp("us"))]
-WORKBOOK_FILES = pa.schema([*FILE_FIELDS, ("file_bytes", pa.binary())])
+FILE_FIELDS = {"file_id": pa.int64(), "file_name": pa.string(), "received_at": pa.timestamp("us")}
+WORKBOOK_FILES = pa.schema({**FILE_FIELDS, "file_bytes": pa.binary()})
 CSV_FILES = pa.schema(
-    [
-        *FILE_FIELDS,
-        *[(n, pa.string()) for n in ("sheet_name", "text_encoding", "field_separator", "decimal_mark")],
-        ("day_first", pa.bool_()),
-        ("file_bytes", pa.binary()),
-    ]
+    {
+        **FILE_FIELDS,
+        "sheet_name": pa.string(),
+        "text_encoding": pa.string(),
+        "field_separator": pa.string(),
+        "decimal_mark": pa.string(),
+        "day_first": pa.bool_(),
+        "file_bytes": pa.binary(),
+    }
 )
 
 
@@ -145,12 +155,13 @@ def _grid(chance: random.Random, spec, dates: list, labels: list, numbers: list)
     columns = chance.sample(list(spec.columns), len(spec.columns) - (chance.random() < 0.2))
     columns.append(chance.choice(columns))
     spellings = [str, str.upper, lambda name: f" {name.replace('_', ' ').replace('c', 'ç')}."]
-    headers = [*(chance.choice(spellings)(name) for name in columns), None, "??", "Metadata", "Valor"]
+    headers = [chance.choice(spellings)(name) for name in columns]
+    headers += [None, "??", "Metadata", "Valor"]
 
     def cell(column: str):
         if spec.columns[column] != TEXT:
             return chance.choice(numbers)
-        return chance.choice([*_choices(spec, column) * 2, *(dates if "data" in column else labels)])
+        return chance.choice(_choices(spec, column) * 2 + (dates if "data" in column else labels))
 
     rows = [[*map(cell, columns), None, "x", chance.choice(DATES), "dez"] for _ in range(14)]
     rows += [[None] * len(columns) + extra for extra in ([None] * 4, ["a", "b", None, None])]
@@ -162,7 +173,7 @@ def _grid(chance: random.Random, spec, dates: list, labels: list, numbers: list)
 def _workbooks(chance: random.Random) -> list[bytes | None]:
     books = []
     for number in range(8):
-        numbers = WORKBOOK_NUMBERS * 2 + TYPED_NUMBERS
+        numbers = WORKBOOK_NUMBERS * 2 + TYPED_NUMBERS + NO_NUMBERS
         sheets = {
             name: _grid(chance, spec, WORKBOOK_DATES, WORKBOOK_LABELS, numbers)
             for spec in chance.sample(FACT_SHEETS, 4)
@@ -183,20 +194,22 @@ def _extracts(chance: random.Random) -> list[tuple]:
     extracts = []
     for number in range(24):
         spec, settings = FACT_SHEETS[number % 5], CSV_SETTINGS[number % 6]
-        grid = _grid(chance, spec, [], ["null", '5" disk'], TYPED_NUMBERS + TYPED_NUMBERS[:6] * 4)
+        grid = _grid(chance, spec, [], ["null", '5" disk'], TYPED_NUMBERS * 5 + NO_NUMBERS)
         grid += [[], ["too few"], [*grid[1], "too many"], [""], grid[2]]
         text = io.StringIO("\ufeff\n" if number % 6 == 1 else "")
         text.seek(0, io.SEEK_END)
         quoting = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         ending = chance.choice(["\n", "\r\n"])
-        csv.writer(text, delimiter=settings[1], quoting=quoting, lineterminator=ending).writerows(grid)
+        writer = csv.writer(text, delimiter=settings[1], quoting=quoting, lineterminator=ending)
+        writer.writerows(grid)
         content = text.getvalue().removesuffix(ending if number % 2 else "")
         extracts.append((spec.name.upper(), *settings, content.encode(settings[0], "replace")))
     plain = ("faturamento", "UTF-8", ",", ".", False)
     # Damaged or unsupported on purpose.
+    rowless = [None, b"", b"\n\r\n", b"cliente\n", b"cliente\n\xe7\n"]
     return [
         *extracts,
-        *[(*plain, content) for content in (None, b"", b"\n\r\n", b"cliente\n", b"cliente\n\xe7\n")],
+        *[(*plain, content) for content in rowless],
         (*plain, b'cliente,receita_bruta\na"b,1\n"c"d,2\ne,"3\n4'),
         ("notas", *plain[1:], b"valor\n1\n"),
         ("faturamento", "UTF-16", ",", ".", False, b"cliente\nx\n"),

@@ -9,6 +9,8 @@ from finmart.session import build_session
 from finmart.warehouse.store import Warehouse
 from tests.awkward import write_awkward_tables, write_empty_tables
 
+# Tests plan far more than they compute, which the quick compiler serves best.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 BUILT_TABLES = {"awkward": write_awkward_tables, "empty": write_empty_tables}
 
 
@@ -30,8 +32,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tests plan far more than they compute, which the quick compiler serves best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

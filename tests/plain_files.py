@@ -102,7 +102,7 @@ class Grid:
     def conformed(self) -> dict[int, dict]:
         columns = FACT_OF_SHEET[standard(self.name)].sheet.columns
         return {
-            row_no: {name: self.value(name, kind, cells.get(name)) for name, kind in columns.items()}
+            row_no: {name: self.value(name, columns[name], cells.get(name)) for name in columns}
             for row_no, cells in self.records().items()
             if not self.is_malformed(row_no)
         }

@@ -64,7 +64,8 @@ def test_extracts_and_workbooks_load_and_reload(spark, warehouse, tmp_path, caps
     extracts, workbooks = tmp_path / "extracts", tmp_path / "workbooks"
     extracts.mkdir()
     workbooks.mkdir()
-    (extracts / "orcamento-2024.csv").write_text(";".join(headers) + "\n03/04/2024;Custo;Sul;1.500,0")
+    lines = [";".join(headers), "03/04/2024;Custo;Sul;1.500,0"]
+    (extracts / "orcamento-2024.csv").write_text("\n".join(lines))
     sheets = {"Orçamento": [headers, ["2024-04-03", "custo", "SUL", 9]]}
     (workbooks / "abril.xlsx").write_bytes(workbook(sheets))
 

@@ -69,7 +69,8 @@ def test_dates_are_read_value_by_value(spark, day_first):
     values += [form.format(year) for year in range(1600, 2300) for form in ("{}-06-01", "1/6/{}")]
     times = ["T02:30:00", " 23:59:59", " 24:00:00", " 10:00:60", " 10:00", " 10:00:00.5", "Z", "\n"]
     values += [f"2024-03-10{time}" for time in times]
-    values += ["45292", "2024", "today", "", "\u30003/4/2024\u00a0", "3/4/2024 10:00:00", "٢٠٢٤-01-01"]
+    values += ["45292", "2024", "today", ""]
+    values += ["\u30003/4/2024\u00a0", "3/4/2024 10:00:00", "٢٠٢٤-01-01"]
     parsed = apply(spark, lambda value: dates.parse_timestamp(value, day_first), values)
     assert parsed == [read_date(value, day_first) for value in values]
 
@@ -110,7 +111,8 @@ def test_date_keys_and_month_indexes_convert_back(spark):
     "target, cases",
     [
         (MONEY, {"1.234,50": "1234.50", " -0,005\u00a0": "-0.01", "0," + "4" * 60: "0.44"}),
-        (MONEY, dict.fromkeys(["", "-", "1,", ",5", "+1", "1e3", "1,2,3", "R$ 1", "9" * 17, "9" * 60])),
+        (MONEY, dict.fromkeys(["", "-", "1,", ",5", "+1", "1e3", "1,2,3", "R$ 1"])),
+        (MONEY, {"9" * 16: "9" * 16, "9" * 17: None, "9" * 60: None}),
         (FRACTION, {"0,12345": "0.1235", "100000": None}),
         (INTEGER, {"2,5": "3", "-2,5": "-3", "2147483647,5": None}),
     ],

@@ -58,8 +58,9 @@ def test_the_policy_says_what_labels_mean(spark):
 
 
 def test_insights_name_the_member_that_moved_rather_than_the_largest(spark):
-    steady = [sale(JANUARY, 1000, "Grande"), sale(FEBRUARY, 1000, "Grande"), sale(MARCH, 990, "Grande")]
-    found = insights.executive_insights(books(spark, faturamento=[*steady, sale(FEBRUARY, 90, "Nova")]))
+    sales = [sale(JANUARY, 1000), sale(FEBRUARY, 1000), sale(MARCH, 990)]
+    sales.append(sale(FEBRUARY, 90, "Nova"))
+    found = insights.executive_insights(books(spark, faturamento=sales))
     assert rows_of(found.where("indicator = 'net_revenue'"), "month", "headline") == [
         (FEBRUARY, "net revenue rose by 90.00; client 'nova' moved by 90.00, 100% of that change"),
         (MARCH, "net revenue fell by 100.00; client 'nova' moved by -90.00, 90% of that change"),

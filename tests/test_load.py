@@ -138,7 +138,8 @@ def test_repeating_a_batch_changes_nothing_but_load_times(spark, warehouse):
     for _ in range(2):
         load_batch(warehouse, sheets, Batch("b1"), LoadOptions(keep_staged=True))
         snapshot = warehouse.snapshot()
-        contents.append([rows_of(snapshot.table(t).drop("loaded_at")) for t in snapshot.table_names])
+        tables = map(snapshot.table, snapshot.table_names)
+        contents.append([rows_of(table.drop("loaded_at")) for table in tables])
     assert contents[0] == contents[1]
 
 

@@ -60,7 +60,7 @@ def test_forecast_ignores_the_future_and_the_partitioning(spark, sample_data):
 
 def test_risk_scores_every_new_invoice(spark, data_dir):
     _, invoices = sql_result(data_dir, "invoice_outcomes")
-    new = [(row_id, is_late) for row_id, issued, _, is_late in invoices if issued and issued >= JULY]
+    new = [(row_id, late) for row_id, issued, _, late in invoices if issued and issued >= JULY]
     found = rows_of(predictions.late_payment_risk(spark, data_dir))
     assert [row[:2] for row in found] == sorted(new)
     assert all(0 <= row[2] <= 1 for row in found)
@@ -70,7 +70,7 @@ def test_risk_beats_the_overall_late_share(spark, large):
     known = [row for row in sql_result(large, "invoice_outcomes")[1] if None not in row]
     share = np.mean([is_late for _, issued, due, is_late in known if max(issued, due) < JULY])
     judged = [row for row in known if row[1] >= JULY and row[2] < date(2025, 12, 1)]
-    scores = dict(rows_of(predictions.late_payment_risk(spark, large), "row_id", "late_probability"))
+    scores = dict(rows_of(predictions.late_payment_risk(spark, large).drop("is_late")))
     error = sum((scores[row_id] - is_late) ** 2 for row_id, _, _, is_late in judged)
     assert error < 0.95 * sum((share - is_late) ** 2 for *_, is_late in judged)
 

@@ -1,4 +1,4 @@
-"""Jobs with generated ids, times or estimates: the fixed part against SQL, the rest by its rules."""
+"""Jobs with generated ids, times or estimates: the fixed part against SQL, the rest by rule."""
 
 import itertools
 import math
@@ -26,6 +26,14 @@ LABEL_DIMENSIONS = [
 ]
 
 
+def test_normalize_table_keeps_the_columns_that_have_values(spark, data_dir):
+    columns, rows = sql_result(data_dir, "cleaned_costs")
+    kept = [n for n in range(len(columns)) if n < 3 or any(row[n] is not None for row in rows)]
+    cleaned = staging.normalize_table(spark, data_dir)
+    assert cleaned.columns == [columns[n] for n in kept]
+    assert rows_of(cleaned) == in_order(tuple(row[n] for n in kept) for row in rows)
+
+
 def test_stage_overwrite(spark, data_dir):
     staged = staging.stage_overwrite(spark, data_dir)
     assert_matches_sql(staged.drop("batch_id", "loaded_at"), data_dir, "staged_revenue")
@@ -119,7 +127,8 @@ def test_insights_agree_with_the_indicators_they_explain(spark, data_dir):
     found = reports.executive_insights(spark, data_dir).collect()
     ranks = Counter((row.month, row.indicator, row.insight_rank) for row in found)
     assert all(count == 1 and 1 <= rank <= 3 for (*_, rank), count in ranks.items())
-    for indicator, name in (("net_revenue", "ebitda"), ("ebitda",) * 2, ("total_costs", "net_margin")):
+    statements = {"net_revenue": "ebitda", "ebitda": "ebitda", "total_costs": "net_margin"}
+    for indicator, name in statements.items():
         columns, months = sql_result(data_dir, name)
         totals = {month[0]: month[columns.index(indicator)] for month in months}
         for row in found:

@@ -96,7 +96,8 @@ def ranked(rows):
     values = [value for _, _, value in rows]
     for n, row in enumerate(rows):
         known = [value for value in values[: n + 1] if value is not None]
-        yield (*row, n + 1, sum(known) if known else None, [None, *values][n], [*values, None][n + 1])
+        before, after = [None, *values][n], [*values, None][n + 1]
+        yield (*row, n + 1, sum(known) if known else None, before, after)
 
 
 @pytest.mark.parametrize("hot_rows", [3, 20, 10_000])

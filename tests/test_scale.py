@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether jobs survive large and skewed data."""
 
 import re
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from finmart.model import REVENUE
 from finmart.operators.lookup import with_id
 from finmart.plans import reports
-from finmart.runtime import shared_folder
+from finmart.runtime import for_each, shared_folder
 from tests.helpers import executed_plan, session_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -63,6 +64,19 @@ def test_the_lookup_of_a_hot_client_is_split(spark):
         assert "skew=true" in executed_plan(with_id(rows, link, lambda _: clients))
 
 
+def test_concurrent_jobs_inherit_but_do_not_share_their_properties(spark):
+    context, all_set = spark.sparkContext, Barrier(3, timeout=60)
+
+    def job(name):
+        inherited = context.getLocalProperty("table")
+        context.setLocalProperty("table", name)
+        all_set.wait()
+        return inherited, context.getLocalProperty("table")
+
+    context.setLocalProperty("table", "all")
+    assert for_each(spark, job, "abc") == [("all", "a"), ("all", "b"), ("all", "c")]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

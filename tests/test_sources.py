@@ -36,7 +36,7 @@ def landing(tmp_path):
 
 def test_files_are_found_at_any_depth_with_their_arrival(spark, landing):
     (landing / "office").mkdir()
-    names = ["office/a.xlsx", "7__2025-03-09T02_30_00.25__b", "-8__undated__c", ".draft", "_SUCCESS"]
+    names = ["office/a.xlsx", "7__2025-03-09T02_30_00.25__b", "-8__undated__c", ".draft", "_log"]
     for name, content in zip(names, [b"a", b"b", b"", b"", b"x"]):
         (landing / name).write_bytes(content)
     os.utime(landing / names[0], (0, datetime(2024, 7, 1, 12, tzinfo=UTC).timestamp()))
@@ -140,7 +140,7 @@ def test_unreadable_extracts_are_reported_with_the_reason(spark, landing):
 
 def test_a_bulk_extract_is_split_and_reads_like_any_other(spark, landing):
     lines = ["Tipo;Data Competência;Valor Orçado.;Categoria;TIPO;"]
-    lines += [f'Custo;{n % 28 + 1}/02/2024;"1.00{n % 10},5";"Ação; ""{n}""";x;' for n in range(3_000)]
+    lines += [f'Custo;{n % 28 + 1}/02/2024;"{n}.000,5";"Ação; ""{n}""";x;' for n in range(3_000)]
     lines += ["", ";;;;x;y", "Custo;NA;dez;A;;", "Custo;1/2/2024", "Custo;1/2/2024;1;A;;;too many"]
     (landing / "1__undated__[a] 100%.csv").write_bytes("\r\n".join(lines).encode("ISO-8859-1"))
     (landing / "2__undated__b.csv").write_bytes(b"\ncategoria;tipo\nSul;Receita\n")
@@ -148,7 +148,8 @@ def test_a_bulk_extract_is_split_and_reads_like_any_other(spark, landing):
 
     def in_file_order(rows):
         values = F.when(F.col("problem").isNull(), F.struct(*BUDGET.sheet.columns))
-        return conform(rows).orderBy("file_id", "row_id").select("sheet", "problem", values).collect()
+        ordered = conform(rows).orderBy("file_id", "row_id")
+        return ordered.select("sheet", "problem", values).collect()
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
         bulk = read_bulk_extract(spark, str(landing), settings)

@@ -33,7 +33,7 @@ def deliver(spark, folder):
 
 
 @pytest.fixture
-def run_until_first_commit(monkeypatch):
+def run_until_commit(monkeypatch):
     """Run a stream that dies right after a commit, before Spark has recorded the increment."""
 
     def run(warehouse, start):
@@ -50,12 +50,12 @@ def run_until_first_commit(monkeypatch):
     return run
 
 
-def test_an_interrupted_increment_is_loaded_once(warehouse, folder, deliver, run_until_first_commit):
+def test_an_interrupted_increment_is_loaded_once(warehouse, folder, deliver, run_until_commit):
     def start():
         return loads.start_sheet_load(warehouse, folder, REVENUE)
 
     deliver(REVENUE, "2024-03-01", (*SALE, 70), ("sem data", " Sul"), ())
-    run_until_first_commit(warehouse, start)
+    run_until_commit(warehouse, start)
     assert warehouse.snapshot().fact(REVENUE).isEmpty()
     deliver(REVENUE, "2024-02-01", (*SALE, 100))
     start().awaitTermination()
@@ -102,12 +102,12 @@ def test_a_raised_budget_withdraws_an_overrun(spark, warehouse, folder, deliver)
         assert rows_of(warehouse.snapshot().table(monitors.BUDGET_OVERRUNS), "overrun") == expected
 
 
-def test_arrivals_are_counted_once_across_a_stop(warehouse, folder, deliver, run_until_first_commit):
+def test_arrivals_are_counted_once_across_a_stop(warehouse, folder, deliver, run_until_commit):
     def start():
         return monitors.start_arrival_monitor(warehouse, folder, facts=[REVENUE])
 
     deliver(REVENUE, "2024-03-01", SALE, ())
-    run_until_first_commit(warehouse, start)
+    run_until_commit(warehouse, start)
     deliver(REVENUE, "2024-03-01", ("2024-02-29",))
     start().awaitTermination()
     assert rows_of(warehouse.snapshot().table(monitors.ARRIVALS))[0][2:] == (3, 1, 1, 1)
