@@ -99,7 +99,7 @@ OPERATIONAL: Dashboard = {
 def refresh(warehouse: Warehouse, dashboard: Dashboard, policy: Policy = Policy()) -> None:
     """Compute a dashboard's tables from the warehouse's latest state and store them there."""
     with warehouse.transaction() as transaction:
-        books = WarehouseBooks(warehouse.snapshot(transaction.version), policy)
+        books = WarehouseBooks(transaction.base, policy)
 
         def write(table: str) -> None:
             transaction.replace(table, dashboard[table](books))

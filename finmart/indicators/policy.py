@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,15 @@ class Policy:
     revenue_budget_type: str = "receita"
     cost_budget_type: str = "custo"
 
+    def __post_init__(self) -> None:
+        for setting in fields(self):
+            value = getattr(self, setting.name)
+            if isinstance(value, str) != isinstance(setting.default, str):
+                raise TypeError(f"{setting.name} must be like {setting.default!r}, not {value!r}")
+            labels = [value] if isinstance(value, str) else value
+            if any(label != label.strip().lower() for label in labels):
+                raise ValueError(f"{setting.name} must be trimmed and lower-case: {value!r}")
+
     def cost_class(self) -> Column:
         """The one of ``COST_CLASSES`` that a cost's ``category`` is in; by default operating."""
         category = F.col("category")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from finmart.indicators.books import Books
 from finmart.model import INVOICE
+from finmart.operators.lookup import summary_to_join
 from finmart.runtime import checkpoint
 
 # A client's record starts from this many invoices at the company's late share.
@@ -44,7 +45,9 @@ def late_payment_risk(books: Books, cutoff: date) -> DataFrame:
 
     # A past invoice is described by its client's record in the other folds. With its own outcome
     # in the record, the model would learn to trust records far too much.
-    records = past.groupBy("client").agg(
+    records = summary_to_join(
+        past,
+        "client",
         odds(F.lit(True)).alias("record"),
         F.array(*[odds(F.col("fold") != fold) for fold in range(FOLDS)]).alias("without_fold"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.operators.frames import stack
+from finmart.operators.lookup import summary_to_join
 from finmart.runtime import checkpoint
 
 
@@ -43,14 +44,14 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at the least node in its neighbourhood."""
     neighbours = _both_ways(edges)
-    least = neighbours.groupBy("node").agg(F.least(F.min("neighbour"), "node").alias("root"))
+    least = summary_to_join(neighbours, "node", F.least(F.min("neighbour"), "node").alias("root"))
     greater = neighbours.where(F.col("neighbour") > F.col("node"))
     return greater.join(least, "node").select(F.col("neighbour").alias("node"), "root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its lesser neighbours at the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = summary_to_join(edges, "node", F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return (
         edges.join(least, "node")
@@ -97,9 +98,7 @@ def _double_reach(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """One pass. With pointers ``n`` steps long, a node holds the sums of all nodes less than
     ``n`` steps behind it and the ``least`` name less than ``n`` steps ahead.
     """
-    target = state.select(
-        F.col("node").alias("ahead"), F.struct("ahead", "least").alias("target")
-    )
+    target = state.select(F.col("node").alias("ahead"), F.struct("ahead", "least").alias("target"))
     behind = state.groupBy(F.col("ahead").alias("node")).agg(
         F.struct(*[F.sum(name).alias(name) for name in amounts]).alias("behind")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finmart.functions.dates import date_key
@@ -49,6 +49,16 @@ def with_verdict(rows: DataFrame, fact: Fact, members: Members) -> DataFrame:
     return judged.select(*rows.columns, "complete", accepted.alias("accepted"))
 
 
+def summary_to_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """``rows.groupBy(key).agg(...)`` for joining back to rows in which a key may be hot.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle,
+    and a plain aggregate would be joined where it lies. Also grouping by the key's hash changes
+    no result but gives it that shuffle.
+    """
+    return rows.groupBy(F.xxhash64(key).alias("_hash"), key).agg(*aggregates).drop("_hash")
+
+
 def in_role(members: Members, link: Link) -> DataFrame:
     """A dimension under the link's names, so that one fact can use it more than once."""
     return members(link.dimension).select(

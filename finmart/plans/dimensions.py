@@ -12,7 +12,7 @@ from finmart.model import DIMENSIONS, SHEETS, Dimension
 from finmart.operators.members import feeding_links
 from finmart.plans.runs import new_warehouse, two_runs
 from finmart.sources.sheets import read_sheets
-from finmart.warehouse.constraints import check_dimensions
+from finmart.warehouse.constraints import check_extension
 from finmart.warehouse.dimensions import extend_dimensions, stored_members
 from finmart.warehouse.load import clean_sheets
 from finmart.warehouse.staging import STAGING
@@ -27,7 +27,7 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
             STAGING.write(transaction, clean_sheets(sheets), batch)
         with warehouse.transaction() as transaction:
             staged = STAGING.read_batch(transaction, batch.batch_id)
-            check_dimensions(transaction, extend_dimensions(transaction, staged, batch))
+            check_extension(transaction, extend_dimensions(transaction, staged, batch))
     return stored_members(warehouse.snapshot())
 
 
@@ -89,7 +89,7 @@ def _load(spark: SparkSession, data_dir: str, dimension: Dimension) -> Snapshot:
     for batch, sheets in two_runs(_feeding_sheets(spark, data_dir, [dimension])):
         with warehouse.transaction() as transaction:
             grown = extend_dimensions(transaction, clean_sheets(sheets), batch, [dimension])
-            check_dimensions(transaction, grown)
+            check_extension(transaction, grown)
     return warehouse.snapshot()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from finmart.operators.frames import stack
 from finmart.plans.runs import new_warehouse
 from finmart.quality import deliveries
 from finmart.quality.profiles import header_spellings, staged_columns
-from finmart.runtime import for_each, new_work_folder
+from finmart.runtime import for_each, new_work_folder, written
 from finmart.sources.blocks import data_rows, unreadable_files
 from finmart.sources.conform import conform, problem_rows, records_with_amount
 from finmart.sources.extracts import decode_extracts, read_extracts, with_settings
@@ -62,7 +63,9 @@ def workbooks_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xlsx_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty cell of every readable workbook, with its position, type and value."""
-    return typed_cells(_with_quarantine(_workbook_blocks(spark, data_dir)))
+    blocks = written(_workbook_blocks(spark, data_dir))
+    _set_aside(spark, {UNREADABLE_FILES: unreadable_files(blocks)})
+    return typed_cells(blocks)
 
 
 def xlsx_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +75,9 @@ def xlsx_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every readable extract, flagged if malformed, with its main amount."""
-    return records_with_amount(_with_quarantine(_extract_blocks(spark, data_dir)))
+    blocks = _extract_blocks(spark, data_dir)
+    _set_aside(spark, {UNREADABLE_FILES: unreadable_files(blocks)})
+    return records_with_amount(blocks)
 
 
 def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +88,8 @@ def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue rows of all workbooks in one typed schema, flagged if a measure is bad."""
-    rows = _with_quarantine(conform(data_rows(_workbook_blocks(spark, data_dir)), [REVENUE.sheet]))
+    rows = written(conform(data_rows(_workbook_blocks(spark, data_dir)), [REVENUE.sheet]))
+    _set_aside(spark, {UNREADABLE_FILES: unreadable_files(rows), PROBLEM_ROWS: problem_rows(rows)})
     return rows.where(F.col("sheet") == REVENUE.sheet.name).select(
         "file_id",
         "sheet_name",
@@ -129,14 +135,8 @@ def _extract_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extracts(spark, _restore(archive), archive)
 
 
-def _with_quarantine(decoded: DataFrame) -> DataFrame:
-    """Store what was decoded, quarantine what is wrong with it, and return the stored copy."""
-    warehouse, batch = new_warehouse(decoded.sparkSession), Batch()
+def _set_aside(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+    warehouse, batch = new_warehouse(spark), Batch()
     with warehouse.transaction() as transaction:
-        transaction.replace("decoded", decoded)
-        stored = transaction.table("decoded")
-        quarantine(transaction, UNREADABLE_FILES, unreadable_files(stored), batch)
-        if "problem" in stored.columns:
-            quarantine(transaction, PROBLEM_ROWS, problem_rows(stored), batch)
-    log.info("unreadable files and bad rows are listed in %s", warehouse.folder.location)
-    return stored
+        for_each(spark, lambda name: quarantine(transaction, name, tables[name], batch), tables)
+    log.info("what could not be read is listed in %s", warehouse.folder.location)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from finmart.functions.text import fold_label
 from finmart.operators.graph import connected_components
+from finmart.operators.lookup import summary_to_join
 from finmart.operators.similarity import compact, one_edit_links
 from finmart.runtime import checkpoint
 
@@ -31,7 +32,7 @@ def client_name_groups(clients: DataFrame, min_length: int = MIN_LENGTH_FOR_SLIP
         .join(roots, "node", "left")
         .select("client", F.coalesce("root", "node").alias("group"))
     )
-    groups = members.groupBy("group").agg(
-        F.min("client").alias("group_label"), F.count("*").alias("group_size")
+    groups = summary_to_join(
+        members, "group", F.min("client").alias("group_label"), F.count("*").alias("group_size")
     )
     return members.join(groups, "group").select("client", "group_label", "group_size")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.operators.grain import recency
+from finmart.operators.lookup import summary_to_join
 from finmart.runtime import checkpoint
 from finmart.sources.blocks import FILE_COLUMNS
 from finmart.sources.conform import BAD_MEASURE, MALFORMED_RECORD
@@ -21,7 +22,8 @@ def delivery_report(files: DataFrame, conformed: DataFrame) -> DataFrame:
     # Empty files are no copies of each other, so each is its own group.
     group = F.coalesce(digest, F.col("file_id").cast("string")).alias("digest")
     listed = checkpoint(files.select(*FILE_COLUMNS, group))
-    originals = listed.groupBy("digest").agg(F.min_by("file_id", recency(listed)).alias("original"))
+    earliest = F.min_by("file_id", recency(listed))
+    originals = summary_to_join(listed, "digest", earliest.alias("original"))
     problem = F.col("problem")
     kinds = {
         "usable_rows": F.col("sheet").isNotNull() & problem.isNull(),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -47,17 +47,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors from their first use to the end of the block.
+def written(rows: DataFrame) -> DataFrame:
+    """:func:`checkpoint` as a Parquet table, for large rows of which each use reads only a part."""
+    folder = new_work_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-    Their lineage stays, so the partitions of a lost executor are computed again.
-    """
-    rows.persist()
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for one block."""
+    before = {key: spark.conf.get(key) for key in settings}
     try:
-        yield rows
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        rows.unpersist()
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def for_each(

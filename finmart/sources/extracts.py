@@ -7,6 +7,7 @@ by regular expressions in the JVM, so any mix of files is read in a single job.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, fields
 
@@ -22,6 +23,7 @@ ENCODINGS = ("UTF-8", "ISO-8859-1")
 DECIMAL_MARKS = (".", ",")
 RECORDS_PER_BLOCK = 5_000
 
+_SEPARATOR = r'[^"\r\n]'
 # Quotes count only at the start of a field, and one that is never closed runs to the end of the
 # file. All repetitions are possessive: they match in linear time and use no stack.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -41,6 +43,11 @@ class CsvSettings:
     decimal_mark: str = "."
     day_first: bool = False
 
+    def __post_init__(self) -> None:
+        known = self.text_encoding in ENCODINGS and self.decimal_mark in DECIMAL_MARKS
+        if not (known and re.fullmatch(_SEPARATOR, self.field_separator)):
+            raise ValueError(f"unsupported reader settings: {self}")
+
 
 SETTING_NAMES = [setting.name for setting in fields(CsvSettings)]
 
@@ -72,7 +79,7 @@ def decode_extracts(
     Only finding the ends of records is done file by file. The blocks are then spread evenly,
     so that a giant file's fields are split and read by many tasks.
     """
-    blocks = _record_blocks(_with_text(files), records_per_block).hint("rebalance")
+    blocks = _record_blocks(_with_text(files), records_per_block).hint("rebalance", "sheet_name")
     headers = F.col("headers")
 
     def as_row(cells: Column, position: Column) -> Column:
@@ -104,7 +111,7 @@ def _with_text(files: DataFrame) -> DataFrame:
     supported = (
         encoding.isin(*ENCODINGS)
         & F.col("decimal_mark").isin(*DECIMAL_MARKS)
-        & F.col("field_separator").rlike(r'^[^"\r\n]\z')
+        & F.col("field_separator").rlike(rf"^{_SEPARATOR}\z")
     )
     is_utf8 = encoding == "UTF-8"
     problem = (

@@ -16,6 +16,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from finmart.functions.dates import utc_time
 from finmart.model import LONG, TEXT, TIME, schema_of
@@ -36,10 +37,16 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, folder: str, files_per_increment: int | None) -> DataFrame:
     """The non-empty files of :func:`read_files` as a stream."""
-    reader = spark.readStream.format("binaryFile").schema(_LISTING)
+    reader = stream_reader(spark, files_per_increment).format("binaryFile").schema(_LISTING)
+    return _as_deliveries(reader.option("recursiveFileLookup", True).load(folder))
+
+
+def stream_reader(spark: SparkSession, files_per_increment: int | None) -> DataStreamReader:
+    """A file stream that takes every new file; by default those a week old are skipped."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    return _as_deliveries(reader.option("recursiveFileLookup", True).load(folder))
+    return reader
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,6 +68,8 @@ class Workbook:
         number = 0
         for row in self._stream(part, "row"):
             number = int(row.get("r", number + 1))
+            if not 0 < number < 2**31:
+                raise ValueError(f"no sheet has a row {number}")
             namespace = row.tag.removesuffix("row")
             cells, column = {}, 0
             for cell in row.findall(f"{namespace}c"):

@@ -22,7 +22,7 @@ from finmart.sources.conform import conform
 from finmart.sources.landing import empty_files, stream_files
 from finmart.sources.workbooks import decode_workbooks
 from finmart.streaming.runner import Pace, start_stream, stream_sheet
-from finmart.warehouse.file_loads import open_file_batch
+from finmart.warehouse.file_loads import gathered_by_sheet, open_file_batch
 from finmart.warehouse.load import LoadOptions, clean_sheets, open_batch
 from finmart.warehouse.quarantine import UNREADABLE_FILES, quarantine, refused_rows_table
 from finmart.warehouse.staging import Batch
@@ -34,12 +34,15 @@ _OPTIONS = LoadOptions(precedence=Precedence.NEWEST_ROW)
 def start_workbook_load(
     warehouse: Warehouse, folder: str, pace: Pace = Pace(), *, day_first: bool = False
 ) -> StreamingQuery:
-    """Load the workbooks that appear in a landing folder. Move files there only when whole."""
+    """Load the workbooks that appear in a landing folder.
+
+    Each path is read once, so move files there only when whole, and corrections under new names.
+    """
     files = stream_files(warehouse.spark, folder, pace.files_per_increment)
 
     def apply(transaction: Transaction, conformed: DataFrame, batch: Batch) -> None:
         rows = stack([conformed, _unreported_empty_files(transaction, folder)])
-        open_file_batch(transaction, rows, batch, _OPTIONS)
+        open_file_batch(transaction, gathered_by_sheet(rows), batch, _OPTIONS)
 
     stream = conform(data_rows(decode_workbooks(files, day_first=day_first)))
     return start_stream(warehouse, "workbooks", stream, apply, pace)

@@ -25,7 +25,7 @@ from finmart.operators.cleaning import is_blank, normalize_table
 from finmart.operators.frames import any_of, stack
 from finmart.operators.grain import complete_rows, fact_day, fact_rows
 from finmart.operators.merge import Precedence, upsert
-from finmart.runtime import for_each
+from finmart.runtime import for_each, session_settings
 from finmart.streaming.runner import Pace, start_stream, stream_sheet
 from finmart.warehouse.staging import Batch
 from finmart.warehouse.store import Snapshot, Transaction, Warehouse
@@ -36,6 +36,8 @@ OVERDUE_INVOICES = "live_overdue_invoices"
 BUDGET_OVERRUNS = "live_budget_overruns"
 ARRIVALS = "live_arrivals"
 
+ARRIVAL_STORES = 4
+
 
 def start_revenue_kpis(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each unit's monthly revenue, billed clients and average ticket in ``REVENUE_KPIS``."""
@@ -115,7 +117,9 @@ def start_arrival_monitor(
     def apply(transaction: Transaction, days: DataFrame, batch: Batch) -> None:
         transaction.replace(ARRIVALS, days)
 
-    return start_stream(warehouse, ARRIVALS, counts, apply, pace, output_mode="complete")
+    # A stream keeps one state store per shuffle partition, as set when it first starts.
+    with session_settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(ARRIVAL_STORES)}):
+        return start_stream(warehouse, ARRIVALS, counts, apply, pace, output_mode="complete")
 
 
 class _LiveBooks(Books):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from finmart.model import Sheet
+from finmart.sources.landing import stream_reader
 from finmart.sources.sheets import table_path
 from finmart.warehouse.load import finish_open_batch
 from finmart.warehouse.staging import Batch
@@ -27,9 +28,7 @@ class Pace:
 
 def stream_sheet(spark: SparkSession, folder: str, sheet: Sheet, pace: Pace) -> DataFrame:
     """The raw rows of the Parquet files that appear in a sheet's table under ``folder``."""
-    reader = spark.readStream.schema(sheet.schema)
-    if pace.files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_increment)
+    reader = stream_reader(spark, pace.files_per_increment).schema(sheet.schema)
     return reader.parquet(table_path(folder, sheet.name))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from finmart.model import Dimension, Fact
 from finmart.operators.frames import any_of
 from finmart.warehouse.dimensions import stored_members
-from finmart.warehouse.store import Snapshot
+from finmart.warehouse.store import Snapshot, Transaction
 
 
 class ConstraintViolation(RuntimeError):
@@ -46,10 +46,7 @@ def check_fact(snapshot: Snapshot, fact: Fact, rows: DataFrame) -> None:
 
 
 def check_dimensions(snapshot: Snapshot, dimensions: Collection[Dimension]) -> None:
-    """Raise if a member or an id occurs twice in one of ``dimensions``.
-
-    Dimensions only grow, so a member that occurs once still has the id it was first given.
-    """
+    """Raise if a member or an id occurs twice in one of ``dimensions``."""
     as_text = F.col("member_id").cast("string").alias("id")
     doubled = (
         stored_members(snapshot, dimensions)
@@ -63,3 +60,11 @@ def check_dimensions(snapshot: Snapshot, dimensions: Collection[Dimension]) -> N
         raise ConstraintViolation(
             f"{doubled.dimension} has the {doubled.kind} {doubled.value!r} more than once"
         )
+
+
+def check_extension(transaction: Transaction, grown: Collection[Dimension]) -> None:
+    """Raise unless the ``grown`` dimensions are unique and kept every earlier member and id."""
+    check_dimensions(transaction, grown)
+    earlier, now = stored_members(transaction.base, grown), stored_members(transaction, grown)
+    if lost := earlier.join(now, earlier.columns, "left_anti").first():
+        raise ConstraintViolation(f"{lost.dimension} has lost or renumbered {lost.member!r}")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.model import SHEETS
-from finmart.runtime import cached, together
+from finmart.runtime import together, written
 from finmart.sources.blocks import data_rows, unreadable_files
 from finmart.sources.bulk import read_bulk_extract
 from finmart.sources.conform import accepted_rows, conform, problem_rows
@@ -20,6 +21,8 @@ from finmart.warehouse.quarantine import PROBLEM_ROWS, UNREADABLE_FILES, quarant
 from finmart.warehouse.staging import DISCOVERED, Batch
 from finmart.warehouse.store import Transaction, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def load_workbooks(
     spark: SparkSession,
@@ -32,7 +35,7 @@ def load_workbooks(
 ) -> Batch:
     """Load all workbooks in ``folder``, as one batch, into the warehouse at ``location``."""
     rows = data_rows(read_workbooks(spark, folder, day_first=day_first))
-    return _load(Warehouse(spark, location), rows, batch or Batch(), options)
+    return _load(gathered_by_sheet(conform(rows)), location, batch or Batch(), options)
 
 
 def load_extracts(
@@ -46,7 +49,7 @@ def load_extracts(
 ) -> Batch:
     """Load all CSV extracts in ``folder``, as one batch, into the warehouse at ``location``."""
     rows = data_rows(read_extracts(spark, folder, settings))
-    return _load(Warehouse(spark, location), rows, batch or Batch(), options)
+    return _load(conform(rows), location, batch or Batch(), options)
 
 
 def load_bulk_extract(
@@ -60,7 +63,7 @@ def load_bulk_extract(
 ) -> Batch:
     """:func:`load_extracts` for one sheet in files of any size, with one record per line."""
     rows = read_bulk_extract(spark, folder, settings)
-    return _load(Warehouse(spark, location), rows, batch or Batch(), options)
+    return _load(conform(rows), location, batch or Batch(), options)
 
 
 def stage_workbooks(
@@ -73,10 +76,10 @@ def stage_workbooks(
     day_first: bool = False,
 ) -> Batch:
     """Stage every sheet of the workbooks in ``folder``, known or not, without loading facts."""
-    batch, warehouse = batch or Batch(), Warehouse(spark, location)
-    decoded = data_rows(read_workbooks(spark, folder, day_first=day_first))
-    with cached(_by_sheet(decoded)) as rows, warehouse.transaction() as transaction:
-        tables = discover_tables(rows)
+    batch = batch or Batch()
+    rows = written(gathered_by_sheet(data_rows(read_workbooks(spark, folder, day_first=day_first))))
+    tables = discover_tables(rows)
+    with Warehouse(spark, location).transaction() as transaction:
         together(
             spark,
             partial(DISCOVERED.write, transaction, tables, batch, keep_earlier=keep_earlier),
@@ -85,6 +88,11 @@ def stage_workbooks(
     return batch
 
 
+def gathered_by_sheet(rows: DataFrame) -> DataFrame:
+    """Gather the rows of many small workbooks into partitions of one sheet and an even size."""
+    return rows.hint("rebalance", "sheet")
+
+
 def open_file_batch(
     transaction: Transaction, conformed: DataFrame, batch: Batch, options: LoadOptions
 ) -> None:
@@ -92,25 +100,24 @@ def open_file_batch(
 
     Files are decoded once for all tables. A sheet that no file has stays staged as it was.
     """
-    with cached(_by_sheet(conformed)) as rows:
-        usable = rows.where(F.col("problem").isNull()).select("sheet").dropna().distinct()
-        sheets = {name: accepted_rows(rows, SHEETS[name]) for (name,) in usable.collect()}
-        together(
-            transaction.spark,
-            partial(open_batch, transaction, sheets, batch, options),
-            partial(quarantine, transaction, UNREADABLE_FILES, unreadable_files(rows), batch),
-            partial(quarantine, transaction, PROBLEM_ROWS, problem_rows(rows), batch),
-        )
-
-
-def _load(warehouse: Warehouse, rows: DataFrame, batch: Batch, options: LoadOptions) -> Batch:
+    rows = written(conformed)
+    outcome = F.coalesce("problem", "sheet", F.lit("unreadable_file"))
+    counts = dict(rows.groupBy(outcome).count().collect())
+    sheets = {name: accepted_rows(rows, sheet) for name, sheet in SHEETS.items() if name in counts}
+    if refused := {reason: count for reason, count in counts.items() if reason not in sheets}:
+        log.warning("batch %s quarantines %s", batch.batch_id, refused)
+    together(
+        transaction.spark,
+        partial(open_batch, transaction, sheets, batch, options),
+        partial(quarantine, transaction, UNREADABLE_FILES, unreadable_files(rows), batch),
+        partial(quarantine, transaction, PROBLEM_ROWS, problem_rows(rows), batch),
+    )
+
+
+def _load(conformed: DataFrame, location: str, batch: Batch, options: LoadOptions) -> Batch:
+    warehouse = Warehouse(conformed.sparkSession, location)
     finish_open_batch(warehouse)
     with warehouse.transaction() as transaction:
-        open_file_batch(transaction, conform(rows), batch, options)
+        open_file_batch(transaction, conformed, batch, options)
     finish_open_batch(warehouse)
     return batch
-
-
-def _by_sheet(rows: DataFrame) -> DataFrame:
-    """Sorted like this, reading one sheet from the cache skips the batches of the others."""
-    return rows.sortWithinPartitions("sheet")

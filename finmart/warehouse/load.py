@@ -20,7 +20,7 @@ from finmart.operators.merge import Precedence
 from finmart.runtime import for_each
 from finmart.sources.sheets import check_sheet
 from finmart.warehouse.audit import record_batch
-from finmart.warehouse.constraints import check_dimensions, check_fact
+from finmart.warehouse.constraints import check_extension, check_fact
 from finmart.warehouse.dimensions import extend_dimensions
 from finmart.warehouse.facts import FactLoad, upsert_fact
 from finmart.warehouse.staging import STAGING, Batch
@@ -162,7 +162,7 @@ def _load_dimensions(
 ) -> None:
     grown = extend_dimensions(transaction, staged, opened.batch)
     if opened.options.verify:
-        check_dimensions(transaction, grown)
+        check_extension(transaction, grown)
 
 
 def _load_facts(

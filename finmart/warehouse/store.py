@@ -120,12 +120,12 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """A snapshot that sees its own writes. Different tables may be written from many threads."""
+    """Its ``base`` snapshot plus its own writes. Threads may write different tables at once."""
 
     def __init__(self, warehouse: Warehouse, version: int) -> None:
         super().__init__(warehouse, version)
         self._warehouse = warehouse
-        self._began_with = dict(self._tables), dict(self.notes)
+        self.base = Snapshot(warehouse, version)
 
     def __enter__(self) -> Transaction:
         return self
@@ -160,13 +160,12 @@ class Transaction(Snapshot):
 
     def commit(self) -> None:
         """Show all writes to readers at once, on top of what others have committed meanwhile."""
-        tables, notes = self._began_with
         published = False
         while not published:
             latest = self._warehouse.snapshot()
             manifest = {
-                "tables": _merged(tables, self._tables, latest._tables),
-                "notes": _merged(notes, self.notes, latest.notes),
+                "tables": _merged(self.base._tables, self._tables, latest._tables),
+                "notes": _merged(self.base.notes, self.notes, latest.notes),
             }
             self.version = latest.version + 1
             published = self._folder.publish(_manifest_name(self.version), json.dumps(manifest))

@@ -1,7 +1,6 @@
 """Building small sheets and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -78,19 +77,6 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> None:
     assert_same_rows(rows_of(frame), rows)
 
 
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    """Change settings of the shared session for one block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution left it after running the frame."""
     frame.collect()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from finmart.functions import dates, measures, text
 from finmart.model import FRACTION, INTEGER, MONEY, TEXT, schema_of
 from finmart.operators.frames import literal_frame
-from tests.helpers import session_settings
+from finmart.runtime import session_settings
 from tests.plain_files import read_date, standard
 
 WHITE_SPACE = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from finmart.indicators import costs, insights, profit, receivables, revenue
 from finmart.indicators.books import SheetBooks
 from finmart.indicators.policy import Policy
@@ -57,6 +59,12 @@ def test_the_policy_says_what_labels_mean(spark):
     assert rows_of(receivables.delinquency(own)) == [(None, 2, 40, 10, 0.25)]
 
 
+@pytest.mark.parametrize("statuses", ["pago", ["Pago"]])
+def test_a_policy_that_could_match_nothing_is_refused(statuses):
+    with pytest.raises((TypeError, ValueError), match="paid_statuses"):
+        Policy(paid_statuses=statuses)
+
+
 def test_insights_name_the_member_that_moved_rather_than_the_largest(spark):
     sales = [sale(JANUARY, 1000), sale(FEBRUARY, 1000), sale(MARCH, 990)]
     sales.append(sale(FEBRUARY, 90, "Nova"))

@@ -9,7 +9,7 @@ from finmart.quality.integrity import integrity_report
 from finmart.sources.sheets import SchemaMismatch
 from finmart.warehouse import load
 from finmart.warehouse.audit import AUDIT_TABLE
-from finmart.warehouse.constraints import ConstraintViolation, check_dimensions
+from finmart.warehouse.constraints import ConstraintViolation, check_extension
 from finmart.warehouse.dimensions import stored_members
 from finmart.warehouse.load import LoadOptions, load_batch
 from finmart.warehouse.staging import STAGING, Batch
@@ -195,4 +195,8 @@ def test_damage_is_reported_and_stops_a_verified_load(spark, warehouse):
     transaction = warehouse.transaction()
     transaction.append(CLIENT.table, transaction.dimension(CLIENT).withColumn("client", F.lit("x")))
     with pytest.raises(ConstraintViolation, match="dim_client has the id"):
-        check_dimensions(transaction, DIMENSIONS)
+        check_extension(transaction, DIMENSIONS)
+    renumbered = transaction.base.dimension(CLIENT).withColumn("client_id", F.col("client_id") + 1)
+    transaction.replace(CLIENT.table, renumbered)
+    with pytest.raises(ConstraintViolation, match="renumbered 'acme'"):
+        check_extension(transaction, DIMENSIONS)

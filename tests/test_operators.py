@@ -13,7 +13,8 @@ from finmart.operators.history import Closings
 from finmart.operators.members import new_members
 from finmart.operators.merge import Precedence, upsert
 from finmart.operators.ranking import Ranking, rank_all, rank_groups
-from tests.helpers import rows_of, session_settings
+from finmart.runtime import session_settings
+from tests.helpers import rows_of
 
 # Without this, adaptive execution would put the few rows of a test into a single slice.
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

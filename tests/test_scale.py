@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from finmart.model import REVENUE
-from finmart.operators.lookup import with_id
+from finmart.operators.lookup import summary_to_join, with_id
 from finmart.plans import reports
-from finmart.runtime import for_each, shared_folder
-from tests.helpers import executed_plan, session_settings
+from finmart.runtime import for_each, session_settings, shared_folder
+from tests.helpers import executed_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -50,18 +50,29 @@ def test_reports_scan_each_sheet_once_and_force_no_broadcast(spark, small, job,
     assert not re.search("Broadcast|Cartesian|Python|Pandas", plan)
 
 
-def test_the_lookup_of_a_hot_client_is_split(spark):
-    name = F.when(F.col("id") % 3 == 0, "0").otherwise(F.col("id").cast("string"))
-    rows = spark.range(0, 90_000, numPartitions=8).select(name.alias("client"), F.xxhash64("id"))
-    clients = spark.range(90_000).selectExpr("id AS client_id", "string(id) AS client")
+@pytest.fixture
+def skewed(spark):
+    """Rows of which one client has a third, in a session whose size limits are scaled to them."""
     scaled_down = {
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    (link,) = [link for link in REVENUE.links if link.name == "client"]
+    name = F.when(F.col("id") % 3 == 0, "0").otherwise(F.col("id").cast("string"))
     with session_settings(spark, NO_BROADCASTS | scaled_down):
-        assert "skew=true" in executed_plan(with_id(rows, link, lambda _: clients))
+        yield spark.range(0, 90_000, numPartitions=8).select(name.alias("client"), F.xxhash64("id"))
+
+
+def test_the_lookup_of_a_hot_client_is_split(spark, skewed):
+    clients = spark.range(90_000).selectExpr("id AS client_id", "string(id) AS client")
+    (link,) = [link for link in REVENUE.links if link.name == "client"]
+    assert "skew=true" in executed_plan(with_id(skewed, link, lambda _: clients))
+
+
+def test_the_join_of_a_hot_group_to_its_own_summary_is_split(skewed):
+    sizes = summary_to_join(skewed, "client", F.count("*"))
+    assert "skew=true" in executed_plan(skewed.join(sizes, "client"))
 
 
 def test_concurrent_jobs_inherit_but_do_not_share_their_properties(spark):

@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import asdict
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finmart.model import BUDGET, REVENUE
+from finmart.runtime import session_settings
 from finmart.sources import xlsx
 from finmart.sources.blocks import data_rows, unreadable_files
 from finmart.sources.bulk import read_bulk_extract
@@ -20,7 +22,7 @@ from finmart.sources.workbooks import decode_workbooks
 from finmart.warehouse.file_loads import load_workbooks, stage_workbooks
 from finmart.warehouse.quarantine import PROBLEM_ROWS, UNREADABLE_FILES
 from finmart.warehouse.staging import DISCOVERED
-from tests.helpers import rows_of, session_settings
+from tests.helpers import rows_of
 from tests.workbook_writer import RawCell, workbook
 
 HEADERS = ["Data Competência", "Unidade_Negocio", "CLIENTE ", "Tipo Contrato", "Receita Bruta"]
@@ -130,12 +132,19 @@ def test_records_are_numbered_across_blocks_and_huge_fields_stay_whole(spark, la
 def test_unreadable_extracts_are_reported_with_the_reason(spark, landing):
     (landing / "latin.csv").write_bytes("orçado".encode("ISO-8859-1"))
     (landing / "empty.csv").write_bytes(b"")
-    for settings, reason in (
-        (CsvSettings(), "not valid UTF-8"),
-        (CsvSettings(field_separator='"'), "missing or unsupported reader settings"),
-    ):
-        problems = unreadable_files(read_extracts(spark, str(landing), settings))
-        assert rows_of(problems, "file_problem") == [("empty file",), (reason,)]
+    problems = unreadable_files(read_extracts(spark, str(landing), CsvSettings()))
+    assert rows_of(problems, "file_problem") == [("empty file",), ("not valid UTF-8",)]
+    for_another_file = spark.createDataFrame([{"file_id": 1, **asdict(CsvSettings("orcamento"))}])
+    problems = unreadable_files(read_extracts(spark, str(landing), for_another_file))
+    assert ("missing or unsupported reader settings",) in rows_of(problems, "file_problem")
+
+
+@pytest.mark.parametrize(
+    "wrong", [{"field_separator": "\\t"}, {"field_separator": '"'}, {"text_encoding": "UTF-16"}]
+)
+def test_settings_that_no_file_could_be_read_with_are_refused(wrong):
+    with pytest.raises(ValueError, match="unsupported"):
+        CsvSettings(**wrong)
 
 
 def test_a_bulk_extract_is_split_and_reads_like_any_other(spark, landing):

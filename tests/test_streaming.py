@@ -1,5 +1,6 @@
 """Streams across corrections, stops and repeated increments."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -120,3 +121,12 @@ def test_an_empty_file_is_quarantined_once(warehouse, folder):
         loads.start_workbook_load(warehouse, folder).awaitTermination()
     unreadable = warehouse.snapshot().table(UNREADABLE_FILES)
     assert rows_of(unreadable, "file_problem", "batch_id") == [("empty file", "workbooks-0")]
+
+
+def test_a_file_that_was_modified_long_ago_is_still_picked_up(warehouse, folder):
+    for name, modified in (("new.xlsx", 1_800_000_000), ("old.xlsx", 1_500_000_000)):
+        # Not a workbook on purpose: the quarantine shows that it was read.
+        Path(folder, name).write_bytes(b"text")
+        os.utime(Path(folder, name), (modified, modified))
+        loads.start_workbook_load(warehouse, folder).awaitTermination()
+    assert warehouse.snapshot().table(UNREADABLE_FILES).count() == 2
