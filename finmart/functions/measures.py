@@ -10,11 +10,14 @@ from finmart.functions.text import trim_text
 
 MONEY_TOTAL = T.DecimalType(28, 2)
 
+_PLAIN_NUMBER = r"^-?\d++(?:\.\d++)?\z"
+
 
 def plain_number(text: Column, decimal_mark: Column, thousands_mark: Column) -> Column:
     """Rewrite a typed amount such as ``1.234,50`` as ``1234.50``; anything else is null."""
     digits = F.replace(F.replace(text, thousands_mark), decimal_mark, F.lit("."))
-    return F.regexp_substr(trim_text(digits), F.lit(r"^-?\d++(?:\.\d++)?\z"))
+    padded = F.regexp_substr(trim_text(digits), F.lit(_PLAIN_NUMBER))
+    return F.when(digits.rlike(_PLAIN_NUMBER), digits).otherwise(padded)
 
 
 def round_to(number: Column, target: T.DataType) -> Column:

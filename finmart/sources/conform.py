@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import ChainMap, defaultdict
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finmart.functions.text import clean_label, standard_name
-from finmart.model import FACTS, MONEY, PROVENANCE, SHEETS, TEXT, Sheet
+from finmart.model import FACTS, MONEY, PROVENANCE, SHEETS, TEXT, TIME, Sheet
 from finmart.operators.cleaning import is_date_column
 from finmart.operators.frames import any_of
 from finmart.sources.blocks import Cell, is_unreadable
@@ -27,31 +28,32 @@ def conform(rows: DataFrame, sheets: Collection[Sheet] = SHEETS.values()) -> Dat
     with a ``problem`` must not be loaded; it keeps its ``headers`` and original ``cells``. An
     unreadable file stays as one row with a ``file_problem``.
     """
-    kinds = {name: kind for sheet in sheets for name, kind in sheet.columns.items()}
-    wanted = F.col("sheet").isin([sheet.name for sheet in sheets])
-    found = {}
-    for name in kinds:
-        cell = Cell.named(name)
+
+    def position(name: str) -> Column:
         belongs = F.col("sheet").isin([sheet.name for sheet in sheets if name in sheet.columns])
-        found |= {f"_text_{name}": F.when(belongs, cell.text), f"_kind_{name}": cell.kind}
-    cells = {name: Cell(F.col(f"_text_{name}"), F.col(f"_kind_{name}")) for name in kinds}
-    values = {name: _read(cells[name], name, kind) for name, kind in kinds.items()}
-    has_bad_measure = any_of(
-        cells[name].text.isNotNull() & F.col(name).isNull()
-        for name, kind in kinds.items()
-        if kind != TEXT
-    )
-    problem = F.when(F.col("malformed"), MALFORMED_RECORD).when(has_bad_measure, BAD_MEASURE)
+        return F.when(belongs, F.array_position("names", name) - 1)
+
+    # Columns of one type are read by one expression over an array. Spelled out for each column,
+    # the generated method would be too large for the JVM to compile.
+    arrays, values, bad_measures = {}, [], []
+    for number, (kind, names) in enumerate(_names_by_type(sheets).items()):
+        array = f"_values_{number}"
+        arrays[array] = F.transform(F.array(*map(position, names)), _reader(kind))
+        for place, name in enumerate(names):
+            value = F.get(array, place)
+            values.append(value.alias(name))
+            if isinstance(kind, T.NumericType):
+                bad_measures.append(value.isNull() & Cell.at(position(name)).text.isNotNull())
+    problem = F.when(F.col("malformed"), MALFORMED_RECORD).when(any_of(bad_measures), BAD_MEASURE)
     originals = [
         F.when(F.col("problem").isNotNull(), F.col(name)).alias(name)
         for name in ("headers", "cells")
     ]
     return (
-        rows.where(wanted | is_unreadable())
-        .withColumns(found)
-        .withColumns(values)
+        rows.where(F.col("sheet").isin([sheet.name for sheet in sheets]) | is_unreadable())
+        .withColumns(arrays)
         .withColumn("problem", problem)
-        .select(*_PLACE, *kinds, "file_problem", "problem", *originals)
+        .select(*_PLACE, *values, "file_problem", "problem", *originals)
     )
 
 
@@ -89,7 +91,22 @@ def records_with_amount(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _read(cell: Cell, name: str, kind: T.DataType) -> Column:
-    if is_date_column(name):
-        return cell.as_timestamp()
-    return clean_label(cell.text) if kind == TEXT else cell.as_measure(kind)
+def _names_by_type(sheets: Collection[Sheet]) -> dict[T.DataType, list[str]]:
+    names = defaultdict(list)
+    for name, kind in ChainMap(*[sheet.columns for sheet in sheets]).items():
+        names[TIME if is_date_column(name) else kind].append(name)
+    return names
+
+
+def _reader(kind: T.DataType) -> Callable[[Column], Column]:
+    """What turns a position into the value of its cell, for columns of one cleaned type."""
+
+    def read(position: Column) -> Column:
+        cell = Cell.at(position)
+        if kind == TIME:
+            value = cell.as_timestamp()
+        else:
+            value = clean_label(cell.text) if kind == TEXT else cell.as_measure(kind)
+        return F.when(cell.text.isNotNull(), value)
+
+    return read

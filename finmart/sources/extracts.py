@@ -29,7 +29,8 @@ _SEPARATOR = r'[^"\r\n]'
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
 _FIELD = rf"{_QUOTED}(?:[^<sep>\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G({_FIELD}(?:<sep>{_FIELD})*+)(?:\r?\n|\z)"
+_PLAIN_LINE = r'[^"\r\n]*+'
+_RECORD = rf"\G({_PLAIN_LINE}|{_FIELD}(?:<sep>{_FIELD})*+)(?:\r?\n|\z)"
 _SEPARATED_FIELD = rf"<sep>({_QUOTED}[^<sep>]*+)"
 
 
@@ -76,10 +77,10 @@ def decode_extracts(
 ) -> DataFrame:
     """Turn files with their settings into blocks.
 
-    Only finding the ends of records is done file by file. The blocks are then spread evenly,
-    so that a giant file's fields are split and read by many tasks.
+    Only finding the ends of records is done file by file. The blocks are then rebalanced:
+    small files gather by sheet, and a giant one's fields are split and read by many tasks.
     """
-    blocks = _record_blocks(_with_text(files), records_per_block).hint("rebalance", "sheet_name")
+    blocks = _record_blocks(_with_text(files), records_per_block)
     headers = F.col("headers")
 
     def as_row(cells: Column, position: Column) -> Column:
@@ -92,7 +93,8 @@ def decode_extracts(
 
     records = F.transform("block", lambda record: _fields(record, null_words))
     return (
-        blocks.withColumn("headers", _fields(F.col("header_record"), null_words))
+        blocks.hint("rebalance", "sheet_name", "block_no")
+        .withColumn("headers", _fields(F.col("header_record"), null_words))
         .withColumns(
             {
                 "sheet_no": F.lit(0),

@@ -37,7 +37,10 @@ class Warehouse:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as the latest commit, or the given one, left them."""
-        return Snapshot(self, self.latest_version() if version is None else version)
+        latest = self.latest_version()
+        if version is not None and not 0 <= version <= latest:
+            raise LookupError(f"{self.folder.location} has versions 0 to {latest}, not {version}")
+        return Snapshot(self, latest if version is None else version)
 
     def transaction(self) -> Transaction:
         """Begin a set of writes; as a context manager it commits unless the block raises."""
