@@ -6,6 +6,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from finmart.indicators import budget, costs, dashboards, insights, profit, receivables, revenue
 from finmart.indicators.books import WarehouseBooks
 from finmart.indicators.policy import Policy
-from finmart.model import DIMENSIONS, SHEETS
-from finmart.models import segments
+from finmart.model import DIMENSIONS, REGISTER_SHEET, SHEETS
+from finmart.models import forecast, late_payment, segments
 from finmart.quality.integrity import integrity_report
 from finmart.quality.register import register_issues
 from finmart.runtime import checkpoint
 from finmart.session import build_session
 from finmart.sources.extracts import DECIMAL_MARKS, ENCODINGS, CsvSettings
-from finmart.sources.sheets import read_tables
+from finmart.sources.sheets import read_sheet, read_tables
+from finmart.streaming import monitors
 from finmart.streaming.loads import start_workbook_load
 from finmart.streaming.runner import Pace
 from finmart.warehouse import file_loads, load, upkeep
@@ -73,6 +75,8 @@ REPORTS = {
         register_issues,
     )
 }
+PREDICTIONS = {"revenue": forecast.revenue_forecast, "late-payment": late_payment.late_payment_risk}
+MONITORS = ("revenue", "overdue", "overruns", "arrivals")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -143,6 +147,22 @@ def watch_workbooks(warehouse: Warehouse, arguments: Arguments) -> None:
     stream.awaitTermination()
 
 
+def monitor(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Update a live indicator from new files in a folder's <sheet>.parquet tables."""
+    folder, policy = arguments.folder, arguments.policy
+    pace = Pace(arguments.interval, arguments.files_per_increment)
+    if arguments.name == "revenue":
+        stream = monitors.start_revenue_kpis(warehouse, folder, pace)
+    elif arguments.name == "overdue":
+        stream = monitors.start_overdue_balances(warehouse, folder, pace, policy)
+    elif arguments.name == "overruns":
+        register = read_sheet(warehouse.spark, folder, REGISTER_SHEET)
+        stream = monitors.start_budget_overruns(warehouse, folder, register, pace, policy)
+    else:
+        stream = monitors.start_arrival_monitor(warehouse, folder, pace)
+    stream.awaitTermination()
+
+
 def resume(warehouse: Warehouse, arguments: Arguments) -> None:
     """Finish the batch that a stopped load left open."""
     batch = (load.abandon_open_batch if arguments.abandon else load.finish_open_batch)(warehouse)
@@ -178,10 +198,17 @@ def report(warehouse: Warehouse, arguments: Arguments) -> None:
     _deliver(REPORTS[arguments.name](books), arguments)
 
 
+def predict(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Forecast each unit's revenue, or score the invoices issued, from a day on."""
+    books = WarehouseBooks(_existing(warehouse, arguments.version))
+    _deliver(PREDICTIONS[arguments.name](books, arguments.start), arguments)
+
+
 def sql(warehouse: Warehouse, arguments: Arguments) -> None:
     """Run a statement over the tables and the v_<fact> views."""
     snapshot = _existing(warehouse, arguments.version)
-    _deliver(run_sql(snapshot, arguments.statement, dict(arguments.parameter)), arguments)
+    rows = run_sql(snapshot, arguments.statement, dict(arguments.parameter))
+    _deliver(rows, arguments, sort=False)
 
 
 def changes(warehouse: Warehouse, arguments: Arguments) -> None:
@@ -219,9 +246,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--decimal-mark", choices=DECIMAL_MARKS, default=CsvSettings.decimal_mark)
     add("--bulk", action="store_true", help="split huge files; needs --sheet and one-line records")
     command(stage_workbooks, _input)
-    add = command(watch_workbooks, _input)
-    add("--interval", help="such as '5 minutes'")
-    add("--files-per-increment", type=int)
+    command(watch_workbooks, _input, _pacing)
+    add = command(monitor, _pacing, _accounting)
+    add("folder", help="the folder of delivered tables")
+    add("name", choices=MONITORS)
     add = command(resume)
     add("--abandon", action="store_true", help="give the batch up instead")
     add = command(reprocess, _loading)
@@ -230,6 +258,9 @@ def _parser() -> argparse.ArgumentParser:
     command(refresh_dashboards, _accounting)
     add = command(report, _accounting, _reading)
     add("name", choices=REPORTS)
+    add = command(predict, _reading)
+    add("name", choices=PREDICTIONS)
+    add("start", type=date.fromisoformat, help="only what lies before this day is learned from")
     add = command(sql, _reading)
     add("statement")
     add("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
@@ -254,6 +285,11 @@ def _keeping(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--keep-staged", action="store_true", help="keep earlier batches staged")
 
 
+def _pacing(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--interval", help="such as '5 minutes' (default: stop when caught up)")
+    parser.add_argument("--files-per-increment", type=int)
+
+
 def _accounting(parser: argparse.ArgumentParser) -> None:
     def policy_file(path: str) -> Policy:
         return Policy(**json.loads(Path(path).read_text("utf-8")))
@@ -289,8 +325,8 @@ def _show_audit(warehouse: Warehouse, batch: Batch) -> None:
         audit.where(audit.batch_id == batch.batch_id).show(truncate=False)
 
 
-def _deliver(rows: DataFrame, arguments: Arguments) -> None:
+def _deliver(rows: DataFrame, arguments: Arguments, *, sort: bool = True) -> None:
     if arguments.output:
         rows.write.save(arguments.output, arguments.format, header=True)
     else:
-        rows.show(truncate=False)
+        (rows.orderBy(*rows.columns) if sort else rows).show(truncate=False)

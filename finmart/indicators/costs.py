@@ -63,7 +63,7 @@ def cost_outliers(books: Books) -> DataFrame:
         _quartile_times_four(F.col("months.amount"), 3).alias("high"),
         "months",
     ).select("cost_center", "low", "high", F.inline("months"))
-    # Scaled by 8 both limits are whole cents, so a sum exactly on one is judged exactly.
+    # Scaled by 8 both limits are whole cents, so a sum exactly on one is compared exactly.
     low, high, amount = F.col("low"), F.col("high"), F.col("amount") * 8
     reach = (high - low) * 3
     direction = F.when(amount < low * 2 - reach, "low").when(amount > high * 2 + reach, "high")

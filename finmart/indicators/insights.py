@@ -68,7 +68,7 @@ def executive_insights(books: Books, per_month: int = 3) -> DataFrame:
 
 
 def _contributions(books: Books) -> DataFrame:
-    """What each row adds to every breakdown that it belongs to, so each fact is read once."""
+    """Each member's monthly amount in every breakdown; each fact is read once."""
     policy, net, amount = books.policy, F.col("net_revenue"), F.col("amount")
     lowers_ebitda = policy.cost_class().isin("direct_costs", "operating_expenses")
     revenue = _split(
@@ -98,17 +98,22 @@ def _contributions(books: Books) -> DataFrame:
 
 
 def _split(rows: DataFrame, *breakdowns: tuple[str, str, Column]) -> DataFrame:
+    """Monthly sums per member for each ``(indicator, dimension, amount)``, in one aggregation."""
+    dimensions = sorted({dimension for _, dimension, _ in breakdowns})
     entries = [
-        F.struct(
-            "month",
-            F.lit(indicator).alias("indicator"),
-            F.lit(dimension).alias("dimension"),
-            F.col(dimension).alias("member"),
-            money(amount).alias("amount"),
+        F.when(
+            F.col("dimension") == dimension,
+            F.struct(F.lit(indicator).alias("indicator"), total(amount).alias("amount")),
         )
         for indicator, dimension, amount in breakdowns
     ]
-    return rows.select(F.inline(F.array(*entries)))
+    return (
+        rows.unpivot(rows.columns, dimensions, "dimension", "member")
+        .groupBy("month", "dimension", "member")
+        .agg(F.array(*entries).alias("entries"))
+        .select("month", "dimension", "member", F.inline("entries"))
+        .where(F.col("indicator").isNotNull())
+    )
 
 
 def _movements(contributions: DataFrame) -> DataFrame:
@@ -116,9 +121,7 @@ def _movements(contributions: DataFrame) -> DataFrame:
     keys = ["indicator", "dimension", "member"]
     now = F.col("ahead") == 0
     return (
-        contributions.groupBy("month", *keys)
-        .agg(total("amount").alias("amount"))
-        .withColumn("ahead", F.explode(F.lit([0, 1])))
+        contributions.withColumn("ahead", F.explode(F.lit([0, 1])))
         .groupBy(F.add_months("month", "ahead").alias("month"), *keys)
         .agg(
             total("amount", ~now).alias("previous_amount"),

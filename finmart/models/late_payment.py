@@ -1,4 +1,4 @@
-"""How likely a new invoice is to fall late, judged by its client's record and its size."""
+"""How likely a new invoice is to fall late, going by its client's record and its size."""
 
 from __future__ import annotations
 

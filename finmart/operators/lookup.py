@@ -39,14 +39,14 @@ def with_member(rows: DataFrame, link: Link, members: Members) -> DataFrame:
 def with_verdict(rows: DataFrame, fact: Fact, members: Members) -> DataFrame:
     """Flag fact rows as ``complete``, and as ``accepted`` if their members are also known."""
     accepted = F.col("complete")
-    judged = rows.withColumn("complete", is_complete(fact))
+    flagged = rows.withColumn("complete", is_complete(fact))
     for link in fact.required_links:
         if not link.feeds:
             known = f"_known_{link.name}"
             names = members(link.dimension).select(F.col(link.dimension.member_column).alias(known))
-            judged = judged.join(names, F.col(link.name) == F.col(known), "left")
+            flagged = flagged.join(names, F.col(link.name) == F.col(known), "left")
             accepted &= F.col(known).isNotNull()
-    return judged.select(*rows.columns, "complete", accepted.alias("accepted"))
+    return flagged.select(*rows.columns, "complete", accepted.alias("accepted"))
 
 
 def summary_to_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from finmart.operators.frames import stack
 from finmart.plans.runs import new_warehouse
 from finmart.quality import deliveries
 from finmart.quality.profiles import header_spellings, staged_columns
-from finmart.runtime import for_each, new_work_folder, written
+from finmart.runtime import checkpoint, for_each, new_work_folder, written
 from finmart.sources.blocks import data_rows, unreadable_files
 from finmart.sources.conform import conform, problem_rows, records_with_amount
 from finmart.sources.extracts import decode_extracts, read_extracts, with_settings
@@ -63,13 +63,13 @@ def workbooks_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xlsx_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty cell of every readable workbook, with its position, type and value."""
-    blocks = written(_workbook_blocks(spark, data_dir))
+    blocks = checkpoint(_workbook_blocks(spark, data_dir))
     _set_aside(spark, {UNREADABLE_FILES: unreadable_files(blocks)})
     return typed_cells(blocks)
 
 
 def xlsx_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sheets, headers and column types of every workbook, judged from its data."""
+    """The sheets, headers and column types of every workbook, inferred from its data."""
     return discover_schemas(_workbook_blocks(spark, data_dir))
 
 
@@ -136,7 +136,13 @@ def _extract_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _set_aside(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+    """Write quarantine tables to a new warehouse, and warn of those that have rows."""
     warehouse, batch = new_warehouse(spark), Batch()
     with warehouse.transaction() as transaction:
-        for_each(spark, lambda name: quarantine(transaction, name, tables[name], batch), tables)
-    log.info("what could not be read is listed in %s", warehouse.folder.location)
+
+        def write(name: str) -> None:
+            quarantine(transaction, name, tables[name], batch)
+            if count := transaction.table(name).count():
+                log.warning("%s in %s has %d rows", name, warehouse.folder.location, count)
+
+        for_each(spark, write, tables)

@@ -36,7 +36,7 @@ def read_sheets(
 
 
 def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Delivered tables with the schemas that their files have, for :func:`check_sheet` to judge."""
+    """Delivered tables with the schemas that their files have, for :func:`check_sheet`."""
 
     def read(name: str) -> DataFrame:
         scan = spark.read.parquet(table_path(folder, name))

@@ -92,7 +92,7 @@ def typed_cells(blocks: DataFrame) -> DataFrame:
 def discover_schemas(blocks: DataFrame) -> DataFrame:
     """The header, the number of values and the type of every column that has a header.
 
-    The type is judged on all values: ``integer``, ``number``, ``date``, ``boolean`` or ``text``
+    The type follows from all values: ``integer``, ``number``, ``date``, ``boolean`` or ``text``
     if they agree, else ``mixed``, and ``empty`` without any.
     """
     is_value = F.col("row_no") > 1

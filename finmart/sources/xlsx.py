@@ -103,7 +103,7 @@ class Workbook:
                     element.clear()
 
     def _related(self, part: str) -> dict[str, tuple[str, str]]:
-        """The type and the path of every part that ``part`` refers to, by reference id."""
+        """The type and the path of every part that ``part`` refers to, by relationship id."""
         folder, name = posixpath.split(part)
         return {
             link.attrib["Id"]: (

@@ -23,7 +23,7 @@ from finmart.sources.landing import empty_files, stream_files
 from finmart.sources.workbooks import decode_workbooks
 from finmart.streaming.runner import Pace, start_stream, stream_sheet
 from finmart.warehouse.file_loads import gathered_by_sheet, open_file_batch
-from finmart.warehouse.load import LoadOptions, clean_sheets, open_batch
+from finmart.warehouse.load import LoadOptions, clean_sheets, finish_open_batch, open_batch
 from finmart.warehouse.quarantine import UNREADABLE_FILES, quarantine, refused_rows_table
 from finmart.warehouse.staging import Batch
 from finmart.warehouse.store import Snapshot, Transaction, Warehouse
@@ -45,7 +45,7 @@ def start_workbook_load(
         open_file_batch(transaction, gathered_by_sheet(rows), batch, _OPTIONS)
 
     stream = conform(data_rows(decode_workbooks(files, day_first=day_first)))
-    return start_stream(warehouse, "workbooks", stream, apply, pace)
+    return start_stream(warehouse, "workbooks", stream, apply, pace, finish=finish_open_batch)
 
 
 def start_sheet_load(
@@ -63,7 +63,7 @@ def start_sheet_load(
         )
 
     stream = stream_sheet(warehouse.spark, folder, sheet, pace)
-    return start_stream(warehouse, sheet.name, stream, apply, pace)
+    return start_stream(warehouse, sheet.name, stream, apply, pace, finish=finish_open_batch)
 
 
 def _unreported_empty_files(snapshot: Snapshot, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -106,7 +106,7 @@ def start_arrival_monitor(
     there is one row per sheet and day, so this is a plain streaming aggregation.
     """
     rows = stack(
-        _judge_arrivals(stream_sheet(warehouse.spark, folder, fact.sheet, pace), fact)
+        _flag_arrivals(stream_sheet(warehouse.spark, folder, fact.sheet, pace), fact)
         for fact in facts
     )
     counts = rows.groupBy("sheet", "arrival_date").agg(
@@ -180,12 +180,11 @@ def _replace_months(
     transaction.replace_periods(table, rows, periods)
 
 
-def _judge_arrivals(raw: DataFrame, fact: Fact) -> DataFrame:
-    def value(source: str, is_date: bool) -> Column:
-        return parse_timestamp(F.col(source)) if is_date else F.col(source)
-
-    lacking = any_of(value(link.source, link.is_date).isNull() for link in fact.required_links)
-    months_behind = month_index("received_at") - month_index(value(fact.dated_by.source, True))
+def _flag_arrivals(raw: DataFrame, fact: Fact) -> DataFrame:
+    day = parse_timestamp(F.col(fact.dated_by.source))
+    needed = [day if link.is_date else F.col(link.source) for link in fact.required_links]
+    lacking = any_of(value.isNull() for value in needed)
+    months_behind = month_index("received_at") - month_index(day)
     return raw.select(
         F.lit(fact.sheet.name).alias("sheet"),
         F.col("received_at").cast("date").alias("arrival_date"),

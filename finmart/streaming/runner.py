@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from finmart.model import Sheet
 from finmart.sources.landing import stream_reader
 from finmart.sources.sheets import table_path
-from finmart.warehouse.load import finish_open_batch
 from finmart.warehouse.staging import Batch
 from finmart.warehouse.store import Transaction, Warehouse
 
@@ -38,18 +37,24 @@ def start_stream(
     stream: DataFrame,
     apply: Callable[[Transaction, DataFrame, Batch], None],
     pace: Pace,
+    *,
     output_mode: str = "append",
+    finish: Callable[[Warehouse], object] | None = None,
 ) -> StreamingQuery:
     """Call ``apply`` on each increment, inside a transaction and with a batch of its own.
 
     Spark hands an increment over again if it stopped before recording it. The increment's number
     is committed with its tables, so such a repeat is recognized. The stream's own checkpoint
     lies in the warehouse, where it cannot get out of step with these numbers.
+
+    ``finish`` does any work that follows the commit. It is also called before each increment,
+    for what a stop may have left undone.
     """
     last_applied = f"stream:{name}"
 
     def on_increment(rows: DataFrame, number: int) -> None:
-        finish_open_batch(warehouse)
+        if finish:
+            finish(warehouse)
         transaction = warehouse.transaction()
         if number <= transaction.notes.get(last_applied, -1):
             # Spark's own aggregation state advances only if the rows are computed.
@@ -58,7 +63,8 @@ def start_stream(
         with transaction:
             apply(transaction, rows, Batch(f"{name}-{number}"))
             transaction.notes[last_applied] = number
-        finish_open_batch(warehouse)
+        if finish:
+            finish(warehouse)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (

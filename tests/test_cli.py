@@ -1,6 +1,7 @@
 """The command line, from delivered files to stored reports."""
 
 import json
+import shutil
 
 import pytest
 
@@ -9,6 +10,7 @@ from finmart.indicators import dashboards
 from finmart.indicators.books import WarehouseBooks
 from finmart.model import BUDGET
 from finmart.plans.sql import statement_names
+from finmart.streaming.monitors import ARRIVALS
 from finmart.warehouse.store import Warehouse
 from tests.awkward import write_awkward_tables
 from tests.helpers import assert_matches_sql, rows_of
@@ -55,6 +57,17 @@ def test_a_report_follows_a_policy_file_and_is_written_whole(spark, loaded, tmp_
     assert set(rows_of(spark.read.csv(output, header=True), "direct_costs")) == {("0.00",)}
 
 
+def test_monitors_and_predictions_run_beside_the_loaded_tables(spark, loaded, tmp_path, capsys):
+    tables, warehouse = loaded
+    for name in ("faturamento", "custos_despesas"):
+        (tmp_path / f"{name}.parquet").mkdir()
+        shutil.copy(f"{tables}/{name}.parquet", tmp_path / f"{name}.parquet")
+    main(["monitor", warehouse.folder.location, str(tmp_path), "arrivals"], spark)
+    assert_matches_sql(warehouse.snapshot().table(ARRIVALS), tables, "stream_arrival_monitor")
+    main(["predict", warehouse.folder.location, "revenue", "2024-02-01"], spark)
+    assert "2024-04-01" in capsys.readouterr().out
+
+
 def test_extracts_and_workbooks_load_and_reload(spark, warehouse, tmp_path, capsys):
     def run(command, *arguments):
         assert main([command, warehouse.folder.location, *map(str, arguments)], spark) == 0

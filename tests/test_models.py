@@ -69,10 +69,10 @@ def test_risk_scores_every_new_invoice(spark, data_dir):
 def test_risk_beats_the_overall_late_share(spark, large):
     known = [row for row in sql_result(large, "invoice_outcomes")[1] if None not in row]
     share = np.mean([is_late for _, issued, due, is_late in known if max(issued, due) < JULY])
-    judged = [row for row in known if row[1] >= JULY and row[2] < date(2025, 12, 1)]
+    held_out = [row for row in known if row[1] >= JULY and row[2] < date(2025, 12, 1)]
     scores = dict(rows_of(predictions.late_payment_risk(spark, large).drop("is_late")))
-    error = sum((scores[row_id] - is_late) ** 2 for row_id, _, _, is_late in judged)
-    assert error < 0.95 * sum((share - is_late) ** 2 for *_, is_late in judged)
+    error = sum((scores[row_id] - is_late) ** 2 for row_id, _, _, is_late in held_out)
+    assert error < 0.95 * sum((share - is_late) ** 2 for *_, is_late in held_out)
 
 
 def test_risk_never_sees_the_outcome_of_a_scored_invoice(spark):

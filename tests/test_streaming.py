@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from finmart.model import BUDGET, COSTS, RECEIVABLES, REGISTER_SHEET, REVENUE
 from finmart.sources.sheets import table_path
-from finmart.streaming import loads, monitors, runner
+from finmart.streaming import loads, monitors
 from finmart.streaming.runner import Pace
 from finmart.warehouse.audit import AUDIT_TABLE
 from finmart.warehouse.quarantine import UNREADABLE_FILES, refused_rows_table
+from finmart.warehouse.store import Transaction
 from tests.helpers import rows_of, sheet
 from tests.workbook_writer import workbook
 
@@ -36,16 +37,15 @@ def deliver(spark, folder):
 @pytest.fixture
 def run_until_commit(monkeypatch):
     """Run a stream that dies right after a commit, before Spark has recorded the increment."""
+    commit = Transaction.commit
 
-    def run(warehouse, start):
-        before = warehouse.latest_version()
-
-        def die_once_committed(_):
-            if warehouse.latest_version() > before:
-                raise OSError("the process was stopped")
+    def commit_and_die(transaction):
+        commit(transaction)
+        raise OSError("the process was stopped")
 
+    def run(start):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(runner, "finish_open_batch", die_once_committed)
+            patch.setattr(Transaction, "commit", commit_and_die)
             start().awaitTermination()
 
     return run
@@ -56,7 +56,7 @@ def test_an_interrupted_increment_is_loaded_once(warehouse, folder, deliver, run
         return loads.start_sheet_load(warehouse, folder, REVENUE)
 
     deliver(REVENUE, "2024-03-01", (*SALE, 70), ("sem data", " Sul"), ())
-    run_until_commit(warehouse, start)
+    run_until_commit(start)
     assert warehouse.snapshot().fact(REVENUE).isEmpty()
     deliver(REVENUE, "2024-02-01", (*SALE, 100))
     start().awaitTermination()
@@ -108,7 +108,7 @@ def test_arrivals_are_counted_once_across_a_stop(warehouse, folder, deliver, run
         return monitors.start_arrival_monitor(warehouse, folder, facts=[REVENUE])
 
     deliver(REVENUE, "2024-03-01", SALE, ())
-    run_until_commit(warehouse, start)
+    run_until_commit(start)
     deliver(REVENUE, "2024-03-01", ("2024-02-29",))
     start().awaitTermination()
     assert rows_of(warehouse.snapshot().table(monitors.ARRIVALS))[0][2:] == (3, 1, 1, 1)
