@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from finmart.functions.dates import date_from_key, month_of
 from finmart.functions.measures import total
 from finmart.indicators.policy import Policy
-from finmart.model import INVOICE, RECEIVABLES, REGISTER_SHEET, Fact, Sheet
+from finmart.model import INVOICE, RECEIVABLES, REGISTER_KEY, REGISTER_SHEET, Fact, Sheet
 from finmart.operators.cleaning import normalize_table
 from finmart.operators.grain import complete_rows, current_rows, drop_null_keys, newest_per_key
 from finmart.operators.lookup import with_member
 from finmart.sources.sheets import read_sheet
-from finmart.warehouse.staging import STAGING
+from finmart.warehouse.register import stored_register
 from finmart.warehouse.store import Snapshot
 from finmart.warehouse.views import fact_view
 
@@ -39,7 +39,7 @@ class Books(ABC):
 
     @abstractmethod
     def register_entries(self) -> DataFrame:
-        """The cleaned rows of the cost-center register, outdated ones included."""
+        """The cleaned rows of the cost-center register; outdated ones may be among them."""
 
     def totals(self, fact: Fact, *by: str) -> DataFrame:
         """Sum a dated fact's measures ``by`` any of its labels, ``month`` and ``year_no``.
@@ -54,8 +54,8 @@ class Books(ABC):
 
     def register(self) -> DataFrame:
         """The ``business_unit`` and ``parent`` in the newest entry of each ``cost_center``."""
-        entries = drop_null_keys(self.register_entries(), ["centro_custo"])
-        return newest_per_key(entries, ["centro_custo"]).select(
+        entries = drop_null_keys(self.register_entries(), REGISTER_KEY)
+        return newest_per_key(entries, REGISTER_KEY).select(
             F.col("centro_custo").alias("cost_center"),
             F.col("unidade_negocio").alias("business_unit"),
             F.col("centro_pai").alias("parent"),
@@ -100,7 +100,7 @@ class WarehouseBooks(Books):
         return fact_view(self._snapshot, fact)
 
     def register_entries(self) -> DataFrame:
-        return self._snapshot.table(STAGING.table(REGISTER_SHEET.name), empty=REGISTER_SHEET.schema)
+        return stored_register(self._snapshot)
 
     def totals(self, fact: Fact, *by: str) -> DataFrame:
         """Sum by ids first and look up labels afterwards, so no join sees the fact's rows."""

@@ -188,6 +188,7 @@ TARGETS_SHEET = Sheet(
 REGISTER_SHEET = Sheet(
     "mapa_centros", {"centro_custo": TEXT, "unidade_negocio": TEXT, "centro_pai": TEXT}
 )
+REGISTER_KEY = ["centro_custo"]
 
 DATE = Dimension(
     "dim_date",

@@ -10,7 +10,7 @@ import posixpath
 import re
 import zlib
 from collections.abc import Collection, Iterator
-from functools import reduce
+from functools import cache, reduce
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
@@ -65,7 +65,7 @@ class Workbook:
 
     def rows(self, part: str) -> Iterator[Row]:
         """The rows of a sheet that have at least one cell, read one at a time."""
-        number = 0
+        number, column_number = 0, cache(_column_number)
         for row in self._stream(part, "row"):
             number = int(row.get("r", number + 1))
             if not 0 < number < 2**31:
@@ -73,7 +73,7 @@ class Workbook:
             namespace = row.tag.removesuffix("row")
             cells, column = {}, 0
             for cell in row.findall(f"{namespace}c"):
-                column = _column_number(cell.get("r", "")) or column + 1
+                column = column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
                 if value := self._value(cell, namespace):
                     cells[column] = value
             if cells:
@@ -136,10 +136,9 @@ def _date_styles(styles: Element) -> set[str]:
     }
 
 
-def _column_number(address: str) -> int:
-    """1 for ``A7``, 28 for ``AB7``, and 0 for a cell that doesn't state its address."""
-    letters = address.rstrip("0123456789").upper()
-    number = reduce(lambda total, letter: total * 26 + ord(letter) - ord("A") + 1, letters, 0)
+def _column_number(letters: str) -> int:
+    """1 for ``A``, 28 for ``AB``, and 0 for a cell that doesn't state its column."""
+    number = reduce(lambda total, letter: total * 26 + int(letter, 36) - 9, letters, 0)
     if not 0 <= number <= _MAX_COLUMNS:
-        raise ValueError(f"no sheet has a cell {address!r}")
+        raise ValueError(f"no sheet has a column {letters!r}")
     return number

@@ -48,4 +48,7 @@ class Folder:
         finally:
             stream.close()
         with _RENAMING:
-            return not self._files.exists(target) and self._files.rename(draft, target)
+            published = not self._files.exists(target) and self._files.rename(draft, target)
+        if not published and not self._files.exists(target):
+            raise OSError(f"could not create {self / name}")
+        return published

@@ -14,7 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from finmart.model import FACTS, Fact
+from finmart.model import FACTS, REGISTER_SHEET, Fact
 from finmart.operators.cleaning import clean_sheet
 from finmart.operators.merge import Precedence
 from finmart.runtime import for_each
@@ -23,8 +23,9 @@ from finmart.warehouse.audit import record_batch
 from finmart.warehouse.constraints import check_extension, check_fact
 from finmart.warehouse.dimensions import extend_dimensions
 from finmart.warehouse.facts import FactLoad, upsert_fact
+from finmart.warehouse.register import upsert_register
 from finmart.warehouse.staging import STAGING, Batch
-from finmart.warehouse.store import Snapshot, Transaction, Warehouse
+from finmart.warehouse.store import ConcurrentWrite, Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -140,7 +141,11 @@ def finish_open_batch(warehouse: Warehouse) -> Batch | None:
     with warehouse.transaction() as transaction:
         _load_dimensions(transaction, staged, opened)
     with warehouse.transaction() as transaction:
+        if OpenBatch.find(transaction) != opened:
+            raise ConcurrentWrite(f"another job has closed batch {opened.batch.batch_id!r}")
         _load_facts(transaction, staged, opened)
+        if (entries := staged.get(REGISTER_SHEET.name)) is not None:
+            upsert_register(transaction, entries, opened.batch, opened.options.precedence)
         del transaction.notes[_OPEN_BATCH]
     log.info("batch %s committed as version %d", opened.batch.batch_id, transaction.version)
     return opened.batch

@@ -3,8 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from finmart import model
-from finmart.model import BUDGET, CLIENT, COSTS, DIMENSIONS, FACTS, RECEIVABLES, REVENUE, TARGETS
+from finmart.indicators.books import WarehouseBooks
+from finmart.model import (
+    BUDGET,
+    BUSINESS_UNIT,
+    CATEGORY,
+    CLIENT,
+    COSTS,
+    DIMENSIONS,
+    FACTS,
+    RECEIVABLES,
+    REGISTER_SHEET,
+    REVENUE,
+    TARGETS,
+)
 from finmart.quality.integrity import integrity_report
 from finmart.sources.sheets import SchemaMismatch
 from finmart.warehouse import load
@@ -83,9 +95,9 @@ def test_untouched_months_and_facts_are_not_rewritten(states):
 
 
 def test_units_come_from_refused_revenue_rows_and_budget_categories(states):
-    units = states[0].dimension(model.BUSINESS_UNIT)
+    units = states[0].dimension(BUSINESS_UNIT)
     assert rows_of(units, "business_unit") == [("marketing",), ("norte",), ("sul",)]
-    assert states[0].dimension(model.CATEGORY).isEmpty()
+    assert states[0].dimension(CATEGORY).isEmpty()
 
 
 def test_members_keep_their_ids_and_first_batch(states):
@@ -143,6 +155,13 @@ def test_repeating_a_batch_changes_nothing_but_load_times(spark, warehouse):
     assert contents[0] == contents[1]
 
 
+def test_register_entries_outlive_a_batch_that_does_not_repeat_them(spark, warehouse):
+    for entries in ([("A", "Norte"), ("B", "Norte", "A"), (None, "Sul")], [(" b", "Sul")]):
+        load_batch(warehouse, {REGISTER_SHEET.name: sheet(spark, REGISTER_SHEET, *entries)})
+    register = WarehouseBooks(warehouse.snapshot()).register()
+    assert rows_of(register) == [("a", "norte", None), ("b", "sul", None)]
+
+
 def test_a_load_that_fails_between_facts_shows_none_and_is_finished_later(
     spark, warehouse, monkeypatch
 ):
