@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Every batch runs the same few hundred generated classes again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # HotSpot doesn't compile longer methods, which cleaning a wide sheet would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Listing ten years of monthly folders takes less time than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every column takes longer than planning most reports.
