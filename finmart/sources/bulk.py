@@ -1,7 +1,7 @@
 """A few CSV exports too large for one task each, read in splits by Spark's own reader.
 
-Splitting is only possible if every record is one line. The files share their sheet and
-settings. Bytes that the encoding doesn't allow are replaced rather than refused.
+Splitting is only possible if every record is one line, which a first scan checks. The files
+share their sheet and settings. Bytes that the encoding doesn't allow are replaced, not refused.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from finmart.functions.text import NULL_WORDS, standard_name_of
 from finmart.model import TEXT, schema_of
 from finmart.operators.frames import any_of, stack
 from finmart.runtime import for_each
-from finmart.sources.extracts import CsvSettings
+from finmart.sources.extracts import CsvSettings, ends_inside_quotes
 from finmart.sources.landing import file_provenance
 
 _UNPARSED = "unparsed"
@@ -37,8 +37,11 @@ def read_bulk_extract(spark: SparkSession, folder: str, settings: CsvSettings) -
     """
     if settings.sheet_name is None:
         raise ValueError("a bulk extract needs a sheet_name")
-    listed = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in listed]
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    # Half of such a record can have the right number of fields, and would load as if whole.
+    if not lines.where(ends_inside_quotes(F.col("value"), settings.field_separator)).isEmpty():
+        raise ValueError(f"{folder} has records of several lines, which cannot be read in splits")
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in lines.inputFiles()]
 
     def header_line(path: str) -> str | None:
         first = spark.read.text(path).where(F.length("value") > 0).first()

@@ -32,6 +32,7 @@ _FIELD = rf"{_QUOTED}(?:[^<sep>\r\n]++|\r(?!\n))*+"
 _PLAIN_LINE = r'[^"\r\n]*+'
 _RECORD = rf"\G({_PLAIN_LINE}|{_FIELD}(?:<sep>{_FIELD})*+)(?:\r?\n|\z)"
 _SEPARATED_FIELD = rf"<sep>({_QUOTED}[^<sep>]*+)"
+_UNFINISHED_RECORD = rf'^(?:{_FIELD}<sep>)*+"{_INSIDE_QUOTES}\z'
 
 
 @dataclass(frozen=True)
@@ -107,6 +108,11 @@ def decode_extracts(
     )
 
 
+def ends_inside_quotes(line: Column, separator: str) -> Column:
+    """True for the first line of a record that has a line break inside a quoted field."""
+    return line.rlike(_UNFINISHED_RECORD.replace("<sep>", rf"\x{{{ord(separator):x}}}"))
+
+
 def _with_text(files: DataFrame) -> DataFrame:
     """Decode ``content`` into ``text``, or say in ``file_problem`` why that is impossible."""
     content, encoding = F.col("content"), F.col("text_encoding")

@@ -168,6 +168,14 @@ def test_a_bulk_extract_is_split_and_reads_like_any_other(spark, landing):
     assert found == in_file_order(data_rows(read_extracts(spark, str(landing), settings)))
 
 
+def test_a_bulk_extract_with_a_quoted_line_break_is_refused(spark, landing):
+    (landing / "a.csv").write_bytes(b'cliente,observacao\n5" disk,"a ""b"""\n')
+    assert read_bulk_extract(spark, str(landing), CsvSettings("faturamento")).count() == 1
+    (landing / "b.csv").write_bytes(b'cliente,observacao\n"Acme, SA","first\nsecond"\n')
+    with pytest.raises(ValueError, match="several lines"):
+        read_bulk_extract(spark, str(landing), CsvSettings("faturamento"))
+
+
 def test_staging_in_a_database_keeps_the_tables_definition(spark):
     schema = "row_id long, texto string, valor decimal(18,2)"
     first = [(1, "", Decimal("0.01")), (2, None, None)]
