@@ -37,7 +37,7 @@ def text_statistics(batch: TextBatch) -> np.ndarray:
     byte_counts = batch.byte_counts()
     echoes = (np.diff(batch.word_hashes) == 0) & (np.diff(batch.text_of_word) == 0)
 
-    sizes = [words, letters / words, words / lines]
+    sizes = [words, letters / words]
     shares = [
         batch.distinct_word_counts() / words,
         batch.repeated_word_counts(3) / words,
@@ -124,8 +124,8 @@ def train_quality_classifier(
     *,
     label: str = "quality",
     max_rows: int = MAX_TRAINING_ROWS,
-    pooling: float = 0.25,
-    ridge: float = 0.25,
+    pooling: float = 0.75,
+    ridge: float = 0.1,
 ) -> QuadraticDiscriminant:
     """Fit on the whole texts of at most ``max_rows`` documents, matched to labels by ``doc_id``.
 
