@@ -139,7 +139,7 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     ]
     table = constant_table(spark, rows, "template int, license string, text string")
     length = F.size("shingles")
-    window = F.when(length == 1, 2).otherwise(F.pow(2, F.length(F.bin(length - 1)) + 1))
+    window = F.when(length <= 1, 2).otherwise(F.pow(2, F.length(F.bin(length - 1)) + 1))
     return table.withColumn("shingles", _shingles("text")).select(
         "template",
         "license",
