@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from finmart.llm.arrays import list_column, list_segments, ranges
 from finmart.llm.pstable import HashTables, tune
+from finmart.operators.frames import window_by
 from finmart.runtime import written
 
 TILE_COMPONENTS = 1 << 20
@@ -47,12 +48,15 @@ class NeighbourIndex:
         up fewer than ``k`` rows are answered by an exact scan.
         """
         asked = usable_vectors(queries)
-        found = written(_search(self, asked, k, tile_components))
+        # Of equal vectors only the k + 1 least ids can win, and each task keeps no more of them.
+        place = F.dense_rank().over(window_by("embedding").orderBy("vec_id"))
+        rows = written(self.rows.withColumn("place", place).where(F.col("place") <= k + 1))
+        found = written(_search(replace(self, rows=rows), asked, k, tile_components))
         answered = found.where(F.col("rank") == k).select("query_id")
         short = asked.join(answered, F.col("vec_id") == F.col("query_id"), "left_anti")
         if short.isEmpty():
             return found
-        everything = _one_bucket(self.rows, self.size, self.hashing.dimensions)
+        everything = _one_bucket(rows, self.size, self.hashing.dimensions)
         scanned = _search(everything, short, k, tile_components)
         return found.join(answered, "query_id", "left_semi").unionByName(scanned)
 
@@ -130,6 +134,7 @@ def _tuned(
 
 def _search(index: NeighbourIndex, queries: DataFrame, k: int, tile_components: int) -> DataFrame:
     hashing = index.hashing
+    queries = queries if index.size else queries.limit(0)
     tile_rows = max(tile_components // hashing.dimensions, 1)
     cells = 2 * index.size * hashing.tables // tile_rows + 1
     stored = index.rows.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
