@@ -100,11 +100,14 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the corpus into eight shards of near-equal bytes, keeping equal texts together."""
+    """Cut the corpus into eight shards of near-equal bytes, keeping equal texts together.
+
+    A document takes its bytes and one separator; a null text has no bytes, so its checksum is 0.
+    """
     items = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"),
         F.unhex(F.md5("text")).alias("digest"),
     )
     placed = assign_shards(items, 8, size=items.size, group=items.digest, order=items.doc_id)
