@@ -6,7 +6,6 @@ and season are fitted once, and each unit is forecast as its recent share of tha
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
@@ -19,34 +18,35 @@ from finmart.indicators.books import Books
 from finmart.model import REVENUE
 from finmart.runtime import checkpoint
 
-HISTORY_MONTHS = 36
-# The weight that a month loses to the month after it.
-MONTHLY_DECAY = 0.8
+# A month's weight relative to the month after it: in a unit's share, and in the company's curve.
+SHARE_DECAY = 0.8
+CURVE_DECAY = 0.99
 # A month counts for at most this many times the unit's median month.
 SPIKE_LIMIT = 3
 # Months of no revenue added to every history; many units seen only once are misspellings.
 DOUBT_MONTHS = 0.2
 # Pulls trend and season towards zero, which keeps the fit defined for short histories.
 RIDGE = 0.2
-# Months below this fraction of a typical one hold only misdated rows, and aren't fitted.
-STRAY_MONTH = 0.1
+# Months below this fraction of a typical one hold mostly misdated rows, and count less and less.
+THIN_MONTH = 0.3
+# Keeps the curve finite when it is drawn back to a row that is dated centuries ago.
+_LARGEST_LOG = 200
 
 
 def revenue_forecast(books: Books, start: date, months: int = 3) -> DataFrame:
     """Forecast ``months`` from ``start`` for the units that were billed in the month before.
 
-    Only months before ``start`` are learned from. ``actual_net`` is what the books show for
+    All months before ``start`` are learned from. ``actual_net`` is what the books show for
     each forecast month, 0 if they have nothing yet.
     """
-    origin = month_index_of(start) - HISTORY_MONTHS
     step, net = F.col("step"), F.col("net_revenue")
-    is_past = step < HISTORY_MONTHS
+    is_past = step < 0
     usual = F.median(F.when(is_past, F.abs(net))).over(Window.partitionBy("business_unit"))
     limit = money(usual * SPIKE_LIMIT)
     history = checkpoint(
         books.totals(REVENUE, "business_unit", "month")
-        .withColumn("step", month_index("month") - origin)
-        .where(step.between(0, HISTORY_MONTHS + months - 1))
+        .withColumn("step", month_index("month") - month_index_of(start))
+        .where(step < months)
         .select(
             "business_unit",
             "step",
@@ -54,44 +54,43 @@ def revenue_forecast(books: Books, start: date, months: int = 3) -> DataFrame:
             F.when(is_past, F.greatest(F.least(net, limit), -limit)).alias("damped"),
         )
     )
-    company = history.where(is_past).groupBy("step").agg(F.sum("damped")).collect()
-    curve = _company_curve({row[0]: float(row[1]) for row in company}, HISTORY_MONTHS + months)
+    # One row per calendar month.
+    company = dict(history.where(is_past).groupBy("step").agg(F.sum("damped")).collect())
+    past = -min(company, default=-1)
+    curve = _company_curve(np.array([float(company.get(n, 0)) for n in range(-past, 0)]), months)
 
-    weights = MONTHLY_DECAY ** np.arange(HISTORY_MONTHS)[::-1]
+    weights = SHARE_DECAY ** np.arange(past)[::-1]
     # The weighted curve from each month on: what a unit that began then had a share of.
-    exposure = np.cumsum((weights * curve[:HISTORY_MONTHS])[::-1])[::-1]
-    exposure += DOUBT_MONTHS * curve[HISTORY_MONTHS - 1]
+    exposure = np.cumsum((weights * curve[:past])[::-1])[::-1] + DOUBT_MONTHS * curve[past - 1]
     # Summed as decimals, the result doesn't depend on the order of the rows.
-    weighted = total(money(F.col("damped") * F.get(F.lit(weights.tolist()), step)))
-    ahead = range(HISTORY_MONTHS, HISTORY_MONTHS + months)
+    weighted = F.sum((F.col("damped") * F.pow(SHARE_DECAY, -step - 1)).cast("decimal(38,12)"))
     units = history.groupBy("business_unit").agg(
-        (weighted / F.get(F.lit(exposure.tolist()), F.min(step))).alias("share"),
-        F.bool_or(step == HISTORY_MONTHS - 1).alias("active"),
-        F.array(*[total(net, step == future) for future in ahead]).alias("actuals"),
+        (weighted / F.get(F.lit(exposure), F.min(step) + past)).alias("share"),
+        F.bool_or(step == -1).alias("active"),
+        F.array(*[total(net, step == ahead) for ahead in range(months)]).alias("actuals"),
     )
-    future = F.col("ahead") + HISTORY_MONTHS
     return (
         units.where("active")
         .select("business_unit", "share", F.posexplode("actuals").alias("ahead", "actual_net"))
         .select(
             "business_unit",
-            month_from_index(future + origin).alias("month"),
+            month_from_index(F.col("ahead") + month_index_of(start)).alias("month"),
             "actual_net",
-            (F.col("share") * F.get(F.lit(curve.tolist()), future)).alias("forecast_net"),
+            (F.col("share") * F.get(F.lit(curve[past:]), "ahead")).alias("forecast_net"),
         )
     )
 
 
-def _company_curve(totals: Mapping[int, float], length: int) -> np.ndarray:
-    """Exponential trend times calendar-month season, fitted to monthly totals by step."""
-    steps = np.array(sorted(step for step, amount in totals.items() if amount > 0), dtype=int)
-    if not steps.size:
-        return np.ones(length)
-    amounts = np.array([totals[step] for step in steps])
-    regular = amounts >= STRAY_MONTH * np.median(amounts[-12:])
-    time = np.arange(length)
-    design = np.column_stack([np.ones(length), time / 12, np.eye(12)[time % 12]])
-    known = design[steps[regular]]
+def _company_curve(totals: np.ndarray, ahead: int) -> np.ndarray:
+    """Exponential trend times calendar-month season, over the months of ``totals`` and ``ahead``."""
+    time, known = np.arange(-len(totals), ahead), np.flatnonzero(totals > 0)
+    if not known.size:
+        return np.ones(len(time))
+    amounts = totals[known]
+    fullness = np.minimum(amounts / (THIN_MONTH * np.median(amounts[-12:])), 1)
+    weights = fullness**4 * CURVE_DECAY ** (known[-1] - known)
+    design = np.column_stack([np.ones(len(time)), time / 12, np.eye(12)[time % 12]])
+    weighted = design[known].T * weights
     penalty = np.diag([0.0] + [RIDGE] * (design.shape[1] - 1))
-    fit = np.linalg.solve(known.T @ known + penalty, known.T @ np.log(amounts[regular]))
-    return np.exp(design @ fit)
+    fit = np.linalg.solve(weighted @ design[known] + penalty, weighted @ np.log(amounts))
+    return np.exp(np.clip(design @ fit, -_LARGEST_LOG, _LARGEST_LOG))
