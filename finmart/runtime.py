@@ -18,9 +18,6 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
-_BYTES_WORTH_A_TASK = 400 * 1024
-_BYTES_SPLIT_BY_SPARK = 16 * 1024 * 1024
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach; only a local session may leave it unset."""
@@ -83,13 +80,3 @@ def for_each(
 def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """:func:`for_each` for jobs that take no argument."""
     return for_each(spark, lambda job: job(), jobs)
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a table of a few megabytes among idle cores; any other is returned as it is.
-
-    Spark gives such a table to one task, though cleaning it costs far more than reading it.
-    """
-    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    tasks = min(size // _BYTES_WORTH_A_TASK, scan.sparkSession.sparkContext.defaultParallelism)
-    return scan.repartition(tasks, key) if tasks > 1 and size < _BYTES_SPLIT_BY_SPARK else scan

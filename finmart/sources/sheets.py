@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from finmart.model import FACT_SHEETS, PROVENANCE, SHEETS, TIME, Sheet
 from finmart.operators.cleaning import is_date_column
-from finmart.runtime import for_each, spread
+from finmart.runtime import for_each
 
 
 class SchemaMismatch(ValueError):
@@ -24,8 +24,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_sheet(spark: SparkSession, folder: str, sheet: Sheet) -> DataFrame:
     """A sheet's raw rows under its declared schema; a column that the files lack is null."""
-    scan = spark.read.schema(sheet.schema).parquet(table_path(folder, sheet.name))
-    return spread(scan, "row_id")
+    return spark.read.schema(sheet.schema).parquet(table_path(folder, sheet.name))
 
 
 def read_sheets(
@@ -39,8 +38,7 @@ def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[
     """Delivered tables with the schemas that their files have, for :func:`check_sheet`."""
 
     def read(name: str) -> DataFrame:
-        scan = spark.read.parquet(table_path(folder, name))
-        return spread(scan, "row_id") if "row_id" in scan.columns else scan
+        return spark.read.parquet(table_path(folder, name))
 
     return dict(zip(names, for_each(spark, read, names), strict=True))
 
