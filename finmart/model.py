@@ -21,6 +21,8 @@ TIME = T.TimestampNTZType()
 # Where a row came from. Among versions of one figure, the greatest RECENCY is the newest.
 RECENCY = {"received_at": TIME, "file_id": LONG, "row_id": LONG}
 PROVENANCE = {"source_file": TEXT, **RECENCY}
+# Where in a workbook or extract a row stood.
+ORIGIN = {"source_kind": TEXT, "sheet_name": TEXT, "row_no": LONG}
 # Which run stored a row.
 LINEAGE = {"batch_id": TEXT, "loaded_at": TIME}
 # The partition column of monthly tables: yyyymm, or 0 for rows without a date.

@@ -18,6 +18,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` with nulls matching nulls, keeping the left side's key columns."""
+    theirs = {key: f"_right_{key}" for key in keys}
+    same = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items())
+    return left.join(right.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+
+
 def literal_frame(
     spark: SparkSession, schema: T.StructType, rows: Iterable[Sequence] = ()
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finmart.functions.dates import time_literal
-from finmart.model import LINEAGE, PROVENANCE, RECENCY, Fact, Link
+from finmart.model import LINEAGE, ORIGIN, PROVENANCE, RECENCY, Fact, Link
 from finmart.operators.frames import all_of, window_by
 
 
@@ -23,7 +23,7 @@ def fact_rows(cleaned: DataFrame, fact: Fact) -> DataFrame:
     return cleaned.select(
         *[link_value(link).alias(link.name) for link in fact.links],
         *[F.col(source).alias(name) for name, source in fact.measures.items()],
-        *[name for name in (*PROVENANCE, *LINEAGE) if name in cleaned.columns],
+        *[name for name in (*PROVENANCE, *ORIGIN, *LINEAGE) if name in cleaned.columns],
     )
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finmart.operators.frames import join_null_safe
 from finmart.runtime import checkpoint
 
 HOT_GROUP_ROWS = 50_000
@@ -38,7 +39,7 @@ def rank_all(rows: DataFrame, ranking: Ranking) -> DataFrame:
 def rank_groups(
     rows: DataFrame, keys: Sequence[str], ranking: Ranking, hot_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:
-    """Apply ``ranking`` within each group of non-null ``keys``.
+    """Apply ``ranking`` within each group of ``keys``, nulls matching nulls.
 
     Only groups that may be hot pay for slicing. They are found by counting the rows in a fixed
     number of hash buckets, which shuffles and collects next to nothing.
@@ -98,6 +99,6 @@ def _rank_in_slices(rows: DataFrame, keys: Sequence[str], ranking: Ranking) -> D
     )
     # Each cut splits at most one group, so there are at most two such rows per range partition.
     split = summary.where(F.col("_slices") > 1)
-    return local.join(F.broadcast(split), slice_keys, "left").select(
+    return join_null_safe(local, F.broadcast(split), slice_keys, "left").select(
         *rows.columns, *[value.alias(name) for name, value in mended.items()]
     )
