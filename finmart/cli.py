@@ -11,21 +11,34 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finmart.indicators import budget, costs, dashboards, insights, profit, receivables, revenue
+from finmart.indicators import (
+    budget,
+    costs,
+    dashboards,
+    hindsight,
+    insights,
+    profit,
+    receivables,
+    revenue,
+    roll_rates,
+)
 from finmart.indicators.books import WarehouseBooks
 from finmart.indicators.policy import Policy
 from finmart.model import DIMENSIONS, REGISTER_SHEET, SHEETS
 from finmart.models import forecast, late_payment, segments
+from finmart.operators.history import Closings
+from finmart.quality.amounts import suspicious_amounts
 from finmart.quality.integrity import integrity_report
 from finmart.quality.register import register_issues
 from finmart.runtime import checkpoint
 from finmart.session import build_session
+from finmart.sources.database import Database
 from finmart.sources.extracts import DECIMAL_MARKS, ENCODINGS, CsvSettings
 from finmart.sources.sheets import read_sheet, read_tables
 from finmart.streaming import monitors
 from finmart.streaming.loads import start_workbook_load
 from finmart.streaming.runner import Pace
-from finmart.warehouse import file_loads, load, upkeep
+from finmart.warehouse import file_loads, load, publishing, upkeep, versions, withdrawal
 from finmart.warehouse.audit import AUDIT_TABLE
 from finmart.warehouse.changes import fact_changes
 from finmart.warehouse.constraints import check_dimensions
@@ -65,17 +78,27 @@ REPORTS = {
         budget.actual_vs_budget,
         budget.budget_adherence,
         budget.budget_overruns,
+        budget.budget_outlook,
         budget.target_attainment,
         receivables.receivables_current,
         receivables.delinquency,
         receivables.receivables_aging,
         receivables.days_late_quantiles,
+        roll_rates.receivables_roll_rates,
+        roll_rates.bad_debt_allowance,
+        hindsight.revenue_versions,
         insights.executive_insights,
         segments.client_segments,
         register_issues,
+        suspicious_amounts,
     )
 }
 PREDICTIONS = {"revenue": forecast.revenue_forecast, "late-payment": late_payment.late_payment_risk}
+LOOKING_BACK = {
+    "revenue": hindsight.revenue_as_of,
+    "delinquency": hindsight.delinquency_history,
+    "days-outstanding": hindsight.days_sales_outstanding,
+}
 MONITORS = ("revenue", "overdue", "overruns", "arrivals")
 
 
@@ -89,7 +112,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def load_workbooks(warehouse: Warehouse, arguments: Arguments) -> None:
-    """Load a folder of XLSX workbooks as one batch."""
+    """Stage every sheet of a folder of XLSX workbooks and load the known ones, as one batch."""
     batch = file_loads.load_workbooks(
         warehouse.spark,
         arguments.folder,
@@ -110,7 +133,7 @@ def load_csv(warehouse: Warehouse, arguments: Arguments) -> None:
         arguments.decimal_mark,
         arguments.day_first,
     )
-    batch = (file_loads.load_bulk_extract if arguments.bulk else file_loads.load_extracts)(
+    batch = file_loads.load_extracts(
         warehouse.spark,
         arguments.folder,
         settings,
@@ -176,6 +199,18 @@ def reprocess(warehouse: Warehouse, arguments: Arguments) -> None:
     _show_audit(warehouse, batch)
 
 
+def withdraw(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Take a batch back out of the facts, restoring what it overwrote."""
+    withdrawal.withdraw_batch(warehouse, arguments.batch)
+    warehouse.snapshot().table(withdrawal.WITHDRAWALS, [arguments.batch]).show(truncate=False)
+
+
+def publish(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Bring the dimensions and facts in a relational database up to date."""
+    database = Database(**json.loads(Path(arguments.connection).read_text("utf-8")))
+    publishing.publish(_existing(warehouse), database, arguments.batch)
+
+
 def check(warehouse: Warehouse, arguments: Arguments) -> int:
     """Show the integrity report, and fail if the stored tables are damaged."""
     snapshot = _existing(warehouse)
@@ -198,6 +233,24 @@ def report(warehouse: Warehouse, arguments: Arguments) -> None:
     _deliver(REPORTS[arguments.name](books), arguments)
 
 
+def lineage(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Trace every version of every fact row back to its file, sheet and row."""
+    _deliver(versions.lineage(_existing(warehouse, arguments.version)), arguments)
+
+
+def as_known(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Show figures as they were known on the first days of earlier months."""
+    books = WarehouseBooks(_existing(warehouse, arguments.version), arguments.policy)
+    closings = Closings(arguments.first, arguments.last, arguments.every)
+    _deliver(LOOKING_BACK[arguments.name](books, closings), arguments)
+
+
+def restatements(warehouse: Warehouse, arguments: Arguments) -> None:
+    """List the revenue figures that deliveries from a day on have changed."""
+    books = WarehouseBooks(_existing(warehouse, arguments.version))
+    _deliver(hindsight.revenue_restatements(books, arguments.since), arguments)
+
+
 def predict(warehouse: Warehouse, arguments: Arguments) -> None:
     """Forecast each unit's revenue, or score the invoices issued, from a day on."""
     books = WarehouseBooks(_existing(warehouse, arguments.version))
@@ -244,7 +297,6 @@ def _parser() -> argparse.ArgumentParser:
     add("--encoding", choices=ENCODINGS, default=CsvSettings.text_encoding)
     add("--separator", default=CsvSettings.field_separator)
     add("--decimal-mark", choices=DECIMAL_MARKS, default=CsvSettings.decimal_mark)
-    add("--bulk", action="store_true", help="split huge files; needs --sheet and one-line records")
     command(stage_workbooks, _input)
     command(watch_workbooks, _input, _pacing)
     add = command(monitor, _pacing, _accounting)
@@ -254,10 +306,23 @@ def _parser() -> argparse.ArgumentParser:
     add("--abandon", action="store_true", help="give the batch up instead")
     add = command(reprocess, _loading)
     add("staged_batch", help="the id of a batch that is still in staging")
+    add = command(withdraw)
+    add("batch", help="the id of the faulty batch")
+    add = command(publish)
+    add("connection", help="a JSON file with the JDBC url and its properties")
+    add("--batch", action="append", default=[], help="send only this batch's rows (default: all)")
     command(check)
     command(refresh_dashboards, _accounting)
     add = command(report, _accounting, _reading)
     add("name", choices=REPORTS)
+    command(lineage, _reading)
+    add = command(as_known, _accounting, _reading)
+    add("name", choices=LOOKING_BACK)
+    add("first", type=date.fromisoformat)
+    add("last", type=date.fromisoformat)
+    add("--every", type=int, default=1, help="the months from one day to the next")
+    add = command(restatements, _reading)
+    add("since", type=date.fromisoformat)
     add = command(predict, _reading)
     add("name", choices=PREDICTIONS)
     add("start", type=date.fromisoformat, help="only what lies before this day is learned from")
@@ -283,6 +348,8 @@ def _loading(parser: argparse.ArgumentParser) -> None:
 
 def _keeping(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--keep-staged", action="store_true", help="keep earlier batches staged")
+    hint = "from the first load on, keep every version of a row for tracing and withdrawal"
+    parser.add_argument("--keep-versions", action="store_true", help=hint)
 
 
 def _pacing(parser: argparse.ArgumentParser) -> None:
@@ -309,7 +376,11 @@ def _batch(arguments: Arguments) -> Batch:
 
 
 def _options(arguments: Arguments) -> load.LoadOptions:
-    return load.LoadOptions(keep_staged=arguments.keep_staged, verify=arguments.verify)
+    return load.LoadOptions(
+        keep_staged=arguments.keep_staged,
+        keep_versions=arguments.keep_versions,
+        verify=arguments.verify,
+    )
 
 
 def _existing(warehouse: Warehouse, version: int | None = None) -> Snapshot:

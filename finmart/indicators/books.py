@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,25 @@ from pyspark.sql import functions as F
 from finmart.functions.dates import date_from_key, month_of
 from finmart.functions.measures import total
 from finmart.indicators.policy import Policy
-from finmart.model import INVOICE, RECEIVABLES, REGISTER_KEY, REGISTER_SHEET, Fact, Sheet
+from finmart.model import (
+    FACTS,
+    INVOICE,
+    RECEIVABLES,
+    RECENCY,
+    REGISTER_KEY,
+    REGISTER_SHEET,
+    Fact,
+    Sheet,
+)
 from finmart.operators.cleaning import normalize_table
+from finmart.operators.frames import join_null_safe
 from finmart.operators.grain import complete_rows, current_rows, drop_null_keys, newest_per_key
 from finmart.operators.lookup import with_member
+from finmart.runtime import written
 from finmart.sources.sheets import read_sheet
 from finmart.warehouse.register import stored_register
 from finmart.warehouse.store import Snapshot
+from finmart.warehouse.versions import keeps_versions, stored_versions
 from finmart.warehouse.views import fact_view
 
 
@@ -41,6 +54,18 @@ class Books(ABC):
     def register_entries(self) -> DataFrame:
         """The cleaned rows of the cost-center register; outdated ones may be among them."""
 
+    def versions(self, fact: Fact) -> DataFrame:
+        """Every delivered row with a complete grain, for books that keep superseded ones."""
+        raise LookupError("these books keep only current rows")
+
+    def traced(self, fact: Fact) -> DataFrame:
+        """The current rows, with their ``source_file`` if these books know it."""
+        return self.current(fact)
+
+    def arrivals(self, fact: Fact) -> DataFrame:
+        """The ``received_at`` of every row that these books have of a fact's sheet."""
+        return self.versions(fact).select("received_at")
+
     def totals(self, fact: Fact, *by: str) -> DataFrame:
         """Sum a dated fact's measures ``by`` any of its labels, ``month`` and ``year_no``.
 
@@ -76,9 +101,11 @@ class SheetBooks(Books):
         return cls(spark, partial(read_sheet, spark, folder), policy)
 
     def versions(self, fact: Fact) -> DataFrame:
-        """Every delivered row with a complete grain; unlike a warehouse, sheets keep them all."""
         return complete_rows(normalize_table(self._read(fact.sheet)), fact)
 
+    def arrivals(self, fact: Fact) -> DataFrame:
+        return self._read(fact.sheet).select("received_at")
+
     def current(self, fact: Fact) -> DataFrame:
         return current_rows(normalize_table(self._read(fact.sheet)), fact)
 
@@ -99,6 +126,16 @@ class WarehouseBooks(Books):
     def current(self, fact: Fact) -> DataFrame:
         return fact_view(self._snapshot, fact)
 
+    def versions(self, fact: Fact) -> DataFrame:
+        return stored_versions(self._snapshot, fact)
+
+    def traced(self, fact: Fact) -> DataFrame:
+        if not keeps_versions(self._snapshot):
+            return self.current(fact)
+        version = [*fact.grain, *RECENCY, "batch_id"]
+        files = self.versions(fact).groupBy(*version).agg(F.max("source_file").alias("source_file"))
+        return join_null_safe(self.current(fact), files, version, "left")
+
     def register_entries(self) -> DataFrame:
         return stored_register(self._snapshot)
 
@@ -106,18 +143,50 @@ class WarehouseBooks(Books):
         """Sum by ids first and look up labels afterwards, so no join sees the fact's rows."""
         links = {link.name: link for link in fact.links if link.name in by}
         keys = tuple(links[name].id_column if name in links else name for name in by)
-        day = date_from_key(F.col(fact.dated_by.id_column))
-        sums = _totals(self._snapshot.fact(fact), fact, day, keys)
+        sums = self._totals_by_ids(fact, keys)
         for link in links.values():
             sums = with_member(sums, link, self._snapshot.dimension).drop(link.id_column)
         return sums
 
+    def _totals_by_ids(self, fact: Fact, keys: tuple[str, ...]) -> DataFrame:
+        day = date_from_key(F.col(fact.dated_by.id_column))
+        return _totals(self._snapshot.fact(fact), fact, day, keys)
+
+
+class SummedBooks(WarehouseBooks):
+    """Books for many reports at once, which scan each fact only once.
+
+    The first report to need a fact stores its monthly sums, or the present state of its invoices,
+    and all reports then start from that. Threads may share these books.
+    """
+
+    def __init__(self, snapshot: Snapshot, policy: Policy = Policy()) -> None:
+        super().__init__(snapshot, policy)
+        self._stored: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in ("invoices", *(fact.name for fact in FACTS))}
+
+    def invoices(self) -> DataFrame:
+        return self._once("invoices", super().invoices)
+
+    def _totals_by_ids(self, fact: Fact, keys: tuple[str, ...]) -> DataFrame:
+        finest = ("month", *(link.id_column for link in fact.links if not link.is_date))
+        monthly = self._once(fact.name, partial(super()._totals_by_ids, fact, finest))
+        return _totals(monthly, fact, F.col("last_day"), keys, F.sum("fact_rows"))
+
+    def _once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks[name]:
+            if name not in self._stored:
+                self._stored[name] = written(compute())
+            return self._stored[name]
+
 
-def _totals(rows: DataFrame, fact: Fact, day: Column, by: tuple[str, ...]) -> DataFrame:
+def _totals(
+    rows: DataFrame, fact: Fact, day: Column, by: tuple[str, ...], count: Column | None = None
+) -> DataFrame:
     periods = {"month": month_of, "year_no": F.year}
     keys = [periods[name](day).alias(name) if name in periods else name for name in by]
     return rows.groupBy(*keys).agg(
         *[total(measure).alias(measure) for measure in fact.measures],
-        F.count("*").alias("fact_rows"),
+        (F.count("*") if count is None else count).alias("fact_rows"),
         F.max(day).alias("last_day"),
     )

@@ -62,6 +62,25 @@ def budget_overruns(books: Books) -> DataFrame:
     )
 
 
+def budget_outlook(books: Books) -> DataFrame:
+    """Each unit's full year as seen after each month: actuals so far plus the remaining budget."""
+    months = actual_vs_budget(books).withColumn(
+        "closed_months", F.explode(F.sequence(F.lit(1), F.lit(12)))
+    )
+    is_closed = F.month("month") <= F.col("closed_months")
+    so_far, remaining = total("actual_amount", is_closed), total("budget_amount", ~is_closed)
+    outlook, planned = money(so_far + remaining), total("budget_amount")
+    year = F.year("month").alias("year_no")
+    return months.groupBy("business_unit", "budget_type", year, "closed_months").agg(
+        so_far.alias("actual_to_date"),
+        remaining.alias("remaining_budget"),
+        outlook.alias("outlook_amount"),
+        planned.alias("year_budget"),
+        money(outlook - planned).alias("variance_amount"),
+        ratio(outlook - planned, planned).alias("variance_ratio"),
+    )
+
+
 def target_attainment(books: Books) -> DataFrame:
     """Each unit's yearly margin, growth and average ticket, and how far they exceed its targets."""
     keys = ["business_unit", "year_no"]

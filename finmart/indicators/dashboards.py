@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from finmart.functions.measures import growth, ratio, total
 from finmart.indicators import budget, costs, profit, receivables, revenue
-from finmart.indicators.books import Books, WarehouseBooks
+from finmart.indicators.books import Books, SummedBooks
 from finmart.indicators.policy import UNALLOCATED, Policy
 from finmart.model import BUDGET
 from finmart.operators.frames import stack
@@ -99,7 +99,7 @@ OPERATIONAL: Dashboard = {
 def refresh(warehouse: Warehouse, dashboard: Dashboard, policy: Policy = Policy()) -> None:
     """Compute a dashboard's tables from the warehouse's latest state and store them there."""
     with warehouse.transaction() as transaction:
-        books = WarehouseBooks(transaction.base, policy)
+        books = SummedBooks(transaction.base, policy)
 
         def write(table: str) -> None:
             transaction.replace(table, dashboard[table](books))

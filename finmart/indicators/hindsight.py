@@ -9,23 +9,24 @@ from pyspark.sql import functions as F
 
 from finmart.functions.dates import month_of
 from finmart.functions.measures import money, ratio, total
-from finmart.indicators.books import SheetBooks
+from finmart.indicators.books import Books
 from finmart.model import INVOICE, RECEIVABLES, REVENUE
 from finmart.operators.grain import newest_first, received_before, recency
 from finmart.operators.history import Closings, totals_as_of
 from finmart.operators.ranking import Ranking, rank_groups
+from finmart.runtime import written
 
 
-def revenue_versions(books: SheetBooks) -> DataFrame:
+def revenue_versions(books: Books) -> DataFrame:
     """Every delivered version of each revenue figure, ranked from the newest, with its file."""
-    versions = books.versions(REVENUE)
+    versions = written(books.versions(REVENUE).drop("gross_revenue", "taxes"))
     ranking = Ranking(
         order=newest_first(versions),
         rank="recency_rank",
         preceding={"replaced_at": "received_at"},
         following={"previous_net": "net_revenue"},
     )
-    ranked = rank_groups(versions.drop("gross_revenue", "taxes"), REVENUE.grain, ranking)
+    ranked = rank_groups(versions, REVENUE.grain, ranking)
     return ranked.select(
         "row_id",
         "source_file",
@@ -37,7 +38,7 @@ def revenue_versions(books: SheetBooks) -> DataFrame:
     )
 
 
-def revenue_restatements(books: SheetBooks, since: date) -> DataFrame:
+def revenue_restatements(books: Books, since: date) -> DataFrame:
     """The revenue figures to which rows received from ``since`` on gave different values."""
     versions = books.versions(REVENUE)
     figures = F.struct(
@@ -60,7 +61,7 @@ def revenue_restatements(books: SheetBooks, since: date) -> DataFrame:
     )
 
 
-def revenue_as_of(books: SheetBooks, closings: Closings) -> DataFrame:
+def revenue_as_of(books: Books, closings: Closings) -> DataFrame:
     """Monthly revenue as it was known at each closing, before corrections and late rows."""
     versions = books.versions(REVENUE).withColumn("month", month_of("accrual_date"))
     amounts = {name: F.col(name) for name in ("gross_revenue", "net_revenue")}
@@ -70,7 +71,7 @@ def revenue_as_of(books: SheetBooks, closings: Closings) -> DataFrame:
     return known.select("as_of", "month", "fact_rows", *[money(a).alias(a) for a in amounts])
 
 
-def delinquency_history(books: SheetBooks, closings: Closings) -> DataFrame:
+def delinquency_history(books: Books, closings: Closings) -> DataFrame:
     """The unpaid and overdue balances as they were known at each closing."""
     unpaid, amount = books.policy.is_unpaid(), F.col("amount")
     amounts = {
@@ -92,7 +93,7 @@ def delinquency_history(books: SheetBooks, closings: Closings) -> DataFrame:
     )
 
 
-def days_sales_outstanding(books: SheetBooks, closings: Closings, months: int = 3) -> DataFrame:
+def days_sales_outstanding(books: Books, closings: Closings, months: int = 3) -> DataFrame:
     """The days of billing that were unpaid at each closing, at the last ``months``' pace."""
     following = F.explode(F.sequence(F.lit(1), F.lit(months)))
     billed = (

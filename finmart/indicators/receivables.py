@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finmart.functions.dates import month_of
@@ -43,16 +43,20 @@ def delinquency(books: Books) -> DataFrame:
     )
 
 
-def receivables_aging(books: Books) -> DataFrame:
-    """Each client's unpaid balance, split by how many days late it is."""
+def age_bands() -> dict[str, Column]:
+    """The bands of ``days_late``, each with the condition for being in it."""
     late = F.coalesce("days_late", F.lit(0))
-    ages = {
+    return {
         "not_late": late <= 0,
         "late_1_30": late.between(1, 30),
         "late_31_60": late.between(31, 60),
         "late_61_90": late.between(61, 90),
         "late_over_90": late > 90,
     }
+
+
+def receivables_aging(books: Books) -> DataFrame:
+    """Each client's unpaid balance, split by how many days late it is."""
     return (
         books.invoices()
         .where(books.policy.is_unpaid())
@@ -60,7 +64,7 @@ def receivables_aging(books: Books) -> DataFrame:
         .agg(
             F.count("*").alias("unpaid_invoices"),
             total("amount").alias("unpaid_amount"),
-            *[total("amount", age).alias(name) for name, age in ages.items()],
+            *[total("amount", age).alias(name) for name, age in age_bands().items()],
             F.max("days_late").alias("max_days_late"),
         )
     )

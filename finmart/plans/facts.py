@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,19 @@ from finmart.model import (
     Fact,
 )
 from finmart.operators.frames import stack
-from finmart.plans.runs import FIRST_RUN, load_in_two_runs, new_warehouse, two_runs
+from finmart.operators.grain import received_before
+from finmart.plans.runs import FIRST_RUN, SECOND_RUN_FROM, load_in_two_runs, new_warehouse, two_runs
 from finmart.sources.sheets import read_sheets
+from finmart.warehouse import withdrawal
 from finmart.warehouse.dimensions import extend_dimensions
 from finmart.warehouse.load import LoadOptions, clean_sheets, load_batch, reload_batch
 from finmart.warehouse.staging import Batch
+from finmart.warehouse.store import Snapshot
 from finmart.warehouse.views import labelled_fact
 
+# The run that is withdrawn takes what arrived from this day until the second run's.
+FAULTY_RUN_FROM = date(2025, 1, 1)
+
 
 def fact_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue, taxes and net revenue per day, business unit, client and contract type."""
@@ -61,8 +69,38 @@ def fact_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and verify all five facts; count and sum their rows per month and writing batch."""
-    snapshot = load_in_two_runs(spark, data_dir, options=LoadOptions(verify=True)).snapshot()
+    warehouse = load_in_two_runs(spark, data_dir, options=LoadOptions(verify=True))
+    return _monthly_totals(warehouse.snapshot())
+
+
+def withdraw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load three runs and withdraw the second; sum the facts ``before`` and ``after`` that."""
+    warehouse, sheets = new_warehouse(spark), read_sheets(spark, data_dir)
+    first, last = received_before(FAULTY_RUN_FROM), ~received_before(SECOND_RUN_FROM)
+    for run, belongs in (("r1", first), ("r2", ~first & ~last), ("r3", last)):
+        rows = {name: sheet.where(belongs) for name, sheet in sheets.items()}
+        load_batch(warehouse, rows, Batch(run), LoadOptions(keep_versions=True))
+    before = warehouse.snapshot()
+    withdrawal.withdraw_batch(warehouse, "r2")
+    return stack(
+        _monthly_totals(snapshot).select(F.lit(moment).alias("moment"), "*")
+        for moment, snapshot in (("before", before), ("after", warehouse.snapshot()))
+    )
+
+
+def reprocess_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load costs twice, then the first batch again from staging as ``b3``: the last run wins."""
+    warehouse = load_in_two_runs(spark, data_dir, [COSTS.sheet], LoadOptions(keep_staged=True))
+    reload_batch(warehouse, FIRST_RUN, Batch("b3"))
+    return labelled_fact(warehouse.snapshot(), COSTS, "batch_id")
+
+
+def _load(spark: SparkSession, data_dir: str, fact: Fact) -> DataFrame:
+    snapshot = load_in_two_runs(spark, data_dir, [fact.sheet]).snapshot()
+    return labelled_fact(snapshot, fact, "batch_id")
+
 
+def _monthly_totals(snapshot: Snapshot) -> DataFrame:
     def amounts(fact: Fact) -> DataFrame:
         return snapshot.fact(fact).select(
             F.lit(fact.table).alias("fact"),
@@ -76,15 +114,3 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("fact", "month", "batch_id")
         .agg(F.count("*").alias("row_count"), total("amount").alias("amount_total"))
     )
-
-
-def reprocess_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load costs twice, then the first batch again from staging as ``b3``: the last run wins."""
-    warehouse = load_in_two_runs(spark, data_dir, [COSTS.sheet], LoadOptions(keep_staged=True))
-    reload_batch(warehouse, FIRST_RUN, Batch("b3"))
-    return labelled_fact(warehouse.snapshot(), COSTS, "batch_id")
-
-
-def _load(spark: SparkSession, data_dir: str, fact: Fact) -> DataFrame:
-    snapshot = load_in_two_runs(spark, data_dir, [fact.sheet]).snapshot()
-    return labelled_fact(snapshot, fact, "batch_id")

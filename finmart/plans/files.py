@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from finmart.model import REVENUE
 from finmart.operators.frames import stack
-from finmart.plans.runs import new_warehouse
+from finmart.plans.runs import new_warehouse, two_runs
 from finmart.quality import deliveries
 from finmart.quality.profiles import header_spellings, staged_columns
 from finmart.runtime import checkpoint, for_each, new_work_folder, written
 from finmart.sources.blocks import data_rows, unreadable_files
 from finmart.sources.conform import conform, problem_rows, records_with_amount
-from finmart.sources.extracts import decode_extracts, read_extracts, with_settings
-from finmart.sources.landing import read_files, restore_archive
+from finmart.sources.extracts import decode_extracts, read_extracts
+from finmart.sources.landing import list_files, restore_archive
 from finmart.sources.sheets import table_path
 from finmart.sources.workbooks import (
     decode_workbooks,
@@ -26,9 +26,12 @@ from finmart.sources.workbooks import (
     typed_cells,
 )
 from finmart.warehouse.audit import table_summary
-from finmart.warehouse.file_loads import load_extracts, load_workbooks, stage_workbooks
+from finmart.warehouse.file_loads import load_blocks, load_extracts, load_workbooks, stage_workbooks
+from finmart.warehouse.load import LoadOptions
 from finmart.warehouse.quarantine import PROBLEM_ROWS, UNREADABLE_FILES, quarantine
 from finmart.warehouse.staging import DISCOVERED, Batch
+from finmart.warehouse.store import Snapshot
+from finmart.warehouse.versions import lineage
 
 log = logging.getLogger(__name__)
 
@@ -42,11 +45,37 @@ def read_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def workbooks_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load from workbooks, and describe each stored dimension and fact."""
-    warehouse = new_warehouse(spark)
-    load_workbooks(spark, _workbook_folder(spark, data_dir), warehouse.folder.location)
+    warehouse, folder = new_warehouse(spark), _workbook_folder(spark, data_dir)
+    load_workbooks(spark, folder, warehouse.folder.location, every_sheet=False)
     return table_summary(warehouse.snapshot())
 
 
+def workbooks_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every sheet and load the known ones, in two runs; describe all tables after each."""
+    warehouse, summaries = new_warehouse(spark), []
+    for batch, archives in two_runs(_archives(spark, data_dir, WORKBOOK_ARCHIVE)):
+        folder = _restore(archives[WORKBOOK_ARCHIVE])
+        load_workbooks(spark, folder, warehouse.folder.location, batch=batch)
+        snapshot, run = warehouse.snapshot(), batch.batch_id
+        tables = stack([table_summary(snapshot, run), _staging_summary(snapshot, run)])
+        summaries.append(tables.withColumn("after_run", F.lit(run)))
+    return stack(summaries).select(
+        *["after_run", "table_name", "row_count", "written_rows"],
+        *["column_count", "filled_cells", "amount_total"],
+    )
+
+
+def warehouse_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load workbooks and extracts in two runs, and trace every version of every fact row."""
+    warehouse = new_warehouse(spark)
+    for batch, archives in two_runs(_archives(spark, data_dir, WORKBOOK_ARCHIVE, EXTRACT_ARCHIVE)):
+        workbooks, extracts = for_each(spark, _restore, archives.values())
+        settings = archives[EXTRACT_ARCHIVE]
+        blocks = stack([read_workbooks(spark, workbooks), read_extracts(spark, extracts, settings)])
+        load_blocks(blocks, warehouse.folder.location, batch, LoadOptions(keep_versions=True))
+    return lineage(warehouse.snapshot())
+
+
 def csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load from CSV extracts, and describe each stored dimension and fact."""
     warehouse, archive = new_warehouse(spark), read_archive(spark, data_dir, EXTRACT_ARCHIVE)
@@ -75,7 +104,7 @@ def xlsx_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every readable extract, flagged if malformed, with its main amount."""
-    blocks = _extract_blocks(spark, data_dir)
+    blocks = written(_extract_blocks(spark, data_dir))
     _set_aside(spark, {UNREADABLE_FILES: unreadable_files(blocks)})
     return records_with_amount(blocks)
 
@@ -105,17 +134,36 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def report(archive_name: str) -> DataFrame:
         archive = read_archive(spark, data_dir, archive_name)
-        files = read_files(spark, _restore(archive))
+        files = list_files(spark, _restore(archive))
         if archive_name == WORKBOOK_ARCHIVE:
             blocks = decode_workbooks(files)
         else:
-            blocks = decode_extracts(with_settings(files, archive))
+            blocks = decode_extracts(files, archive)
         found = deliveries.delivery_report(files, conform(data_rows(blocks)))
-        return found.select(F.lit(archive_name).alias("archive"), "*").drop("source_file")
+        return found.select(F.lit(archive_name).alias("archive"), "*")
 
     return stack(for_each(spark, report, [WORKBOOK_ARCHIVE, EXTRACT_ARCHIVE]))
 
 
+def _archives(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    return {name: read_archive(spark, data_dir, name) for name in names}
+
+
+def _staging_summary(snapshot: Snapshot, batch_id: str) -> DataFrame:
+    """One row per non-empty table of sheets as they were delivered."""
+    is_fresh = F.col("sheet").isin(DISCOVERED.sheet_names(snapshot, batch_id))
+    return (
+        staged_columns(snapshot, DISCOVERED)
+        .groupBy("sheet", "row_count")
+        .agg(
+            F.count("*").cast("int").alias("column_count"),
+            F.sum("filled_count").alias("filled_cells"),
+        )
+        .withColumn("table_name", F.concat(F.lit("stg_"), "sheet"))
+        .withColumn("written_rows", F.when(is_fresh, F.col("row_count")).otherwise(0))
+    )
+
+
 def _restore(archive: DataFrame) -> str:
     folder = new_work_folder(archive.sparkSession, "landing")
     restore_archive(archive, folder)

@@ -9,7 +9,7 @@ from finmart.indicators.books import SheetBooks
 from finmart.model import CLIENT, DATED_FACTS, FACT_SHEETS, FACTS, Fact
 from finmart.operators.frames import stack
 from finmart.plans.runs import new_warehouse
-from finmart.quality import client_names, profiles, register, rejects
+from finmart.quality import amounts, client_names, profiles, register, rejects
 from finmart.runtime import for_each
 from finmart.sources.sheets import read_sheet, read_sheets
 from finmart.warehouse.quarantine import quarantine, refused_rows_table
@@ -68,3 +68,8 @@ def client_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost centers that are missing from the register, have no unit, or report in a circle."""
     return register.register_issues(SheetBooks.from_folder(spark, data_dir))
+
+
+def suspicious_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue and cost rows whose amount is far too large for their client or center."""
+    return amounts.suspicious_amounts(SheetBooks.from_folder(spark, data_dir))

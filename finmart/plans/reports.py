@@ -15,6 +15,7 @@ from finmart.indicators import (
     profit,
     receivables,
     revenue,
+    roll_rates,
     sketches,
 )
 from finmart.indicators.books import SheetBooks
@@ -218,6 +219,21 @@ def days_sales_outstanding(
     return hindsight.days_sales_outstanding(SheetBooks.from_folder(spark, data_dir), closings)
 
 
+def receivables_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much unpaid money moves from each aging band to each other, or is paid, per month."""
+    return roll_rates.receivables_roll_rates(SheetBooks.from_folder(spark, data_dir))
+
+
+def bad_debt_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each client's unpaid balance that is expected to end up over 90 days late."""
+    return roll_rates.bad_debt_allowance(SheetBooks.from_folder(spark, data_dir))
+
+
+def budget_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's full year after each month: its actuals so far plus its remaining budget."""
+    return budget.budget_outlook(SheetBooks.from_folder(spark, data_dir))
+
+
 def executive_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse, refresh the executive dashboard, and return its monthly cards."""
     sheets = [REVENUE.sheet, COSTS.sheet, BUDGET.sheet, RECEIVABLES.sheet]

@@ -68,7 +68,7 @@ def stream_revenue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_overdue_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's live overdue balance, as invoices fall late and get paid."""
     snapshot = _backfill_sheets(spark, data_dir, [RECEIVABLES], monitors.start_overdue_balances)
-    return snapshot.table(monitors.OVERDUE_BALANCES)
+    return snapshot.table(monitors.OVERDUE_BALANCES).drop(PERIOD)
 
 
 def stream_budget_overruns(spark: SparkSession, data_dir: str) -> DataFrame:

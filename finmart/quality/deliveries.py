@@ -10,6 +10,7 @@ from finmart.operators.lookup import summary_to_join
 from finmart.runtime import checkpoint
 from finmart.sources.blocks import FILE_COLUMNS
 from finmart.sources.conform import BAD_MEASURE, MALFORMED_RECORD
+from finmart.sources.landing import content_digest, reading_tasks
 
 
 def delivery_report(files: DataFrame, conformed: DataFrame) -> DataFrame:
@@ -18,10 +19,10 @@ def delivery_report(files: DataFrame, conformed: DataFrame) -> DataFrame:
     ``conformed`` is what :func:`~finmart.sources.conform.conform` made of ``files``.
     ``copy_of`` is the earliest other file with the same bytes.
     """
-    digest = F.when(F.length("content") > 0, F.sha2("content", 256))
+    digest = F.when(F.col("length") > 0, content_digest("path"))
     # Empty files are no copies of each other, so each is its own group.
     group = F.coalesce(digest, F.col("file_id").cast("string")).alias("digest")
-    listed = checkpoint(files.select(*FILE_COLUMNS, group))
+    listed = checkpoint(files.repartition(reading_tasks(files)).select(*FILE_COLUMNS, group))
     earliest = F.min_by("file_id", recency(listed))
     originals = summary_to_join(listed, "digest", earliest.alias("original"))
     problem = F.col("problem")

@@ -18,7 +18,7 @@ from finmart.operators.members import feeding_links
 from finmart.sources.blocks import header_cells
 from finmart.sources.discovery import delivered_name
 from finmart.warehouse.staging import StagingArea
-from finmart.warehouse.store import Snapshot
+from finmart.warehouse.store import TABLE, Snapshot
 
 Sheets = Mapping[str, DataFrame]
 
@@ -125,19 +125,24 @@ def header_spellings(blocks: DataFrame) -> DataFrame:
 def staged_columns(snapshot: Snapshot, area: StagingArea) -> DataFrame:
     """Each sheet column of each staging table, with the table's rows and the column's values."""
 
-    def describe(sheet: str) -> DataFrame:
-        rows = snapshot.table(area.table(sheet))
+    def describe(tables: list[str], rows: DataFrame) -> DataFrame:
         columns = [
             F.struct(
-                F.lit(sheet).alias("sheet"),
                 F.lit(delivered_name(field.name)).alias("column_name"),
                 F.lit(is_date_column(field.name)).alias("is_date"),
-                F.count("*").alias("row_count"),
+                F.count("batch_id").alias("row_count"),
                 F.count(field.name).alias("filled_count"),
             )
-            for field in sheet_fields(rows)
+            for field in sheet_fields(rows.drop(TABLE))
         ]
-        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        names = literal_frame(snapshot.spark, schema_of({TABLE: TEXT}), zip(tables))
+        return (
+            stack([names, rows])
+            .groupBy(F.substr(F.col(TABLE), F.lit(len(area.prefix) + 1)).alias("sheet"))
+            .agg(F.array(*columns).alias("columns"))
+            .select("sheet", F.inline("columns"))
+        )
 
-    none = literal_frame(snapshot.spark, _STAGED_COLUMNS)
-    return stack([none, *map(describe, area.sheet_names(snapshot))])
+    groups = snapshot.tables_by_schema([area.table(name) for name in area.sheet_names(snapshot)])
+    found = [describe(tables, rows) for tables, rows in groups if sheet_fields(rows.drop(TABLE))]
+    return stack([literal_frame(snapshot.spark, _STAGED_COLUMNS), *found])

@@ -28,9 +28,10 @@ BLOCK = schema_of(
     {
         **FILE_COLUMNS,
         "file_problem": TEXT,
+        "source_kind": TEXT,
         "sheet_no": INTEGER,
         "sheet_name": TEXT,
-        "block_no": INTEGER,
+        "opens_sheet": _FLAG,
         "date1904": _FLAG,
         "day_first": _FLAG,
         "decimal_mark": TEXT,
@@ -40,6 +41,9 @@ BLOCK = schema_of(
     }
 )
 _ROW_NUMBER_BITS = 40
+# Beyond any workbook's sheets: of a workbook and an extract with equal id and arrival, the
+# extract counts as newer.
+EXTRACT_SHEET_NO = 2**22
 
 
 @dataclass(frozen=True)
@@ -91,7 +95,7 @@ def is_unreadable() -> Column:
 
 def header_cells(blocks: DataFrame) -> DataFrame:
     """Every non-empty header with its standard name, and whether its row has that name twice."""
-    sheets = blocks.where(F.col("block_no") == 0).select(
+    sheets = blocks.where("opens_sheet").select(
         standard_name(F.col("sheet_name")).alias("sheet"),
         F.array_compact("headers").alias("headers"),
     )
@@ -105,13 +109,14 @@ def header_cells(blocks: DataFrame) -> DataFrame:
     )
 
 
-def data_rows(blocks: DataFrame) -> DataFrame:
+def data_rows(blocks: DataFrame, *, mark_sheets: bool = False) -> DataFrame:
     """One row per sheet row below the header, leaving out blank ones.
 
     Adds the standard ``sheet`` name, the standard ``names`` of the columns and a ``row_id``
     that rises through the file. A column without a name, or with that of a column to its left,
     is ignored: its name is null and it doesn't keep a row from being blank. An unreadable file
     stays as one row without a sheet, so that one pass yields both the rows and the failures.
+    With ``mark_sheets`` so does every sheet, even an empty one, as a row without a ``row_no``.
     """
 
     def unless_ignored(name: Column, position: Column) -> Column:
@@ -127,9 +132,11 @@ def data_rows(blocks: DataFrame) -> DataFrame:
     )
     filled = F.size(F.filter("names", is_used)) > 0
     row_id = F.shiftleft(F.col("sheet_no").cast(LONG), _ROW_NUMBER_BITS) + F.col("row_no")
-    return (
-        named.select("*", F.inline_outer("rows"))
-        .drop("rows")
-        .where(is_unreadable() | (F.col("row_no") > 1) & (F.col("malformed") | filled))
-        .withColumn("row_id", row_id)
-    )
+    kept = is_unreadable() | (F.col("row_no") > 1) & (F.col("malformed") | filled)
+    rows = F.col("rows")
+    if mark_sheets:
+        marked = F.array_append(F.coalesce(rows, F.array()), F.lit(None).cast(ROW))
+        rows = F.when(F.col("opens_sheet"), marked).otherwise(rows)
+        kept |= F.col("row_no").isNull()
+    exploded = named.select("*", F.inline_outer(rows)).drop("rows")
+    return exploded.where(kept).withColumn("row_id", row_id)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finmart.functions.text import clean_label, standard_name
-from finmart.model import FACTS, MONEY, PROVENANCE, SHEETS, TEXT, TIME, Sheet
+from finmart.model import FACTS, MONEY, ORIGIN, PROVENANCE, SHEETS, TEXT, TIME, Sheet
 from finmart.operators.cleaning import is_date_column
 from finmart.operators.frames import any_of
 from finmart.sources.blocks import Cell, is_unreadable
@@ -18,7 +18,7 @@ from finmart.sources.blocks import Cell, is_unreadable
 MALFORMED_RECORD = "malformed_record"
 BAD_MEASURE = "bad_measure"
 
-_PLACE = (*PROVENANCE, "sheet", "sheet_name", "row_no")
+_PLACE = (*PROVENANCE, "sheet", *ORIGIN)
 
 
 def conform(rows: DataFrame, sheets: Collection[Sheet] = SHEETS.values()) -> DataFrame:
@@ -60,7 +60,8 @@ def conform(rows: DataFrame, sheets: Collection[Sheet] = SHEETS.values()) -> Dat
 def accepted_rows(conformed: DataFrame, sheet: Sheet) -> DataFrame:
     """One sheet's rows without a problem, ready for staging."""
     wanted = (F.col("sheet") == sheet.name) & F.col("problem").isNull()
-    return conformed.where(wanted).select(*PROVENANCE, *sheet.columns)
+    rows = conformed.where(wanted & F.col("row_no").isNotNull())
+    return rows.select(*PROVENANCE, *ORIGIN, *sheet.columns)
 
 
 def problem_rows(conformed: DataFrame) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from finmart.model import LINEAGE, PROVENANCE
@@ -12,12 +10,13 @@ from finmart.operators.cleaning import is_date_column, normalize_table
 from finmart.sources.blocks import Cell
 
 
-def discover_tables(rows: DataFrame) -> dict[str, DataFrame]:
-    """Split :func:`~finmart.sources.blocks.data_rows` into one cleaned table per sheet name.
+def discover_layouts(rows: DataFrame) -> list[tuple[list[str], DataFrame]]:
+    """Split :func:`~finmart.sources.blocks.data_rows` into one cleaned table per layout.
 
-    Columns line up by standard name across files, and those without any value are left out. A
-    column keeps the type that all its cells share and is text otherwise. One job finds the
-    columns of all sheets; only their names and types are collected.
+    Each comes with the names of the sheets that share it, and has the name in ``_sheet``. Columns
+    line up by standard name across files, and those without any value are left out. A column
+    keeps the type that all its cells share and is text otherwise. One job finds the columns of
+    all sheets; only the layouts and the sheets' names are collected.
     """
     cell = Cell.at(F.col("position"))
     number = F.when(cell.text.rlike(r"^-?\d{1,18}\z"), "integer").otherwise("number")
@@ -27,21 +26,27 @@ def discover_tables(rows: DataFrame) -> dict[str, DataFrame]:
         F.when(cell.kind == "boolean", cell.text.try_cast("boolean").isNull()),
     )
     kind = F.when(unconvertible, "text").when(cell.kind == "number", number).otherwise(cell.kind)
-    found = (
-        rows.select("*", F.posexplode("names").alias("position", "name"))
-        .where(F.col("name").isNotNull() & cell.text.isNotNull())
-        .groupBy("sheet", "name")
-        .agg(F.min("position").alias("position"), F.collect_set(kind).alias("kinds"))
+    name = F.when(cell.text.isNotNull(), F.col("name"))
+    column = F.when(F.col("name").isNotNull(), F.struct("position", "name", "kinds"))
+    in_order = F.sort_array(F.collect_list(column))
+    layouts = (
+        rows.where(F.col("sheet").isNotNull())
+        .select("*", F.posexplode_outer("names").alias("position", "name"))
+        .groupBy("sheet", name.alias("name"))
+        .agg(F.min("position").alias("position"), F.sort_array(F.collect_set(kind)).alias("kinds"))
+        .groupBy("sheet")
+        .agg(F.transform(in_order, lambda found: found.dropFields("position")).alias("columns"))
+        .groupBy("columns")
+        .agg(F.collect_list("sheet"))
         .collect()
     )
-    columns = defaultdict(list)
-    for column in sorted(found, key=lambda column: (column.position, column.name)):
-        value = _typed(column.name, set(column.kinds))
-        columns[column.sheet].append(value.alias(stored_name(column.name)))
-    return {
-        sheet: normalize_table(rows.where(F.col("sheet") == sheet).select(*PROVENANCE, *values))
-        for sheet, values in columns.items()
-    }
+
+    def table(columns: list[Row], sheets: list[str]) -> DataFrame:
+        values = [_typed(name, set(kinds)).alias(stored_name(name)) for name, kinds in columns]
+        own = rows.where(F.col("sheet").isin(sheets) & F.col("row_no").isNotNull())
+        return normalize_table(own.select(F.col("sheet").alias("_sheet"), *PROVENANCE, *values))
+
+    return [(sheets, table(columns, sheets)) for columns, sheets in layouts]
 
 
 def stored_name(name: str) -> str:

@@ -1,43 +1,49 @@
-"""A distributed scan of CSV extracts that each come with their own settings.
-
-Spark's CSV reader applies one encoding, separator and header to a whole scan, and can neither
-number records nor refuse undecodable bytes. Here the settings are columns and records are cut
-by regular expressions in the JVM, so any mix of files is read in a single job.
+"""A distributed scan of CSV extracts of any size that each come with their own settings.
+
+Spark's CSV reader applies one encoding, separator and header to a whole scan, cannot split a file
+with quoted line breaks, and can neither number records nor refuse undecodable bytes. Here every
+file is cut into splits that are read twice, each by its own task. The first pass checks the
+encoding and counts records; a running total over these small summaries tells each split whether
+it begins inside quotes and which number its first record has. The second pass reads the records,
+and the JVM splits their fields.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass, fields
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from finmart.functions.text import NULL_WORDS, standard_name
 from finmart.model import SHEETS
-from finmart.sources.blocks import BLOCK, FILE_COLUMNS, is_unreadable
-from finmart.sources.landing import read_files
+from finmart.sources import splits
+from finmart.sources.blocks import BLOCK, EXTRACT_SHEET_NO, is_unreadable
+from finmart.sources.landing import BYTES_PER_TASK, list_files, reading_tasks
+from finmart.sources.storage import Storage
+
+# Tasks carry the reader with them, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(splits)
 
 ENCODINGS = ("UTF-8", "ISO-8859-1")
 DECIMAL_MARKS = (".", ",")
 RECORDS_PER_BLOCK = 5_000
 
 _SEPARATOR = r'[^"\r\n]'
-# Quotes count only at the start of a field, and one that is never closed runs to the end of the
-# file. All repetitions are possessive: they match in linear time and use no stack.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_QUOTED = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
-_FIELD = rf"{_QUOTED}(?:[^<sep>\r\n]++|\r(?!\n))*+"
-_PLAIN_LINE = r'[^"\r\n]*+'
-_RECORD = rf"\G({_PLAIN_LINE}|{_FIELD}(?:<sep>{_FIELD})*+)(?:\r?\n|\z)"
+_QUOTED = rf'(?:"{splits.INSIDE_QUOTES}"?+)?+'
 _SEPARATED_FIELD = rf"<sep>({_QUOTED}[^<sep>]*+)"
-_UNFINISHED_RECORD = rf'^(?:{_FIELD}<sep>)*+"{_INSIDE_QUOTES}\z'
 
 
 @dataclass(frozen=True)
 class CsvSettings:
-    """How to read extracts. Without a ``sheet_name``, it is looked for in each file's name."""
+    """How to read extracts. Without a ``sheet_name``, each file's name must hold exactly one."""
 
     sheet_name: str | None = None
     text_encoding: str = "UTF-8"
@@ -56,49 +62,46 @@ SETTING_NAMES = [setting.name for setting in fields(CsvSettings)]
 
 def read_extracts(spark: SparkSession, folder: str, settings: CsvSettings | DataFrame) -> DataFrame:
     """The blocks of every extract in a landing folder."""
-    return decode_extracts(with_settings(read_files(spark, folder), settings))
-
-
-def with_settings(files: DataFrame, settings: CsvSettings | DataFrame) -> DataFrame:
-    """Add ``settings``, which hold for all files or are a table with one row per ``file_id``."""
-    if isinstance(settings, DataFrame):
-        return files.join(settings.select("file_id", *SETTING_NAMES), "file_id", "left")
-    columns = {name: F.lit(value) for name, value in asdict(settings).items()}
-    if settings.sheet_name is None:
-        name = standard_name(F.substring_index("source_file", "/", -1))
-        columns["sheet_name"] = F.coalesce(F.regexp_substr(name, F.lit("|".join(SHEETS))), name)
-    return files.withColumns(columns)
+    return decode_extracts(list_files(spark, folder), settings)
 
 
 def decode_extracts(
     files: DataFrame,
+    settings: CsvSettings | DataFrame,
     *,
     null_words: Collection[str] = NULL_WORDS,
-    records_per_block: int = RECORDS_PER_BLOCK,
+    split_bytes: int = BYTES_PER_TASK,
 ) -> DataFrame:
-    """Turn files with their settings into blocks.
-
-    Only finding the ends of records is done file by file. The blocks are then rebalanced:
-    small files gather by sheet, and a giant one's fields are split and read by many tasks.
-    """
-    blocks = _record_blocks(_with_text(files), records_per_block)
+    """Turn listed files into blocks. ``settings`` hold for all, or have a row per ``file_id``."""
+    tasks = reading_tasks(files)
+    last = F.when(is_unreadable(), 0).otherwise(F.col("length") - 1)
+    cut = (
+        _with_settings(files, settings)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(split_bytes))))
+        .withColumn("end", F.col("start") + split_bytes)
+    )
+    placed = _placed(_surveyed(cut.repartition(tasks)))
     headers = F.col("headers")
 
     def as_row(cells: Column, position: Column) -> Column:
         return F.struct(
-            (F.col("block_no").cast("long") * records_per_block + position + 1).alias("row_no"),
+            (F.col("records_before") + position + 1).alias("row_no"),
             cells.alias("cells"),
             F.lit(None).cast("array<string>").alias("kinds"),
             (F.size(cells) != F.size(headers)).alias("malformed"),
         )
 
+    separator = F.format_string(r"\x{%x}", F.ascii("field_separator"))
     records = F.transform("block", lambda record: _fields(record, null_words))
     return (
-        blocks.hint("rebalance", "sheet_name", "block_no")
+        _record_blocks(placed.repartition(tasks))
+        .withColumn("field_pattern", F.replace(F.lit(_SEPARATED_FIELD), F.lit("<sep>"), separator))
         .withColumn("headers", _fields(F.col("header_record"), null_words))
         .withColumns(
             {
-                "sheet_no": F.lit(0),
+                "source_kind": F.lit("csv"),
+                "sheet_no": F.lit(EXTRACT_SHEET_NO),
+                "opens_sheet": F.col("records_before") == 0,
                 "date1904": F.lit(False),
                 "thousands_mark": F.translate("decimal_mark", ".,", ",."),
                 "rows": F.transform(records, as_row),
@@ -108,55 +111,110 @@ def decode_extracts(
     )
 
 
-def ends_inside_quotes(line: Column, separator: str) -> Column:
-    """True for the first line of a record that has a line break inside a quoted field."""
-    return line.rlike(_UNFINISHED_RECORD.replace("<sep>", rf"\x{{{ord(separator):x}}}"))
-
-
-def _with_text(files: DataFrame) -> DataFrame:
-    """Decode ``content`` into ``text``, or say in ``file_problem`` why that is impossible."""
-    content, encoding = F.col("content"), F.col("text_encoding")
+def _with_settings(files: DataFrame, settings: CsvSettings | DataFrame) -> DataFrame:
+    """Add the settings, and a ``file_problem`` if it shows before any byte is read."""
+    if isinstance(settings, DataFrame):
+        files = files.join(settings.select("file_id", *SETTING_NAMES), "file_id", "left")
+    else:
+        columns = {name: F.lit(value) for name, value in asdict(settings).items()}
+        if settings.sheet_name is None:
+            name = standard_name(F.substring_index("source_file", "/", -1))
+            named = F.array_distinct(F.regexp_extract_all(name, F.lit("|".join(SHEETS)), 0))
+            columns["sheet_name"] = F.when(F.size(named) == 1, F.get(named, 0))
+        files = files.withColumns(columns)
     supported = (
-        encoding.isin(*ENCODINGS)
+        F.col("text_encoding").isin(*ENCODINGS)
         & F.col("decimal_mark").isin(*DECIMAL_MARKS)
         & F.col("field_separator").rlike(rf"^{_SEPARATOR}\z")
     )
-    is_utf8 = encoding == "UTF-8"
-    problem = (
-        F.when(F.coalesce(F.length(content), F.lit(0)) == 0, "empty file")
-        .when(~supported.eqNullSafe(True), "missing or unsupported reader settings")
-        .when(is_utf8 & ~F.is_valid_utf8(content.cast("string")), "not valid UTF-8")
-    )
-    text = F.when(is_utf8, content.cast("string")).otherwise(F.decode(content, "ISO-8859-1"))
-    return files.withColumn("file_problem", problem).withColumn(
-        "text", F.when(~is_unreadable(), F.regexp_replace(text, "^\ufeff", ""))
+    problem = F.when(F.col("length") == 0, "empty file").when(
+        ~supported.eqNullSafe(True), "missing or unsupported reader settings"
     )
+    return files.withColumn("file_problem", problem)
+
+
+def _widened(rows: DataFrame, columns: str) -> T.StructType:
+    return T.StructType([*rows.schema.toNullable(), *T.DataType.fromDDL(columns)])
+
 
+def _surveyed(cut: DataFrame) -> DataFrame:
+    """The first pass: add each split's survey, or the problem that it cannot be decoded."""
+    schema = _widened(cut, "records array<long>, ends_quoted array<boolean>")
+    arrow_schema = to_arrow_schema(schema)
 
-def _record_blocks(files: DataFrame, size: int) -> DataFrame:
-    """One row per ``block`` of raw records, or one without a block for a file without any."""
-    records = F.col("records")
-    starts = F.when(F.size(records) > 0, F.sequence(F.lit(1), F.size(records), F.lit(size)))
-    kept = [*FILE_COLUMNS, *SETTING_NAMES, "file_problem"]
-    found = F.array_remove(F.regexp_extract_all("text", _with_separator(_RECORD)), "")
+    def survey(storage: Storage, split: dict) -> dict:
+        if split["file_problem"]:
+            return split
+        try:
+            return split | splits.SplitReader(storage, split).survey(split["start"], split["end"])
+        except UnicodeDecodeError:
+            return split | {"file_problem": f"not valid {split['text_encoding']}"}
+
+    def survey_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = Storage()
+        for batch in batches:
+            surveys = [survey(storage, split) for split in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(surveys, arrow_schema)
+
+    return cut.mapInArrow(survey_all, schema)
+
+
+def _placed(surveys: DataFrame) -> DataFrame:
+    """Tell each split if it ``begins_quoted``, and the ``records_before`` it in its file.
+
+    A split either settles the state whatever it was, keeps it, or flips it. The state is thus
+    that of the last split that settled it, flipped by those since. An unreadable file keeps one.
+    """
+    file = Window.partitionBy("path")
+    earlier = file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    if_outside, if_inside = (F.get("ends_quoted", case) for case in (0, 1))
+    flips = F.count_if(if_outside & ~if_inside).over(earlier)
+    settled = F.when(if_outside == if_inside, if_outside != F.col("flipped"))
+    last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(earlier), F.lit(False))
+    records = F.get("records", F.col("begins_quoted").cast("int"))
+    unnamed = F.when(F.col("sheet_name").isNull(), "its name holds no sheet's name, or several")
     return (
-        files.withColumn("records", found)
-        .select(
-            *kept,
-            _with_separator(_SEPARATED_FIELD).alias("field_pattern"),
-            F.get(records, 0).alias("header_record"),
-            F.transform(starts, lambda start: F.slice(records, start, size)).alias("blocks"),
-        )
-        .select("*", F.posexplode_outer("blocks").alias("block_no", "block"))
-        .drop("blocks")
+        surveys.withColumn("flipped", flips % 2 == 1)
+        .withColumn("begins_quoted", last_settled != F.col("flipped"))
+        .withColumn("records_before", F.coalesce(F.sum(records).over(earlier), F.lit(0)))
+        .withColumn("file_problem", F.coalesce(F.max("file_problem").over(file), unnamed))
+        .where(~is_unreadable() | (F.col("start") == 0))
+        .drop("records", "ends_quoted", "flipped")
     )
 
 
+def _record_blocks(placed: DataFrame) -> DataFrame:
+    """The second pass: one row per ``block`` of raw records, and at least one for each file."""
+    schema = _widened(placed, "header_record string, block array<string>")
+    arrow_schema = to_arrow_schema(schema)
+
+    def blocks_of(storage: Storage, split: dict) -> Iterator[dict]:
+        before = split["records_before"]
+        if not split["file_problem"]:
+            reader = splits.SplitReader(storage, split)
+            header = next(reader.records(0, split["length"]), None)
+            records = reader.records(split["start"], split["end"], split["begins_quoted"])
+            while block := list(islice(records, RECORDS_PER_BLOCK)):
+                yield split | {"header_record": header, "records_before": before, "block": block}
+                before += len(block)
+        if split["start"] == before == 0:
+            yield split
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = Storage()
+        for batch in batches:
+            for split in batch.to_pylist():
+                for block in blocks_of(storage, split):
+                    yield pa.RecordBatch.from_pylist([block], arrow_schema)
+
+    return placed.mapInArrow(read_all, schema)
+
+
 def _fields(record: Column, null_words: Collection[str]) -> Column:
     """A record's fields without their quotes, null where empty."""
 
     def unquote(field: Column) -> Column:
-        inside = F.regexp_extract(field, f'^"({_INSIDE_QUOTES})', 1)
+        inside = F.regexp_extract(field, f'^"({splits.INSIDE_QUOTES})', 1)
         after = F.regexp_replace(field, f"^{_QUOTED}", "")
         unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         return F.when(field.startswith('"'), unquoted).otherwise(field)
@@ -165,8 +223,3 @@ def _fields(record: Column, null_words: Collection[str]) -> Column:
     return F.transform(
         F.transform(found, unquote), lambda field: F.when(~field.isin("", *null_words), field)
     )
-
-
-def _with_separator(pattern: str) -> Column:
-    code = F.format_string(r"\x{%x}", F.ascii("field_separator"))
-    return F.replace(F.lit(pattern), F.lit("<sep>"), code)

@@ -1,44 +1,75 @@
 """Landing folders: the places where offices drop their files.
 
-Every visible file in the folder or below it is a delivery. It arrived when it was last
-modified, and its id is a hash of its path. Copying files loses both, so a name can state them
-instead: ``<id>__<2025-03-05T15_07_23 or undated>__<anything>``.
+Every visible file in the folder or below it is a delivery. It is known by its path, arrived when
+it was last modified, and its id is a hash of its path. Copying files loses all three, so a name
+can state id and arrival, as ``<id>__<2025-03-05T15_07_23 or undated>__<anything>``, and a Parquet
+table ``_names`` in the folder can give each ``file_id`` its original ``file_name``.
+
+Files travel as rows of their path and length. Only the task that decodes a file opens it, so no
+shuffle or join carries its bytes.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
+import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from finmart.functions.dates import utc_time
 from finmart.model import LONG, TEXT, TIME, schema_of
-from finmart.operators.frames import literal_frame
+from finmart.operators.frames import literal_frame, stack
+from finmart.runtime import checkpoint
+from finmart.sources import storage
+
+# Tasks carry this module with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(storage)
+
+BYTES_PER_TASK = 32 * 1024 * 1024
 
-_LISTING = schema_of(
-    {"path": TEXT, "modificationTime": T.TimestampType(), "length": LONG, "content": T.BinaryType()}
-)
+_LISTED = {"path": TEXT, "modificationTime": T.TimestampType(), "length": LONG}
 _STATED_NAME = r"/(-?\d{1,19})__(\d[\dT_.-]*?|undated)__[^/]*$"
-_ORIGINAL_NAME_LENGTH = 150
+_NAMES = "_names"
+_ENTRIES_PER_BATCH = 10_000
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: ``file_id``, ``source_file``, ``received_at`` and its ``content``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return _as_deliveries(files).unionByName(empty_files(spark, folder))
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file: ``file_id``, ``source_file``, ``received_at``, ``path`` and ``length``.
+
+    Executors list the folders, one level of the tree at a time.
+    """
+    schema = schema_of({**_LISTED, "is_folder": T.BooleanType()})
+    arrow_schema = to_arrow_schema(schema)
+
+    def look_into(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = storage.Storage()
+        folders = (path for batch in batches for path in batch["path"].to_pylist())
+        entries = (entry for path in folders for entry in files.entries(path))
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    pending = literal_frame(spark, schema_of({"path": TEXT}), [[storage.qualified(folder)]])
+    levels = []
+    while True:
+        levels.append(checkpoint(pending.mapInArrow(look_into, schema)))
+        below = levels[-1].where("is_folder")
+        if not (count := below.count()):
+            return as_deliveries(stack(levels).where("NOT is_folder"), folder)
+        pending = below.repartition(min(count, spark.sparkContext.defaultParallelism))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_increment: int | None) -> DataFrame:
-    """The non-empty files of :func:`read_files` as a stream."""
-    reader = stream_reader(spark, files_per_increment).format("binaryFile").schema(_LISTING)
-    return _as_deliveries(reader.option("recursiveFileLookup", True).load(folder))
+    """The new non-empty files of a folder as a stream, unread, for :func:`as_deliveries`."""
+    reader = stream_reader(spark, files_per_increment).option("recursiveFileLookup", True)
+    schema = schema_of({**_LISTED, "content": T.BinaryType()})
+    return reader.load(folder, "binaryFile", schema).select(*_LISTED)
 
 
 def stream_reader(spark: SparkSession, files_per_increment: int | None) -> DataStreamReader:
@@ -49,65 +80,63 @@ def stream_reader(spark: SparkSession, files_per_increment: int | None) -> DataS
     return reader
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of no bytes, which Spark's scans skip but which must be reported."""
-    files, root = _file_system(folder)
-    empty = [
-        (f"{folder.rstrip('/')}{name}", item.mtime, 0, b"")
-        for item in files.get_file_info(fs.FileSelector(root, recursive=True))
-        if item.size == 0 and "/." not in (name := item.path[len(root) :]) and "/_" not in name
-    ]
-    return _as_deliveries(literal_frame(spark, _LISTING, empty))
+def as_deliveries(listed: DataFrame, folder: str) -> DataFrame:
+    """Give the listed files of a folder their id, name and arrival."""
+    stated_id = F.regexp_extract("path", _STATED_NAME, 1).try_cast(LONG)
+    stated_arrival = F.translate(F.regexp_extract("path", _STATED_NAME, 2), "_", ":").try_cast(TIME)
+    modified = utc_time(F.col("modificationTime"))
+    files = listed.withColumn("file_id", F.coalesce(stated_id, F.xxhash64("path")))
+    name, names = F.col("path"), f"{storage.qualified(folder)}/{_NAMES}"
+    if storage.Storage().exists(names):
+        known = listed.sparkSession.read.schema("file_id long, file_name string")
+        originals = known.parquet(f"{names}/*.parquet").dropDuplicates(["file_id"])
+        files, name = files.join(originals, "file_id", "left"), F.coalesce("file_name", name)
+    return files.select(
+        "file_id",
+        name.alias("source_file"),
+        F.when(stated_id.isNull(), modified).otherwise(stated_arrival).alias("received_at"),
+        "path",
+        "length",
+    )
+
+
+def reading_tasks(files: DataFrame) -> int:
+    """Among how many tasks to deal files: all cores, and more if each would read too much."""
+    total = files.agg(F.sum("length")).first()[0] or 0
+    return max(total // BYTES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism)
+
+
+def content_digest(path: str) -> Column:
+    """The SHA-256 of the file at each ``path``, read piece by piece."""
+
+    @F.arrow_udf(TEXT)
+    def digests(paths: pa.Array) -> pa.Array:
+        files, found = storage.Storage(), []
+        for location in paths.to_pylist():
+            with files.open(location) as file:
+                found.append(hashlib.file_digest(file, "sha256").hexdigest())
+        return pa.array(found, pa.string())
+
+    return digests(path)
 
 
 def restore_archive(archive: DataFrame, folder: str) -> None:
-    """Write archived deliveries to a landing folder, named so that they keep id and arrival.
+    """Write archived deliveries to a landing folder so that they keep id, name and arrival.
 
     ``archive`` has ``file_id``, ``file_name``, ``received_at`` and ``file_bytes``. Executors
     write the files; each appears whole, and a retried task writes the same ones again.
     """
-    files, root = _file_system(folder)
-    files.create_dir(root)
+    root = storage.qualified(folder)
+    archive.select("file_id", "file_name").write.parquet(f"{root}/{_NAMES}", mode="append")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = storage.Storage()
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                draft = f"{root}/.draft-{uuid.uuid4().hex}"
-                with files.open_output_stream(draft) as stream:
-                    stream.write(content.as_py() or b"")
-                files.move(draft, f"{root}/{name}")
+                files.write(root, name, content.as_py() or b"")
             yield batch.select(["name"])
 
     arrival = F.translate(F.col("received_at").cast("string"), " :", "T_")
-    original = F.regexp_replace("file_name", r"[^A-Za-z0-9.]+", "-")
-    name = F.concat_ws(
-        "__",
-        "file_id",
-        F.coalesce(arrival, F.lit("undated")),
-        F.right(original, F.lit(_ORIGINAL_NAME_LENGTH)),
-    )
+    name = F.concat_ws("__", "file_id", F.coalesce(arrival, F.lit("undated")), F.lit(""))
     named = archive.select(name.alias("name"), F.col("file_bytes").alias("content"))
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
-
-
-def file_provenance(path: Column, modified: Column) -> list[Column]:
-    """The ``file_id``, ``source_file`` and ``received_at`` of a file in a landing folder."""
-    stated_id = F.regexp_extract(path, _STATED_NAME, 1).try_cast(LONG)
-    stated_arrival = F.translate(F.regexp_extract(path, _STATED_NAME, 2), "_", ":").try_cast(TIME)
-    arrival = F.when(stated_id.isNull(), utc_time(modified)).otherwise(stated_arrival)
-    return [
-        F.coalesce(stated_id, F.xxhash64(path)).alias("file_id"),
-        path.alias("source_file"),
-        arrival.alias("received_at"),
-    ]
-
-
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    return files.select(*file_provenance(F.col("path"), F.col("modificationTime")), "content")
-
-
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's handle on a folder; unlike Hadoop's it also works in Python workers."""
-    location = folder.replace("s3a://", "s3://", 1) if ":/" in folder else os.path.abspath(folder)
-    files, root = fs.FileSystem.from_uri(location)
-    return files, root.rstrip("/")

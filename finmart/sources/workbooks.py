@@ -6,7 +6,7 @@ many. The format itself limits a sheet to about a million rows.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,17 +17,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from finmart.functions.text import NULL_WORDS
 from finmart.sources import xlsx
 from finmart.sources.blocks import BLOCK, Cell
-from finmart.sources.landing import read_files
+from finmart.sources.landing import list_files, reading_tasks
+from finmart.sources.storage import Storage
 
 # Tasks carry the decoder with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
 CELLS_PER_BLOCK = 50_000
+MAX_WORKBOOK_BYTES = 2**31
+HELD_BYTES = 64 * 1024 * 1024
 
 
 def read_workbooks(spark: SparkSession, folder: str, *, day_first: bool = False) -> DataFrame:
     """The blocks of every workbook in a landing folder."""
-    return decode_workbooks(read_files(spark, folder), day_first=day_first)
+    return decode_workbooks(list_files(spark, folder), day_first=day_first)
 
 
 def decode_workbooks(
@@ -36,39 +39,58 @@ def decode_workbooks(
     day_first: bool = False,
     null_words: Collection[str] = NULL_WORDS,
     cells_per_block: int = CELLS_PER_BLOCK,
+    max_bytes: int = MAX_WORKBOOK_BYTES,
+    held_bytes: int = HELD_BYTES,
 ) -> DataFrame:
-    """Turn a table or a stream of files into blocks. A file is read whole or not at all."""
+    """Turn listed files into blocks. A file is read whole or not at all.
+
+    Blocks are held back until their file has proved sound; beyond ``held_bytes`` they are decoded
+    a second time instead. A file of more than ``max_bytes`` is reported as unreadable.
+    """
     schema = to_arrow_schema(BLOCK)
     settings = {"day_first": day_first, "decimal_mark": ".", "thousands_mark": ""}
 
-    def blocks_of(content: bytes) -> Iterator[dict]:
+    def as_batch(file: dict, **block) -> pa.RecordBatch:
+        row = {**file, "source_kind": "workbook", **settings, **block}
+        return pa.RecordBatch.from_pylist([row], schema)
+
+    def blocks_of(file: dict, content: bytes) -> Iterator[pa.RecordBatch]:
         book = xlsx.Workbook(content, null_words)
         for sheet_no, (name, part) in enumerate(book.sheets):
             sheet = {"sheet_no": sheet_no, "sheet_name": name, "date1904": book.date1904}
-            headers, rows, size, block_no = [], [], 0, 0
+            headers, rows, size, is_first = [], [], 0, True
             for row_no, cells, kinds in book.rows(part):
                 if size >= cells_per_block:
-                    yield {**sheet, "block_no": block_no, "headers": headers, "rows": rows}
-                    rows, size, block_no = [], 0, block_no + 1
+                    yield as_batch(file, **sheet, opens_sheet=is_first, headers=headers, rows=rows)
+                    rows, size, is_first = [], 0, False
                 headers = cells if row_no == 1 else headers
                 rows.append((row_no, cells, kinds, False))
                 size += len(cells)
-            yield {**sheet, "block_no": block_no, "headers": headers, "rows": rows}
+            yield as_batch(file, **sheet, opens_sheet=is_first, headers=headers, rows=rows)
+
+    def decoded(storage: Storage, file: dict) -> Iterable[pa.RecordBatch]:
+        if not 0 < file["length"] <= max_bytes:
+            problem = f"larger than {max_bytes} bytes" if file["length"] else "empty file"
+            return [as_batch(file, file_problem=problem)]
+        with storage.open(file["path"]) as stream:
+            content = stream.read()
+        held, size = [], 0
+        try:
+            for block in blocks_of(file, content):
+                size += block.get_total_buffer_size()
+                if size <= held_bytes:
+                    held.append(block)
+        except xlsx.DAMAGE as error:
+            return [as_batch(file, file_problem=f"not a whole workbook: {error!r}")]
+        return held if size <= held_bytes else blocks_of(file, content)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = Storage()
         for batch in batches:
             for file in batch.to_pylist():
-                try:
-                    decoded = [
-                        pa.RecordBatch.from_pylist([{**file, **settings, **block}], schema)
-                        for block in blocks_of(file["content"] or b"")
-                    ]
-                except xlsx.DAMAGE as error:
-                    failure = {**file, "file_problem": f"not a whole workbook: {error!r}"}
-                    decoded = [pa.RecordBatch.from_pylist([failure], schema)]
-                yield from decoded
-
-    return files.mapInArrow(decode, BLOCK)
+                yield from decoded(storage, file)
+
+    return files.repartition(reading_tasks(files)).mapInArrow(decode, BLOCK)
 
 
 def typed_cells(blocks: DataFrame) -> DataFrame:

@@ -9,20 +9,17 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from finmart.model import Fact
 from finmart.operators.frames import stack
 from finmart.operators.merge import Precedence
 from finmart.quality.rejects import refused_rows
-from finmart.runtime import together
-from finmart.sources.blocks import FILE_COLUMNS, data_rows
-from finmart.sources.conform import conform
-from finmart.sources.landing import empty_files, stream_files
+from finmart.runtime import checkpoint, together
+from finmart.sources.landing import as_deliveries, list_files, stream_files
 from finmart.sources.workbooks import decode_workbooks
 from finmart.streaming.runner import Pace, start_stream, stream_sheet
-from finmart.warehouse.file_loads import gathered_by_sheet, open_file_batch
+from finmart.warehouse.file_loads import open_file_batch
 from finmart.warehouse.load import LoadOptions, clean_sheets, finish_open_batch, open_batch
 from finmart.warehouse.quarantine import UNREADABLE_FILES, quarantine, refused_rows_table
 from finmart.warehouse.staging import Batch
@@ -38,13 +35,13 @@ def start_workbook_load(
 
     Each path is read once, so move files there only when whole, and corrections under new names.
     """
-    files = stream_files(warehouse.spark, folder, pace.files_per_increment)
 
-    def apply(transaction: Transaction, conformed: DataFrame, batch: Batch) -> None:
-        rows = stack([conformed, _unreported_empty_files(transaction, folder)])
-        open_file_batch(transaction, gathered_by_sheet(rows), batch, _OPTIONS)
+    def apply(transaction: Transaction, arrived: DataFrame, batch: Batch) -> None:
+        files = [as_deliveries(arrived, folder), _unreported_empty_files(transaction, folder)]
+        blocks = decode_workbooks(checkpoint(stack(files)), day_first=day_first)
+        open_file_batch(transaction, blocks, batch, _OPTIONS)
 
-    stream = conform(data_rows(decode_workbooks(files, day_first=day_first)))
+    stream = stream_files(warehouse.spark, folder, pace.files_per_increment)
     return start_stream(warehouse, "workbooks", stream, apply, pace, finish=finish_open_batch)
 
 
@@ -67,7 +64,7 @@ def start_sheet_load(
 
 
 def _unreported_empty_files(snapshot: Snapshot, folder: str) -> DataFrame:
-    files = empty_files(snapshot.spark, folder)
+    """Spark's file streams skip files of no bytes, but they must be reported too."""
+    files = list_files(snapshot.spark, folder).where("length = 0")
     reported = snapshot.table(UNREADABLE_FILES, empty=files.schema)
-    unreported = files.join(reported, "source_file", "left_anti")
-    return unreported.select(*FILE_COLUMNS, F.lit("empty file").alias("file_problem"))
+    return files.join(reported, "file_id", "left_anti")

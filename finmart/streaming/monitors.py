@@ -2,19 +2,19 @@
 
 A correction may come years late and must replace, not add to, what it corrects. No watermark
 can bound that state, so it doesn't belong in Spark's state store. Each monitor instead keeps
-its current rows in a monthly table, merges an increment into the months that it touches, and
-recomputes the indicator for those months alone.
+its current rows in a monthly table, upserts each increment, and recomputes only the part of the
+indicator that the changed rows belong to. Each running monitor needs a warehouse of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from finmart.functions.dates import month_index, parse_timestamp, period_of
+from finmart.functions.dates import month_index, month_of, parse_timestamp, period_of
 from finmart.indicators.books import Books
 from finmart.indicators.budget import budget_overruns
 from finmart.indicators.policy import Policy
@@ -23,10 +23,11 @@ from finmart.indicators.revenue import billing
 from finmart.model import BUDGET, COSTS, INVOICE, PERIOD, RECEIVABLES, REVENUE, Fact
 from finmart.operators.cleaning import is_blank, normalize_table
 from finmart.operators.frames import any_of, stack
-from finmart.operators.grain import complete_rows, fact_day, fact_rows
-from finmart.operators.merge import Precedence, upsert
-from finmart.runtime import for_each, session_settings
+from finmart.operators.grain import complete_rows, fact_day, fact_rows, newest_per_key
+from finmart.operators.merge import Precedence
+from finmart.runtime import checkpoint, for_each
 from finmart.streaming.runner import Pace, start_stream, stream_sheet
+from finmart.warehouse.keyed import replace_keys, upsert_rows
 from finmart.warehouse.staging import Batch
 from finmart.warehouse.store import Snapshot, Transaction, Warehouse
 
@@ -36,16 +37,20 @@ OVERDUE_INVOICES = "live_overdue_invoices"
 BUDGET_OVERRUNS = "live_budget_overruns"
 ARRIVALS = "live_arrivals"
 
-ARRIVAL_STORES = 4
+_UNDATED = 0
 
 
 def start_revenue_kpis(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each unit's monthly revenue, billed clients and average ticket in ``REVENUE_KPIS``."""
 
     def apply(transaction: Transaction, increment: DataFrame, batch: Batch) -> None:
-        periods = _merge(transaction, REVENUE_KPIS, REVENUE, increment, REVENUE.grain)
-        kpis = billing(_LiveBooks(transaction, REVENUE_KPIS, periods), "month", "business_unit")
-        _replace_months(transaction, REVENUE_KPIS, kpis, periods)
+        changed, periods = _merge(transaction, REVENUE_KPIS, REVENUE, increment, REVENUE.grain)
+        month = month_of("accrual_date").alias("month")
+        touched = checkpoint(changed.select(month, "business_unit", PERIOD).distinct())
+        state = transaction.table(_state_table(REVENUE_KPIS, REVENUE), periods)
+        rows = state.join(touched, [PERIOD, "business_unit"], "left_semi")
+        kpis = billing(_LiveBooks(warehouse.spark, {REVENUE: rows}), "month", "business_unit")
+        replace_keys(transaction, REVENUE_KPIS, touched, _by_period(kpis), periods)
 
     stream = _stream(warehouse, folder, REVENUE, pace)
     return start_stream(warehouse, REVENUE_KPIS, stream, apply, pace)
@@ -57,10 +62,13 @@ def start_overdue_balances(
     """Keep the overdue invoices, and in ``OVERDUE_BALANCES`` the clients that have any."""
 
     def apply(transaction: Transaction, increment: DataFrame, batch: Batch) -> None:
-        periods = _merge(transaction, OVERDUE_BALANCES, RECEIVABLES, increment, INVOICE)
-        invoices = transaction.table(_state_table(OVERDUE_BALANCES, RECEIVABLES), periods)
-        transaction.replace_periods(OVERDUE_INVOICES, invoices.where(policy.is_overdue()), periods)
-        transaction.replace(OVERDUE_BALANCES, overdue_balances(transaction.table(OVERDUE_INVOICES)))
+        changed, periods = _merge(transaction, OVERDUE_BALANCES, RECEIVABLES, increment, INVOICE)
+        invoices, overdue = changed.select(*INVOICE, PERIOD), changed.where(policy.is_overdue())
+        replace_keys(transaction, OVERDUE_INVOICES, invoices, overdue, periods)
+        clients = changed.select("client", F.lit(_UNDATED).alias(PERIOD)).distinct()
+        theirs = transaction.table(OVERDUE_INVOICES).join(clients, "client", "left_semi")
+        balances = overdue_balances(theirs).withColumn(PERIOD, F.lit(_UNDATED))
+        replace_keys(transaction, OVERDUE_BALANCES, clients, balances, [_UNDATED])
 
     stream = _stream(warehouse, folder, RECEIVABLES, pace)
     return start_stream(warehouse, OVERDUE_BALANCES, stream, apply, pace)
@@ -84,11 +92,12 @@ def start_budget_overruns(
     def apply(transaction: Transaction, increment: DataFrame, batch: Batch) -> None:
         def merge(fact: Fact) -> list[int]:
             own = increment.where(F.col("fact") == fact.name).select(*streams[fact].columns)
-            return _merge(transaction, BUDGET_OVERRUNS, fact, own, fact.grain)
+            return _merge(transaction, BUDGET_OVERRUNS, fact, own, fact.grain)[1]
 
         periods = set().union(*for_each(warehouse.spark, merge, streams))
-        books = _LiveBooks(transaction, BUDGET_OVERRUNS, periods, entries, policy)
-        _replace_months(transaction, BUDGET_OVERRUNS, budget_overruns(books), periods)
+        rows = {f: transaction.table(_state_table(BUDGET_OVERRUNS, f), periods) for f in streams}
+        overruns = budget_overruns(_LiveBooks(warehouse.spark, rows, entries, policy))
+        transaction.replace_periods(BUDGET_OVERRUNS, _by_period(overruns), periods)
 
     stream = stack(rows.withColumn("fact", F.lit(fact.name)) for fact, rows in streams.items())
     return start_stream(warehouse, BUDGET_OVERRUNS, stream, apply, pace)
@@ -117,34 +126,29 @@ def start_arrival_monitor(
     def apply(transaction: Transaction, days: DataFrame, batch: Batch) -> None:
         transaction.replace(ARRIVALS, days)
 
-    # A stream keeps one state store per shuffle partition, as set when it first starts.
-    with session_settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(ARRIVAL_STORES)}):
-        return start_stream(warehouse, ARRIVALS, counts, apply, pace, output_mode="complete")
+    return start_stream(warehouse, ARRIVALS, counts, apply, pace, output_mode="complete")
 
 
 class _LiveBooks(Books):
-    """The current rows that one monitor holds for some months."""
+    """The current rows from which a monitor recomputes part of its indicator."""
 
     def __init__(
         self,
-        snapshot: Snapshot,
-        monitor: str,
-        periods: Collection[int],
+        spark: SparkSession,
+        rows: Mapping[Fact, DataFrame],
         register_entries: DataFrame | None = None,
         policy: Policy = Policy(),
     ) -> None:
-        super().__init__(snapshot.spark, policy)
-        self._snapshot = snapshot
-        self._monitor = monitor
-        self._periods = periods
+        super().__init__(spark, policy)
+        self._rows = rows
         self._register_entries = register_entries
 
     def current(self, fact: Fact) -> DataFrame:
-        return self._snapshot.table(_state_table(self._monitor, fact), self._periods)
+        return self._rows[fact]
 
     def register_entries(self) -> DataFrame:
         if self._register_entries is None:
-            raise LookupError(f"{self._monitor} has no cost-center register")
+            raise LookupError("this monitor has no cost-center register")
         return self._register_entries
 
 
@@ -161,23 +165,18 @@ def _stream(warehouse: Warehouse, folder: str, fact: Fact, pace: Pace) -> DataFr
 
 def _merge(
     transaction: Transaction, monitor: str, fact: Fact, raw: DataFrame, keys: Sequence[str]
-) -> list[int]:
-    """Keep the newest row per key in a monitor's state; return the months that were touched."""
-    table = _state_table(monitor, fact)
+) -> tuple[DataFrame, list[int]]:
+    """Keep the newest row per key in a monitor's state; return the changed rows and months."""
     cleaned, period = normalize_table(raw), period_of(fact_day(fact))
     periods = [row[0] for row in fact_rows(cleaned, fact).select(period).distinct().collect()]
-    versions = complete_rows(cleaned, fact).withColumn(PERIOD, period)
-    stored = transaction.table(table, periods, empty=versions.schema)
-    merged = upsert(stored, versions, keys, Precedence.NEWEST_ROW)
-    transaction.replace_periods(table, merged, periods)
-    return periods
-
-
-def _replace_months(
-    transaction: Transaction, table: str, monthly: DataFrame, periods: Collection[int]
-) -> None:
-    rows = monthly.withColumn(PERIOD, period_of(F.col("month")))
-    transaction.replace_periods(table, rows, periods)
+    newest = newest_per_key(complete_rows(cleaned, fact), keys).withColumn(PERIOD, period)
+    table = _state_table(monitor, fact)
+    change = upsert_rows(transaction, table, newest, keys, periods, Precedence.NEWEST_ROW)
+    return change.rows, periods
+
+
+def _by_period(monthly: DataFrame) -> DataFrame:
+    return monthly.withColumn(PERIOD, period_of(F.col("month")))
 
 
 def _flag_arrivals(raw: DataFrame, fact: Fact) -> DataFrame:

@@ -16,41 +16,23 @@ from finmart.warehouse.store import Snapshot, Transaction
 
 AUDIT_TABLE = "batch_audit"
 
+_COUNTS = ("staged", "rejected", "superseded", "inserted", "updated")
+
 
 def record_batch(transaction: Transaction, batch: Batch, loads: Sequence[FactLoad]) -> None:
     """Append one audit row per loaded fact, unless the batch already has one for it.
 
-    ``staged = rejected + superseded + inserted + updated``. The last three are counted in the
-    stored files rather than by accumulators, which retried tasks would inflate.
+    ``staged = rejected + superseded + inserted + updated``.
     """
-    expected = literal_frame(
+    counts = literal_frame(
         transaction.spark,
-        schema_of({"fact": TEXT, "staged": LONG, "rejected": LONG}),
-        [(load.fact.table, load.staged, load.rejected) for load in loads],
-    )
-    stored = [
-        rows.select(F.lit(load.fact.table).alias("fact"), F.lit(after).alias("after"), "batch_id")
-        for load in loads
-        for rows, after in ((load.before, False), (load.after, True))
-    ]
-    staged, rejected, after = F.max("staged"), F.max("rejected"), F.col("after")
-    written = F.count_if(after & (F.col("batch_id") == batch.batch_id))
-    inserted = F.count_if(after) - F.count_if(~after)
-    counts = (
-        stack([expected, *stored])
-        .groupBy("fact")
-        .agg(
-            staged.alias("staged"),
-            rejected.alias("rejected"),
-            (staged - rejected - written).alias("superseded"),
-            inserted.alias("inserted"),
-            (written - inserted).alias("updated"),
-        )
+        schema_of({"fact": TEXT, **dict.fromkeys(_COUNTS, LONG)}),
+        [(load.fact.table, *(getattr(load, name) for name in _COUNTS)) for load in loads],
     )
     if AUDIT_TABLE in transaction:
         recorded = transaction.table(AUDIT_TABLE).where(F.col("batch_id") == batch.batch_id)
         counts = counts.join(recorded, "fact", "left_anti")
-    transaction.append(AUDIT_TABLE, batch.stamp(counts))
+    transaction.append(AUDIT_TABLE, batch.stamp(counts).coalesce(1))
 
 
 def table_summary(

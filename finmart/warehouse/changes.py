@@ -22,8 +22,8 @@ def fact_changes(earlier: Snapshot, later: Snapshot) -> DataFrame:
 
 
 def _changes(earlier: Snapshot, later: Snapshot, fact: Fact) -> DataFrame:
-    rewritten = later.parts(fact.table).items() ^ earlier.parts(fact.table).items()
-    periods = {int(period) for period, _ in rewritten}
+    before, after = earlier.parts(fact.table), later.parts(fact.table)
+    periods = [int(period) for period in before | after if before.get(period) != after.get(period)]
     figures = F.struct(*fact.measures)
     sides = [
         snapshot.fact(fact, periods).select(PERIOD, *fact.stored_grain, figures.alias(side))

@@ -9,22 +9,28 @@ from pyspark.sql import functions as F
 
 from finmart.functions.dates import period_of
 from finmart.model import PERIOD, Fact
-from finmart.operators.grain import fact_day, fact_rows
+from finmart.operators.grain import current_rows, fact_day, fact_rows
 from finmart.operators.lookup import with_id, with_verdict
-from finmart.operators.merge import Precedence, upsert
+from finmart.operators.merge import Precedence
+from finmart.warehouse.keyed import PARTITION_ROWS, upsert_rows
 from finmart.warehouse.staging import Batch
-from finmart.warehouse.store import Transaction
+from finmart.warehouse.store import Snapshot, Transaction
 
 
 @dataclass(frozen=True)
 class FactLoad:
-    """The row counts of one upsert, and the months it touched ``before`` and ``after`` it."""
+    """The months that one upsert touched, and what became of its rows."""
 
     fact: Fact
+    periods: list[int]
     staged: int
     rejected: int
-    before: DataFrame
-    after: DataFrame
+    inserted: int = 0
+    updated: int = 0
+
+    @property
+    def superseded(self) -> int:
+        return self.staged - self.rejected - self.inserted - self.updated
 
 
 def upsert_fact(
@@ -33,30 +39,40 @@ def upsert_fact(
     staged: DataFrame,
     batch: Batch,
     precedence: Precedence = Precedence.LAST_RUN,
+    partition_rows: int = PARTITION_ROWS,
 ) -> FactLoad:
     """Merge a cleaned sheet into its fact. The dimensions must already hold its members.
 
-    A row's month is part of its grain, so only the months that the sheet touches are read and
-    rewritten. Labels become ids before the merge, which then shuffles narrow rows.
+    Superseded versions are dropped before any lookup. A row's month is part of its grain, so
+    only the keys of the months that the sheet touches are read. Where the measures are in the
+    grain too, an older listing renews a row's lineage but cannot make the row look older.
     """
-    rows = batch.stamp(fact_rows(staged, fact)).withColumn(PERIOD, period_of(fact_day(fact)))
     months = (
-        with_verdict(rows, fact, transaction.dimension)
-        .groupBy(PERIOD)
+        with_verdict(fact_rows(staged, fact), fact, transaction.dimension)
+        .groupBy(period_of(fact_day(fact)).alias(PERIOD))
         .agg(F.count("*").alias("staged"), F.count_if("accepted").alias("accepted"))
         .collect()
     )
     periods = [month[PERIOD] for month in months if month.accepted]
-    stored = transaction.fact(fact, periods)
-    if periods:
-        for link in fact.links:
-            rows = with_id(rows, link, transaction.dimension)
-        merged = upsert(stored, rows.select(*fact.schema.names), fact.stored_grain, precedence)
-        transaction.replace_periods(fact.table, merged, periods)
-    return FactLoad(
-        fact,
-        staged=sum(month.staged for month in months),
-        rejected=sum(month.staged - month.accepted for month in months),
-        before=stored,
-        after=transaction.fact(fact, periods),
+    total = sum(month.staged for month in months)
+    rejected = total - sum(month.accepted for month in months)
+    if not periods:
+        return FactLoad(fact, periods, total, rejected)
+    change = upsert_rows(
+        transaction,
+        fact.table,
+        as_stored(transaction, fact, batch.stamp(current_rows(staged, fact))),
+        fact.stored_grain,
+        periods,
+        precedence,
+        keep_recency=fact.measures_in_grain,
+        partition_rows=partition_rows,
     )
+    return FactLoad(fact, periods, total, rejected, change.inserted, change.updated)
+
+
+def as_stored(snapshot: Snapshot, fact: Fact, rows: DataFrame) -> DataFrame:
+    """Swap the days and labels of stamped fact rows for ids, and add their period."""
+    for link in fact.links:
+        rows = with_id(rows, link, snapshot.dimension)
+    return rows.withColumn(PERIOD, period_of(fact_day(fact))).select(*fact.schema.names)

@@ -1,4 +1,4 @@
-"""Loads that start from a folder of workbooks or CSV extracts."""
+"""Loads that start from folders of workbooks or CSV extracts."""
 
 from __future__ import annotations
 
@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from finmart.model import SHEETS
 from finmart.runtime import together, written
-from finmart.sources.blocks import data_rows, unreadable_files
-from finmart.sources.bulk import read_bulk_extract
+from finmart.sources.blocks import data_rows, is_unreadable, unreadable_files
 from finmart.sources.conform import accepted_rows, conform, problem_rows
-from finmart.sources.discovery import discover_tables
+from finmart.sources.discovery import discover_layouts
 from finmart.sources.extracts import CsvSettings, read_extracts
 from finmart.sources.workbooks import read_workbooks
 from finmart.warehouse.load import LoadOptions, finish_open_batch, open_batch
@@ -32,10 +31,14 @@ def load_workbooks(
     batch: Batch | None = None,
     options: LoadOptions = LoadOptions(),
     day_first: bool = False,
+    every_sheet: bool = True,
 ) -> Batch:
-    """Load all workbooks in ``folder``, as one batch, into the warehouse at ``location``."""
-    rows = data_rows(read_workbooks(spark, folder, day_first=day_first))
-    return _load(gathered_by_sheet(conform(rows)), location, batch or Batch(), options)
+    """Load all workbooks in ``folder``, as one batch, into the warehouse at ``location``.
+
+    With ``every_sheet``, all sheets and columns are also staged as delivered, known or not.
+    """
+    blocks = read_workbooks(spark, folder, day_first=day_first)
+    return load_blocks(blocks, location, batch or Batch(), options, every_sheet=every_sheet)
 
 
 def load_extracts(
@@ -48,22 +51,24 @@ def load_extracts(
     options: LoadOptions = LoadOptions(),
 ) -> Batch:
     """Load all CSV extracts in ``folder``, as one batch, into the warehouse at ``location``."""
-    rows = data_rows(read_extracts(spark, folder, settings))
-    return _load(conform(rows), location, batch or Batch(), options)
+    return load_blocks(read_extracts(spark, folder, settings), location, batch or Batch(), options)
 
 
-def load_bulk_extract(
-    spark: SparkSession,
-    folder: str,
-    settings: CsvSettings,
+def load_blocks(
+    blocks: DataFrame,
     location: str,
-    *,
-    batch: Batch | None = None,
+    batch: Batch,
     options: LoadOptions = LoadOptions(),
+    *,
+    every_sheet: bool = False,
 ) -> Batch:
-    """:func:`load_extracts` for one sheet in files of any size, with one record per line."""
-    rows = read_bulk_extract(spark, folder, settings)
-    return _load(conform(rows), location, batch or Batch(), options)
+    """Load any mix of decoded workbooks and extracts as one batch."""
+    warehouse = Warehouse(blocks.sparkSession, location)
+    finish_open_batch(warehouse)
+    with warehouse.transaction() as transaction:
+        open_file_batch(transaction, blocks, batch, options, every_sheet=every_sheet)
+    finish_open_batch(warehouse)
+    return batch
 
 
 def stage_workbooks(
@@ -76,48 +81,59 @@ def stage_workbooks(
     day_first: bool = False,
 ) -> Batch:
     """Stage every sheet of the workbooks in ``folder``, known or not, without loading facts."""
-    batch = batch or Batch()
-    rows = written(gathered_by_sheet(data_rows(read_workbooks(spark, folder, day_first=day_first))))
-    tables = discover_tables(rows)
+    batch, blocks = batch or Batch(), read_workbooks(spark, folder, day_first=day_first)
+    rows = _stored_by_sheet(data_rows(blocks, mark_sheets=True))
     with Warehouse(spark, location).transaction() as transaction:
         together(
             spark,
-            partial(DISCOVERED.write, transaction, tables, batch, keep_earlier=keep_earlier),
+            partial(_stage_as_delivered, transaction, rows, batch, keep_earlier),
             partial(quarantine, transaction, UNREADABLE_FILES, unreadable_files(rows), batch),
         )
     return batch
 
 
-def gathered_by_sheet(rows: DataFrame) -> DataFrame:
-    """Gather the rows of many small workbooks into partitions of one sheet and an even size."""
-    return rows.hint("rebalance", "sheet")
-
-
 def open_file_batch(
-    transaction: Transaction, conformed: DataFrame, batch: Batch, options: LoadOptions
+    transaction: Transaction,
+    blocks: DataFrame,
+    batch: Batch,
+    options: LoadOptions,
+    *,
+    every_sheet: bool = False,
 ) -> None:
-    """Stage the usable rows of :func:`~finmart.sources.conform.conform`; quarantine the rest.
+    """Stage the usable rows of decoded files, and quarantine the rest.
 
-    Files are decoded once for all tables. A sheet that no file has stays staged as it was.
+    Files are decoded once for all tables. A delivered sheet replaces its staging table even if
+    it has no usable row; a sheet that no file has stays staged as it was.
     """
-    rows = written(conformed)
-    outcome = F.coalesce("problem", "sheet", F.lit("unreadable_file"))
-    counts = dict(rows.groupBy(outcome).count().collect())
-    sheets = {name: accepted_rows(rows, sheet) for name, sheet in SHEETS.items() if name in counts}
-    if refused := {reason: count for reason, count in counts.items() if reason not in sheets}:
-        log.warning("batch %s quarantines %s", batch.batch_id, refused)
+    delivered, jobs = data_rows(blocks, mark_sheets=True), []
+    if every_sheet:
+        delivered = _stored_by_sheet(delivered)
+        rows = written(conform(delivered))
+        keep = options.keep_staged
+        jobs.append(partial(_stage_as_delivered, transaction, delivered, batch, keep))
+    else:
+        rows = _stored_by_sheet(conform(delivered))
+    problem = F.when(is_unreadable(), "unreadable_file").otherwise(F.col("problem"))
+    counts = rows.groupBy("sheet", problem).count().collect()
+    for sheet, reason, count in counts:
+        if reason:
+            log.warning("batch %s quarantines %d: %s %s", batch.batch_id, count, reason, sheet or "")
+    sheets = {sheet: accepted_rows(rows, SHEETS[sheet]) for sheet, _, _ in counts if sheet}
     together(
         transaction.spark,
         partial(open_batch, transaction, sheets, batch, options),
         partial(quarantine, transaction, UNREADABLE_FILES, unreadable_files(rows), batch),
         partial(quarantine, transaction, PROBLEM_ROWS, problem_rows(rows), batch),
+        *jobs,
     )
 
 
-def _load(conformed: DataFrame, location: str, batch: Batch, options: LoadOptions) -> Batch:
-    warehouse = Warehouse(conformed.sparkSession, location)
-    finish_open_batch(warehouse)
-    with warehouse.transaction() as transaction:
-        open_file_batch(transaction, conformed, batch, options)
-    finish_open_batch(warehouse)
-    return batch
+def _stored_by_sheet(rows: DataFrame) -> DataFrame:
+    """Gather the rows of many small files into partitions of one sheet and an even size."""
+    return written(rows.hint("rebalance", "sheet"))
+
+
+def _stage_as_delivered(
+    transaction: Transaction, rows: DataFrame, batch: Batch, keep_earlier: bool
+) -> None:
+    DISCOVERED.write_layouts(transaction, discover_layouts(rows), batch, keep_earlier=keep_earlier)

@@ -27,6 +27,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(self / name))
 
+    def create(self, name: str) -> None:
+        self._files.mkdirs(self._path(self / name))
+
     def names_in(self, name: str) -> list[str]:
         items = self._files.listStatus(self._path(self / name))
         return [item.getPath().getName() for item in items]

@@ -23,9 +23,11 @@ from finmart.warehouse.audit import record_batch
 from finmart.warehouse.constraints import check_extension, check_fact
 from finmart.warehouse.dimensions import extend_dimensions
 from finmart.warehouse.facts import FactLoad, upsert_fact
+from finmart.warehouse.keyed import PARTITION_ROWS
 from finmart.warehouse.register import upsert_register
 from finmart.warehouse.staging import STAGING, Batch
 from finmart.warehouse.store import ConcurrentWrite, Snapshot, Transaction, Warehouse
+from finmart.warehouse.versions import add_versions, keeps_versions, start_keeping_versions
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +41,13 @@ class LoadOptions:
     keep_staged: bool = False
     """Keep earlier batches in staging, so that they can be reprocessed."""
 
+    keep_versions: bool = False
+    """Keep every accepted row for tracing and withdrawal. Only a warehouse's first load can ask
+    for this, and all later ones then do the same."""
+
+    partition_rows: int = PARTITION_ROWS
+    """The size of new fact partitions, and so the most that a later correction rewrites."""
+
     precedence: Precedence = Precedence.LAST_RUN
     """Which row wins when a grain is already stored."""
 
@@ -123,6 +132,8 @@ def open_batch(
     """Stage cleaned sheets for :func:`finish_open_batch` to load."""
     if unfinished := OpenBatch.find(transaction):
         raise RuntimeError(f"batch {unfinished.batch.batch_id!r} must be finished first")
+    if options.keep_versions:
+        start_keeping_versions(transaction)
     STAGING.write(transaction, cleaned, batch, keep_earlier=options.keep_staged)
     OpenBatch(batch, batch.batch_id, options).note_in(transaction)
 
@@ -174,10 +185,14 @@ def _load_facts(
     transaction: Transaction, staged: Mapping[str, DataFrame], opened: OpenBatch
 ) -> None:
     def load(fact: Fact) -> FactLoad:
-        rows = staged[fact.sheet.name]
-        done = upsert_fact(transaction, fact, rows, opened.batch, opened.options.precedence)
-        if opened.options.verify:
-            check_fact(transaction, fact, done.after)
+        rows, batch, options = staged[fact.sheet.name], opened.batch, opened.options
+        done = upsert_fact(
+            transaction, fact, rows, batch, options.precedence, options.partition_rows
+        )
+        if keeps_versions(transaction):
+            add_versions(transaction, fact, rows, batch)
+        if options.verify:
+            check_fact(transaction, fact, transaction.fact(fact, done.periods))
         log.info("%s: %d rows staged, %d rejected", fact.table, done.staged, done.rejected)
         return done
 

@@ -18,5 +18,7 @@ def refused_rows_table(sheet: Sheet) -> str:
 
 
 def quarantine(transaction: Transaction, table: str, rows: DataFrame, batch: Batch) -> None:
-    """Add a batch's ``rows`` to a quarantine table; repeating the batch doesn't double them."""
+    """Add a batch's ``rows``, if any, to a quarantine table; a repeat doesn't double them."""
     transaction.append(table, batch.stamp(rows).hint("rebalance"), part=batch.batch_id)
+    if transaction.table(table, [batch.batch_id]).isEmpty():
+        transaction.drop_part(table, batch.batch_id)

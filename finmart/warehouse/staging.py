@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from finmart.functions.dates import time_literal
 from finmart.runtime import for_each
-from finmart.warehouse.store import Snapshot, Transaction
+from finmart.warehouse.store import TABLE, Snapshot, Transaction
 
 
 @dataclass(frozen=True)
@@ -58,18 +58,36 @@ class StagingArea:
 
         for_each(transaction.spark, stage, cleaned)
 
-    def sheet_names(self, snapshot: Snapshot) -> list[str]:
-        """The sheets that have a table here."""
-        tables = [name for name in snapshot.table_names if name.startswith(self.prefix)]
-        return [name.removeprefix(self.prefix) for name in tables]
+    def write_layouts(
+        self,
+        transaction: Transaction,
+        layouts: Iterable[tuple[Sequence[str], DataFrame]],
+        batch: Batch,
+        *,
+        keep_earlier: bool = False,
+    ) -> None:
+        """:meth:`write` in one job per layout: sheet names, and their rows with a ``_sheet``."""
+
+        def stage(layout: tuple[Sequence[str], DataFrame]) -> None:
+            sheets, rows = layout
+            named = batch.stamp(rows).withColumn(TABLE, F.concat(F.lit(self.prefix), "_sheet"))
+            tables = list(map(self.table, sheets))
+            transaction.fill_tables(tables, named.drop("_sheet"), batch.batch_id, keep_earlier)
+
+        for_each(transaction.spark, stage, layouts)
+
+    def sheet_names(self, snapshot: Snapshot, batch_id: str | None = None) -> list[str]:
+        """The sheets that have a table here, or only those that are still staged for a batch."""
+        return [
+            name.removeprefix(self.prefix)
+            for name in snapshot.table_names
+            if name.startswith(self.prefix) and batch_id in (None, *snapshot.parts(name))
+        ]
 
     def read_batch(self, snapshot: Snapshot, batch_id: str) -> dict[str, DataFrame]:
         """The sheets that are still staged for a batch; other batches' files aren't opened."""
-        return {
-            sheet: snapshot.table(self.table(sheet), [batch_id])
-            for sheet in self.sheet_names(snapshot)
-            if batch_id in snapshot.parts(self.table(sheet))
-        }
+        sheets = self.sheet_names(snapshot, batch_id)
+        return {sheet: snapshot.table(self.table(sheet), [batch_id]) for sheet in sheets}
 
 
 # Sheets in their declared schemas, from which dimensions and facts are loaded.

@@ -5,7 +5,7 @@ reads. So every write goes to a new folder, and a numbered manifest says which f
 each table. Publishing the next manifest is the commit. Nothing is changed in place or deleted:
 a stopped job leaves no trace for readers, and earlier states stay readable.
 
-Jobs may write at the same time as long as they write different tables.
+A warehouse has one writer at a time. A transaction that another has overtaken is refused.
 """
 
 from __future__ import annotations
@@ -17,15 +17,23 @@ from collections import defaultdict
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finmart.model import PERIOD, Dimension, Fact, schema_of
-from finmart.operators.frames import literal_frame, stack
+from finmart.model import LONG, PERIOD, TEXT, Dimension, Fact, schema_of
+from finmart.operators.frames import literal_frame
 from finmart.warehouse.folder import Folder
 
+# Monthly tables are partitioned by write, period and slice. FOLDER names a row's partition.
+SLICE, FOLDER = "slice", "_folder"
+# The table that a row belongs to, where several are written or read at once.
+TABLE = "_table"
+# Holds the writes that fill several tables at once.
+SHARED_WRITES = "shared-writes"
+
 
 class ConcurrentWrite(RuntimeError):
-    """Another job has changed something that this transaction changed too."""
+    """Another job has committed since this transaction began."""
 
 
 class Warehouse:
@@ -80,10 +88,19 @@ class Snapshot:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
-    def parts(self, name: str) -> dict[str, str]:
-        """The folder that holds each part of a table."""
+    def is_monthly(self, name: str) -> bool:
+        return self._tables[name]["monthly"]
+
+    def parts(self, name: str) -> dict[str, list[str]]:
+        """The folders that hold each part of a table."""
         return dict(self._tables[name]["parts"]) if name in self else {}
 
+    def folders(self, name: str, parts: Collection | None = None) -> list[str]:
+        """The folders of a table, or of some of its ``parts``."""
+        stored = self.parts(name)
+        wanted = stored if parts is None else dict.fromkeys(map(str, parts))
+        return [folder for part in wanted for folder in stored.get(part, ())]
+
     def table(
         self, name: str, parts: Collection | None = None, empty: T.StructType | None = None
     ) -> DataFrame:
@@ -91,24 +108,39 @@ class Snapshot:
 
         A table that was never written is an error, unless ``empty`` gives its schema.
         """
+        folders = self.folders(name, parts)
+        if folders and not self.is_monthly(name):
+            return self._scan(self._schema(name), folders)
+        return self.partitions(name, folders, empty).drop(FOLDER)
+
+    def partitions(
+        self, name: str, folders: Collection[str], empty: T.StructType | None = None
+    ) -> DataFrame:
+        """Read some ``folders`` of a monthly table, adding each row's ``FOLDER``."""
         if name not in self and empty is None:
             raise LookupError(f"{self._folder.location} has no table {name!r}")
-        schema = self._schema(name) if name in self else empty
-        wanted = None if parts is None else set(map(str, parts))
-        by_folder = defaultdict(list)
-        for part, folder in self.parts(name).items():
-            if wanted is None or part in wanted:
-                by_folder[self._folder / folder].append(part)
-        if not by_folder:
-            return literal_frame(self.spark, schema)
-        if not self._tables[name]["monthly"]:
-            return self.spark.read.schema(schema).parquet(*by_folder)
-        return stack(
-            self.spark.read.schema(schema)
-            .option("basePath", folder)
-            .parquet(*[f"{folder}/{PERIOD}={period}" for period in periods])
-            for folder, periods in by_folder.items()
-        )
+        columns = _columns(self._schema(name) if name in self else empty)
+        if not folders:
+            return literal_frame(self.spark, schema_of({**columns, FOLDER: TEXT}))
+        schema = schema_of({**columns, "write": TEXT, SLICE: LONG})
+        levels = [F.concat_ws("=", F.lit(level), level) for level in ("write", PERIOD, SLICE)]
+        folder = F.concat_ws("/", F.lit(name), *levels)
+        rows = self._scan(schema, folders, basePath=self._folder / name)
+        return rows.select(*columns, folder.alias(FOLDER))
+
+    def tables_by_schema(self, names: Collection[str]) -> list[tuple[list[str], DataFrame]]:
+        """One scan for all unpartitioned tables of equal schema, adding each row's ``TABLE``."""
+        alike = defaultdict(list)
+        for name in names:
+            alike[self._schema(name).json()].append(name)
+
+        def read(group: list[str]) -> DataFrame:
+            folders = [folder for name in group for folder in self.folders(name)]
+            rows = self._scan(self._schema(group[0]), folders)
+            folder = F.regexp_replace("_metadata.file_path", "(/write=[^/]+)?/[^/]+$", "")
+            return rows.withColumn(TABLE, F.regexp_extract(folder, "[/=]([^/=]+)$", 1))
+
+        return [(group, read(group)) for group in alike.values()]
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         """A dimension, empty before its first load."""
@@ -121,13 +153,16 @@ class Snapshot:
     def _schema(self, name: str) -> T.StructType:
         return T.StructType.fromJson(self._tables[name]["schema"])
 
+    def _scan(self, schema: T.StructType, folders: Collection[str], **options: str) -> DataFrame:
+        reader = self.spark.read.schema(schema).options(**options)
+        return reader.parquet(*[self._folder / folder for folder in folders])
+
 
 class Transaction(Snapshot):
     """Its ``base`` snapshot plus its own writes. Threads may write different tables at once."""
 
     def __init__(self, warehouse: Warehouse, version: int) -> None:
         super().__init__(warehouse, version)
-        self._warehouse = warehouse
         self.base = Snapshot(warehouse, version)
 
     def __enter__(self) -> Transaction:
@@ -139,44 +174,60 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, part: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        folder = self._write(name, rows)
-        self._record(name, _columns(rows.schema), {part or folder: folder})
+        folder = self._write(_checked(name), rows)
+        self._record(name, _columns(rows.schema), {part or folder: [folder]})
 
     def append(self, name: str, rows: DataFrame, part: str | None = None) -> None:
         """Add ``rows``, which may bring new columns. Repeating a named ``part`` replaces it."""
         columns = self._widened(name, rows)
-        folder = self._write(name, rows)
-        self._record(name, columns, {**self.parts(name), part or folder: folder})
+        folder = self._write(_checked(name), rows)
+        self._record(name, columns, {**self.parts(name), part or folder: [folder]})
+
+    def drop_part(self, name: str, part: str) -> None:
+        """Take a part out of its table."""
+        del self._tables[name]["parts"][part]
+
+    def fill_tables(self, names: Collection[str], rows: DataFrame, part: str, append: bool) -> None:
+        """:meth:`replace` or :meth:`append` to many tables in one write, by the rows' ``TABLE``."""
+        content = rows.drop(TABLE)
+        folder = self._write(SHARED_WRITES, rows, TABLE)
+        for name in map(_checked, names):
+            self._folder.create(own := f"{folder}/{TABLE}={name}")
+            columns = self._widened(name, content) if append else _columns(content.schema)
+            self._record(name, columns, {**(self.parts(name) if append else {}), part: [own]})
 
     def replace_periods(self, name: str, rows: DataFrame, periods: Collection[int]) -> None:
         """Make ``rows`` the content of ``periods`` in a monthly table, leaving the others be."""
-        columns = self._widened(name, rows)
-        # Rebalancing gathers a small month in one file and splits a large one among many tasks.
-        folder = self._write(name, rows.hint("rebalance", PERIOD), PERIOD)
-        prefix, replaced = f"{PERIOD}=", set(map(str, periods))
-        names = self._folder.names_in(folder)
-        written = {n.removeprefix(prefix): folder for n in names if n.startswith(prefix)}
-        if strays := written.keys() - replaced:
+        whole = rows.withColumn(SLICE, F.lit(0))
+        self.replace_partitions(name, whole, self.folders(name, periods), periods)
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, folders: Collection[str], periods: Collection[int]
+    ) -> None:
+        """Swap ``folders`` of a monthly table for ``rows`` of ``periods``, split by ``SLICE``."""
+        columns = self._widened(name, rows.drop(SLICE))
+        # Rebalancing gathers a small slice in one file and splits a large one among many tasks.
+        root = self._write(_checked(name), rows.hint("rebalance", PERIOD, SLICE), PERIOD, SLICE)
+        written = {month.partition("=")[2]: month for month in self._folder.names_in(root)}
+        written.pop("", None)
+        if strays := written.keys() - set(map(str, periods)):
             raise ValueError(f"rows for {name} lie outside the replaced periods: {sorted(strays)}")
-        kept = {part: old for part, old in self.parts(name).items() if part not in replaced}
-        self._record(name, columns, {**kept, **written}, monthly=True)
+        replaced = set(folders)
+        parts = {p: [f for f in old if f not in replaced] for p, old in self.parts(name).items()}
+        for period, month in written.items():
+            slices = sorted(self._folder.names_in(f"{root}/{month}"))
+            parts.setdefault(period, []).extend(f"{root}/{month}/{one}" for one in slices)
+        self._record(name, columns, {p: held for p, held in parts.items() if held}, monthly=True)
 
     def commit(self) -> None:
-        """Show all writes to readers at once, on top of what others have committed meanwhile."""
-        published = False
-        while not published:
-            latest = self._warehouse.snapshot()
-            manifest = {
-                "tables": _merged(self.base._tables, self._tables, latest._tables),
-                "notes": _merged(self.base.notes, self.notes, latest.notes),
-            }
-            self.version = latest.version + 1
-            published = self._folder.publish(_manifest_name(self.version), json.dumps(manifest))
-
-    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
-        if not name.replace("_", "").isalnum():
-            raise ValueError(f"table names consist of letters, digits and underscores: {name!r}")
-        folder = f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        """Show all writes to readers at once."""
+        manifest = json.dumps({"tables": self._tables, "notes": self.notes})
+        if not self._folder.publish(_manifest_name(self.base.version + 1), manifest):
+            raise ConcurrentWrite(f"another job has written to {self._folder.location}")
+        self.version = self.base.version + 1
+
+    def _write(self, parent: str, rows: DataFrame, *partition_by: str) -> str:
+        folder = f"{parent}/write={self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(self._folder / folder, partitionBy=list(partition_by) or None)
         return folder
 
@@ -193,20 +244,18 @@ class Transaction(Snapshot):
 
 
 def written_for(folder_name: str) -> int:
-    """The earliest version that can refer to one of a table's folders."""
-    return int(folder_name.partition("-")[0])
+    """The earliest version that can refer to the folder of a write."""
+    return int(folder_name.removeprefix("write=").partition("-")[0])
 
 
-def _manifest_name(version: int) -> str:
-    return f"_commits/{version:012d}.json"
+def _checked(name: str) -> str:
+    if not name.replace("_", "").isalnum():
+        raise ValueError(f"table names consist of letters, digits and underscores: {name!r}")
+    return name
 
 
-def _merged(base: dict, ours: dict, theirs: dict) -> dict:
-    changed = {key for key in base | ours if base.get(key) != ours.get(key)}
-    if clashes := [key for key in changed if base.get(key) != theirs.get(key)]:
-        raise ConcurrentWrite(f"another job has changed {sorted(clashes)}")
-    unchanged = {key: value for key, value in theirs.items() if key not in changed}
-    return unchanged | {key: value for key, value in ours.items() if key in changed}
+def _manifest_name(version: int) -> str:
+    return f"_commits/{version:012d}.json"
 
 
 def _columns(schema: T.StructType) -> dict[str, T.DataType]:

@@ -2,27 +2,45 @@
 
 from __future__ import annotations
 
-from finmart.model import DIMENSIONS
-from finmart.runtime import for_each
+from functools import partial
+
+from finmart.model import DIMENSIONS, PERIOD
+from finmart.runtime import together
 from finmart.warehouse.audit import AUDIT_TABLE
-from finmart.warehouse.store import Warehouse, written_for
+from finmart.warehouse.keyed import PARTITION_ROWS, sliced
+from finmart.warehouse.store import SHARED_WRITES, Transaction, Warehouse, written_for
 
 KEPT_VERSIONS = 30
 
 
 def compact(warehouse: Warehouse, max_parts: int = 16) -> list[str]:
-    """Rewrite the insert-only tables that batches have left in many parts; return their names."""
-    transaction = warehouse.transaction()
-    tables = [AUDIT_TABLE, *(dimension.table for dimension in DIMENSIONS)]
-    scattered = [table for table in tables if len(transaction.parts(table)) > max_parts]
+    """Rewrite the insert-only tables and the months that more than ``max_parts`` writes have
+    contributed to; return the names of their tables.
+    """
+    transaction, jobs = warehouse.transaction(), {}
+    for table in (AUDIT_TABLE, *(dimension.table for dimension in DIMENSIONS)):
+        if len(transaction.parts(table)) > max_parts:
+            rows = transaction.table(table).hint("rebalance")
+            jobs[table] = partial(transaction.replace, table, rows)
+    for table in filter(transaction.is_monthly, transaction.table_names):
+        months = transaction.parts(table).items()
+        if periods := [p for p, folders in months if len(set(map(_write_of, folders))) > max_parts]:
+            jobs[table] = partial(_compact_periods, transaction, table, periods)
+    if jobs:
+        together(warehouse.spark, *jobs.values())
+        transaction.commit()
+    return list(jobs)
 
-    def rewrite(table: str) -> None:
-        transaction.replace(table, transaction.table(table).hint("rebalance"))
 
-    if scattered:
-        for_each(warehouse.spark, rewrite, scattered)
-        transaction.commit()
-    return scattered
+def _compact_periods(transaction: Transaction, table: str, periods: list[str]) -> None:
+    rows = transaction.table(table, periods)
+    sizes = dict(rows.groupBy(PERIOD).count().collect())
+    evened = sliced(rows, rows.columns, sizes, PARTITION_ROWS)
+    transaction.replace_partitions(table, evened, transaction.folders(table, periods), sizes)
+
+
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
 
 
 def unused_folders(warehouse: Warehouse, keep_versions: int = KEPT_VERSIONS) -> list[str]:
@@ -34,10 +52,10 @@ def unused_folders(warehouse: Warehouse, keep_versions: int = KEPT_VERSIONS) ->
     latest = warehouse.snapshot()
     oldest = max(latest.version - max(keep_versions, 1) + 1, 1)
     kept = [warehouse.snapshot(version) for version in range(oldest, latest.version + 1)]
-    used = {folder for s in kept for table in s.table_names for folder in s.parts(table).values()}
+    used = {_write_of(f) for s in kept for table in s.table_names for f in s.folders(table)}
     return [
         warehouse.folder / f"{table}/{name}"
-        for table in latest.table_names
+        for table in filter(warehouse.folder.exists, [*latest.table_names, SHARED_WRITES])
         for name in sorted(warehouse.folder.names_in(table))
         if f"{table}/{name}" not in used and written_for(name) <= oldest
     ]

@@ -13,6 +13,14 @@ from finmart.model import SHEETS, Sheet
 from finmart.operators.frames import literal_frame
 from finmart.plans.sql import statement
 
+# Spark's names for the DuckDB types that it calls differently.
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "HUGEINT": "bigint",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
 
 def sheet(spark, spec: Sheet, *rows, received="2024-06-01", first_id=1) -> DataFrame:
     """One delivery of a sheet. Rows give their leading columns; the others are null."""
@@ -64,17 +72,29 @@ def _same(a, b) -> bool:
 
 def sql_result(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of one of the library's DuckDB statements."""
+    columns, _, rows = _run_statement(data_dir, name)
+    return columns, rows
+
+
+def _run_statement(data_dir: str, name: str) -> tuple[list[str], list[str], list[tuple]]:
     with duckdb.connect() as database:
         for table in SHEETS:
             database.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
         result = database.sql(statement(name))
-        return result.columns, result.fetchall()
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return result.columns, types, result.fetchall()
+
+
+def assert_schema(frame: DataFrame, columns: str) -> DataFrame:
+    """Check names and types against a list such as ``"month date, rows bigint"``."""
+    assert frame.schema.simpleString() == T.DataType.fromDDL(columns).simpleString()
+    return frame
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> None:
-    columns, rows = sql_result(data_dir, name)
-    assert frame.columns == columns
+    columns, types, rows = _run_statement(data_dir, name)
     assert_same_rows(rows_of(frame), rows)
+    assert frame.dtypes == list(zip(columns, types)), (frame.dtypes, types)
 
 
 def executed_plan(frame: DataFrame) -> str:

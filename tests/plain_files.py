@@ -176,17 +176,26 @@ def extract_grids(data_dir: str) -> list[Grid]:
     return grids
 
 
-def warehouse_summary(grids: list[Grid]) -> list[tuple]:
-    """The size and main amount of every table after loading ``grids`` in one run."""
+def in_two_runs(grids: list[Grid]) -> list[tuple[str, list[Grid]]]:
+    """The grids of files that arrived before July 2025 or at an unknown time, then the others."""
+    runs = {"b1": [], "b2": []}
+    for grid in grids:
+        arrival = grid.file["received_at"] or datetime.min
+        runs["b1" if arrival < datetime(2025, 7, 1) else "b2"].append(grid)
+    return list(runs.items())
+
+
+def load_run(grids: list[Grid], members: dict) -> list[tuple]:
+    """Add to ``members``; list accepted rows as (fact, grain, amount, grid, row_no), oldest first."""
 
     def age(grid: Grid) -> tuple:
-        return grid.file["received_at"] or datetime.min, grid.file["file_id"], grid.position
+        arrival = grid.file["received_at"] or datetime.min
+        return arrival, grid.file["file_id"], grid.epoch is None, grid.position
 
-    members = {dimension: set() for dimension in DIMENSIONS}
-    amounts = {fact: {} for fact in FACTS}
+    rows = []
     for grid in sorted(grids, key=age):
         fact = FACT_OF_SHEET.get(standard(grid.name))
-        for _, row in sorted(grid.conformed().items()) if fact else ():
+        for row_no, row in sorted(grid.conformed().items()) if fact else ():
             if BAD in row.values():
                 continue
             row = {name: v.date() if isinstance(v, datetime) else v for name, v in row.items()}
@@ -195,13 +204,20 @@ def warehouse_summary(grids: list[Grid]) -> list[tuple]:
                     members[link.dimension].add(row[link.source])
             grain = [link.source for link in fact.links]
             grain += fact.measures.values() if fact.measures_in_grain else []
-            amounts[fact][tuple(row[c] for c in grain)] = row[fact.measures[fact.main_amount]] or 0
+            amount = row[fact.measures[fact.main_amount]]
+            rows.append((fact, tuple(row[column] for column in grain), amount, grid, row_no))
+    return [
+        (fact, grain, *rest)
+        for fact, grain, *rest in rows
+        if all(v in members[ln.dimension] for ln, v in zip(fact.links, grain) if ln.required)
+    ]
+
+
+def warehouse_summary(grids: list[Grid]) -> list[tuple]:
+    """The size and main amount of every table after loading ``grids`` in one run."""
+    members = {dimension: set() for dimension in DIMENSIONS}
+    amounts = {fact: {} for fact in FACTS}
+    for fact, grain, amount, *_ in load_run(grids, members):
+        amounts[fact][grain] = amount or 0
     summary = [(dimension.table, len(seen), None) for dimension, seen in members.items()]
-    for fact, by_grain in amounts.items():
-        kept = [
-            amount
-            for grain, amount in by_grain.items()
-            if all(v in members[ln.dimension] for ln, v in zip(fact.links, grain) if ln.required)
-        ]
-        summary.append((fact.table, len(kept), sum(kept)))
-    return summary
+    return summary + [(fact.table, len(kept), sum(kept.values())) for fact, kept in amounts.items()]

@@ -2,16 +2,18 @@
 
 import json
 import shutil
+from collections import Counter
+from unittest import mock
 
 import pytest
 
 from finmart.cli import REPORTS, main
 from finmart.indicators import dashboards
 from finmart.indicators.books import WarehouseBooks
-from finmart.model import BUDGET
+from finmart.model import BUDGET, DATED_FACTS
 from finmart.plans.sql import statement_names
 from finmart.streaming.monitors import ARRIVALS
-from finmart.warehouse.store import Warehouse
+from finmart.warehouse.store import Snapshot, Warehouse
 from tests.awkward import write_awkward_tables
 from tests.helpers import assert_matches_sql, rows_of
 from tests.workbook_writer import workbook
@@ -22,7 +24,7 @@ def loaded(spark, tmp_path_factory):
     """A folder of tables, and the warehouse that has loaded them."""
     tables, location = tmp_path_factory.mktemp("tables"), str(tmp_path_factory.mktemp("warehouse"))
     write_awkward_tables(tables, seed=11)
-    assert main(["load-tables", location, str(tables)], spark) == 0
+    assert main(["load-tables", location, str(tables), "--keep-versions"], spark) == 0
     return str(tables), Warehouse(spark, location)
 
 
@@ -32,16 +34,37 @@ def test_a_report_from_the_warehouse_equals_that_from_the_sheets(loaded, name):
     assert_matches_sql(REPORTS[name](WarehouseBooks(warehouse.snapshot())), tables, name)
 
 
-def test_a_refresh_replaces_all_dashboard_tables_in_one_commit(spark, loaded):
+def test_a_refresh_scans_each_fact_once_and_commits_all_tables_together(spark, loaded):
     tables, warehouse = loaded
     with warehouse.transaction() as transaction:
         transaction.replace("operational_delinquency", spark.range(3))
-    assert main(["refresh-dashboards", warehouse.folder.location], spark) == 0
+    with mock.patch.object(Snapshot, "fact", autospec=True, side_effect=Snapshot.fact) as scans:
+        assert main(["refresh-dashboards", warehouse.folder.location], spark) == 0
+    assert Counter(call.args[1] for call in scans.call_args_list) == Counter(DATED_FACTS)
     snapshot = warehouse.snapshot()
     assert snapshot.version == transaction.version + 1
-    assert {*dashboards.EXECUTIVE, *dashboards.OPERATIONAL} <= set(snapshot.table_names)
-    assert_matches_sql(snapshot.table("operational_delinquency"), tables, "delinquency")
-    assert_matches_sql(snapshot.table("executive_revenue_trend"), tables, "revenue_trend")
+    statements = {
+        dashboards.INDICATOR_CARDS: "executive_dashboard_refresh",
+        dashboards.CLIENT_SCORECARD: "operational_dashboard_refresh",
+        "executive_summary": "executive_summary",
+    }
+    for name in (*dashboards.EXECUTIVE, *dashboards.OPERATIONAL):
+        statement = statements.get(name, name.partition("_")[2])
+        assert_matches_sql(snapshot.table(name), tables, statement)
+
+
+@pytest.mark.parametrize(
+    "statement, command",
+    [
+        ("revenue_as_of", "as-known revenue 2023-04-01 2026-04-01 --every 3"),
+        ("delinquency_history", "as-known delinquency 2023-02-01 2026-04-01"),
+        ("revenue_restatements", "restatements 2025-07-01"),
+    ],
+)
+def test_a_warehouse_tells_what_was_known_earlier(spark, loaded, tmp_path, statement, command):
+    (tables, warehouse), (name, *arguments) = loaded, command.split()
+    main([name, warehouse.folder.location, *arguments, "--output", str(tmp_path / "out")], spark)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), tables, statement)
 
 
 def test_a_sound_warehouse_passes_its_check(spark, loaded, capsys):

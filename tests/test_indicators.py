@@ -1,13 +1,19 @@
 """Indicators on figures small enough to check by hand."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
 
-from finmart.indicators import costs, insights, profit, receivables, revenue
+from finmart.indicators import budget, costs, insights, profit, receivables, revenue, roll_rates
 from finmart.indicators.books import SheetBooks
 from finmart.indicators.policy import Policy
-from tests.helpers import rows_of, sheet
+from finmart.model import RECEIVABLES
+from finmart.operators.frames import stack
+from finmart.plans import reports
+from finmart.quality.amounts import suspicious_amounts
+from tests.helpers import assert_same_rows, rows_of, sheet, sql_result
+from tests.job_columns import run
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -73,3 +79,61 @@ def test_insights_name_the_member_that_moved_rather_than_the_largest(spark):
         (FEBRUARY, "net revenue rose by 90.00; client 'nova' moved by 90.00, 100% of that change"),
         (MARCH, "net revenue fell by 100.00; client 'nova' moved by -90.00, 90% of that change"),
     ]
+
+
+def test_the_outlook_swaps_each_closed_months_budget_for_its_actuals(spark):
+    plan = [(str(month), "Receita", "Norte", 100) for month in (JANUARY, FEBRUARY, MARCH)]
+    sales = [sale(JANUARY, 130), sale(MARCH, 20)]
+    found = budget.budget_outlook(books(spark, faturamento=sales, orcamento=plan))
+    expected = [(1, 330, 0.1), (2, 230, -70 / 300), *[(n, 150, -0.5) for n in range(3, 13)]]
+    assert rows_of(found, "closed_months", "outlook_amount", "variance_ratio") == expected
+
+
+def test_only_amounts_over_ten_times_the_median_are_suspicious(spark):
+    amounts = [0, None, 1, 1, 2, -3, 25, -25.01]
+    spent = [cost(date(2024, 1, day), amount) for day, amount in enumerate(amounts, 1)]
+    sales = [sale(date(2024, 1, day), net) for day, net in enumerate([1, 1, 1, 900], 1)]
+    superseded = cost(date(2024, 1, 3), 9_000)
+    found = suspicious_amounts(books(spark, faturamento=sales, custos_despesas=[superseded, *spent]))
+    assert rows_of(found, "row_id", "group_rows", "median_amount") == [(9, 6, 2.5)]
+
+
+def test_invoices_roll_on_until_they_are_paid_or_default(spark):
+    def listing(received, *states):
+        rows = [("Acme", "2024-01-01", None, status, amount, late) for amount, status, late in states]
+        return sheet(spark, RECEIVABLES.sheet, *rows, received=received)
+
+    listings = [
+        listing(None, (10, "Em aberto", 0), (30, None, None), (60, "Em aberto", -2)),
+        listing("2024-01-31", (10, "Pago", 0)),
+        listing("2024-02-01", (30, "Atrasado", 91)),
+    ]
+    ledger = SheetBooks(spark, lambda _: stack(listings))
+    assert rows_of(roll_rates.receivables_roll_rates(ledger)) == [
+        (JANUARY, "not_late", "not_late", 2, 90, 0.9),
+        (JANUARY, "not_late", "paid", 1, 10, 0.1),
+        (FEBRUARY, "not_late", "late_over_90", 1, 30, 1 / 3),
+        (FEBRUARY, "not_late", "not_late", 1, 60, 2 / 3),
+    ]
+    assert_same_rows(
+        rows_of(roll_rates.bad_debt_allowance(ledger)),
+        [("acme", "late_over_90", 1, 30, 1.0, 30.0), ("acme", "not_late", 1, 60, 0.5, 30.0)],
+    )
+
+
+def test_default_chances_are_the_limit_of_repeated_moves(spark, data_dir):
+    moves, leaving, chances = Counter(), Counter(), Counter()
+    for _, start, end, invoices, *_ in sql_result(data_dir, "receivables_roll_rates")[1]:
+        moves[start, end] += invoices
+        leaving[start] += invoices
+    for _ in range(20_000):
+        earlier, chances = chances, Counter()
+        for (start, end), invoices in moves.items():
+            chances[start] += invoices / leaving[start] * earlier[end]
+        chances["late_over_90"] = 1.0
+    found = run(reports.bad_debt_allowance, spark, data_dir)
+    for _, band, _, amount, chance, allowance in rows_of(found):
+        assert (chance, allowance) == pytest.approx((chances[band], float(amount) * chances[band]))
+    balances = found.groupBy("client").sum("unpaid_invoices", "unpaid_amount")
+    aging = sql_result(data_dir, "receivables_aging")[1]
+    assert_same_rows(rows_of(balances), [row[:3] for row in aging])

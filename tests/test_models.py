@@ -16,6 +16,7 @@ from finmart.models.segments import client_segments
 from finmart.plans import predictions
 from finmart.sources.sheets import read_sheet
 from tests.helpers import assert_same_rows, rows_of, sheet, sql_result
+from tests.job_columns import run
 
 SEPTEMBER, OCTOBER, JULY = date(2025, 9, 1), date(2025, 10, 1), date(2025, 7, 1)
 
@@ -37,7 +38,7 @@ def september_net(data_dir):
 def test_forecast_has_three_finite_months_per_active_unit(spark, data_dir):
     actual = {(row[1], row[0]): row[3] for row in sql_result(data_dir, "revenue_by_unit")[1]}
     keys = [(unit, date(2025, n, 1)) for unit in september_net(data_dir) for n in (10, 11, 12)]
-    found = rows_of(predictions.revenue_forecast(spark, data_dir))
+    found = rows_of(run(predictions.revenue_forecast, spark, data_dir))
     assert [row[:3] for row in found] == sorted((*key, actual.get(key, 0)) for key in keys)
     assert all(math.isfinite(row[3]) for row in found)
 
@@ -58,10 +59,22 @@ def test_forecast_ignores_the_future_and_the_partitioning(spark, sample_data):
     assert with_future == without
 
 
+def test_forecast_learns_from_old_months_and_survives_misdated_ones(spark):
+    def forecast(*older):
+        months = [(f"2025-{month:02}-01", 100) for month in range(1, 10)]
+        sales = [(day, "Norte", "Acme", "Mensal", net, 0, net) for day, net in (*months, *older)]
+        books = books_of(spark, sheet(spark, REVENUE.sheet, *sales))
+        return rows_of(revenue_forecast(books, OCTOBER))[0][3]
+
+    plain = forecast()
+    assert abs(forecast(("2021-10-01", 250)) - plain) > 1
+    assert forecast(("1700-01-01", 1)) == pytest.approx(plain, rel=0.2)
+
+
 def test_risk_scores_every_new_invoice(spark, data_dir):
     _, invoices = sql_result(data_dir, "invoice_outcomes")
     new = [(row_id, late) for row_id, issued, _, late in invoices if issued and issued >= JULY]
-    found = rows_of(predictions.late_payment_risk(spark, data_dir))
+    found = rows_of(run(predictions.late_payment_risk, spark, data_dir))
     assert [row[:2] for row in found] == sorted(new)
     assert all(0 <= row[2] <= 1 for row in found)
 
@@ -93,14 +106,17 @@ def test_risk_never_sees_the_outcome_of_a_scored_invoice(spark):
     assert if_paid[0][1] > if_paid[1][1] > if_paid[2][1]
 
 
-def test_segments_are_tighter_than_revenue_bands(spark, data_dir):
-    found = rows_of(predictions.client_segments(spark, data_dir))
+def test_every_billed_client_has_a_segment(spark, data_dir):
+    found = rows_of(run(predictions.client_segments, spark, data_dir))
     assert [row[:2] for row in found] == sorted(
         row[:2] for row in sql_result(data_dir, "client_concentration")[1]
     )
     assert {row[4] for row in found} <= {0, 1, 2, 3}
-    if len(found) < 500:
-        return
+
+
+def test_segments_are_tighter_than_revenue_bands(spark, large):
+    found = rows_of(predictions.client_segments(spark, large))
+    assert len(found) >= 500
     net, months, rows, segments = np.array([row[1:] for row in found], dtype=float).T
     points = np.log([net, months, net / rows]).T
     points = (points - points.mean(0)) / points.std(0)

@@ -13,6 +13,7 @@ import pytest
 from finmart.plans import dimensions, quality, reports, staging
 from finmart.quality.client_names import client_name_groups
 from tests.helpers import assert_matches_sql, in_order, rows_of, sql_result
+from tests.job_columns import run
 
 LABEL_DIMENSIONS = [
     dimensions.dim_client,
@@ -35,21 +36,21 @@ def test_normalize_table_keeps_the_columns_that_have_values(spark, data_dir):
 
 
 def test_stage_overwrite(spark, data_dir):
-    staged = staging.stage_overwrite(spark, data_dir)
+    staged = run(staging.stage_overwrite, spark, data_dir)
     assert_matches_sql(staged.drop("batch_id", "loaded_at"), data_dir, "staged_revenue")
     stamps = set(rows_of(staged, "batch_id", "loaded_at"))
     assert len(stamps) <= 1 and all(uuid.UUID(batch_id) and time for batch_id, time in stamps)
 
 
 def test_stage_append(spark, data_dir):
-    staged = staging.stage_append(spark, data_dir)
+    staged = run(staging.stage_append, spark, data_dir)
     assert_matches_sql(staged.drop("loaded_at"), data_dir, "staged_receivables")
     stamps = sorted(set(rows_of(staged, "batch_id", "loaded_at")))
     assert all(a[0] < b[0] and a[1] < b[1] for a, b in itertools.pairwise(stamps))
 
 
 def test_load_dimensions(spark, data_dir):
-    members = dimensions.load_dimensions(spark, data_dir)
+    members = run(dimensions.load_dimensions, spark, data_dir)
     assert_matches_sql(members.drop("member_id"), data_dir, "dimension_members")
     rows = rows_of(members, "dimension", "member_id", "member")
     assert len({row[:2] for row in rows if row[1] is not None}) == len(rows)
@@ -59,33 +60,39 @@ def test_load_dimensions(spark, data_dir):
 @pytest.mark.parametrize("job", LABEL_DIMENSIONS, ids=lambda job: job.__name__)
 def test_label_dimension(spark, data_dir, job):
     _, members = sql_result(data_dir, "dimension_members")
-    rows = rows_of(job(spark, data_dir))
+    rows = rows_of(run(job, spark, data_dir))
     assert [row[:2] for row in rows] == sorted(m[1:] for m in members if m[0] == job.__name__)
     assert len({row[2] for row in rows} - {None}) == len(rows)
 
 
-def test_approx_column_profile(spark, data_dir):
-    _, exact = sql_result(data_dir, "exact_column_profile")
-    found = rows_of(quality.approx_column_profile(spark, data_dir))
+@pytest.fixture(params=["given", "large"])
+def estimated_dir(request, data_dir, sample_data):
+    """Estimates are also checked on tables so large that the sketches no longer count exactly."""
+    return str(sample_data / "sf0.1") if request.param == "large" else data_dir
+
+
+def test_approx_column_profile(spark, estimated_dir):
+    _, exact = sql_result(estimated_dir, "exact_column_profile")
+    found = rows_of(run(quality.approx_column_profile, spark, estimated_dir))
     for (*counts, estimate), (*expected, distinct) in zip(found, in_order(exact), strict=True):
         assert counts == expected
         assert abs(estimate - distinct) <= 0.03 * distinct
 
 
-def test_approx_billed_clients(spark, data_dir):
-    _, exact = sql_result(data_dir, "exact_billed_clients")
-    found = rows_of(reports.approx_billed_clients(spark, data_dir))
+def test_approx_billed_clients(spark, estimated_dir):
+    _, exact = sql_result(estimated_dir, "exact_billed_clients")
+    found = rows_of(run(reports.approx_billed_clients, spark, estimated_dir))
     for (*key, estimate), (*expected, clients) in zip(found, in_order(exact), strict=True):
         assert key == expected
         assert abs(estimate - clients) <= 0.03 * clients
 
 
-def test_approx_days_late_quantiles(spark, data_dir):
+def test_approx_days_late_quantiles(spark, estimated_dir):
     delays = defaultdict(list)
-    for _, _, due, _, _, days_late, *_ in sql_result(data_dir, "receivables_current")[1]:
+    for _, _, due, _, _, days_late, *_ in sql_result(estimated_dir, "receivables_current")[1]:
         if due and (days_late or 0) > 0:
             delays[due.replace(day=1)].append(days_late)
-    found = rows_of(reports.approx_days_late_quantiles(spark, data_dir))
+    found = rows_of(run(reports.approx_days_late_quantiles, spark, estimated_dir))
     assert [row[:2] for row in found] == sorted((month, len(d)) for month, d in delays.items())
     for month, count, *quantiles in found:
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
@@ -111,7 +118,7 @@ def grouped_pair_by_pair(clients):
 def test_client_name_groups(spark, data_dir):
     _, members = sql_result(data_dir, "dimension_members")
     clients = [member for dimension, member, _ in members if dimension == "dim_client"]
-    assert rows_of(quality.client_name_groups(spark, data_dir)) == grouped_pair_by_pair(clients)
+    assert rows_of(run(quality.client_name_groups, spark, data_dir)) == grouped_pair_by_pair(clients)
 
 
 def test_name_groups_with_dense_long_and_short_names(spark):
@@ -124,7 +131,7 @@ def test_name_groups_with_dense_long_and_short_names(spark):
 
 
 def test_insights_agree_with_the_indicators_they_explain(spark, data_dir):
-    found = reports.executive_insights(spark, data_dir).collect()
+    found = run(reports.executive_insights, spark, data_dir).collect()
     ranks = Counter((row.month, row.indicator, row.insight_rank) for row in found)
     assert all(count == 1 and 1 <= rank <= 3 for (*_, rank), count in ranks.items())
     statements = {"net_revenue": "ebitda", "ebitda": "ebitda", "total_costs": "net_margin"}

@@ -1,5 +1,7 @@
 """Landing folders, workbooks, extracts and the database sink. Damaged files are made up."""
 
+import csv
+import io
 import os
 import random
 from dataclasses import asdict
@@ -10,19 +12,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from finmart.model import BUDGET, REVENUE
-from finmart.runtime import session_settings
+from finmart.quality.profiles import staged_columns
 from finmart.sources import xlsx
 from finmart.sources.blocks import data_rows, unreadable_files
-from finmart.sources.bulk import read_bulk_extract
-from finmart.sources.conform import conform, records_with_amount
+from finmart.sources.conform import records_with_amount
 from finmart.sources.database import embedded_database
-from finmart.sources.extracts import CsvSettings, read_extracts
-from finmart.sources.landing import read_files
+from finmart.sources.extracts import CsvSettings, decode_extracts, read_extracts
+from finmart.sources.landing import list_files, restore_archive
 from finmart.sources.workbooks import decode_workbooks
-from finmart.warehouse.file_loads import load_workbooks, stage_workbooks
+from finmart.warehouse.audit import AUDIT_TABLE
+from finmart.warehouse.file_loads import load_extracts, load_workbooks, stage_workbooks
 from finmart.warehouse.quarantine import PROBLEM_ROWS, UNREADABLE_FILES
 from finmart.warehouse.staging import DISCOVERED
-from tests.helpers import rows_of
+from tests.helpers import executed_plan, rows_of
 from tests.workbook_writer import RawCell, workbook
 
 HEADERS = ["Data Competência", "Unidade_Negocio", "CLIENTE ", "Tipo Contrato", "Receita Bruta"]
@@ -39,16 +41,16 @@ def landing(tmp_path):
 def test_files_are_found_at_any_depth_with_their_arrival(spark, landing):
     (landing / "office").mkdir()
     names = ["office/a.xlsx", "7__2025-03-09T02_30_00.25__b", "-8__undated__c", ".draft", "_log"]
-    for name, content in zip(names, [b"a", b"b", b"", b"", b"x"]):
+    for name, content in zip(names, [b"a", b"bb", b"", b"", b"x"]):
         (landing / name).write_bytes(content)
     os.utime(landing / names[0], (0, datetime(2024, 7, 1, 12, tzinfo=UTC).timestamp()))
-    files = {bytes(row.content): row for row in read_files(spark, str(landing)).collect()}
-    assert {content: row.received_at for content, row in files.items()} == {
-        b"a": datetime(2024, 7, 1, 12),
-        b"b": datetime(2025, 3, 9, 2, 30, 0, 250_000),
-        b"": None,
+    files = {row.length: row for row in list_files(spark, str(landing)).collect()}
+    assert {length: row.received_at for length, row in files.items()} == {
+        1: datetime(2024, 7, 1, 12),
+        2: datetime(2025, 3, 9, 2, 30, 0, 250_000),
+        0: None,
     }
-    assert (files[b"b"].file_id, files[b""].file_id) == (7, -8)
+    assert (files[2].file_id, files[0].file_id) == (7, -8)
 
 
 def test_rarer_cell_encodings():
@@ -79,9 +81,11 @@ def test_no_damage_to_a_workbook_raises_anything_unexpected():
     assert refused > 1_000
 
 
-def test_every_block_of_a_long_sheet_has_its_headers(spark, landing):
+@pytest.mark.parametrize("held_bytes", [10**6, 1_000])
+def test_every_block_of_a_long_sheet_has_its_headers(spark, landing, held_bytes):
     (landing / "long.xlsx").write_bytes(workbook({"S": [["N"], *([n] for n in range(2, 51))]}))
-    blocks = decode_workbooks(read_files(spark, str(landing)), cells_per_block=7)
+    files = list_files(spark, str(landing))
+    blocks = decode_workbooks(files, cells_per_block=7, held_bytes=held_bytes)
     assert blocks.count() == 8
     rows = rows_of(data_rows(blocks), "row_no", "names", "cells")
     assert rows == [(n, ["n"], [str(n)]) for n in range(2, 51)]
@@ -147,33 +151,83 @@ def test_settings_that_no_file_could_be_read_with_are_refused(wrong):
         CsvSettings(**wrong)
 
 
-def test_a_bulk_extract_is_split_and_reads_like_any_other(spark, landing):
-    lines = ["Tipo;Data Competência;Valor Orçado.;Categoria;TIPO;"]
-    lines += [f'Custo;{n % 28 + 1}/02/2024;"{n}.000,5";"Ação; ""{n}""";x;' for n in range(3_000)]
-    lines += ["", ";;;;x;y", "Custo;NA;dez;A;;", "Custo;1/2/2024", "Custo;1/2/2024;1;A;;;too many"]
-    (landing / "1__undated__[a] 100%.csv").write_bytes("\r\n".join(lines).encode("ISO-8859-1"))
-    (landing / "2__undated__b.csv").write_bytes(b"\ncategoria;tipo\nSul;Receita\n")
-    settings = CsvSettings("Orçamento", "ISO-8859-1", ";", ",", day_first=True)
-
-    def in_file_order(rows):
-        values = F.when(F.col("problem").isNull(), F.struct(*BUDGET.sheet.columns))
-        ordered = conform(rows).orderBy("file_id", "row_id")
-        return ordered.select("sheet", "problem", values).collect()
-
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
-        bulk = read_bulk_extract(spark, str(landing), settings)
-        assert bulk.rdd.getNumPartitions() > 5
-        found = in_file_order(bulk)
-    assert len(found) == 3_004
-    assert found == in_file_order(data_rows(read_extracts(spark, str(landing), settings)))
-
-
-def test_a_bulk_extract_with_a_quoted_line_break_is_refused(spark, landing):
-    (landing / "a.csv").write_bytes(b'cliente,observacao\n5" disk,"a ""b"""\n')
-    assert read_bulk_extract(spark, str(landing), CsvSettings("faturamento")).count() == 1
-    (landing / "b.csv").write_bytes(b'cliente,observacao\n"Acme, SA","first\nsecond"\n')
-    with pytest.raises(ValueError, match="several lines"):
-        read_bulk_extract(spark, str(landing), CsvSettings("faturamento"))
+@pytest.mark.parametrize("split_bytes", [1, 7, 100])
+def test_extracts_read_the_same_wherever_they_are_split(spark, landing, split_bytes):
+    chance, expected = random.Random(split_bytes), []
+    for file_id in range(40):
+        text = "".join(chance.choices(["a", "ç", "§", '"', '""', "\n", "\r\n"], k=90))
+        (landing / f"{file_id}__undated__[a] 100%.csv").write_bytes(text.encode("utf-8-sig"))
+        _, *records = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter="§"))
+        expected += [(file_id, n, [f or None for f in row]) for n, row in enumerate(records, 1)]
+    files, settings = list_files(spark, str(landing)), CsvSettings("x", field_separator="§")
+    records = records_with_amount(decode_extracts(files, settings, split_bytes=split_bytes))
+    assert rows_of(records, "file_id", "record_no", "cells") == expected
+    assert "block#" not in executed_plan(records).partition("Exchange")[2]
+
+
+def test_undecodable_and_unrecognized_extracts_are_quarantined_whole(spark, landing, warehouse):
+    text = "data_competencia,tipo,categoria,valor_orcado\n2024-01-01,custo,sul,5\n"
+    for name in ("orcamento.csv", "vendas.csv", "faturamento_orcamento.csv"):
+        (landing / name).write_text(text)
+    (landing / "orcamento_2.csv").write_text(f"{text}2024-01-01,custo,Ação,5", "ISO-8859-1")
+    split = decode_extracts(list_files(spark, str(landing)), CsvSettings(), split_bytes=20)
+    assert records_with_amount(split).count() == 1
+    load_extracts(spark, str(landing), CsvSettings(), warehouse.folder.location)
+    snapshot, file_name = warehouse.snapshot(), F.substring_index("source_file", "/", -1)
+    assert rows_of(snapshot.table("stg_orcamento"), file_name) == [("orcamento.csv",)]
+    assert rows_of(snapshot.table(UNREADABLE_FILES), file_name, "file_problem") == [
+        ("faturamento_orcamento.csv", "its name holds no sheet's name, or several"),
+        ("orcamento_2.csv", "not valid UTF-8"),
+        ("vendas.csv", "its name holds no sheet's name, or several"),
+    ]
+    assert snapshot.parts(PROBLEM_ROWS) == {} and snapshot.table(PROBLEM_ROWS).isEmpty()
+
+
+def test_an_oversize_workbook_is_reported_while_the_rest_is_read(spark, landing):
+    small = workbook({"S": [["N"], [1]]})
+    (landing / "small.xlsx").write_bytes(small)
+    (landing / "large.xlsx").write_bytes(workbook({"S": [[n] for n in range(500)]}))
+    rows = data_rows(decode_workbooks(list_files(spark, str(landing)), max_bytes=len(small)))
+    expected = [(None, ["1"]), (f"larger than {len(small)} bytes", None)]
+    assert rows_of(rows, "file_problem", "cells") == expected
+
+
+def test_a_long_file_name_reaches_staging_and_quarantine_whole(spark, landing, warehouse):
+    name = "relatório/março: " * 18 + ".xlsx"
+    content = workbook({"Faturamento": [HEADERS, [*SALE, 1], [*SALE, "dez"]]})
+    schema = "file_id long, file_name string, received_at timestamp_ntz, file_bytes binary"
+    archive = spark.createDataFrame([(1, name, None, content), (2, name, None, None)], schema)
+    restore_archive(archive, str(landing))
+    load_workbooks(spark, str(landing), warehouse.folder.location)
+    for table in ("stg_faturamento", "sheet_faturamento", UNREADABLE_FILES, PROBLEM_ROWS):
+        assert set(rows_of(warehouse.snapshot().table(table), "source_file")) == {(name,)}
+
+
+def test_a_sheet_without_usable_rows_still_replaces_its_staging(spark, landing, warehouse):
+    for amount, notes in ((5, [["a"], ["b"]]), ("cinco", [])):
+        budget = [list(BUDGET.sheet.columns), ["2024-01-01", "Custo", "Sul", amount]]
+        sheets = {"Orcamento": budget, "Notas": [["texto"], *notes], "Vazia": notes}
+        (landing / "a.xlsx").write_bytes(workbook(sheets))
+        batch = load_workbooks(spark, str(landing), warehouse.folder.location)
+    snapshot = warehouse.snapshot()
+    for table in ("stg_orcamento", "sheet_notas", "sheet_vazia"):
+        assert snapshot.table(table).isEmpty() and not warehouse.snapshot(1).table(table).isEmpty()
+    assert rows_of(snapshot.table("sheet_orcamento"), "valor_orcado") == [("cinco",)]
+    assert (batch.batch_id, 0) in rows_of(snapshot.table(AUDIT_TABLE), "batch_id", "staged")
+
+
+def test_jobs_do_not_grow_with_the_sheets_of_one_layout(spark, landing, warehouse):
+    context, jobs = spark.sparkContext, []
+    for count in (2, 30):
+        sheets = {f"Filial {n}": [["valor"], *[[n]] * (n + 1)] for n in range(count)}
+        (landing / "a.xlsx").write_bytes(workbook(sheets))
+        context.setLocalProperty("spark.jobGroup.id", f"{count} sheets")
+        stage_workbooks(spark, str(landing), warehouse.folder.location)
+        found = rows_of(staged_columns(warehouse.snapshot(), DISCOVERED), "row_count", "sheet")
+        assert found == [(n + 1, f"filial_{n}") for n in range(count)]
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{count} sheets")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0] + 1
 
 
 def test_staging_in_a_database_keeps_the_tables_definition(spark):

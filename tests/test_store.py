@@ -68,16 +68,14 @@ def test_appends_may_add_columns_but_not_change_them(spark, warehouse):
         transaction.append("../t", spark.range(1))
 
 
-def test_writers_conflict_only_over_the_same_table(spark, warehouse):
-    first, second, third = (warehouse.transaction() for _ in range(3))
+def test_a_second_writer_is_refused(spark, warehouse):
+    first, second = warehouse.transaction(), warehouse.transaction()
     first.replace("a", spark.range(1))
     second.replace("b", spark.range(2))
-    third.replace("a", spark.range(3))
     first.commit()
-    second.commit()
     with pytest.raises(ConcurrentWrite):
-        third.commit()
-    assert [warehouse.snapshot().table(name).count() for name in "ab"] == [1, 2]
+        second.commit()
+    assert warehouse.snapshot().table_names == ["a"]
 
 
 def test_upkeep_keeps_all_rows_and_lists_only_dead_folders(spark, warehouse):

@@ -91,7 +91,17 @@ def test_a_client_who_has_paid_leaves_the_overdue_list(warehouse, folder, delive
     ):
         deliver(RECEIVABLES, received, (*invoice, status, 70, 9))
         monitors.start_overdue_balances(warehouse, folder).awaitTermination()
-        assert rows_of(warehouse.snapshot().table(monitors.OVERDUE_BALANCES)) == expected
+        balances = warehouse.snapshot().table(monitors.OVERDUE_BALANCES)
+        assert rows_of(balances.drop("period")) == expected
+
+
+def test_another_clients_invoice_leaves_stored_balances_alone(warehouse, folder, deliver):
+    for client in ("Acme", "Beta"):
+        deliver(RECEIVABLES, "2024-03-01", (client, "2024-01-05", None, "Atrasado", 70, 9))
+    pace = Pace(files_per_increment=1)
+    monitors.start_overdue_balances(warehouse, folder, pace).awaitTermination()
+    before, after = warehouse.snapshot(1), warehouse.snapshot(2)
+    assert all({*before.folders(name)} < {*after.folders(name)} for name in before.table_names)
 
 
 def test_a_raised_budget_withdraws_an_overrun(spark, warehouse, folder, deliver):
