@@ -32,6 +32,7 @@ from finmart.runtime import session_settings, written
 
 BLOCK_SETS = 512
 _SHINGLES_PER_SET = 1024
+_BITMAP_WORD_BITS = 19
 
 
 @dataclass(frozen=True)
@@ -169,7 +170,8 @@ def _whole_sets(texts: DataFrame, screened: DataFrame, similarity: Similarity) -
         lower=True,
     )
     return (
-        texts.join(screened, "doc_id")
+        _probably_among(texts, screened)
+        .join(screened, "doc_id")
         .distinct()
         .select("doc_id", "fingerprint", "copies", found.alias("set"))
         .where(F.col("set.fingerprint") == F.col("fingerprint"))
@@ -178,6 +180,19 @@ def _whole_sets(texts: DataFrame, screened: DataFrame, similarity: Similarity) -
     )
 
 
+def _probably_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop, before they are shuffled, the texts whose id sets no bit in a bitmap of ``wanted``.
+
+    The bitmap has a fixed size. Once it fills up, it only lets more texts through.
+    """
+    code = F.xxhash64("doc_id")
+    word = F.shiftrightunsigned(code, 64 - _BITMAP_WORD_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return texts.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _rare_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles of each set's rarest-first prefix that some other set holds too."""
     uses = sets.select("set_id", F.explode("shingles").alias("shingle"))
