@@ -11,16 +11,17 @@ et al., "Efficient and Scalable Processing of String Similarity Join", 2013). Th
 4. Sets that share a prefix shingle meet in tiles of bounded size. There the rarest-first filter
    is intersected with those of the random orders, and surviving pairs are verified on whole sets.
 
-Pairs never become rows: a tile returns one row per linked set. A large family of different near
-copies still takes quadratically many comparisons, but spread over as many tiles as it needs.
+Unless they are asked for, pairs never become rows: a tile returns one row per linked set.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from finmart.llm.native import whole_quotient
@@ -42,41 +43,55 @@ class JaccardJoin:
     """
 
     members: DataFrame
-    tiles: GroupedData
+    sets: DataFrame
+    blocks: DataFrame
     similarity: Similarity
+    block_sets: int
 
     def pairs(self) -> DataFrame:
         """All links between different sets: ``left_id`` < ``right_id``, and their ``jaccard``."""
-        similarity = self.similarity
-        return self.tiles.applyInArrow(
-            lambda rows: Tile(rows, similarity).pairs(),
-            "left_id long, right_id long, jaccard double",
-        )
+        schema = "left_id long, right_id long, jaccard double"
+        return self._per_tile(self.tiles(), Tile.pairs, schema)
+
+    def link_counts(self) -> DataFrame:
+        """Per document, ``n_links``: the number of other documents it links to directly."""
+        forest = self._forest(self.tiles())
+        partners = forest.groupBy("set_id").agg(F.sum("partners").alias("others"))
+        links = F.col("copies") - 1 + F.coalesce("others", F.lit(0))
+        counted = self.members.join(_stored(partners), "set_id", "left")
+        return counted.select("doc_id", links.alias("n_links"))
 
     def components(self) -> DataFrame:
-        """Per document: ``n_shingles``, the least id it reaches by links as ``component_id``,
-        and ``n_links``, the number of other documents it links to directly.
+        """Per document: ``n_shingles``, and the least id it reaches by links as ``component_id``.
+
+        A large family of near copies has quadratically many links, but few are needed to connect
+        it. Each set first meets only the first block of each home, which takes linear work. The
+        later blocks then meet each other, except for sets that are already in one large group.
         """
-        similarity = self.similarity
-        forest = _stored(
-            self.tiles.applyInArrow(
-                lambda rows: Tile(rows, similarity).forest(),
-                "set_id long, root long, partners long",
-            )
-        )
-        roots = connected_components(forest.select("set_id", "root"))
-        linked = (
-            forest.groupBy("set_id")
-            .agg(F.sum("partners").alias("partners"))
-            .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        )
-        return self.members.join(_stored(linked), "set_id", "left").select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("root", "set_id").alias("component_id"),
-            (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
+        first_links = self._forest(_tiles(self.sets, self.blocks, with_first_blocks=True))
+        roots = connected_components(first_links.select("set_id", "root"))
+        later = self.blocks.where("number > 0")
+        if not later.isEmpty():
+            regrouped = _blocks(_stored(_by_group(later, roots, self.block_sets)), self.block_sets)
+            further_links = self._forest(_tiles(self.sets, regrouped)).select("set_id", "root")
+            roots = connected_components(roots.union(further_links))
+        return self.members.join(roots, F.col("set_id") == F.col("node"), "left").select(
+            "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("component_id")
         )
 
+    def tiles(self) -> GroupedData:
+        """The groups of sets in which every candidate pair meets exactly once."""
+        return _tiles(self.sets, self.blocks)
+
+    def _forest(self, tiles: GroupedData) -> DataFrame:
+        return self._per_tile(tiles, Tile.forest, "set_id long, root long, partners long")
+
+    def _per_tile(
+        self, tiles: GroupedData, result: Callable[[Tile], pa.Table], schema: str
+    ) -> DataFrame:
+        similarity = self.similarity
+        return tiles.applyInArrow(lambda rows: result(Tile(rows, similarity)), schema)
+
 
 def jaccard_join(
     docs: DataFrame, similarity: Similarity = Similarity(), *, block_sets: int = BLOCK_SETS
@@ -99,11 +114,8 @@ def jaccard_join(
     members = _stored(_merge_equal_sets(outlines))
     sets = _stored(_whole_sets(texts, _stored(_screen(outlines, members)), similarity))
     homes = _stored(_homes(_stored(_rare_prefixes(sets, similarity))))
-    return JaccardJoin(
-        members.select("doc_id", "n_shingles", "set_id", "copies"),
-        _tiles(sets, homes, block_sets),
-        similarity,
-    )
+    membership = members.select("doc_id", "n_shingles", "set_id", "copies")
+    return JaccardJoin(membership, sets, _blocks(homes, block_sets), similarity, block_sets)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -224,29 +236,54 @@ def _homes(prefixes: DataFrame) -> DataFrame:
         .agg(
             F.max(F.struct("sets", "shingle"))["shingle"].alias("home"),
             F.collect_list("shingle").alias("rare_prefix"),
+            F.lit(None).cast("long").alias("group"),
         )
     )
 
 
-def _tiles(sets: DataFrame, homes: DataFrame, block_sets: int) -> GroupedData:
-    """Cut homes into blocks, and send each set to one tile per block that may hold a partner."""
+def _by_group(homes: DataFrame, roots: DataFrame, least_sets: int) -> DataFrame:
+    """Give each connected ``group`` of ``least_sets`` or more a home of its own."""
+    rooted = homes.join(roots.withColumnRenamed("node", "set_id"), "set_id")
+    large = summary_to_join(rooted, "root", F.count("*").alias("sets"))
+    grouped = rooted.join(large.where(F.col("sets") >= least_sets), "root").select("set_id", "root")
+    home = F.when(F.col("root").isNull(), F.col("home")).otherwise(F.xxhash64("root"))
+    return homes.join(grouped, "set_id", "left").select(
+        "set_id", "size", "rare_prefix", home.alias("home"), F.col("root").alias("group")
+    )
+
+
+def _blocks(homes: DataFrame, block_sets: int) -> DataFrame:
+    """Add into how many ``blocks`` each set's home is cut, and the ``number`` of its own."""
     load = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_SET, F.lit(1)))
-    splits = _stored(homes.groupBy("home").agg(F.ceil(load / block_sets).alias("blocks")))
-    postings = homes.select("set_id", "home", F.explode("rare_prefix").alias("shingle"))
-    homes_of_shingle = postings.select("shingle", "home").distinct().join(splits, "home")
+    splits = summary_to_join(homes, "home", F.ceil(load / block_sets).alias("blocks"))
+    number = F.pmod(F.xxhash64("set_id", "home"), F.col("blocks"))
+    return _stored(homes.join(splits, "home").withColumn("number", number))
+
+
+def _tiles(sets: DataFrame, blocks: DataFrame, *, with_first_blocks: bool = False) -> GroupedData:
+    """Send each set to one tile per block that may hold a partner from outside its ``group``.
+
+    ``with_first_blocks`` keeps only the tiles in which one of the two blocks has number 0.
+    """
+    postings = blocks.withColumn("shingle", F.explode("rare_prefix"))
+    offers = postings.select("shingle", "home", "blocks", F.col("group").alias("theirs")).distinct()
     visits = (
-        postings.drop("home")
-        .join(homes_of_shingle, "shingle")
+        postings.select("set_id", "group", "shingle")
+        .join(offers, "shingle")
+        .where(F.coalesce(F.col("group") != F.col("theirs"), F.lit(True)))
         .groupBy("set_id")
         .agg(F.collect_set(F.struct("home", "blocks")).alias("visits"))
     )
 
-    def blocks_of(home):
-        numbers = F.sequence(F.lit(0).cast("long"), home["blocks"] - 1)
-        return F.transform(numbers, lambda number: F.xxhash64(home["home"], number))
+    def blocks_of(visit: Column) -> Column:
+        last = visit["blocks"] - 1
+        if with_first_blocks:
+            last = F.when(F.col("number") == 0, last).otherwise(0)
+        numbers = F.sequence(F.lit(0).cast("long"), last)
+        return F.transform(numbers, lambda number: F.xxhash64(visit["home"], number))
 
-    own_block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-    placed = homes.join(splits, "home").select("set_id", "rare_prefix", own_block.alias("block"))
+    own = F.xxhash64("home", "number").alias("block")
+    placed = blocks.select("set_id", "rare_prefix", "number", own)
     return (
         sets.join(placed.join(visits, "set_id"), "set_id")
         .withColumn("other", F.explode(F.flatten(F.transform("visits", blocks_of))))

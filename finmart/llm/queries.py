@@ -52,7 +52,7 @@ def word_mix(docs: DataFrame) -> tuple[DataFrame, MixPlan]:
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose four-word shingles agree to 85%, and count each one's links."""
+    """Group the documents whose four-word shingles agree to 85%, directly or through others."""
     docs = read_table(spark, data_dir, "documents")
     return jaccard_join(docs, Similarity(shingle_words=4, percent=85)).components()
 

@@ -36,10 +36,9 @@ reachable AS (
     UNION
     SELECT doc_id, other FROM reachable JOIN links ON one = reached
 )
-SELECT doc_id, n_shingles,
-       (SELECT min(reached) FROM reachable r WHERE r.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE one = sizes.doc_id) AS n_links
-FROM sizes
+SELECT doc_id, n_shingles, min(reached) AS component_id
+FROM sizes JOIN reachable USING (doc_id)
+GROUP BY ALL
 """
 
 BASE_RULE_COUNTS = rf"""

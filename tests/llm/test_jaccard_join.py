@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finmart.llm import queries
-from finmart.llm.jaccard_join import drop_near_copies, jaccard_join
+from finmart.llm.jaccard_join import JaccardJoin, drop_near_copies, jaccard_join
 from finmart.llm.shingle_sets import Similarity, Tile, outline
 from finmart.llm.statements import JACCARD_COMPONENTS
 from finmart.llm.text import TextBatch
@@ -52,11 +53,27 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, similarity):
 
     clashing = dict.fromkeys(["set", "set_id", "n_shingles", "component_id", "size"], F.lit("x"))
     join = jaccard_join(documents(spark, texts).withColumns(clashing), similarity, block_sets=16)
-    assert rows_of(join.components()) == list(zip(range(len(texts)), map(len, sets), roots, degrees))
+    assert rows_of(join.components()) == list(zip(range(len(texts)), map(len, sets), roots))
+    assert rows_of(join.link_counts()) == list(enumerate(degrees))
     firsts = {sets.index(members) for members in sets}
     assert rows_of(join.pairs()) == [(*pair, j) for pair, j in links.items() if {*pair} <= firsts]
     assert similarity.percent / 100 in links.values()
-    assert max(row["count"] for row in join.tiles.count().collect()) < 60
+    assert max(row["count"] for row in join.tiles().count().collect()) < 60
+
+
+def test_a_dense_family_is_connected_with_linear_work(spark):
+    chance = random.Random(15)
+    base = prose(chance, 200)
+    family = documents(spark, [edited(chance, base, 1) for _ in range(3_000)])
+    join, forest = jaccard_join(family, block_sets=32), JaccardJoin._forest
+    with mock.patch.object(JaccardJoin, "_forest", autospec=True, side_effect=forest) as calls:
+        assert set(rows_of(join.components(), "component_id")) == {(0,)}
+
+    def rows_in(tiles):
+        return sum(row["count"] for row in tiles.count().collect())
+
+    assert sum(rows_in(call.args[1]) for call in calls.call_args_list) < 12 * 3_000
+    assert rows_in(join.tiles()) > 90 * 3_000
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
