@@ -185,7 +185,7 @@ def _windows(docs: DataFrame, bandings: Column, vocabulary: set[int]) -> DataFra
 
 
 def _band_keys(shingles: str) -> Column:
-    """One key per band of a set's MinHash signature, by the row's ``window``, ``rows``, ``bands``."""
+    """One key per band of a set's MinHash signature, by the :class:`Banding` in its row."""
 
     def key(band: Column) -> Column:
         def minhash(row: Column) -> Column:

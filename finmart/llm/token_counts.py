@@ -99,7 +99,7 @@ def attribute_tokens(
 
     given = docs.select(
         "doc_id",
-        (F.col(text) if isinstance(text, str) else text).alias("text"),
+        F.make_valid_utf8(text).alias("text"),
         F.coalesce(sections, F.array()).alias("parts"),
     )
     lengths = F.transform("parts", lambda part: F.greatest(part["length"].cast("long"), F.lit(0)))

@@ -1,4 +1,4 @@
-"""URL filtering: explicit rules first, and gradient-boosted trees on lexical features for the rest."""
+"""URL filtering: explicit rules first, then gradient-boosted trees on lexical features."""
 
 from __future__ import annotations
 
@@ -64,7 +64,8 @@ def _lexical_features() -> list[Column]:
     digit_ratios = [count(x, "[0-9]") / F.greatest(F.length(x), F.lit(1)) for x in (url, host)]
     parameters = [count(query, "[^&;]+"), count(query, "=[^&;]")]
     punctuation = [count(host, "-"), count(host, "[@:]"), count(url, "%")]
-    return [*lengths, *depths, *digit_ratios, entropy(url), entropy(host), *parameters, *punctuation]
+    entropies = [entropy(url), entropy(host)]
+    return [*lengths, *depths, *digit_ratios, *entropies, *parameters, *punctuation]
 
 
 @dataclass(frozen=True)
@@ -113,7 +114,8 @@ def train_url_model(
     Rows with a null are ignored. With one label only, every URL gets it; with none, all pass.
     """
     rows = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
-    sample = written(_with_parts(rows.distinct().orderBy(F.xxhash64("url"), "label").limit(max_rows)))
+    drawn = rows.distinct().orderBy(F.xxhash64("url"), "label").limit(max_rows)
+    sample = written(_with_parts(drawn))
     size, share = sample.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
     if share in (0, 1):
         return UrlModel(share, {})

@@ -28,7 +28,8 @@ def write_tables(folder, texts, sources, quality):
 
 def test_each_stage_does_its_part_and_nothing_else(spark, tmp_path):
     chance = random.Random(14)
-    texts = [(prose if n % 4 else junk)(chance, int(60 * 60 ** chance.random())) for n in range(300)]
+    lengths = [int(60 * 60 ** chance.random()) for _ in range(300)]
+    texts = [(prose if n % 4 else junk)(chance, words) for n, words in enumerate(lengths)]
     texts.append(prose(chance, 20_000))
     clean = [n for n in range(301) if n % 4 or n == 300]
     texts += [*[texts[1]] * 100, *(edited(chance, texts[300], 9) for _ in range(3))]

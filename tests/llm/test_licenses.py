@@ -23,7 +23,8 @@ def shingles_of(text):
 def best_containments(text):
     shingles, best = shingles_of(text), {}
     for name, wording in TEMPLATES:
-        wanted, stride = set(shingles_of(wording)), 1 << (len(shingles_of(wording)) - 1).bit_length()
+        quoted = shingles_of(wording)
+        wanted, stride = set(quoted), 1 << (len(quoted) - 1).bit_length()
         for start in range(0, len(shingles), stride) if wanted & set(shingles) else ():
             common = len(wanted.intersection(shingles[start : start + 2 * stride]))
             if 100 * common >= 80 * len(wanted):
@@ -39,7 +40,8 @@ def test_bands_retrieve_every_window_that_contains_a_template(spark):
         for changes in (0, 0, 1, 2):
             around = [prose(chance, chance.randrange(150)) for _ in range(2)]
             texts.append(f"\n{edited(chance, wording, changes)} ".join(around))
-    expected = [(n, *match) for n, text in enumerate(texts) for match in best_containments(text).items()]
+    matches = map(best_containments, texts)
+    expected = [(n, *match) for n, best in enumerate(matches) for match in best.items()]
     found = find_licenses(documents(spark, texts))
     assert_same_rows(rows_of(found, "doc_id", "license", "containment"), expected)
     assert sum(share == 1 for *_, share in expected) >= 2 * len(TEMPLATES)

@@ -8,15 +8,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from finmart.llm import queries
+from finmart.llm.__main__ import main
 from finmart.llm.packing import optimal_bounds, pack
 from finmart.llm.statements import SOURCE_SIZES
 from tests.helpers import rows_of
 from tests.llm.corpus import frame, sql_rows
 
+HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(1, 30), min_size=1, max_size=11)
+
 
 @settings(deadline=None, max_examples=300)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 30), min_size=1, max_size=11), st.integers(1, 5))
+@given(HISTOGRAMS, st.integers(1, 5))
 def test_no_other_bounds_pad_less(histogram, buckets):
     def tokens(bounds):
         return sum(n * min(b for b in bounds if b >= length) for length, n in histogram.items())
@@ -44,7 +46,8 @@ def test_every_token_is_in_one_full_batch_whatever_the_partitioning(spark):
         assert row.token_offset == tokens[row.doc_id, row["copy"]]
         tokens[row.doc_id, row["copy"]] += row.n_tokens
         batches[row.batch_id].append(row)
-    assert Counter((key[0], n) for key, n in tokens.items()) == Counter((i, n or 0) for i, n in rows)
+    given = Counter((doc_id, length or 0) for doc_id, length in rows)
+    assert Counter((doc_id, length) for (doc_id, _), length in tokens.items()) == given
     assert {row.doc_id for row in batches.pop(None)} == {2_001, 2_002}
     assert sorted(batches) == list(range(len(batches)))
     bounds = optimal_bounds(Counter(row.n_tokens for row in sequences if row.n_tokens), 5)
@@ -58,6 +61,7 @@ def test_every_token_is_in_one_full_batch_whatever_the_partitioning(spark):
     assert len(unfilled) == len(set(unfilled))
 
 
-def test_the_job_packs_all_words(spark, corpus_dir):
-    words = queries.length_buckets(spark, corpus_dir).groupBy("doc_id").sum("n_tokens")
+def test_the_job_packs_all_words_from_the_command_line(spark, corpus_dir, tmp_path):
+    main(["length_buckets", corpus_dir, str(tmp_path / "batches")], spark)
+    words = spark.read.parquet(str(tmp_path / "batches")).groupBy("doc_id").sum("n_tokens")
     assert rows_of(words) == sorted(row[:2] for row in sql_rows(corpus_dir, SOURCE_SIZES))

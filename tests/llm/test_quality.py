@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from finmart.llm import queries
 from finmart.llm.ngram_model import FEATURES, NgramModel, platt_scaling, sparse_rows
@@ -27,7 +26,8 @@ def write_tables(folder, flipped=()):
     texts += [*ODD_TEXTS, prose(chance, 80_000), "spam and eggs " * 40, texts[1]]
     ids = list(range(len(texts)))
     clashing = dict.fromkeys(["label", "quality", "score", "kept", "found", "draw"], ids)
-    pq.write_table(pa.table({"doc_id": ids, "text": texts, **clashing}), folder / "documents.parquet")
+    docs = pa.table({"doc_id": ids, "text": texts, **clashing})
+    pq.write_table(docs, folder / "documents.parquet")
     quality = [int((n % 4 > 0) != (n in flipped)) for n in range(202)]
     labels = pa.table({"doc_id": [*range(203), None], "quality": [*quality, None, 0]})
     pq.write_table(labels, folder / "labels.parquet")

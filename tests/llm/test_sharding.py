@@ -39,11 +39,14 @@ def assert_optimal(rows, shards):
     assert max(loads.values()) == best[-1]
 
 
-@pytest.mark.parametrize("shards, hot_share, cells", [(7, 0, 8), (5, 1 / 3, 512), (1, 0, 512)])
-def test_the_largest_shard_is_as_small_as_any_cut_allows(spark, shards, hot_share, cells):
+@pytest.mark.parametrize(
+    "shards, hot_rows, unit, cells", [(7, 0, 10**12, 8), (5, 500, 1, 512), (1, 0, 1, 512)]
+)
+def test_the_largest_shard_is_as_small_as_any_cut_allows(spark, shards, hot_rows, unit, cells):
     chance = random.Random(shards)
-    groups = [None if chance.random() < hot_share else str(chance.randrange(900)) for _ in range(1500)]
-    sizes = chance.choices([None, 0, 1, 30, 800, 10**12], [5, 5, 30, 30, 29, 1 + 400 * (shards == 7)], k=1500)
+    groups = [None] * hot_rows + [str(chance.randrange(900)) for _ in range(1500 - hot_rows)]
+    chance.shuffle(groups)
+    sizes = [chance.choice([None, 0, 1, chance.randrange(900 * unit)]) for _ in groups]
     rows = frame(spark, ITEMS, zip(range(1500), groups, sizes))
     assert_optimal(rows_of(sharded(rows, shards, cells=cells)), shards)
 

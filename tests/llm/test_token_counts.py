@@ -15,6 +15,8 @@ from finmart.llm.token_counts import RULES, attribute_tokens, joined_fields, lin
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
 
+SECTIONS = "array<struct<name: string, length: int>>"
+
 
 @pytest.fixture(scope="module")
 def spans_of():
@@ -44,14 +46,15 @@ def test_every_token_goes_where_the_rule_says(spark, spans_of, rule):
         expected.append((doc_id, len(spans), len(spans) - sum(n for n, _ in counts), described))
 
     rows = [(n, text, [("s", k) for k in own]) for n, (text, own) in enumerate(zip(texts, lengths))]
-    docs = frame(spark, "doc_id long, text string, found array<struct<name:string,length:int>>", rows)
+    docs = frame(spark, f"doc_id long, text string, found {SECTIONS}", rows)
     assert rows_of(attribute_tokens(docs, F.col("found"), rule=rule)) == expected
 
 
 def test_fields_share_the_tokens_of_their_joined_text(spark):
     rows = [(1, "inter", "national"), (1, "inter", "national"), (None, None, "body")]
     text, sections = joined_fields(["text", "parts"], separator="")
-    found = attribute_tokens(frame(spark, "doc_id int, text string, parts string", rows), sections, text=text)
+    docs = frame(spark, "doc_id int, text string, parts string", rows)
+    found = attribute_tokens(docs, sections, text=text)
     assert rows_of(found, "doc_id", "n_tokens", "sections.n_tokens", "sections.n_crossing") == [
         (None, 1, [0, 1], [0, 0]),
         *[(1, 1, [0, 1], [0, 1])] * 2,
@@ -60,7 +63,7 @@ def test_fields_share_the_tokens_of_their_joined_text(spark):
 
 def test_endless_white_space_null_sections_and_no_rows(spark):
     docs = documents(spark, [" " * 1_100_000 + "x"])
-    no_sections = F.lit(None).cast("array<struct<name:string,length:int>>")
+    no_sections = F.lit(None).cast(SECTIONS)
     assert rows_of(attribute_tokens(docs, no_sections)) == [(0, 1_100_000, 1_100_000, [])]
     assert attribute_tokens(docs.limit(0), line_sections("text")).isEmpty()
 

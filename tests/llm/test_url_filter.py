@@ -49,7 +49,8 @@ def test_the_job_follows_its_rules_and_blocks_unwanted_hosts(spark, corpus_dir):
 def test_odd_urls_follow_the_rules(spark, tmp_path):
     ids = list(range(len(ODD_URLS)))
     clashing = dict.fromkeys(["host", "rule", "verdict", "features", "label"], ids)
-    pq.write_table(pa.table({"page_id": ids, "url": ODD_URLS, **clashing}), tmp_path / "pages.parquet")
+    pages = pa.table({"page_id": ids, "url": ODD_URLS, **clashing})
+    pq.write_table(pages, tmp_path / "pages.parquet")
     assert_follows_rules(rows_of(queries.url_filter(spark, str(tmp_path))), tmp_path)
 
 
@@ -68,7 +69,8 @@ def test_trees_recognize_unseen_urls_and_score_odd_ones(spark):
         return chance.choice(kinds)
 
     rows = [(url(n % 3 == 0), n % 3 == 0) for n in range(900)]
-    model = train_url_model(frame(spark, LABELLED, [*rows[:600], (None, True), ("x", None)]), trees=8)
+    labelled = frame(spark, LABELLED, [*rows[:600], (None, True), ("x", None)])
+    model = train_url_model(labelled, trees=8)
     pages = frame(spark, PAGES, enumerate([*(url for url, _ in rows[600:]), *ODD_URLS]))
     found = rows_of(filter_urls(pages, frame(spark, RULES, []), model))
     right = sum((row[4] == "block") == blocked for row, (_, blocked) in zip(found, rows[600:]))
