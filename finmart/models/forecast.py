@@ -82,7 +82,7 @@ def revenue_forecast(books: Books, start: date, months: int = 3) -> DataFrame:
 
 
 def _company_curve(totals: np.ndarray, ahead: int) -> np.ndarray:
-    """Exponential trend times calendar-month season, over the months of ``totals`` and ``ahead``."""
+    """Exponential trend times calendar-month season, over ``totals`` and months ``ahead``."""
     time, known = np.arange(-len(totals), ahead), np.flatnonzero(totals > 0)
     if not known.size:
         return np.ones(len(time))

@@ -29,7 +29,7 @@ from finmart.runtime import checkpoint, for_each
 from finmart.streaming.runner import Pace, start_stream, stream_sheet
 from finmart.warehouse.keyed import replace_keys, upsert_rows
 from finmart.warehouse.staging import Batch
-from finmart.warehouse.store import Snapshot, Transaction, Warehouse
+from finmart.warehouse.store import Transaction, Warehouse
 
 REVENUE_KPIS = "live_revenue_kpis"
 OVERDUE_BALANCES = "live_overdue_balances"
@@ -168,11 +168,11 @@ def _merge(
 ) -> tuple[DataFrame, list[int]]:
     """Keep the newest row per key in a monitor's state; return the changed rows and months."""
     cleaned, period = normalize_table(raw), period_of(fact_day(fact))
-    periods = [row[0] for row in fact_rows(cleaned, fact).select(period).distinct().collect()]
+    sizes = dict(fact_rows(cleaned, fact).groupBy(period).count().collect())
     newest = newest_per_key(complete_rows(cleaned, fact), keys).withColumn(PERIOD, period)
     table = _state_table(monitor, fact)
-    change = upsert_rows(transaction, table, newest, keys, periods, Precedence.NEWEST_ROW)
-    return change.rows, periods
+    change = upsert_rows(transaction, table, newest, keys, sizes, Precedence.NEWEST_ROW)
+    return change.rows, list(sizes)
 
 
 def _by_period(monthly: DataFrame) -> DataFrame:

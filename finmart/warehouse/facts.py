@@ -53,9 +53,9 @@ def upsert_fact(
         .agg(F.count("*").alias("staged"), F.count_if("accepted").alias("accepted"))
         .collect()
     )
-    periods = [month[PERIOD] for month in months if month.accepted]
-    total = sum(month.staged for month in months)
-    rejected = total - sum(month.accepted for month in months)
+    sizes = {month[PERIOD]: month.accepted for month in months if month.accepted}
+    periods, total = list(sizes), sum(month.staged for month in months)
+    rejected = total - sum(sizes.values())
     if not periods:
         return FactLoad(fact, periods, total, rejected)
     change = upsert_rows(
@@ -63,7 +63,7 @@ def upsert_fact(
         fact.table,
         as_stored(transaction, fact, batch.stamp(current_rows(staged, fact))),
         fact.stored_grain,
-        periods,
+        sizes,
         precedence,
         keep_recency=fact.measures_in_grain,
         partition_rows=partition_rows,

@@ -117,7 +117,7 @@ def open_file_batch(
     counts = rows.groupBy("sheet", problem).count().collect()
     for sheet, reason, count in counts:
         if reason:
-            log.warning("batch %s quarantines %d: %s %s", batch.batch_id, count, reason, sheet or "")
+            log.warning("quarantining %d of %s in %s", count, reason, sheet or "the folder")
     sheets = {sheet: accepted_rows(rows, SHEETS[sheet]) for sheet, _, _ in counts if sheet}
     together(
         transaction.spark,

@@ -37,17 +37,23 @@ def upsert_rows(
     table: str,
     arriving: DataFrame,
     keys: Sequence[str],
-    periods: Collection[int],
+    sizes: Mapping[int, int],
     precedence: Precedence,
     *,
     keep_recency: bool = False,
     partition_rows: int = PARTITION_ROWS,
 ) -> Change:
-    """Insert ``arriving``, which has one row per key within ``periods``, or write it over stored rows.
+    """Insert ``arriving``, which has one row per key, or write it over stored rows.
 
+    ``sizes`` names all its periods, each with an upper bound on its rows.
     With ``keep_recency`` an overwritten row stays as recent as it was, if that is more recent.
     """
-    rows = _located(transaction, table, arriving, keys, periods)
+    if not transaction.folders(table, sizes):
+        fresh = sliced(arriving, keys, sizes, partition_rows)
+        transaction.replace_partitions(table, fresh, (), sizes)
+        stored = transaction.table(table, sizes)
+        return Change(stored, inserted=stored.count(), updated=0)
+    rows = _located(transaction, table, arriving, keys, sizes)
     if precedence == Precedence.NEWEST_ROW:
         rows = rows.where(F.col(FOLDER).isNull() | (recency(arriving) > F.col("_recency")))
     if keep_recency:

@@ -186,7 +186,7 @@ def in_two_runs(grids: list[Grid]) -> list[tuple[str, list[Grid]]]:
 
 
 def load_run(grids: list[Grid], members: dict) -> list[tuple]:
-    """Add to ``members``; list accepted rows as (fact, grain, amount, grid, row_no), oldest first."""
+    """Add to ``members``; list each accepted (fact, grain, amount, grid, row_no) by age."""
 
     def age(grid: Grid) -> tuple:
         arrival = grid.file["received_at"] or datetime.min

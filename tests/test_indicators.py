@@ -93,14 +93,14 @@ def test_only_amounts_over_ten_times_the_median_are_suspicious(spark):
     amounts = [0, None, 1, 1, 2, -3, 25, -25.01]
     spent = [cost(date(2024, 1, day), amount) for day, amount in enumerate(amounts, 1)]
     sales = [sale(date(2024, 1, day), net) for day, net in enumerate([1, 1, 1, 900], 1)]
-    superseded = cost(date(2024, 1, 3), 9_000)
-    found = suspicious_amounts(books(spark, faturamento=sales, custos_despesas=[superseded, *spent]))
+    spent.insert(0, cost(date(2024, 1, 3), 9_000))
+    found = suspicious_amounts(books(spark, faturamento=sales, custos_despesas=spent))
     assert rows_of(found, "row_id", "group_rows", "median_amount") == [(9, 6, 2.5)]
 
 
 def test_invoices_roll_on_until_they_are_paid_or_default(spark):
     def listing(received, *states):
-        rows = [("Acme", "2024-01-01", None, status, amount, late) for amount, status, late in states]
+        rows = [("Acme", None, None, status, amount, late) for amount, status, late in states]
         return sheet(spark, RECEIVABLES.sheet, *rows, received=received)
 
     listings = [

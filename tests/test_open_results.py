@@ -118,7 +118,8 @@ def grouped_pair_by_pair(clients):
 def test_client_name_groups(spark, data_dir):
     _, members = sql_result(data_dir, "dimension_members")
     clients = [member for dimension, member, _ in members if dimension == "dim_client"]
-    assert rows_of(run(quality.client_name_groups, spark, data_dir)) == grouped_pair_by_pair(clients)
+    groups = run(quality.client_name_groups, spark, data_dir)
+    assert rows_of(groups) == grouped_pair_by_pair(clients)
 
 
 def test_name_groups_with_dense_long_and_short_names(spark):

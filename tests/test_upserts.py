@@ -51,7 +51,8 @@ def test_an_insert_rewrites_nothing_and_a_correction_only_its_partition(warehous
     sales = stored_sales(warehouse)
     assert len(sales) == 201 and ("c7", 70, "b3") in sales
     assert REVENUE.table in upkeep.compact(warehouse, max_parts=2)
-    assert len(warehouse.snapshot().folders(REVENUE.table)) == 1 and stored_sales(warehouse) == sales
+    assert len(warehouse.snapshot().folders(REVENUE.table)) == 1
+    assert stored_sales(warehouse) == sales
 
 
 def test_an_invoice_has_its_newest_state_after_batches_in_any_order(spark, tmp_path):
@@ -76,7 +77,8 @@ def test_a_withdrawal_restores_removes_and_keeps_later_work(warehouse):
     version = warehouse.latest_version()
     withdraw_batch(warehouse, "r2")
     assert warehouse.latest_version() == version
-    assert stored_sales(warehouse) == [("apart", 1, "r1"), ("later", 3, "r3"), ("restored", None, "r1")]
+    expected = [("apart", 1, "r1"), ("later", 3, "r3"), ("restored", None, "r1")]
+    assert stored_sales(warehouse) == expected
     record = warehouse.snapshot().table(WITHDRAWALS).drop("withdrawn_at")
     assert rows_of(record) == [(REVENUE.table, 1, 1, "r2")]
     withdraw_batch(warehouse, "r3")
@@ -102,6 +104,7 @@ def test_a_late_register_entry_finds_its_place_in_the_history(spark, warehouse):
         (1, "norte", None, "2024-03-01"),
         (2, "sul", "2024-03-01", None),
     ]
-    for damaged in (history.where("version_no = 1"), history.withColumn("valid_to", history.valid_to + 1)):
+    overlapping = history.withColumn("valid_to", history.valid_to + 1)
+    for damaged in (history.where("version_no = 1"), overlapping):
         with pytest.raises(ConstraintViolation, match="overlap or leave a gap"):
             check_history(damaged)
