@@ -29,6 +29,7 @@ from finmart.runtime import written
 TILE_COMPONENTS = 1 << 20
 _TILE_QUERIES = 4096
 _ROWS_AT_ONCE = 64
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -201,6 +202,7 @@ def _rerank(stored: pa.Table, asked: pa.Table, k: int, dimensions: int) -> pa.Ta
         buckets, ids = stored["bucket"].to_numpy(), stored["vec_id"].to_numpy()
         vectors = _matrix(stored["embedding"], dimensions)
         lengths = np.linalg.norm(vectors, axis=1)
+        enough = k * np.unique(ids, return_counts=True)[1].max()
         probed, offsets = list_segments(asked["buckets"])
         for query_id, query, wanted in zip(
             asked["vec_id"].to_pylist(),
@@ -210,7 +212,10 @@ def _rerank(stored: pa.Table, asked: pa.Table, k: int, dimensions: int) -> pa.Ta
             starts = buckets.searchsorted(wanted)
             rows = ranges(starts, buckets.searchsorted(wanted, "right") - starts)
             rows = rows[ids[rows] != query_id]
-            # A matrix product would round equal vectors differently and so break their tie.
+            if len(rows) > enough:
+                rough = vectors[rows] @ (query / np.linalg.norm(query)) / lengths[rows]
+                rows = rows[rough >= np.partition(rough, -enough)[-enough] - _ROUNDING]
+            # A matrix product rounds equal vectors differently, which would break their tie.
             products = (vectors[rows] * query).sum(axis=1)
             cosines = products / (lengths[rows] * np.sqrt((query * query).sum()))
             order = np.lexsort((ids[rows], -cosines))
