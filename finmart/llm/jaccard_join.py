@@ -205,15 +205,24 @@ def _probably_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def _shared_shingles(uses: DataFrame) -> DataFrame:
+    """Each ``shingle`` that is used more than once, and by how many ``sets``.
+
+    Counting the complements gives the result a shuffle of its own, without which Spark would not
+    split a frequent shingle when joining it back. Unlike an extra key, it widens no row.
+    """
+    counts = uses.groupBy(F.bitwise_not("shingle").alias("complement")).count().where("count > 1")
+    return counts.select(F.bitwise_not("complement").alias("shingle"), F.col("count").alias("sets"))
+
+
 def _rare_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles of each set's rarest-first prefix that some other set holds too."""
     uses = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    shared = summary_to_join(uses, "shingle", F.count("*").alias("sets")).where("sets > 1")
     commonest_first = F.sort_array(F.collect_list(F.struct("sets", "shingle")), asc=False)
     least_overlap = whole_quotient(F.col("size") * similarity.percent + 99, F.lit(100))
     prefix = F.slice("shared.shingle", least_overlap.cast("int"), F.size("shared"))
     return (
-        uses.join(shared, "shingle")
+        uses.join(_shared_shingles(uses), "shingle")
         .repartition("set_id")
         .groupBy("set_id")
         .agg(commonest_first.alias("shared"))
@@ -229,9 +238,8 @@ def _homes(prefixes: DataFrame) -> DataFrame:
     Homes only decide where sets are compared. Sets that share no prefix shingle get none.
     """
     postings = prefixes.select("set_id", "size", F.explode("rare_prefix").alias("shingle"))
-    shared = summary_to_join(postings, "shingle", F.count("*").alias("sets")).where("sets > 1")
     return (
-        postings.join(shared, "shingle")
+        postings.join(_shared_shingles(postings), "shingle")
         .groupBy("set_id", "size")
         .agg(
             F.max(F.struct("sets", "shingle"))["shingle"].alias("home"),
