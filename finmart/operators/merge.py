@@ -8,6 +8,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finmart.operators.frames import join_null_safe
 from finmart.operators.grain import first_per_key, newest_first
 
 
@@ -40,3 +41,9 @@ def upsert(
     else:
         order = [*newest_first(both), F.asc("_arriving")]
     return first_per_key(both, keys, order).drop("_arriving")
+
+
+def overlay(rows: DataFrame, replacements: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``replacements``, and those ``rows`` whose keys they don't have."""
+    others = join_null_safe(rows, replacements.select(*keys), keys, "left_anti")
+    return others.unionByName(replacements)

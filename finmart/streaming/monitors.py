@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from finmart.functions.dates import month_index, month_of, parse_timestamp, period_of
+from finmart.functions.dates import month_index, parse_timestamp, period_of
 from finmart.indicators.books import Books
 from finmart.indicators.budget import budget_overruns
 from finmart.indicators.policy import Policy
@@ -25,11 +25,11 @@ from finmart.operators.cleaning import is_blank, normalize_table
 from finmart.operators.frames import any_of, stack
 from finmart.operators.grain import complete_rows, fact_day, fact_rows, newest_per_key
 from finmart.operators.merge import Precedence
-from finmart.runtime import checkpoint, for_each
+from finmart.runtime import for_each
 from finmart.streaming.runner import Pace, start_stream, stream_sheet
 from finmart.warehouse.keyed import replace_keys, upsert_rows
 from finmart.warehouse.staging import Batch
-from finmart.warehouse.store import Transaction, Warehouse
+from finmart.warehouse.store import Snapshot, Transaction, Warehouse
 
 REVENUE_KPIS = "live_revenue_kpis"
 OVERDUE_BALANCES = "live_overdue_balances"
@@ -45,10 +45,9 @@ def start_revenue_kpis(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -
 
     def apply(transaction: Transaction, increment: DataFrame, batch: Batch) -> None:
         changed, periods = _merge(transaction, REVENUE_KPIS, REVENUE, increment, REVENUE.grain)
-        month = month_of("accrual_date").alias("month")
-        touched = checkpoint(changed.select(month, "business_unit", PERIOD).distinct())
-        state = transaction.table(_state_table(REVENUE_KPIS, REVENUE), periods)
-        rows = state.join(touched, [PERIOD, "business_unit"], "left_semi")
+        touched = changed.select(PERIOD, "business_unit").distinct()
+        state = _state(transaction, REVENUE_KPIS, REVENUE, periods)
+        rows = state.join(touched, touched.columns, "left_semi")
         kpis = billing(_LiveBooks(warehouse.spark, {REVENUE: rows}), "month", "business_unit")
         replace_keys(transaction, REVENUE_KPIS, touched, _by_period(kpis), periods)
 
@@ -63,9 +62,9 @@ def start_overdue_balances(
 
     def apply(transaction: Transaction, increment: DataFrame, batch: Batch) -> None:
         changed, periods = _merge(transaction, OVERDUE_BALANCES, RECEIVABLES, increment, INVOICE)
-        invoices, overdue = changed.select(*INVOICE, PERIOD), changed.where(policy.is_overdue())
+        invoices, overdue = changed.select(*INVOICE), changed.where(policy.is_overdue())
         replace_keys(transaction, OVERDUE_INVOICES, invoices, overdue, periods)
-        clients = changed.select("client", F.lit(_UNDATED).alias(PERIOD)).distinct()
+        clients = changed.select("client").distinct()
         theirs = transaction.table(OVERDUE_INVOICES).join(clients, "client", "left_semi")
         balances = overdue_balances(theirs).withColumn(PERIOD, F.lit(_UNDATED))
         replace_keys(transaction, OVERDUE_BALANCES, clients, balances, [_UNDATED])
@@ -95,7 +94,7 @@ def start_budget_overruns(
             return _merge(transaction, BUDGET_OVERRUNS, fact, own, fact.grain)[1]
 
         periods = set().union(*for_each(warehouse.spark, merge, streams))
-        rows = {f: transaction.table(_state_table(BUDGET_OVERRUNS, f), periods) for f in streams}
+        rows = {fact: _state(transaction, BUDGET_OVERRUNS, fact, periods) for fact in streams}
         overruns = budget_overruns(_LiveBooks(warehouse.spark, rows, entries, policy))
         transaction.replace_periods(BUDGET_OVERRUNS, _by_period(overruns), periods)
 
@@ -156,6 +155,10 @@ def _state_table(monitor: str, fact: Fact) -> str:
     return f"{monitor}_{fact.name}"
 
 
+def _state(snapshot: Snapshot, monitor: str, fact: Fact, periods: Collection[int]) -> DataFrame:
+    return snapshot.corrected(_state_table(monitor, fact), fact.grain, periods)
+
+
 def _stream(warehouse: Warehouse, folder: str, fact: Fact, pace: Pace) -> DataFrame:
     """The raw columns that a fact needs; Spark cannot prune an increment once it has read it."""
     columns = [*(link.source for link in fact.links), *fact.measures.values()]
@@ -168,11 +171,11 @@ def _merge(
 ) -> tuple[DataFrame, list[int]]:
     """Keep the newest row per key in a monitor's state; return the changed rows and months."""
     cleaned, period = normalize_table(raw), period_of(fact_day(fact))
-    sizes = dict(fact_rows(cleaned, fact).groupBy(period).count().collect())
+    periods = [row[0] for row in fact_rows(cleaned, fact).select(period).distinct().collect()]
     newest = newest_per_key(complete_rows(cleaned, fact), keys).withColumn(PERIOD, period)
     table = _state_table(monitor, fact)
-    change = upsert_rows(transaction, table, newest, keys, sizes, Precedence.NEWEST_ROW)
-    return change.rows, list(sizes)
+    change = upsert_rows(transaction, table, newest, keys, periods, Precedence.NEWEST_ROW)
+    return change.rows, periods
 
 
 def _by_period(monthly: DataFrame) -> DataFrame:

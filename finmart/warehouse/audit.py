@@ -42,14 +42,12 @@ def table_summary(
 
     With a ``batch_id``, ``written_rows`` counts the rows that this batch was the last to write.
     """
-    amounts = {dimension.table: F.lit(None) for dimension in DIMENSIONS}
-    amounts |= {fact.table: F.col(fact.main_amount) for fact in facts}
-    names = literal_frame(snapshot.spark, schema_of({"table_name": TEXT}), zip(amounts))
-    stored = [
-        snapshot.table(name).select(F.lit(name).alias("table_name"), "batch_id", v.alias("amount"))
-        for name, v in amounts.items()
-        if name in snapshot
-    ]
+    tables = {d.table: snapshot.dimension(d).select("batch_id") for d in DIMENSIONS}
+    for fact in facts:
+        amount = F.col(fact.main_amount).alias("amount")
+        tables[fact.table] = snapshot.fact(fact).select("batch_id", amount)
+    names = literal_frame(snapshot.spark, schema_of({"table_name": TEXT}), zip(tables))
+    stored = [rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items()]
     blank = {"batch_id": F.lit(None).cast(TEXT), "amount": F.lit(0)}
     written = [F.count_if(F.col("batch_id") == batch_id).alias("written_rows")] if batch_id else []
     is_fact = F.col("table_name").isin([fact.table for fact in facts])

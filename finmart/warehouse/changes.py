@@ -9,7 +9,7 @@ from finmart.functions.dates import month_from_period
 from finmart.functions.measures import money, total
 from finmart.model import FACTS, PERIOD, Fact
 from finmart.operators.frames import stack
-from finmart.warehouse.store import Snapshot
+from finmart.warehouse.store import Snapshot, corrections_of
 
 
 def fact_changes(earlier: Snapshot, later: Snapshot) -> DataFrame:
@@ -22,8 +22,10 @@ def fact_changes(earlier: Snapshot, later: Snapshot) -> DataFrame:
 
 
 def _changes(earlier: Snapshot, later: Snapshot, fact: Fact) -> DataFrame:
-    before, after = earlier.parts(fact.table), later.parts(fact.table)
-    periods = [int(period) for period in before | after if before.get(period) != after.get(period)]
+    periods = set()
+    for table in (fact.table, corrections_of(fact.table)):
+        before, after = earlier.parts(table), later.parts(table)
+        periods |= {int(part) for part in before | after if before.get(part) != after.get(part)}
     figures = F.struct(*fact.measures)
     sides = [
         snapshot.fact(fact, periods).select(PERIOD, *fact.stored_grain, figures.alias(side))

@@ -12,7 +12,7 @@ from finmart.model import PERIOD, Fact
 from finmart.operators.grain import current_rows, fact_day, fact_rows
 from finmart.operators.lookup import with_id, with_verdict
 from finmart.operators.merge import Precedence
-from finmart.warehouse.keyed import PARTITION_ROWS, upsert_rows
+from finmart.warehouse.keyed import upsert_rows
 from finmart.warehouse.staging import Batch
 from finmart.warehouse.store import Snapshot, Transaction
 
@@ -39,7 +39,6 @@ def upsert_fact(
     staged: DataFrame,
     batch: Batch,
     precedence: Precedence = Precedence.LAST_RUN,
-    partition_rows: int = PARTITION_ROWS,
 ) -> FactLoad:
     """Merge a cleaned sheet into its fact. The dimensions must already hold its members.
 
@@ -53,9 +52,9 @@ def upsert_fact(
         .agg(F.count("*").alias("staged"), F.count_if("accepted").alias("accepted"))
         .collect()
     )
-    sizes = {month[PERIOD]: month.accepted for month in months if month.accepted}
-    periods, total = list(sizes), sum(month.staged for month in months)
-    rejected = total - sum(sizes.values())
+    periods = [month[PERIOD] for month in months if month.accepted]
+    total = sum(month.staged for month in months)
+    rejected = total - sum(month.accepted for month in months)
     if not periods:
         return FactLoad(fact, periods, total, rejected)
     change = upsert_rows(
@@ -63,10 +62,9 @@ def upsert_fact(
         fact.table,
         as_stored(transaction, fact, batch.stamp(current_rows(staged, fact))),
         fact.stored_grain,
-        sizes,
+        periods,
         precedence,
         keep_recency=fact.measures_in_grain,
-        partition_rows=partition_rows,
     )
     return FactLoad(fact, periods, total, rejected, change.inserted, change.updated)
 

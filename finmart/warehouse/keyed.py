@@ -1,31 +1,35 @@
 """Changing monthly tables by key, so that writes follow the change rather than the history.
 
-New keys go to new partitions. A stored partition is rewritten only if it holds a key that
-changes, and partitions are of bounded size. A key must determine its period; nulls match nulls.
+New keys are appended. Corrections are few but scattered over all months, so rewriting what they
+correct would rewrite everything. They go to a small second table instead, which readers lay over
+the first, and a month is rewritten only once it has gathered enough of them.
+
+A key must determine its period, and nulls match nulls.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.model import PERIOD, RECENCY
-from finmart.operators.frames import join_null_safe
+from finmart.operators.frames import join_null_safe, stack
 from finmart.operators.grain import recency
-from finmart.operators.merge import Precedence
+from finmart.operators.merge import Precedence, overlay
 from finmart.runtime import checkpoint
-from finmart.warehouse.store import FOLDER, SLICE, Snapshot, Transaction
+from finmart.warehouse.store import FOLDER, SLICE, Snapshot, Transaction, corrections_of
 
-PARTITION_ROWS = 4_000_000
+# A month is rewritten once one row in this many is corrected. That bounds both the rows written
+# per correction and the share of corrections that readers have to join.
+ROWS_PER_CORRECTION = 20
 
 
 @dataclass(frozen=True)
 class Change:
-    """The ``rows`` that were written, how many keys were new, and how many were stored before."""
+    """The ``rows`` that took effect, how many keys were new, and how many were stored before."""
 
     rows: DataFrame
     inserted: int
@@ -37,82 +41,91 @@ def upsert_rows(
     table: str,
     arriving: DataFrame,
     keys: Sequence[str],
-    sizes: Mapping[int, int],
+    periods: Collection[int],
     precedence: Precedence,
     *,
     keep_recency: bool = False,
-    partition_rows: int = PARTITION_ROWS,
 ) -> Change:
-    """Insert ``arriving``, which has one row per key, or write it over stored rows.
+    """Insert ``arriving``, one row per key and all in ``periods``, or write it over stored rows.
 
-    ``sizes`` names all its periods, each with an upper bound on its rows.
     With ``keep_recency`` an overwritten row stays as recent as it was, if that is more recent.
     """
-    if not transaction.folders(table, sizes):
-        fresh = sliced(arriving, keys, sizes, partition_rows)
-        transaction.replace_partitions(table, fresh, (), sizes)
-        stored = transaction.table(table, sizes)
-        return Change(stored, inserted=stored.count(), updated=0)
-    rows = _located(transaction, table, arriving, keys, sizes)
+    if not transaction.folders(table, periods):
+        transaction.replace_periods(table, arriving, periods)
+        written = transaction.table(table, periods)
+        return Change(written, inserted=written.count(), updated=0)
+
+    stored = transaction.corrected(table, keys, periods)
+    ages = stored.select(*keys, recency(stored).alias("_stored"))
+    rows, is_new = join_null_safe(arriving, ages, keys, "left"), F.col("_stored").isNull()
     if precedence == Precedence.NEWEST_ROW:
-        rows = rows.where(F.col(FOLDER).isNull() | (recency(arriving) > F.col("_recency")))
+        rows = rows.where(is_new | (recency(arriving) > F.col("_stored")))
     if keep_recency:
-        latest = F.greatest(recency(arriving), "_recency")
+        latest = F.greatest(recency(arriving), "_stored")
         rows = rows.withColumns({name: latest[name] for name in RECENCY})
-    winners = checkpoint(rows.drop("_recency"))
-    return _swap(transaction, table, winners, winners.drop(FOLDER), keys, partition_rows)
+    winners = checkpoint(rows.select(*arriving.columns, is_new.alias("_new")))
 
+    months = _census(transaction, table, winners, periods).collect()
+    due = [m[PERIOD] for m in months if (m.pending + m.updated) * ROWS_PER_CORRECTION > m.stored]
+    is_deferred = ~F.col("_new") & ~F.col(PERIOD).isin(due)
+    direct, deferred = (winners.where(kind).drop("_new") for kind in (~is_deferred, is_deferred))
+    content = overlay(transaction.corrected(table, keys, due), direct, keys)
+    rewrite_periods(transaction, table, content, due, adding_to=periods)
+    if waiting := [month[PERIOD] for month in months if month.updated and month[PERIOD] not in due]:
+        replace_keys(transaction, corrections_of(table), deferred.select(*keys), deferred, waiting)
+    inserted, updated = (sum(month[kind] for month in months) for kind in ("inserted", "updated"))
+    return Change(winners.drop("_new"), inserted, updated)
 
-def replace_keys(
+
+def rewrite_periods(
     transaction: Transaction,
     table: str,
-    touched: DataFrame,
     rows: DataFrame,
     periods: Collection[int],
-) -> Change:
-    """Remove the stored rows of the distinct keys ``touched``, and add ``rows`` of those keys."""
-    keys = [name for name in touched.columns if name != PERIOD]
-    located = _located(transaction, table, touched, keys, periods)
-    return _swap(transaction, table, located, rows, keys, PARTITION_ROWS)
+    adding_to: Collection[int] = (),
+) -> None:
+    """Make ``rows`` the content of ``periods``, in place of their rows and their corrections.
 
-
-def sliced(
-    rows: DataFrame, keys: Sequence[str], sizes: Mapping[int, int], partition_rows: int
-) -> DataFrame:
-    """Deal each period's rows, of which there are ``sizes``, to as many slices as they need."""
-    counts = {period: -(-size // partition_rows) for period, size in sizes.items()}
-    crowded = [F.lit(n) for period, count in counts.items() if count > 1 for n in (period, count)]
-    slices = F.try_element_at(F.create_map(*crowded), PERIOD) if crowded else F.lit(1)
-    return rows.withColumn(SLICE, F.pmod(F.xxhash64(*keys), F.coalesce(slices, F.lit(1))))
-
-
-def _located(
-    snapshot: Snapshot, table: str, rows: DataFrame, keys: Sequence[str], periods: Collection[int]
-) -> DataFrame:
-    """Add the ``FOLDER`` and ``_recency`` of the stored row with the same key, if there is one."""
-    stored = snapshot.partitions(table, snapshot.folders(table, periods), empty=rows.schema)
-    places = stored.select(*keys, FOLDER, recency(stored).alias("_recency"))
-    return join_null_safe(rows, places, keys, "left")
+    Those of ``rows`` that lie in other periods, which ``adding_to`` names, are appended.
+    """
+    replaced, whole = transaction.folders(table, periods), rows.withColumn(SLICE, F.lit(0))
+    transaction.replace_partitions(table, whole, replaced, [*periods, *adding_to])
+    for period in transaction.parts(corrections_of(table)).keys() & set(map(str, periods)):
+        transaction.drop_part(corrections_of(table), period)
 
 
-def _swap(
+def replace_keys(
     transaction: Transaction,
     table: str,
-    located: DataFrame,
+    touched: DataFrame,
     rows: DataFrame,
-    keys: Sequence[str],
-    partition_rows: int,
-) -> Change:
-    sizes, outdated = Counter(), Counter()
-    # One row per touched partition.
-    for period, folder, count in located.groupBy(PERIOD, FOLDER).count().collect():
-        sizes[period] += count
-        outdated[folder] += count
-    inserted = outdated.pop(None, 0)
-    content = sliced(rows, keys, sizes, partition_rows)
-    if outdated:
-        stale = located.where(F.col(FOLDER).isNotNull()).select(*keys)
-        rest = join_null_safe(transaction.partitions(table, outdated), stale, keys, "left_anti")
+    periods: Collection[int],
+) -> None:
+    """In a table without corrections, swap the rows of the ``touched`` keys for ``rows``.
+
+    Only partitions that hold such a key are rewritten. What is left of each stays a partition of
+    its own, so rows that no longer change come to rest apart from those that do.
+    """
+    keys, content = touched.columns, rows.withColumn(SLICE, F.lit(0))
+    stored = transaction.partitions(table, transaction.folders(table, periods), empty=rows.schema)
+    holders = join_null_safe(stored, touched, keys, "left_semi").select(FOLDER).distinct()
+    if outdated := [row[FOLDER] for row in holders.collect()]:
+        rest = join_null_safe(transaction.partitions(table, outdated), touched, keys, "left_anti")
         content = content.unionByName(rest.withColumn(SLICE, F.xxhash64(FOLDER)).drop(FOLDER))
-    transaction.replace_partitions(table, content, outdated, sizes)
-    return Change(rows, inserted, outdated.total())
+    transaction.replace_partitions(table, content, outdated, periods)
+
+
+def _census(
+    snapshot: Snapshot, table: str, winners: DataFrame, periods: Collection[int]
+) -> DataFrame:
+    """Per period: the rows ``stored`` and ``pending`` so far, ``inserted`` and ``updated`` now."""
+    stored = snapshot.table(table, periods)
+    pending = snapshot.table(corrections_of(table), periods, empty=stored.schema)
+    arrival = F.when(F.col("_new"), "inserted").otherwise("updated")
+    kinds = [(stored, F.lit("stored")), (pending, F.lit("pending")), (winners, arrival)]
+    counts = [
+        F.count_if(F.col("kind") == kind).alias(kind)
+        for kind in ("stored", "pending", "inserted", "updated")
+    ]
+    rows = stack(rows.select(PERIOD, kind.alias("kind")) for rows, kind in kinds)
+    return rows.groupBy(PERIOD).agg(*counts)

@@ -23,7 +23,6 @@ from finmart.warehouse.audit import record_batch
 from finmart.warehouse.constraints import check_extension, check_fact
 from finmart.warehouse.dimensions import extend_dimensions
 from finmart.warehouse.facts import FactLoad, upsert_fact
-from finmart.warehouse.keyed import PARTITION_ROWS
 from finmart.warehouse.register import upsert_register
 from finmart.warehouse.staging import STAGING, Batch
 from finmart.warehouse.store import ConcurrentWrite, Snapshot, Transaction, Warehouse
@@ -45,9 +44,6 @@ class LoadOptions:
     """Keep every accepted row for tracing and withdrawal. Only a warehouse's first load can ask
     for this, and all later ones then do the same."""
 
-    partition_rows: int = PARTITION_ROWS
-    """The size of new fact partitions, and so the most that a later correction rewrites."""
-
     precedence: Precedence = Precedence.LAST_RUN
     """Which row wins when a grain is already stored."""
 
@@ -186,9 +182,7 @@ def _load_facts(
 ) -> None:
     def load(fact: Fact) -> FactLoad:
         rows, batch, options = staged[fact.sheet.name], opened.batch, opened.options
-        done = upsert_fact(
-            transaction, fact, rows, batch, options.precedence, options.partition_rows
-        )
+        done = upsert_fact(transaction, fact, rows, batch, options.precedence)
         if keeps_versions(transaction):
             add_versions(transaction, fact, rows, batch)
         if options.verify:

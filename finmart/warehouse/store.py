@@ -14,7 +14,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from finmart.model import LONG, PERIOD, TEXT, Dimension, Fact, schema_of
 from finmart.operators.frames import literal_frame
+from finmart.operators.merge import overlay
 from finmart.warehouse.folder import Folder
 
 # Monthly tables are partitioned by write, period and slice. FOLDER names a row's partition.
@@ -148,7 +149,20 @@ class Snapshot:
 
     def fact(self, fact: Fact, periods: Collection[int] | None = None) -> DataFrame:
         """A fact or some of its periods, empty before its first load."""
-        return self.table(fact.table, periods, empty=fact.schema)
+        return self.corrected(fact.table, fact.stored_grain, periods, empty=fact.schema)
+
+    def corrected(
+        self,
+        name: str,
+        keys: Sequence[str],
+        periods: Collection[int] | None = None,
+        empty: T.StructType | None = None,
+    ) -> DataFrame:
+        """A monthly table with the rows of its table of corrections laid over it."""
+        rows, corrections = self.table(name, periods, empty), corrections_of(name)
+        if not self.folders(corrections, periods):
+            return rows
+        return overlay(rows, self.table(corrections, periods), keys)
 
     def _schema(self, name: str) -> T.StructType:
         return T.StructType.fromJson(self._tables[name]["schema"])
@@ -243,6 +257,11 @@ class Transaction(Snapshot):
         self._tables[name] = {"schema": schema, "monthly": monthly, "parts": parts}
 
 
+def corrections_of(table: str) -> str:
+    """The table of newer rows for some of a monthly table's keys."""
+    return f"{table}_corrections"
+
+
 def written_for(folder_name: str) -> int:
     """The earliest version that can refer to the folder of a write."""
     return int(folder_name.removeprefix("write=").partition("-")[0])

@@ -4,41 +4,44 @@ from __future__ import annotations
 
 from functools import partial
 
-from finmart.model import DIMENSIONS, PERIOD
+from finmart.model import DIMENSIONS, FACTS
 from finmart.runtime import together
 from finmart.warehouse.audit import AUDIT_TABLE
-from finmart.warehouse.keyed import PARTITION_ROWS, sliced
-from finmart.warehouse.store import SHARED_WRITES, Transaction, Warehouse, written_for
+from finmart.warehouse.keyed import rewrite_periods
+from finmart.warehouse.store import SHARED_WRITES, Warehouse, corrections_of, written_for
 
 KEPT_VERSIONS = 30
 
 
 def compact(warehouse: Warehouse, max_parts: int = 16) -> list[str]:
-    """Rewrite the insert-only tables and the months that more than ``max_parts`` writes have
-    contributed to; return the names of their tables.
+    """Fold all corrections into the facts, and merge the insert-only tables and the months that
+    lie in more than ``max_parts`` pieces. Returns the names of the rewritten tables.
     """
     transaction, jobs = warehouse.transaction(), {}
     for table in (AUDIT_TABLE, *(dimension.table for dimension in DIMENSIONS)):
         if len(transaction.parts(table)) > max_parts:
             rows = transaction.table(table).hint("rebalance")
             jobs[table] = partial(transaction.replace, table, rows)
-    for table in filter(transaction.is_monthly, transaction.table_names):
-        months = transaction.parts(table).items()
-        if periods := [p for p, folders in months if len(set(map(_write_of, folders))) > max_parts]:
-            jobs[table] = partial(_compact_periods, transaction, table, periods)
+
+    def scattered(table: str) -> set[str]:
+        return {part for part, held in transaction.parts(table).items() if len(held) > max_parts}
+
+    others = set(filter(transaction.is_monthly, transaction.table_names))
+    for fact in FACTS:
+        others -= {fact.table, corrections_of(fact.table)}
+        if periods := scattered(fact.table).union(transaction.parts(corrections_of(fact.table))):
+            rows = transaction.fact(fact, periods)
+            jobs[fact.table] = partial(rewrite_periods, transaction, fact.table, rows, periods)
+    for table in sorted(others):
+        if periods := scattered(table):
+            rows = transaction.table(table, periods)
+            jobs[table] = partial(transaction.replace_periods, table, rows, periods)
     if jobs:
         together(warehouse.spark, *jobs.values())
         transaction.commit()
     return list(jobs)
 
 
-def _compact_periods(transaction: Transaction, table: str, periods: list[str]) -> None:
-    rows = transaction.table(table, periods)
-    sizes = dict(rows.groupBy(PERIOD).count().collect())
-    evened = sliced(rows, rows.columns, sizes, PARTITION_ROWS)
-    transaction.replace_partitions(table, evened, transaction.folders(table, periods), sizes)
-
-
 def _write_of(folder: str) -> str:
     return "/".join(folder.split("/")[:2])
 

@@ -46,9 +46,9 @@ def labelled_fact(snapshot: Snapshot, fact: Fact, *also: str) -> DataFrame:
 
 def register_views(snapshot: Snapshot) -> list[str]:
     """Name every table of one warehouse state, and one view per fact, in the Spark session."""
-    declared = {table.table: table.schema for table in (*DIMENSIONS, *FACTS)}
-    names = sorted({*snapshot.table_names, *declared})
-    views = {name: snapshot.table(name, empty=declared.get(name)) for name in names}
+    views = {dimension.table: snapshot.dimension(dimension) for dimension in DIMENSIONS}
+    views |= {fact.table: snapshot.fact(fact) for fact in FACTS}
+    views |= {name: snapshot.table(name) for name in snapshot.table_names if name not in views}
     views |= {view_name(fact): fact_view(snapshot, fact) for fact in FACTS}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

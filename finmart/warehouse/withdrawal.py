@@ -11,7 +11,7 @@ from finmart.operators.grain import fact_day, first_per_key, newest_first
 from finmart.operators.merge import Precedence
 from finmart.runtime import checkpoint, for_each
 from finmart.warehouse.facts import as_stored
-from finmart.warehouse.keyed import replace_keys
+from finmart.warehouse.keyed import rewrite_periods
 from finmart.warehouse.load import finish_open_batch
 from finmart.warehouse.staging import Batch
 from finmart.warehouse.store import Transaction, Warehouse
@@ -53,18 +53,19 @@ def _withdraw_from(
 ) -> tuple[int, int]:
     """Correct one fact, and count its restored and its removed rows."""
     transaction.drop_part(versions_table(fact), batch_id)
-    own = transaction.fact(fact).where(F.col("batch_id") == batch_id)
-    taken = checkpoint(own.select(*fact.stored_grain, PERIOD))
-    periods = [row[PERIOD] for row in taken.select(PERIOD).distinct().collect()]
-    if not periods:
+    is_own = F.col("batch_id") == batch_id
+    sizes = dict(transaction.fact(fact).where(is_own).groupBy(PERIOD).count().collect())
+    if not (periods := list(sizes)):
         return 0, 0
+    stored = transaction.fact(fact, periods)
     versions = stored_versions(transaction, fact)
     order = [F.desc("load_no"), *newest_first(versions)]
     if precedence == Precedence.NEWEST_ROW:
         order = [*newest_first(versions), F.asc("load_no")]
     nearby = versions.where(period_of(fact_day(fact)).isin(periods))
     remaining = as_stored(transaction, fact, first_per_key(nearby, fact.grain, order))
+    taken = stored.where(is_own).select(*fact.stored_grain)
     restored = checkpoint(join_null_safe(remaining, taken, fact.stored_grain, "left_semi"))
-    change = replace_keys(transaction, fact.table, taken, restored, periods)
+    rewrite_periods(transaction, fact.table, stored.where(~is_own).unionByName(restored), periods)
     count = restored.count()
-    return count, change.updated - count
+    return count, sum(sizes.values()) - count

@@ -11,11 +11,12 @@ from finmart.model import RECEIVABLES, REGISTER_SHEET, REVENUE
 from finmart.runtime import checkpoint, for_each
 from finmart.warehouse import keyed, upkeep
 from finmart.warehouse.center_history import CENTER_HISTORY, check_history, extend_history
+from finmart.warehouse.changes import fact_changes
 from finmart.warehouse.constraints import ConstraintViolation
 from finmart.warehouse.load import LoadOptions, clean_sheets, load_batch
 from finmart.warehouse.staging import Batch
-from finmart.warehouse.store import Warehouse
-from finmart.warehouse.views import labelled_fact
+from finmart.warehouse.store import Warehouse, corrections_of
+from finmart.warehouse.views import labelled_fact, run_sql
 from finmart.warehouse.withdrawal import WITHDRAWALS, withdraw_batch
 from tests.helpers import rows_of, sheet
 
@@ -24,7 +25,6 @@ def load_sales(warehouse, batch_id, sales, **options):
     rows = [("2024-01-05", "Norte", client, "Mensal", gross) for client, gross in sales.items()]
     sheets = {REVENUE.sheet.name: sheet(warehouse.spark, REVENUE.sheet, *rows)}
     load_batch(warehouse, sheets, Batch(batch_id), LoadOptions(**options))
-    return set(warehouse.snapshot().folders(REVENUE.table))
 
 
 def stored_sales(warehouse):
@@ -32,27 +32,40 @@ def stored_sales(warehouse):
     return rows_of(rows, "client", "gross_revenue", "batch_id")
 
 
-def test_an_insert_rewrites_nothing_and_a_correction_only_its_partition(warehouse):
-    first = load_sales(warehouse, "b1", {f"c{n}": n for n in range(200)}, partition_rows=20)
-    second = load_sales(warehouse, "b2", {"late": 1})
-    assert len(first) == 10 and first < second
-    assert warehouse.snapshot().partitions(REVENUE.table, second - first).count() == 1
-
+def test_a_month_is_rewritten_only_once_it_has_gathered_corrections(warehouse):
+    sales = {f"c{n}": n for n in range(200)}
+    load_sales(warehouse, "b1", sales)
+
+    def rows_written(batch_id, changes):
+        before = warehouse.snapshot()
+        load_sales(warehouse, batch_id, changes)
+        sales.update(changes)
+        assert [row[:2] for row in stored_sales(warehouse)] == sorted(sales.items())
+        after = warehouse.snapshot()
+        assert sum(fact_changes(before, after).first()[2:4]) == len(changes)
+        return sum(
+            after.partitions(name, {*after.folders(name)} - {*before.folders(name)}).count()
+            for name in after.table_names
+            if name.startswith(REVENUE.table)
+        )
+
+    assert rows_written("b2", {"late": 1}) == 1
     with mock.patch.object(keyed, "checkpoint", side_effect=checkpoint) as arriving:
-        third = load_sales(warehouse, "b3", {"c7": 70})
-    rewritten, written = (
-        warehouse.snapshot().partitions(REVENUE.table, folders).count()
-        for folders in (second - third, third - second)
-    )
-    assert len(second - third) == 1 and written == rewritten < 40
+        assert rows_written("b3", {"c7": 70}) == 1
+    assert rows_written("b4", {"c8": None, "c9": 90}) == 2
+    assert rows_written("b5", {"c7": 71}) == 1
+    total = run_sql(warehouse.snapshot(), "SELECT sum(gross_revenue) FROM fact_revenue").first()[0]
+    assert total == sum(filter(None, sales.values()))
+    assert rows_written("b6", {f"c{n}": -n for n in range(20, 30)}) == 201
+    assert rows_written("b7", {"c7": 72}) == 1
+
     plan = arriving.call_args.args[0]._jdf.queryExecution().optimizedPlan().toString()
     assert plan.rindex("Join") < plan.index("WindowGroupLimit")
 
-    sales = stored_sales(warehouse)
-    assert len(sales) == 201 and ("c7", 70, "b3") in sales
-    assert REVENUE.table in upkeep.compact(warehouse, max_parts=2)
-    assert len(warehouse.snapshot().folders(REVENUE.table)) == 1
-    assert stored_sales(warehouse) == sales
+    before = stored_sales(warehouse)
+    assert upkeep.compact(warehouse) == [REVENUE.table]
+    assert not warehouse.snapshot().folders(corrections_of(REVENUE.table))
+    assert stored_sales(warehouse) == before
 
 
 def test_an_invoice_has_its_newest_state_after_batches_in_any_order(spark, tmp_path):
