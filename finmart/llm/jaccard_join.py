@@ -182,7 +182,7 @@ def _whole_sets(texts: DataFrame, screened: DataFrame, similarity: Similarity) -
         lower=True,
     )
     return (
-        _probably_among(texts, screened)
+        _probably_among(texts, screened, "doc_id")
         .join(screened, "doc_id")
         .distinct()
         .select("doc_id", "fingerprint", "copies", found.alias("set"))
@@ -192,17 +192,17 @@ def _whole_sets(texts: DataFrame, screened: DataFrame, similarity: Similarity) -
     )
 
 
-def _probably_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop, before they are shuffled, the texts whose id sets no bit in a bitmap of ``wanted``.
+def _probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, before they are shuffled, the rows whose ``key`` has no bit in a bitmap of ``wanted``.
 
-    The bitmap has a fixed size. Once it fills up, it only lets more texts through.
+    The bitmap has a fixed size. Once it fills up, it only lets more rows through.
     """
-    code = F.xxhash64("doc_id")
+    code = F.xxhash64(key)
     word = F.shiftrightunsigned(code, 64 - _BITMAP_WORD_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    return texts.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def _shared_shingles(uses: DataFrame) -> DataFrame:
@@ -293,7 +293,8 @@ def _tiles(sets: DataFrame, blocks: DataFrame, *, with_first_blocks: bool = Fals
     own = F.xxhash64("home", "number").alias("block")
     placed = blocks.select("set_id", "rare_prefix", "number", own)
     return (
-        sets.join(placed.join(visits, "set_id"), "set_id")
+        _probably_among(sets, blocks, "set_id")
+        .join(placed.join(visits, "set_id"), "set_id")
         .withColumn("other", F.explode(F.flatten(F.transform("visits", blocks_of))))
         .select(
             F.least("block", "other").alias("low_block"),
