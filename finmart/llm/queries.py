@@ -16,7 +16,7 @@ from finmart.llm.native import constant_table
 from finmart.llm.neighbours import build_index
 from finmart.llm.packing import pack
 from finmart.llm.quality_classifier import train_quality_classifier
-from finmart.llm.quality_rules import judge, train_quality_rules
+from finmart.llm.quality_rules import apply_rules, train_quality_rules
 from finmart.llm.sharding import assign_shards
 from finmart.llm.text import word_count
 from finmart.llm.token_counts import attribute_tokens, line_sections
@@ -93,9 +93,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by length and repetition, then by the learned n-gram model."""
+    """Check every document by length and repetition, then by the learned n-gram model."""
     docs, labels = training_tables(spark, data_dir)
-    findings = judge("text", train_quality_rules(docs, labels))
+    findings = apply_rules("text", train_quality_rules(docs, labels))
     return docs.select("doc_id", findings.alias("found")).select("doc_id", "found.*")
 
 

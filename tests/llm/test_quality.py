@@ -10,7 +10,7 @@ import pytest
 from finmart.llm import queries
 from finmart.llm.ngram_model import FEATURES, NgramModel, platt_scaling, sparse_rows
 from finmart.llm.quality_classifier import fit_discriminant, train_quality_classifier
-from finmart.llm.quality_rules import judge, train_quality_rules
+from finmart.llm.quality_rules import apply_rules, train_quality_rules
 from finmart.llm.statements import BASE_RULE_COUNTS
 from finmart.llm.text import text_batches
 from finmart.llm.training import is_held_out, sigmoid
@@ -48,8 +48,8 @@ def test_base_counts_match_their_statement(spark, corpus_dir, tmp_path):
 
 def test_the_ngram_model_is_right_and_calibrated_on_held_out_rows(spark, sample_data):
     folder = str(sample_data / "sf0.1")
-    judged = held_out(spark, folder, queries.quality_rules(spark, folder)).where("NOT base_failed")
-    quality, kept, probability = np.array(rows_of(judged, "quality", "kept", "probability")).T
+    checked = held_out(spark, folder, queries.quality_rules(spark, folder)).where("NOT base_failed")
+    quality, kept, probability = np.array(rows_of(checked, "quality", "kept", "probability")).T
     assert kept[quality == 1].mean() >= 0.99 and kept[quality == 0].mean() <= 0.03
     assert ((probability - quality) ** 2).mean() < 0.01
 
@@ -77,7 +77,7 @@ def test_without_both_classes_every_text_gets_the_smoothed_share(spark, labels,
     docs, labelled = documents(spark, ["some words", "other words"]), frame(spark, LABELS, labels)
     scores = [
         train_quality_classifier(docs, labelled).score("text"),
-        judge("text", train_quality_rules(docs, labelled))["probability"],
+        apply_rules("text", train_quality_rules(docs, labelled))["probability"],
     ]
     assert_same_rows(rows_of(docs.select(*scores)), [(share, share)] * 2)
     assert docs.limit(0).select(*scores).isEmpty()
