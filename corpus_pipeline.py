@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from finmart.llm.jaccard_join import Similarity, drop_near_copies
 from finmart.llm.packing import pack
 from finmart.llm.quality_classifier import train_quality_classifier
-from finmart.llm.quality_rules import judge, train_quality_rules
+from finmart.llm.quality_rules import apply_rules, train_quality_rules
 from finmart.llm.queries import MIN_QUALITY_SCORE, read_table, training_tables, word_mix
 from finmart.llm.text import word_count
 from finmart.runtime import written
@@ -22,7 +22,7 @@ from finmart.runtime import written
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and those that the n-gram model rejects."""
     model = train_quality_rules(*training_tables(spark, sf_dir))
-    return docs.where(judge("text", model)["kept"])
+    return docs.where(apply_rules("text", model)["kept"])
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
