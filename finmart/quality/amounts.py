@@ -19,7 +19,7 @@ _COMPARED_WITHIN = {REVENUE: "client", COSTS: "cost_center"}
 def suspicious_amounts(books: Books, factor: int = 10, min_rows: int = 5) -> DataFrame:
     """The current revenue and cost rows over ``factor`` times their client's or center's median.
 
-    Signs, nulls and zeros don't count, and groups under ``min_rows`` aren't judged. The medians
+    Signs, nulls and zeros don't count, and groups under ``min_rows`` aren't checked. The medians
     are exact, yet no group is gathered in one task. Rows name their ``source_file`` if the books
     know it, else their ``file_id``.
     """

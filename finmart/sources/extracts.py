@@ -80,7 +80,7 @@ def decode_extracts(
         .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(split_bytes))))
         .withColumn("end", F.col("start") + split_bytes)
     )
-    placed = _placed(_surveyed(cut.repartition(tasks)))
+    placed = _placed(_summarized(cut.repartition(tasks)))
     headers = F.col("headers")
 
     def as_row(cells: Column, position: Column) -> Column:
@@ -137,29 +137,30 @@ def _widened(rows: DataFrame, columns: str) -> T.StructType:
     return T.StructType([*rows.schema.toNullable(), *T.DataType.fromDDL(columns)])
 
 
-def _surveyed(cut: DataFrame) -> DataFrame:
-    """The first pass: add each split's survey, or the problem that it cannot be decoded."""
+def _summarized(cut: DataFrame) -> DataFrame:
+    """The first pass: add each split's summary, or the problem that it cannot be decoded."""
     schema = _widened(cut, "records array<long>, ends_quoted array<boolean>")
     arrow_schema = to_arrow_schema(schema)
 
-    def survey(storage: Storage, split: dict) -> dict:
+    def summarize(storage: Storage, split: dict) -> dict:
         if split["file_problem"]:
             return split
+        reader = splits.SplitReader(storage, split)
         try:
-            return split | splits.SplitReader(storage, split).survey(split["start"], split["end"])
+            return split | reader.summarize(split["start"], split["end"])
         except UnicodeDecodeError:
             return split | {"file_problem": f"not valid {split['text_encoding']}"}
 
-    def survey_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage = Storage()
         for batch in batches:
-            surveys = [survey(storage, split) for split in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(surveys, arrow_schema)
+            summaries = [summarize(storage, split) for split in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(summaries, arrow_schema)
 
-    return cut.mapInArrow(survey_all, schema)
+    return cut.mapInArrow(summarize_all, schema)
 
 
-def _placed(surveys: DataFrame) -> DataFrame:
+def _placed(summaries: DataFrame) -> DataFrame:
     """Tell each split if it ``begins_quoted``, and the ``records_before`` it in its file.
 
     A split either settles the state whatever it was, keeps it, or flips it. The state is thus
@@ -174,7 +175,7 @@ def _placed(surveys: DataFrame) -> DataFrame:
     records = F.get("records", F.col("begins_quoted").cast("int"))
     unnamed = F.when(F.col("sheet_name").isNull(), "its name holds no sheet's name, or several")
     return (
-        surveys.withColumn("flipped", flips % 2 == 1)
+        summaries.withColumn("flipped", flips % 2 == 1)
         .withColumn("begins_quoted", last_settled != F.col("flipped"))
         .withColumn("records_before", F.coalesce(F.sum(records).over(earlier), F.lit(0)))
         .withColumn("file_problem", F.coalesce(F.max("file_problem").over(file), unnamed))

@@ -1,7 +1,7 @@
 """Finding the CSV records that begin in one split of a file.
 
 A split owns the lines that begin in its range of bytes. Any line begins either a record or the
-rest of a quoted field, so a split can be surveyed for both cases without knowing what precedes it.
+rest of a quoted field, so a split can be summarized for both cases, whatever precedes it.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ class SplitReader:
         field = rf'(?:"{INSIDE_QUOTES}"|(?!"))[^{separator}]*+'
         self._whole_record = re.compile(rf"{field}(?:{separator}{field})*+").fullmatch
 
-    def survey(self, start: int, end: int) -> dict[str, list]:
+    def summarize(self, start: int, end: int) -> dict[str, list]:
         """How many ``records`` begin in a split and whether it ``ends_quoted``: first if it
         begins outside quotes, then if it begins inside.
         """
