@@ -62,7 +62,9 @@ def train_quality_rules(
     return fit_ngram_model(text_batches(sample["text"]), sample["label"].to_numpy())
 
 
-def apply_rules(text: Column | str, model: NgramModel, thresholds: Thresholds = Thresholds()) -> Column:
+def apply_rules(
+    text: Column | str, model: NgramModel, thresholds: Thresholds = Thresholds()
+) -> Column:
     """A struct of what the rules find in a whole text, and whether it is ``kept``.
 
     ``word_chars`` are the code points in words, ``n_symbols`` those of ``SYMBOLS``,
