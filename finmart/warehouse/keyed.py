@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from finmart.model import PERIOD, RECENCY
 from finmart.operators.frames import join_null_safe, stack
 from finmart.operators.grain import recency
 from finmart.operators.merge import Precedence, overlay
-from finmart.runtime import checkpoint
-from finmart.warehouse.store import FOLDER, SLICE, Snapshot, Transaction, corrections_of
+from finmart.runtime import checkpoint, together
+from finmart.warehouse.store import FOLDER, Snapshot, Transaction, corrections_of
 
 # A month is rewritten once one row in this many is corrected. That bounds both the rows written
 # per correction and the share of corrections that readers have to join.
@@ -70,28 +71,23 @@ def upsert_rows(
     is_deferred = ~F.col("_new") & ~F.col(PERIOD).isin(due)
     direct, deferred = (winners.where(kind).drop("_new") for kind in (~is_deferred, is_deferred))
     content = overlay(transaction.corrected(table, keys, due), direct, keys)
-    rewrite_periods(transaction, table, content, due, adding_to=periods)
+    replaced = transaction.folders(table, due)
+    _drop_corrections(transaction, table, due)
+    writes = [partial(transaction.replace_partitions, table, content, replaced, periods)]
     if waiting := [month[PERIOD] for month in months if month.updated and month[PERIOD] not in due]:
-        replace_keys(transaction, corrections_of(table), deferred.select(*keys), deferred, waiting)
+        corrections, touched = corrections_of(table), deferred.select(*keys)
+        writes.append(partial(replace_keys, transaction, corrections, touched, deferred, waiting))
+    together(transaction.spark, *writes)
     inserted, updated = (sum(month[kind] for month in months) for kind in ("inserted", "updated"))
     return Change(winners.drop("_new"), inserted, updated)
 
 
 def rewrite_periods(
-    transaction: Transaction,
-    table: str,
-    rows: DataFrame,
-    periods: Collection[int],
-    adding_to: Collection[int] = (),
+    transaction: Transaction, table: str, rows: DataFrame, periods: Collection[int]
 ) -> None:
-    """Make ``rows`` the content of ``periods``, in place of their rows and their corrections.
-
-    Those of ``rows`` that lie in other periods, which ``adding_to`` names, are appended.
-    """
-    replaced, whole = transaction.folders(table, periods), rows.withColumn(SLICE, F.lit(0))
-    transaction.replace_partitions(table, whole, replaced, [*periods, *adding_to])
-    for period in transaction.parts(corrections_of(table)).keys() & set(map(str, periods)):
-        transaction.drop_part(corrections_of(table), period)
+    """Make ``rows`` the content of ``periods``, in place of their rows and their corrections."""
+    transaction.replace_periods(table, rows, periods)
+    _drop_corrections(transaction, table, periods)
 
 
 def replace_keys(
@@ -103,16 +99,20 @@ def replace_keys(
 ) -> None:
     """In a table without corrections, swap the rows of the ``touched`` keys for ``rows``.
 
-    Only partitions that hold such a key are rewritten. What is left of each stays a partition of
-    its own, so rows that no longer change come to rest apart from those that do.
+    Only the partitions that hold such a key are rewritten.
     """
-    keys, content = touched.columns, rows.withColumn(SLICE, F.lit(0))
+    keys = touched.columns
     stored = transaction.partitions(table, transaction.folders(table, periods), empty=rows.schema)
     holders = join_null_safe(stored, touched, keys, "left_semi").select(FOLDER).distinct()
     if outdated := [row[FOLDER] for row in holders.collect()]:
         rest = join_null_safe(transaction.partitions(table, outdated), touched, keys, "left_anti")
-        content = content.unionByName(rest.withColumn(SLICE, F.xxhash64(FOLDER)).drop(FOLDER))
-    transaction.replace_partitions(table, content, outdated, periods)
+        rows = rows.unionByName(rest.drop(FOLDER))
+    transaction.replace_partitions(table, rows, outdated, periods)
+
+
+def _drop_corrections(transaction: Transaction, table: str, periods: Collection[int]) -> None:
+    for period in transaction.parts(corrections_of(table)).keys() & set(map(str, periods)):
+        transaction.drop_part(corrections_of(table), period)
 
 
 def _census(

@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finmart.model import LONG, PERIOD, TEXT, Dimension, Fact, schema_of
+from finmart.model import PERIOD, TEXT, Dimension, Fact, schema_of
 from finmart.operators.frames import literal_frame
 from finmart.operators.merge import overlay
 from finmart.warehouse.folder import Folder
 
-# Monthly tables are partitioned by write, period and slice. FOLDER names a row's partition.
-SLICE, FOLDER = "slice", "_folder"
+# Monthly tables are partitioned by write and period. FOLDER names a row's partition.
+FOLDER = "_folder"
 # The table that a row belongs to, where several are written or read at once.
 TABLE = "_table"
 # Holds the writes that fill several tables at once.
@@ -123,8 +123,8 @@ class Snapshot:
         columns = _columns(self._schema(name) if name in self else empty)
         if not folders:
             return literal_frame(self.spark, schema_of({**columns, FOLDER: TEXT}))
-        schema = schema_of({**columns, "write": TEXT, SLICE: LONG})
-        levels = [F.concat_ws("=", F.lit(level), level) for level in ("write", PERIOD, SLICE)]
+        schema = schema_of({**columns, "write": TEXT})
+        levels = [F.concat_ws("=", F.lit(level), level) for level in ("write", PERIOD)]
         folder = F.concat_ws("/", F.lit(name), *levels)
         rows = self._scan(schema, folders, basePath=self._folder / name)
         return rows.select(*columns, folder.alias(FOLDER))
@@ -212,16 +212,15 @@ class Transaction(Snapshot):
 
     def replace_periods(self, name: str, rows: DataFrame, periods: Collection[int]) -> None:
         """Make ``rows`` the content of ``periods`` in a monthly table, leaving the others be."""
-        whole = rows.withColumn(SLICE, F.lit(0))
-        self.replace_partitions(name, whole, self.folders(name, periods), periods)
+        self.replace_partitions(name, rows, self.folders(name, periods), periods)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, folders: Collection[str], periods: Collection[int]
     ) -> None:
-        """Swap ``folders`` of a monthly table for ``rows`` of ``periods``, split by ``SLICE``."""
-        columns = self._widened(name, rows.drop(SLICE))
-        # Rebalancing gathers a small slice in one file and splits a large one among many tasks.
-        root = self._write(_checked(name), rows.hint("rebalance", PERIOD, SLICE), PERIOD, SLICE)
+        """Swap ``folders`` of a monthly table for ``rows``, which lie in ``periods``."""
+        columns = self._widened(name, rows)
+        # Rebalancing gathers a small month in one file and splits a large one among many tasks.
+        root = self._write(_checked(name), rows.hint("rebalance", PERIOD), PERIOD)
         written = {month.partition("=")[2]: month for month in self._folder.names_in(root)}
         written.pop("", None)
         if strays := written.keys() - set(map(str, periods)):
@@ -229,8 +228,7 @@ class Transaction(Snapshot):
         replaced = set(folders)
         parts = {p: [f for f in old if f not in replaced] for p, old in self.parts(name).items()}
         for period, month in written.items():
-            slices = sorted(self._folder.names_in(f"{root}/{month}"))
-            parts.setdefault(period, []).extend(f"{root}/{month}/{one}" for one in slices)
+            parts.setdefault(period, []).append(f"{root}/{month}")
         self._record(name, columns, {p: held for p, held in parts.items() if held}, monthly=True)
 
     def commit(self) -> None:
