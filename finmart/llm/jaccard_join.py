@@ -39,7 +39,8 @@ _BITMAP_WORD_BITS = 19
 @dataclass(frozen=True)
 class JaccardJoin:
     """A prepared join. ``members`` gives each ``doc_id`` its ``n_shingles`` and ``set_id``, the
-    least id among the ``copies`` documents that have the same set.
+    least id among the ``copies`` documents that have the same set, and the ``text_hash`` of the
+    text that stands for it.
     """
 
     members: DataFrame
@@ -62,7 +63,15 @@ class JaccardJoin:
         return counted.select("doc_id", links.alias("n_links"))
 
     def components(self) -> DataFrame:
-        """Per document: ``n_shingles``, and the least id it reaches by links as ``component_id``.
+        """Per document: ``n_shingles``, and as ``component_id`` the least id it reaches."""
+        return self._connected().select("doc_id", "n_shingles", "component_id")
+
+    def representatives(self) -> DataFrame:
+        """The least ``doc_id`` of each component, and its ``text_hash``."""
+        return self._connected().where("doc_id = component_id").select("doc_id", "text_hash")
+
+    def _connected(self) -> DataFrame:
+        """The members with their ``component_id``.
 
         A large family of near copies has quadratically many links, but few are needed to connect
         it. Each set first meets only the first block of each home, which takes linear work. The
@@ -75,9 +84,8 @@ class JaccardJoin:
             regrouped = _blocks(_stored(_by_group(later, roots, self.block_sets)), self.block_sets)
             further_links = self._forest(_tiles(self.sets, regrouped)).select("set_id", "root")
             roots = connected_components(roots.union(further_links))
-        return self.members.join(roots, F.col("set_id") == F.col("node"), "left").select(
-            "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("component_id")
-        )
+        rooted = self.members.join(roots, F.col("set_id") == F.col("node"), "left")
+        return rooted.withColumn("component_id", F.coalesce("root", "set_id"))
 
     def tiles(self) -> GroupedData:
         """The groups of sets in which every candidate pair meets exactly once."""
@@ -110,23 +118,31 @@ def jaccard_join(
         "n_shingles long, fingerprint binary, private_limit long, prefix array<long>",
         lower=True,
     )
-    outlines = _stored(texts.select("doc_id", found.alias("set")).select("doc_id", "set.*"))
+    measured = texts.select("doc_id", _text_hash(), found.alias("set"))
+    outlines = _stored(measured.select("doc_id", "text_hash", "set.*"))
     members = _stored(_merge_equal_sets(outlines))
     sets = _stored(_whole_sets(texts, _stored(_screen(outlines, members)), similarity))
     homes = _stored(_homes(_stored(_rare_prefixes(sets, similarity))))
-    membership = members.select("doc_id", "n_shingles", "set_id", "copies")
+    membership = members.select("doc_id", "n_shingles", "set_id", "copies", "text_hash")
     return JaccardJoin(membership, sets, _blocks(homes, block_sets), similarity, block_sets)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, the one with the least ``doc_id``, of each linked group, with all its columns.
 
-    Rows without an id and texts without words are in no group and stay.
+    Rows without an id and texts without words are in no group and stay. A repeated id keeps a row
+    with the text that was compared, the same row in every run.
     """
-    groups = jaccard_join(docs, similarity).components()
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.where(F.col("doc_id").isNull()).unionByName(kept)
+    first = jaccard_join(docs, similarity).representatives()
+    rows = docs.select("doc_id", _text_hash(), F.struct("*").alias("row"))
+    standing = rows.join(first, first.columns, "left_semi")
+    draw = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    kept = standing.groupBy(first.columns).agg(F.min_by("row", draw).alias("row"))
+    return docs.where(F.col("doc_id").isNull()).union(kept.select("row.*"))
+
+
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -137,7 +153,7 @@ def _stored(rows: DataFrame) -> DataFrame:
 
 
 def _merge_equal_sets(outlines: DataFrame) -> DataFrame:
-    largest = F.max(F.struct("n_shingles", "fingerprint", "private_limit"))
+    largest = F.max(F.struct("n_shingles", "fingerprint", "private_limit", "text_hash"))
     documents = outlines.groupBy("doc_id").agg(largest.alias("set")).select("doc_id", "set.*")
     equals = summary_to_join(
         documents, "fingerprint", F.min("doc_id").alias("set_id"), F.count("*").alias("copies")

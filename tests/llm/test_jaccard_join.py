@@ -91,6 +91,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows_of(kept) == [rows[7], rows[0], rows[5], rows[6]]
 
 
+def test_a_repeated_id_keeps_the_text_that_was_compared_whatever_the_row_order(spark):
+    short, long = ("a b c d e f", "g h i j k l m n")
+    rows = [(1, short, "x"), (2, short, "x"), (2, long, "y"), (2, long, "z"), (2, None, "x")]
+    schema = "doc_id int, text string, text_hash string"
+    kept = [rows_of(drop_near_copies(frame(spark, schema, given))) for given in (rows, rows[::-1])]
+    assert kept[0] == kept[1]
+    assert [row[:2] for row in kept[0]] == [(1, short), (2, long)]
+
+
 def test_the_screen_never_removes_a_set_that_has_a_partner():
     chance, similarity = random.Random(2), Similarity(1, 80)
     for size in range(1, 400):
