@@ -21,15 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finmart.llm.arrays import list_column, list_segments, ranges
+from finmart.llm.arrays import list_column, list_segments
 from finmart.llm.pstable import HashTables, tune
+from finmart.llm.reranking import BucketTile
 from finmart.operators.frames import window_by
 from finmart.runtime import written
 
 TILE_COMPONENTS = 1 << 20
 _TILE_QUERIES = 4096
 _ROWS_AT_ONCE = 64
-_ROUNDING = 1e-9
+_PAIRS_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -196,35 +197,15 @@ def _visits(hashing: HashTables, cells: int) -> Column:
 
 def _rerank(stored: pa.Table, asked: pa.Table, k: int, dimensions: int) -> pa.Table:
     """The best ``k`` rows of one tile for each query, among the buckets that it probes."""
-    query_ids, vec_ids, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+    found = [[np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]]
     if len(stored) and len(asked):
-        stored = stored.sort_by("bucket")
-        buckets, ids = stored["bucket"].to_numpy(), stored["vec_id"].to_numpy()
+        stored = stored.sort_by([("bucket", "ascending"), ("vec_id", "ascending")])
         vectors = _matrix(stored["embedding"], dimensions)
-        lengths = np.linalg.norm(vectors, axis=1)
-        enough = k * np.unique(ids, return_counts=True)[1].max()
-        probed, offsets = list_segments(asked["buckets"])
-        for query_id, query, wanted in zip(
-            asked["vec_id"].to_pylist(),
-            _matrix(asked["embedding"], dimensions),
-            np.split(probed, offsets[1:-1]),
-        ):
-            starts = buckets.searchsorted(wanted)
-            rows = ranges(starts, buckets.searchsorted(wanted, "right") - starts)
-            rows = rows[ids[rows] != query_id]
-            if len(rows) > enough:
-                rough = vectors[rows] @ (query / np.linalg.norm(query)) / lengths[rows]
-                rows = rows[rough >= np.partition(rough, -enough)[-enough] - _ROUNDING]
-            # A matrix product rounds equal vectors differently, which would break their tie.
-            products = (vectors[rows] * query).sum(axis=1)
-            cosines = products / (lengths[rows] * np.sqrt((query * query).sum()))
-            order = np.lexsort((ids[rows], -cosines))
-            best = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]
-            query_ids.append(np.full(len(best), query_id))
-            vec_ids.append(ids[rows[best]])
-            scores.append(cosines[best])
-    columns = [np.concatenate(parts) for parts in (query_ids, vec_ids, scores)]
-    return pa.table(columns, ["query_id", "vec_id", "score"])
+        tile = BucketTile(stored["bucket"].to_numpy(), stored["vec_id"].to_numpy(), vectors)
+        for part in asked.combine_chunks().to_batches(_PAIRS_AT_ONCE // len(stored) + 1):
+            ids, queries = part["vec_id"].to_numpy(), _matrix(part["embedding"], dimensions)
+            found.append(tile.nearest(ids, queries, *list_segments(part["buckets"]), k))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
 def _parts(column: pa.Array, hashing: HashTables) -> Iterator[np.ndarray]:

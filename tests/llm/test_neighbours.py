@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from finmart.llm import queries
 from finmart.llm.neighbours import build_index
 from finmart.llm.pstable import HashTables, unit_length
+from finmart.llm.reranking import BucketTile
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import frame
 
@@ -47,6 +48,30 @@ def test_buckets_are_probed_by_ascending_distance_to_the_crossed_borders():
     assert list(hashing.probe_order(vector)[0, 0]) == moved
 
 
+@pytest.mark.parametrize("different_ids", [40, 4000])
+def test_a_tile_returns_the_exact_best_of_the_probed_buckets(different_ids):
+    random = np.random.default_rng(different_ids)
+    buckets, ids = np.minimum(random.zipf(1.6, 600), 30), random.integers(0, different_ids, 600)
+    order = np.lexsort((ids, buckets))
+    buckets, ids, vectors = buckets[order], ids[order], random.choice([-1.0, 1.0, 2.0], (600, 4))
+    asking = random.choice(600, 50, replace=False)
+    probed = [random.choice(35, random.integers(12), replace=False) for _ in asking]
+
+    expected = []
+    for query, wanted in zip(asking, probed):
+        lengths = np.linalg.norm(vectors, axis=1)
+        cosines, best = vectors @ vectors[query] / (lengths * lengths[query]), {}
+        for row in np.flatnonzero(np.isin(buckets, wanted) & (ids != ids[query])):
+            best[ids[row]] = max(cosines[row], best.get(ids[row], -2))
+        nearest = sorted(best.items(), key=lambda item: (-item[1], item[0]))[:5]
+        expected += [(ids[query], *item) for item in nearest]
+
+    tile, offsets = BucketTile(buckets, ids, vectors), np.cumsum([0, *map(len, probed)])
+    found = tile.nearest(ids[asking], vectors[asking], np.concatenate(probed), offsets, 5)
+    assert list(zip(*found)) == expected
+    assert not len(tile.nearest(ids[:1], vectors[:1], np.array([99]), np.array([0, 1]), 5)[0])
+
+
 def test_a_crowded_bucket_is_searched_whole_in_small_tiles(spark):
     random = np.random.default_rng(5)
     centers = random.standard_normal((30, 16))
