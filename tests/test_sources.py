@@ -16,7 +16,7 @@ from finmart.quality.profiles import staged_columns
 from finmart.sources import xlsx
 from finmart.sources.blocks import data_rows, unreadable_files
 from finmart.sources.conform import records_with_amount
-from finmart.sources.database import embedded_database
+from finmart.sources.database import Database, embedded_database
 from finmart.sources.extracts import CsvSettings, decode_extracts, read_extracts
 from finmart.sources.landing import list_files, restore_archive
 from finmart.sources.workbooks import decode_workbooks
@@ -240,3 +240,22 @@ def test_staging_in_a_database_keeps_the_tables_definition(spark):
         database.stage("t", spark.createDataFrame(second, schema))
         database.stage("t", spark.createDataFrame(first, schema), keep_earlier=True)
         assert rows_of(database.read(spark, "t")) == [(*row, None) for row in first + second]
+
+
+def test_rows_that_a_retried_task_inserts_twice_are_noticed(spark, monkeypatch):
+    insert, retried = Database._insert, []
+
+    def insert_with_retry(database, table, rows, keep_earlier):
+        insert(database, table, rows, keep_earlier)
+        if retried:
+            insert(database, table, rows.where(retried.pop()), True)
+
+    monkeypatch.setattr(Database, "_insert", insert_with_retry)
+    rows = spark.range(3).toDF("row_id")
+    with embedded_database(spark) as database:
+        retried.append("row_id = 1")
+        database.stage("t", rows)
+        assert rows_of(database.read(spark, "t")) == [(0,), (1,), (2,)]
+        retried.append("row_id = 1")
+        with pytest.raises(RuntimeError, match="7 rows instead of 6"):
+            database.stage("t", rows, keep_earlier=True)
