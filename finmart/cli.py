@@ -74,6 +74,7 @@ REPORTS = {
         costs.expense_breakdown,
         costs.costs_by_unit,
         costs.cost_outliers,
+        costs.recurring_cost_changes,
         costs.cost_center_rollup,
         budget.actual_vs_budget,
         budget.budget_adherence,
@@ -86,6 +87,7 @@ REPORTS = {
         receivables.days_late_quantiles,
         roll_rates.receivables_roll_rates,
         roll_rates.bad_debt_allowance,
+        roll_rates.collections_forecast,
         hindsight.revenue_versions,
         insights.executive_insights,
         segments.client_segments,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finmart.functions.dates import month_from_index, month_index
 from finmart.functions.measures import money, ratio, total
 from finmart.indicators.books import Books
 from finmart.indicators.policy import UNALLOCATED
@@ -84,6 +85,60 @@ def _quartile_times_four(ascending: Column, quartile: int) -> Column:
     return below * 4 + (above - below) * (quarters % 4).cast("byte")
 
 
+def recurring_cost_changes(books: Books, months: int = 3, step_percent: int = 20) -> DataFrame:
+    """The months from which a center's regular costs changed for good, with the sums either side.
+
+    Costs are regular if they are booked ``months`` months in a row. They ``started`` or
+    ``stopped`` if as many months on the other side have none. They ``stepped_up`` or
+    ``stepped_down`` if all months are positive and each on one side is more than ``step_percent``
+    above each on the other, so a single dear month is no step. Months before the first cost, and
+    from the latest arrival on (the last cost, if no arrival is known), are unknown, not empty.
+    """
+    totals = checkpoint(
+        books.current(COSTS)
+        .groupBy("cost_center", month_index(COSTS.dated_by.name).alias("booked"))
+        .agg(total("amount").alias("amount"), F.max(month_index("received_at")).alias("arrived"))
+    )
+    booked, turn = F.col("booked"), F.col("turn")
+    first = totals.agg(F.min(booked)).scalar()
+    still_open = totals.agg(F.coalesce(F.max("arrived"), F.max(booked))).scalar()
+
+    def side(name: str, belongs: Column) -> Column:
+        amount = F.when(belongs, F.col("amount"))
+        return F.struct(
+            F.count(amount).alias("months"),
+            F.min(amount).alias("low"),
+            F.max(amount).alias("high"),
+            total(amount).alias("amount"),
+        ).alias(name)
+
+    def towers_over(upper: Column, lower: Column) -> Column:
+        is_regular = (upper["months"] == months) & (lower["months"] == months) & (lower["low"] > 0)
+        return is_regular & (upper["low"] * 100 > lower["high"] * (100 + step_percent))
+
+    before, after = F.col("before"), F.col("after")
+    change = (
+        F.when((before["months"] == 0) & (after["months"] == months), "started")
+        .when((before["months"] == months) & (after["months"] == 0), "stopped")
+        .when(towers_over(after, before), "stepped_up")
+        .when(towers_over(before, after), "stepped_down")
+    )
+    return (
+        totals.withColumn("turn", F.explode(F.sequence(booked - months + 1, booked + months)))
+        .where(turn.between(first + months, still_open - months))
+        .groupBy("cost_center", "turn")
+        .agg(side("before", booked < turn), side("after", booked >= turn))
+        .select(
+            "cost_center",
+            month_from_index(turn).alias("month"),
+            change.alias("change"),
+            before["amount"].alias("amount_before"),
+            after["amount"].alias("amount_after"),
+        )
+        .dropna(subset="change")
+    )
+
+
 def center_nodes(books: Books) -> DataFrame:
     """One ``node`` per center that costs or the register name, with its own costs and entry."""
     register = books.register().withColumn("registered", F.lit(True))

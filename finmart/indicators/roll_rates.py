@@ -1,12 +1,13 @@
-"""How unpaid invoices move between aging bands, and the losses that these moves foretell."""
+"""How unpaid invoices move between aging bands, and the cash and losses that this foretells."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from finmart.functions.dates import month_from_index, month_index
 from finmart.functions.measures import ratio, total
@@ -14,7 +15,7 @@ from finmart.indicators.books import Books
 from finmart.indicators.policy import Policy
 from finmart.indicators.receivables import age_bands
 from finmart.model import INVOICE, RECEIVABLES
-from finmart.operators.frames import window_by
+from finmart.operators.frames import literal_frame, window_by
 from finmart.operators.grain import newest_per_key
 
 PAID, DEFAULTED = "paid", "late_over_90"
@@ -32,20 +33,55 @@ def receivables_roll_rates(books: Books) -> DataFrame:
 
 def bad_debt_allowance(books: Books) -> DataFrame:
     """Each client's unpaid balance per band, and the part expected to end up over 90 days late."""
-    # One row per pair of bands.
-    moves = _monthly_moves(books).groupBy("from_band", "to_band").sum("invoices").collect()
-    chances = default_chances(moves)
+    chances = default_chances(_pooled_moves(books))
     by_band = F.create_map(*[F.lit(part) for pair in chances.items() for part in pair])
     return (
-        books.invoices()
-        .where(books.policy.is_unpaid())
-        .groupBy("client", _band(books.policy).alias("band"))
-        .agg(F.count("*").alias("unpaid_invoices"), total("amount").alias("unpaid_amount"))
+        _unpaid_by_band(books)
         .withColumn("default_chance", F.coalesce(F.try_element_at(by_band, "band"), F.lit(0.0)))
         .withColumn("allowance", F.col("unpaid_amount") * F.col("default_chance"))
     )
 
 
+def collections_forecast(books: Books, months: int = 6) -> DataFrame:
+    """The cash to expect from each client in each of the next ``months``, and what stays unpaid.
+
+    Today's unpaid invoices are taken to move between bands as often as all earlier ones did.
+    Invoices that are yet to be issued are not included.
+    """
+    schema = T.DataType.fromDDL("band string, months_ahead int, paying double, unpaid double")
+    # One row per band and month.
+    chances = literal_frame(books.spark, schema, payment_chances(_pooled_moves(books), months))
+    return (
+        _unpaid_by_band(books)
+        .join(F.broadcast(chances), "band")
+        .groupBy("client", "months_ahead")
+        .agg(
+            F.sum(F.col("unpaid_amount") * F.col("paying")).alias("expected_amount"),
+            F.sum(F.col("unpaid_amount") * F.col("unpaid")).alias("remaining_amount"),
+        )
+    )
+
+
+def payment_chances(
+    moves: Iterable[tuple[str, str, int]], months: int
+) -> Iterator[tuple[str, int, float, float]]:
+    """Per band and month ahead: the chances of being paid in it, and of being unpaid after it.
+
+    An invoice stays in a band from which there are no ``moves``.
+    """
+    bands = [*age_bands(), PAID]
+    counts = np.zeros((len(bands), len(bands)))
+    for start, end, count in moves:
+        counts[bands.index(start), bands.index(end)] = count
+    counts += np.diag(counts.sum(axis=1) == 0)
+    steps = counts[:-1] / counts[:-1].sum(axis=1, keepdims=True)
+    unpaid = np.eye(len(steps))
+    for ahead in range(1, months + 1):
+        paying, unpaid = unpaid @ steps[:, -1], unpaid @ steps[:, :-1]
+        for band, paid, left in zip(bands[:-1], paying, unpaid.sum(axis=1), strict=True):
+            yield band, ahead, float(paid), float(left)
+
+
 def default_chances(moves: Iterable[tuple[str, str, int]]) -> dict[str, float]:
     """The chance of reaching ``DEFAULTED`` unpaid, for each band from which ``moves`` lead there.
 
@@ -70,6 +106,20 @@ def _band(policy: Policy) -> Column:
     return F.when(policy.is_unpaid(), age).otherwise(PAID)
 
 
+def _unpaid_by_band(books: Books) -> DataFrame:
+    return (
+        books.invoices()
+        .where(books.policy.is_unpaid())
+        .groupBy("client", _band(books.policy).alias("band"))
+        .agg(F.count("*").alias("unpaid_invoices"), total("amount").alias("unpaid_amount"))
+    )
+
+
+def _pooled_moves(books: Books) -> list[tuple[str, str, int]]:
+    """How many invoices ever made each move: one row per pair of bands."""
+    return _monthly_moves(books).groupBy("from_band", "to_band").sum("invoices").collect()
+
+
 def _monthly_moves(books: Books) -> DataFrame:
     """Count and sum the moves of every month from the first arrival to the last.
 

@@ -132,6 +132,11 @@ def cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.cost_outliers(SheetBooks.from_folder(spark, data_dir))
 
 
+def recurring_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a center's regular costs started, stopped or stepped, so contracts can be checked."""
+    return costs.recurring_cost_changes(SheetBooks.from_folder(spark, data_dir))
+
+
 def cost_center_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Costs rolled up the cost-center hierarchy."""
     return costs.cost_center_rollup(SheetBooks.from_folder(spark, data_dir))
@@ -229,6 +234,11 @@ def bad_debt_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_rates.bad_debt_allowance(SheetBooks.from_folder(spark, data_dir))
 
 
+def collections_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cash that each client's unpaid invoices should bring in each of the next six months."""
+    return roll_rates.collections_forecast(SheetBooks.from_folder(spark, data_dir))
+
+
 def budget_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's full year after each month: its actuals so far plus its remaining budget."""
     return budget.budget_outlook(SheetBooks.from_folder(spark, data_dir))

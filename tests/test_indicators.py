@@ -12,7 +12,7 @@ from finmart.model import RECEIVABLES
 from finmart.operators.frames import stack
 from finmart.plans import reports
 from finmart.quality.amounts import suspicious_amounts
-from tests.helpers import assert_same_rows, rows_of, sheet, sql_result
+from tests.helpers import assert_same_rows, assert_schema, rows_of, sheet, sql_result
 from tests.job_columns import run
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -119,6 +119,51 @@ def test_invoices_roll_on_until_they_are_paid_or_default(spark):
         rows_of(roll_rates.bad_debt_allowance(ledger)),
         [("acme", "late_over_90", 1, 30, 1.0, 30.0), ("acme", "not_late", 1, 60, 0.5, 30.0)],
     )
+    assert_same_rows(
+        rows_of(roll_rates.collections_forecast(ledger, months=2)),
+        [("acme", 1, 12.0, 78.0), ("acme", 2, 7.2, 70.8)],
+    )
+
+
+def test_forecast_cash_and_what_remains_add_up_to_the_unpaid_balance(spark, data_dir):
+    columns = "client string, months_ahead int, expected_amount double, remaining_amount double"
+    forecast = assert_schema(reports.collections_forecast(spark, data_dir), columns)
+    sums = Counter()
+    for client, ahead, expected, remaining in rows_of(forecast):
+        sums[client] += expected + (remaining if ahead == 6 else 0)
+    aging = sql_result(data_dir, "receivables_aging")[1]
+    assert_same_rows(sums.items(), [(row[0], float(row[2])) for row in aging])
+
+
+def test_only_lasting_changes_of_regular_costs_are_reported(spark):
+    series = {
+        "New": [None, None, None, 5, 5, 5],
+        "Ended": [5, 5, 5],
+        "Dearer": [10, 10, 10, 12.01, 13, 14],
+        "Cheaper": [20, 20, 20, 1, 2, 3],
+        "On the limit": [10, 10, 10, 12, 13, 14],
+        "One dear month": [10, 10, 10, 99, 10, 10],
+        "Paused": [5, 5, 5, None, None, 5],
+    }
+    spent = [
+        cost(date(2024, month, 1), amount, center=center)
+        for center, amounts in series.items()
+        for month, amount in enumerate(amounts, 1)
+        if amount
+    ]
+
+    def changes(received):
+        ledger = SheetBooks(spark, lambda spec: sheet(spark, spec, *spent, received=received))
+        return [row[:4] for row in rows_of(costs.recurring_cost_changes(ledger))]
+
+    april = date(2024, 4, 1)
+    assert changes("2024-07-01") == [
+        ("cheaper", april, "stepped_down", 60),
+        ("dearer", april, "stepped_up", 30),
+        ("ended", april, "stopped", 15),
+        ("new", april, "started", 0),
+    ]
+    assert changes("2024-06-30") == []
 
 
 def test_default_chances_are_the_limit_of_repeated_moves(spark, data_dir):
