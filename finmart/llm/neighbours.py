@@ -13,7 +13,7 @@ repeated counts once, with its best score. An empty index finds nothing.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -31,6 +31,7 @@ TILE_COMPONENTS = 1 << 20
 _TILE_QUERIES = 4096
 _ROWS_AT_ONCE = 64
 _PAIRS_AT_ONCE = 1 << 21
+_SCORED = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -77,17 +78,33 @@ def build_index(
     *,
     k: int = 10,
     recall: float = 0.98,
-    tables: int = 16,
+    table_counts: Sequence[int] = (4, 8, 16),
+    queries_per_row: float = 0.02,
     sample_rows: int = 200,
 ) -> NeighbourIndex:
     """Index every row, with settings under which ``recall`` of the ``k`` nearest are found.
 
     The settings are fitted on ``sample_rows`` rows and their exact neighbours among all rows.
+    Of ``table_counts``, the one is taken that is cheapest for a search with ``queries_per_row``.
     """
+    if min(k, sample_rows, *table_counts) < 1 or not table_counts or queries_per_row <= 0:
+        raise ValueError("k, sample_rows, table_counts and queries_per_row must be positive")
     vectors = usable_vectors(embeddings)
     size, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    everything = _one_bucket(vectors, size, dimensions or 1)
-    hashing = _tuned(everything, k, recall, tables, sample_rows)
+    drawn = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows)
+    sample = drawn.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).toArrow()
+    sample = sample.sort_by("vec_id")
+    if not size or not len(neighbours := _true_neighbours(vectors, sample, k, dimensions)):
+        return _one_bucket(vectors, size, dimensions or 1)
+    hashing = tune(
+        _matrix(sample["embedding"], dimensions),
+        np.searchsorted(sample["vec_id"].to_numpy(), neighbours["query_id"].to_numpy()),
+        _matrix(neighbours["embedding"], dimensions),
+        corpus_rows=size,
+        queries_per_row=queries_per_row,
+        table_counts=table_counts,
+        recall=recall,
+    )
 
     @F.arrow_udf("array<long>")
     def buckets(column: pa.Array) -> pa.Array:
@@ -111,27 +128,22 @@ def _one_bucket(vectors: DataFrame, size: int, dimensions: int) -> NeighbourInde
     return NeighbourIndex(hashing, rows, size)
 
 
-def _tuned(
-    everything: NeighbourIndex, k: int, recall: float, tables: int, sample_rows: int
-) -> HashTables:
-    vectors, dimensions = everything.rows.drop("buckets"), everything.hashing.dimensions
-    drawn = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows)
-    sample = written(drawn.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-    # At most sample_rows * k rows.
-    truth = F.broadcast(written(_search(everything, sample, k, TILE_COMPONENTS)))
+def _true_neighbours(vectors: DataFrame, sample: pa.Table, k: int, dimensions: int) -> pa.Table:
+    """``query_id`` and ``embedding`` of the ``k`` nearest to each row of a bounded sample.
+
+    The sample goes to the tasks, so all vectors are compared where they lie and none is shuffled.
+    """
+    asked = sample.append_column("buckets", list_column(np.zeros((len(sample), 1), np.int64)))
+
+    def nearest_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _rerank(pa.table(batch), asked, k, dimensions).to_batches()
+
+    found = vectors.withColumn("bucket", F.lit(0).cast("long")).mapInArrow(nearest_in, _SCORED)
+    # At most k rows for each one of the sample.
+    truth = F.broadcast(written(_best(found, k)))
     pairs = vectors.join(truth, "vec_id").groupBy("query_id", "vec_id")
-    neighbours = pairs.agg(F.min("embedding").alias("embedding")).toArrow()
-    if not len(neighbours):
-        return everything.hashing
-    askers = sample.toArrow().sort_by("vec_id")
-    return tune(
-        _matrix(askers["embedding"], dimensions),
-        np.searchsorted(askers["vec_id"].to_numpy(), neighbours["query_id"].to_numpy()),
-        _matrix(neighbours["embedding"], dimensions),
-        everything.size,
-        tables,
-        recall,
-    )
+    return pairs.agg(F.min("embedding").alias("embedding")).toArrow()
 
 
 def _search(index: NeighbourIndex, queries: DataFrame, k: int, tile_components: int) -> DataFrame:
@@ -162,14 +174,16 @@ def _search(index: NeighbourIndex, queries: DataFrame, k: int, tile_components:
     best_in_tiles = (
         tiles(stored, "row", "column")
         .cogroup(tiles(probes, "column", "row"))
-        .applyInArrow(
-            lambda vectors, asked: _rerank(vectors, asked, k, hashing.dimensions),
-            "query_id long, vec_id long, score double",
-        )
+        .applyInArrow(lambda rows, asked: _rerank(rows, asked, k, hashing.dimensions), _SCORED)
     )
+    return _best(best_in_tiles, k)
+
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    """Merge the candidates from all tables and tiles into each query's ranked ``k`` nearest."""
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        best_in_tiles.groupBy("query_id", "vec_id")
+        scored.groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)

@@ -8,6 +8,7 @@ Vectors are hashed at unit length, where Euclidean distance orders pairs as the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,6 +21,8 @@ _WIDTH_PER_DISTANCE = 3.0
 _LEAST_DISTANCE = 0.01
 # Sending and looking up one probe costs about as much as scoring this many candidates.
 _PROBE_COST = 2.0
+# Shuffling one copy of a vector, in the same unit.
+_COPY_COST = 200.0
 
 
 @dataclass(frozen=True)
@@ -87,30 +90,38 @@ def tune(
     sample: np.ndarray,
     asker: np.ndarray,
     neighbours: np.ndarray,
+    *,
     corpus_rows: int,
-    tables: int,
+    queries_per_row: float,
+    table_counts: Sequence[int],
     recall: float,
 ) -> HashTables:
     """The cheapest tables in which ``sample[asker]`` find ``recall`` of their true ``neighbours``.
 
-    More hashes per table give smaller buckets but need more probes. How often sample rows meet
-    each other estimates the share of the corpus that a query has to score.
+    More hashes per table give smaller buckets but need more probes or more tables, and every
+    table is one more copy of the corpus to shuffle. The queries share the cost of these copies.
     """
     distances = np.linalg.norm(unit_length(sample)[asker] - unit_length(neighbours), axis=1)
     width = _WIDTH_PER_DISTANCE * max(np.quantile(distances, recall), _LEAST_DISTANCE)
     best, least_cost = HashTables.draw(sample.shape[1], 1, 0, width), np.inf
-    for hashes in _HASHES_TRIED:
-        trial = HashTables.draw(sample.shape[1], tables, hashes, width)
-        order = replace(trial, probes=MAX_PROBES).probe_order(sample)
-        hits = (order[asker] == trial.buckets(neighbours)[..., None]).any(axis=1)
-        found_by_probe = np.logical_or.accumulate(hits, axis=1).mean(axis=0)
-        if found_by_probe[-1] < recall:
-            break
-        probes = int(np.argmax(found_by_probe >= recall)) + 1
-        stored, asked = np.sort(order[..., 0], axis=None), order[..., :probes]
-        meetings = (stored.searchsorted(asked, "right") - stored.searchsorted(asked)).sum()
-        share = (meetings - len(stored)) / len(sample) ** 2
-        cost = share * corpus_rows + _PROBE_COST * tables * probes
-        if cost < least_cost:
-            best, least_cost = replace(trial, probes=probes), cost
+    for tables in table_counts:
+        for hashes in _HASHES_TRIED:
+            trial = HashTables.draw(sample.shape[1], tables, hashes, width)
+            order = replace(trial, probes=MAX_PROBES).probe_order(sample)
+            hits = (order[asker] == trial.buckets(neighbours)[..., None]).any(axis=1)
+            found_by_probe = np.logical_or.accumulate(hits, axis=1).mean(axis=0)
+            if found_by_probe[-1] < recall:
+                break
+            probes = int(np.argmax(found_by_probe >= recall)) + 1
+            scoring = _scored_share(order[..., :probes]) * corpus_rows
+            cost = scoring + tables * (_PROBE_COST * probes + _COPY_COST / queries_per_row)
+            if cost < least_cost:
+                best, least_cost = replace(trial, probes=probes), cost
     return best
+
+
+def _scored_share(probed: np.ndarray) -> float:
+    """The share of the corpus that a query scores, from how often sample rows meet each other."""
+    stored = np.sort(probed[..., 0], axis=None)
+    meetings = (stored.searchsorted(probed, "right") - stored.searchsorted(probed)).sum()
+    return (meetings - len(stored)) / len(probed) ** 2

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from finmart.llm import queries
 from finmart.llm.neighbours import build_index
-from finmart.llm.pstable import HashTables, unit_length
+from finmart.llm.pstable import HashTables, tune, unit_length
 from finmart.llm.reranking import BucketTile
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import frame
@@ -48,6 +48,17 @@ def test_buckets_are_probed_by_ascending_distance_to_the_crossed_borders():
     assert list(hashing.probe_order(vector)[0, 0]) == moved
 
 
+def test_more_tables_are_taken_only_where_they_save_more_than_their_copies_cost():
+    vectors = unit_length(np.random.default_rng(3).standard_normal((20_000, 48)))
+    nearest = np.argsort(-vectors[:100] @ vectors.T, axis=1)[:, 1:6]
+    sample, asker, neighbours = vectors[:100], np.repeat(range(100), 5), vectors[nearest.ravel()]
+    settings = {"queries_per_row": 0.02, "table_counts": (4, 16), "recall": 0.95}
+    for corpus_rows, tables in ((20_000, 4), (10**9, 16)):
+        hashing = tune(sample, asker, neighbours, corpus_rows=corpus_rows, **settings)
+        hits = hashing.probe_order(sample)[asker] == hashing.buckets(neighbours)[..., None]
+        assert hashing.tables == tables and hits.any(axis=(1, 2)).mean() >= 0.95
+
+
 @pytest.mark.parametrize("different_ids", [40, 4000])
 def test_a_tile_returns_the_exact_best_of_the_probed_buckets(different_ids):
     random = np.random.default_rng(different_ids)
@@ -101,6 +112,12 @@ def test_an_empty_index_finds_nothing(spark):
     assert found.isEmpty() and found.columns == ["query_id", "rank", "vec_id", "score"]
 
 
+def test_a_lone_vector_is_found_by_others_but_not_by_itself(spark):
+    index = build_index(frame(spark, SCHEMA, [(1, [1.0, 0.0])]))
+    found = index.search(frame(spark, SCHEMA, [(1, [1.0, 0.0]), (2, [3.0, 0.0])]), 5)
+    assert rows_of(found) == [(2, 1, 1, 1.0)]
+
+
 def test_the_job_finds_nine_in_ten_true_neighbours(spark, sample_data):
     folder = sample_data / "sf0.1"
     table = pq.read_table(folder / "embeddings.parquet").sort_by("vec_id")
