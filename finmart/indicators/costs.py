@@ -20,12 +20,13 @@ def assigned_costs(books: Books, *by: str) -> DataFrame:
 
     Costs are summed before the join, so a hot center reaches it as a handful of rows.
     """
+    return with_unit(books.totals(COSTS, "cost_center", *by), books)
+
+
+def with_unit(costs: DataFrame, books: Books) -> DataFrame:
+    """Add the ``business_unit`` of each ``cost_center``; one without any is unallocated."""
     units = books.register().select("cost_center", "business_unit")
-    return (
-        books.totals(COSTS, "cost_center", *by)
-        .join(units, "cost_center", "left")
-        .fillna({"business_unit": UNALLOCATED})
-    )
+    return costs.join(units, "cost_center", "left").fillna({"business_unit": UNALLOCATED})
 
 
 def costs_by_unit(books: Books) -> DataFrame:

@@ -8,7 +8,8 @@ indicator that the changed rows belong to. Each running monitor needs a warehous
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from finmart.functions.dates import month_index, parse_timestamp, period_of
 from finmart.indicators.books import Books
 from finmart.indicators.budget import budget_overruns
+from finmart.indicators.costs import assigned_costs, with_unit
 from finmart.indicators.policy import Policy
 from finmart.indicators.receivables import overdue_balances
 from finmart.indicators.revenue import billing
@@ -25,9 +27,9 @@ from finmart.operators.cleaning import is_blank, normalize_table
 from finmart.operators.frames import any_of, stack
 from finmart.operators.grain import complete_rows, fact_day, fact_rows, newest_per_key
 from finmart.operators.merge import Precedence
-from finmart.runtime import for_each
+from finmart.runtime import checkpoint, for_each, together
 from finmart.streaming.runner import Pace, start_stream, stream_sheet
-from finmart.warehouse.keyed import replace_keys, upsert_rows
+from finmart.warehouse.keyed import Upsert, prepare_upsert, replace_keys
 from finmart.warehouse.staging import Batch
 from finmart.warehouse.store import Snapshot, Transaction, Warehouse
 
@@ -38,21 +40,23 @@ BUDGET_OVERRUNS = "live_budget_overruns"
 ARRIVALS = "live_arrivals"
 
 _UNDATED = 0
+_UNIT_PERIOD = (PERIOD, "business_unit")
+
+Upserts = Mapping[Fact, Upsert]
 
 
 def start_revenue_kpis(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each unit's monthly revenue, billed clients and average ticket in ``REVENUE_KPIS``."""
 
-    def apply(transaction: Transaction, increment: DataFrame, batch: Batch) -> None:
-        changed, periods = _merge(transaction, REVENUE_KPIS, REVENUE, increment, REVENUE.grain)
-        touched = changed.select(PERIOD, "business_unit").distinct()
-        state = _state(transaction, REVENUE_KPIS, REVENUE, periods)
+    def refresh(transaction: Transaction, upserts: Upserts) -> None:
+        sales = upserts[REVENUE]
+        touched = sales.rows.select(*_UNIT_PERIOD).distinct()
+        state = sales.applied_to(transaction.base, sales.periods)
         rows = state.join(touched, touched.columns, "left_semi")
         kpis = billing(_LiveBooks(warehouse.spark, {REVENUE: rows}), "month", "business_unit")
-        replace_keys(transaction, REVENUE_KPIS, touched, _by_period(kpis), periods)
+        replace_keys(transaction, REVENUE_KPIS, touched, _by_period(kpis), sales.periods)
 
-    stream = _stream(warehouse, folder, REVENUE, pace)
-    return start_stream(warehouse, REVENUE_KPIS, stream, apply, pace)
+    return _start_monitor(warehouse, folder, REVENUE_KPIS, {REVENUE: REVENUE.grain}, refresh, pace)
 
 
 def start_overdue_balances(
@@ -60,8 +64,8 @@ def start_overdue_balances(
 ) -> StreamingQuery:
     """Keep the overdue invoices, and in ``OVERDUE_BALANCES`` the clients that have any."""
 
-    def apply(transaction: Transaction, increment: DataFrame, batch: Batch) -> None:
-        changed, periods = _merge(transaction, OVERDUE_BALANCES, RECEIVABLES, increment, INVOICE)
+    def refresh(transaction: Transaction, upserts: Upserts) -> None:
+        changed, periods = upserts[RECEIVABLES].rows, upserts[RECEIVABLES].periods
         invoices, overdue = changed.select(*INVOICE), changed.where(policy.is_overdue())
         replace_keys(transaction, OVERDUE_INVOICES, invoices, overdue, periods)
         clients = changed.select("client").distinct()
@@ -69,8 +73,8 @@ def start_overdue_balances(
         balances = overdue_balances(theirs).withColumn(PERIOD, F.lit(_UNDATED))
         replace_keys(transaction, OVERDUE_BALANCES, clients, balances, [_UNDATED])
 
-    stream = _stream(warehouse, folder, RECEIVABLES, pace)
-    return start_stream(warehouse, OVERDUE_BALANCES, stream, apply, pace)
+    keys = {RECEIVABLES: INVOICE}
+    return _start_monitor(warehouse, folder, OVERDUE_BALANCES, keys, refresh, pace)
 
 
 def start_budget_overruns(
@@ -85,21 +89,25 @@ def start_budget_overruns(
     Costs and budget are read as one stream, so a correction on either side can withdraw a row.
     ``register`` holds the raw cost-center register, which is taken not to change.
     """
-    streams = {fact: _stream(warehouse, folder, fact, pace) for fact in (COSTS, BUDGET)}
     entries = normalize_table(register)
 
-    def apply(transaction: Transaction, increment: DataFrame, batch: Batch) -> None:
-        def merge(fact: Fact) -> list[int]:
-            own = increment.where(F.col("fact") == fact.name).select(*streams[fact].columns)
-            return _merge(transaction, BUDGET_OVERRUNS, fact, own, fact.grain)[1]
-
-        periods = set().union(*for_each(warehouse.spark, merge, streams))
-        rows = {fact: _state(transaction, BUDGET_OVERRUNS, fact, periods) for fact in streams}
+    def refresh(transaction: Transaction, upserts: Upserts) -> None:
+        costs, budget = upserts[COSTS], upserts[BUDGET]
+        periods = {*costs.periods, *budget.periods}
+        changed = _LiveBooks(warehouse.spark, {COSTS: costs.rows}, entries)
+        sides = (assigned_costs(changed, PERIOD), budget.rows)
+        touched = checkpoint(stack(side.select(*_UNIT_PERIOD) for side in sides).distinct())
+        spent = with_unit(costs.applied_to(transaction.base, periods), changed)
+        planned = budget.applied_to(transaction.base, periods)
+        rows = {
+            COSTS: spent.join(touched, touched.columns, "left_semi").drop("business_unit"),
+            BUDGET: planned.join(touched, touched.columns, "left_semi"),
+        }
         overruns = budget_overruns(_LiveBooks(warehouse.spark, rows, entries, policy))
-        transaction.replace_periods(BUDGET_OVERRUNS, _by_period(overruns), periods)
+        replace_keys(transaction, BUDGET_OVERRUNS, touched, _by_period(overruns), periods)
 
-    stream = stack(rows.withColumn("fact", F.lit(fact.name)) for fact, rows in streams.items())
-    return start_stream(warehouse, BUDGET_OVERRUNS, stream, apply, pace)
+    keys = {fact: fact.grain for fact in (COSTS, BUDGET)}
+    return _start_monitor(warehouse, folder, BUDGET_OVERRUNS, keys, refresh, pace)
 
 
 def start_arrival_monitor(
@@ -151,12 +159,28 @@ class _LiveBooks(Books):
         return self._register_entries
 
 
-def _state_table(monitor: str, fact: Fact) -> str:
-    return f"{monitor}_{fact.name}"
+def _start_monitor(
+    warehouse: Warehouse,
+    folder: str,
+    name: str,
+    keys: Mapping[Fact, Sequence[str]],
+    refresh: Callable[[Transaction, Upserts], None],
+    pace: Pace,
+) -> StreamingQuery:
+    """Keep the newest row per key of each fact, and ``refresh`` while those rows are written."""
+    streams = {fact: _stream(warehouse, folder, fact, pace) for fact in keys}
 
+    def apply(transaction: Transaction, increment: DataFrame, batch: Batch) -> None:
+        def match(fact: Fact) -> Upsert:
+            own = increment.where(F.col("fact") == fact.name).select(*streams[fact].columns)
+            return _match(transaction.base, f"{name}_{fact.name}", fact, own, keys[fact])
+
+        upserts = dict(zip(keys, for_each(warehouse.spark, match, keys)))
+        writes = [partial(upsert.write, transaction) for upsert in upserts.values()]
+        together(warehouse.spark, partial(refresh, transaction, upserts), *writes)
 
-def _state(snapshot: Snapshot, monitor: str, fact: Fact, periods: Collection[int]) -> DataFrame:
-    return snapshot.corrected(_state_table(monitor, fact), fact.grain, periods)
+    stream = stack(rows.withColumn("fact", F.lit(fact.name)) for fact, rows in streams.items())
+    return start_stream(warehouse, name, stream, apply, pace)
 
 
 def _stream(warehouse: Warehouse, folder: str, fact: Fact, pace: Pace) -> DataFrame:
@@ -166,16 +190,14 @@ def _stream(warehouse: Warehouse, folder: str, fact: Fact, pace: Pace) -> DataFr
     return raw.select(*columns, "received_at", "row_id")
 
 
-def _merge(
-    transaction: Transaction, monitor: str, fact: Fact, raw: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, list[int]]:
-    """Keep the newest row per key in a monitor's state; return the changed rows and months."""
+def _match(
+    snapshot: Snapshot, table: str, fact: Fact, raw: DataFrame, keys: Sequence[str]
+) -> Upsert:
+    """The rows of an increment that are newer than those in a monitor's state ``table``."""
     cleaned, period = normalize_table(raw), period_of(fact_day(fact))
     periods = [row[0] for row in fact_rows(cleaned, fact).select(period).distinct().collect()]
     newest = newest_per_key(complete_rows(cleaned, fact), keys).withColumn(PERIOD, period)
-    table = _state_table(monitor, fact)
-    change = upsert_rows(transaction, table, newest, keys, periods, Precedence.NEWEST_ROW)
-    return change.rows, periods
+    return prepare_upsert(snapshot, table, newest, keys, periods, Precedence.NEWEST_ROW)
 
 
 def _by_period(monthly: DataFrame) -> DataFrame:

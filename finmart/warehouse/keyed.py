@@ -30,15 +30,76 @@ ROWS_PER_CORRECTION = 20
 
 @dataclass(frozen=True)
 class Change:
-    """The ``rows`` that took effect, how many keys were new, and how many were stored before."""
+    """How many of the keys that an upsert wrote were new, and how many were stored before."""
 
-    rows: DataFrame
     inserted: int
     updated: int
 
 
-def upsert_rows(
-    transaction: Transaction,
+@dataclass(frozen=True)
+class Upsert:
+    """The ``winners`` among arriving rows, flagged if ``_new``, before they are written.
+
+    Whatever derives from the table can be computed from them while the write is under way.
+    """
+
+    table: str
+    keys: Sequence[str]
+    periods: Collection[int]
+    winners: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows that take effect."""
+        return self.winners.drop("_new")
+
+    def applied_to(self, before: Snapshot, periods: Collection[int]) -> DataFrame:
+        """What ``periods``, which include this upsert's own, hold once it is written."""
+        if not before.folders(self.table, periods):
+            return self.rows
+        new, corrected = (self.winners.where(kind).drop("_new") for kind in ("_new", "NOT _new"))
+        stored = before.corrected(self.table, self.keys, periods)
+        return overlay(stored, corrected, self.keys).unionByName(new)
+
+    def write(self, transaction: Transaction) -> Change:
+        """Append new keys, set corrections aside, and rewrite the months that have too many."""
+        table, keys, winners = self.table, self.keys, self.winners
+        months = self._census(transaction).collect()
+        corrected = {month[PERIOD] for month in months if month.updated}
+        due = [
+            month[PERIOD]
+            for month in months
+            if (month.pending + month.updated) * ROWS_PER_CORRECTION > month.stored
+        ]
+        is_deferred = ~F.col("_new") & ~F.col(PERIOD).isin(due)
+        rows, deferred = (winners.where(kind).drop("_new") for kind in (~is_deferred, is_deferred))
+        if due:
+            rows = overlay(transaction.corrected(table, keys, due), rows, keys)
+        replaced = transaction.folders(table, due)
+        _drop_corrections(transaction, table, due)
+        writes = [partial(transaction.replace_partitions, table, rows, replaced, self.periods)]
+        if waiting := corrected.difference(due):
+            aside, touched = corrections_of(table), deferred.select(*keys)
+            writes.append(partial(replace_keys, transaction, aside, touched, deferred, waiting))
+        together(transaction.spark, *writes)
+        return Change(*(sum(month[kind] for month in months) for kind in ("inserted", "updated")))
+
+    def _census(self, snapshot: Snapshot) -> DataFrame:
+        """Per period: rows ``stored`` and ``pending`` so far, ``inserted`` and ``updated`` now."""
+        kinds = [(self.winners, F.when(F.col("_new"), "inserted").otherwise("updated"))]
+        for table, kind in ((self.table, "stored"), (corrections_of(self.table), "pending")):
+            if snapshot.folders(table, self.periods):
+                kinds.append((snapshot.table(table, self.periods), F.lit(kind)))
+        counts = [
+            F.count_if(F.col("kind") == kind).alias(kind)
+            for kind in ("stored", "pending", "inserted", "updated")
+        ]
+        rows = stack(rows.select(PERIOD, kind.alias("kind")) for rows, kind in kinds)
+        return rows.groupBy(PERIOD).agg(*counts)
+
+
+def prepare_upsert(
+    snapshot: Snapshot,
     table: str,
     arriving: DataFrame,
     keys: Sequence[str],
@@ -46,40 +107,43 @@ def upsert_rows(
     precedence: Precedence,
     *,
     keep_recency: bool = False,
-) -> Change:
-    """Insert ``arriving``, one row per key and all in ``periods``, or write it over stored rows.
+) -> Upsert:
+    """Match ``arriving``, one row per key and all in ``periods``, with the stored rows.
 
     With ``keep_recency`` an overwritten row stays as recent as it was, if that is more recent.
     """
-    if not transaction.folders(table, periods):
-        transaction.replace_periods(table, arriving, periods)
-        written = transaction.table(table, periods)
-        return Change(written, inserted=written.count(), updated=0)
-
-    stored = transaction.corrected(table, keys, periods)
-    ages = stored.select(*keys, recency(stored).alias("_stored"))
-    rows, is_new = join_null_safe(arriving, ages, keys, "left"), F.col("_stored").isNull()
-    if precedence == Precedence.NEWEST_ROW:
-        rows = rows.where(is_new | (recency(arriving) > F.col("_stored")))
-    if keep_recency:
-        latest = F.greatest(recency(arriving), "_stored")
-        rows = rows.withColumns({name: latest[name] for name in RECENCY})
+    rows, is_new = arriving, F.lit(True)
+    if snapshot.folders(table, periods):
+        stored = snapshot.corrected(table, keys, periods)
+        ages = stored.select(*keys, recency(stored).alias("_stored"))
+        rows, is_new = join_null_safe(arriving, ages, keys, "left"), F.col("_stored").isNull()
+        if precedence == Precedence.NEWEST_ROW:
+            rows = rows.where(is_new | (recency(arriving) > F.col("_stored")))
+        if keep_recency:
+            latest = F.greatest(recency(arriving), "_stored")
+            rows = rows.withColumns({name: latest[name] for name in RECENCY})
     winners = checkpoint(rows.select(*arriving.columns, is_new.alias("_new")))
+    return Upsert(table, keys, periods, winners)
 
-    months = _census(transaction, table, winners, periods).collect()
-    due = [m[PERIOD] for m in months if (m.pending + m.updated) * ROWS_PER_CORRECTION > m.stored]
-    is_deferred = ~F.col("_new") & ~F.col(PERIOD).isin(due)
-    direct, deferred = (winners.where(kind).drop("_new") for kind in (~is_deferred, is_deferred))
-    content = overlay(transaction.corrected(table, keys, due), direct, keys)
-    replaced = transaction.folders(table, due)
-    _drop_corrections(transaction, table, due)
-    writes = [partial(transaction.replace_partitions, table, content, replaced, periods)]
-    if waiting := [month[PERIOD] for month in months if month.updated and month[PERIOD] not in due]:
-        corrections, touched = corrections_of(table), deferred.select(*keys)
-        writes.append(partial(replace_keys, transaction, corrections, touched, deferred, waiting))
-    together(transaction.spark, *writes)
-    inserted, updated = (sum(month[kind] for month in months) for kind in ("inserted", "updated"))
-    return Change(winners.drop("_new"), inserted, updated)
+
+def upsert_rows(
+    transaction: Transaction,
+    table: str,
+    arriving: DataFrame,
+    keys: Sequence[str],
+    periods: Collection[int],
+    precedence: Precedence,
+    *,
+    keep_recency: bool = False,
+) -> Change:
+    """:func:`prepare_upsert` and write it. Months that aren't stored yet are written directly."""
+    if not transaction.folders(table, periods):
+        transaction.replace_periods(table, arriving, periods)
+        return Change(inserted=transaction.table(table, periods).count(), updated=0)
+    upsert = prepare_upsert(
+        transaction, table, arriving, keys, periods, precedence, keep_recency=keep_recency
+    )
+    return upsert.write(transaction)
 
 
 def rewrite_periods(
@@ -101,10 +165,11 @@ def replace_keys(
 
     Only the partitions that hold such a key are rewritten.
     """
-    keys = touched.columns
-    stored = transaction.partitions(table, transaction.folders(table, periods), empty=rows.schema)
-    holders = join_null_safe(stored, touched, keys, "left_semi").select(FOLDER).distinct()
-    if outdated := [row[FOLDER] for row in holders.collect()]:
+    keys, outdated = touched.columns, []
+    if folders := transaction.folders(table, periods):
+        holders = join_null_safe(transaction.partitions(table, folders), touched, keys, "left_semi")
+        outdated = [row[FOLDER] for row in holders.select(FOLDER).distinct().collect()]
+    if outdated:
         rest = join_null_safe(transaction.partitions(table, outdated), touched, keys, "left_anti")
         rows = rows.unionByName(rest.drop(FOLDER))
     transaction.replace_partitions(table, rows, outdated, periods)
@@ -113,19 +178,3 @@ def replace_keys(
 def _drop_corrections(transaction: Transaction, table: str, periods: Collection[int]) -> None:
     for period in transaction.parts(corrections_of(table)).keys() & set(map(str, periods)):
         transaction.drop_part(corrections_of(table), period)
-
-
-def _census(
-    snapshot: Snapshot, table: str, winners: DataFrame, periods: Collection[int]
-) -> DataFrame:
-    """Per period: the rows ``stored`` and ``pending`` so far, ``inserted`` and ``updated`` now."""
-    stored = snapshot.table(table, periods)
-    pending = snapshot.table(corrections_of(table), periods, empty=stored.schema)
-    arrival = F.when(F.col("_new"), "inserted").otherwise("updated")
-    kinds = [(stored, F.lit("stored")), (pending, F.lit("pending")), (winners, arrival)]
-    counts = [
-        F.count_if(F.col("kind") == kind).alias(kind)
-        for kind in ("stored", "pending", "inserted", "updated")
-    ]
-    rows = stack(rows.select(PERIOD, kind.alias("kind")) for rows, kind in kinds)
-    return rows.groupBy(PERIOD).agg(*counts)

@@ -113,6 +113,19 @@ def test_a_raised_budget_withdraws_an_overrun(spark, warehouse, folder, deliver)
         assert rows_of(warehouse.snapshot().table(monitors.BUDGET_OVERRUNS), "overrun") == expected
 
 
+def test_another_units_cost_leaves_a_stored_overrun_alone(spark, warehouse, folder, deliver):
+    register = sheet(spark, REGISTER_SHEET, ("N1", "Norte"), ("S1", "Sul"), ("S2", "Sul"))
+    cost, budget = ("2024-01-05", "Pessoal", "Fixa"), ("2024-01-01", "Custo")
+    deliver(BUDGET, "2024-01-01", (*budget, "Norte", 100), (*budget, "Sul", 100))
+    for rows in ([(*cost, "n1", 120), (*cost, "s1", 90)], [(*cost, "s2", 15)]):
+        deliver(COSTS, "2024-02-01", *rows)
+        monitors.start_budget_overruns(warehouse, folder, register).awaitTermination()
+    overruns = warehouse.snapshot().table(monitors.BUDGET_OVERRUNS)
+    assert rows_of(overruns, "business_unit", "overrun") == [("norte", 20), ("sul", 5)]
+    before, after = (warehouse.snapshot(n).folders(monitors.BUDGET_OVERRUNS) for n in (1, 2))
+    assert {*before} < {*after}
+
+
 def test_arrivals_are_counted_once_across_a_stop(warehouse, folder, deliver, run_until_commit):
     def start():
         return monitors.start_arrival_monitor(warehouse, folder, facts=[REVENUE])
