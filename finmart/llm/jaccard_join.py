@@ -34,6 +34,11 @@ from finmart.runtime import session_settings, written
 BLOCK_SETS = 512
 _SHINGLES_PER_SET = 1024
 _BITMAP_WORD_BITS = 19
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Every task holds a batch of texts several times outside the heap: in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @dataclass(frozen=True)
@@ -147,8 +152,7 @@ def _text_hash() -> Column:
 
 def _stored(rows: DataFrame) -> DataFrame:
     """Write a step to the shared folder and free its shuffle files for the next step."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(rows.sparkSession, cleanup):
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
         return written(rows)
 
 
