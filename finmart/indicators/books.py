@@ -66,6 +66,10 @@ class Books(ABC):
         """The ``received_at`` of every row that these books have of a fact's sheet."""
         return self.versions(fact).select("received_at")
 
+    def size(self, fact: Fact) -> int:
+        """About how many rows a report on this fact has to read."""
+        return self.arrivals(fact).count()
+
     def totals(self, fact: Fact, *by: str) -> DataFrame:
         """Sum a dated fact's measures ``by`` any of its labels, ``month`` and ``year_no``.
 
@@ -139,6 +143,9 @@ class WarehouseBooks(Books):
     def register_entries(self) -> DataFrame:
         return stored_register(self._snapshot)
 
+    def size(self, fact: Fact) -> int:
+        return self._snapshot.table(fact.table, empty=fact.schema).count()
+
     def totals(self, fact: Fact, *by: str) -> DataFrame:
         """Sum by ids first and look up labels afterwards, so no join sees the fact's rows."""
         links = {link.name: link for link in fact.links if link.name in by}

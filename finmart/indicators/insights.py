@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finmart.functions.dates import month_of
+from finmart.functions.dates import month_index, month_of
 from finmart.functions.measures import money, ratio, total
 from finmart.indicators.books import Books
 from finmart.indicators.costs import assigned_costs
-from finmart.model import BUDGET, REVENUE
-from finmart.operators.frames import stack
-from finmart.runtime import checkpoint
+from finmart.model import BUDGET, DATED_FACTS, REVENUE
+from finmart.operators.frames import stack, window_by
+from finmart.runtime import checkpoint, for_each, small_tasks
 
 _BREAKDOWN = ["month", "indicator", "dimension"]
 
@@ -27,7 +27,8 @@ def executive_insights(books: Books, per_month: int = 3) -> DataFrame:
     Net revenue is searched by unit, client and contract type; costs by unit and category; EBITDA
     and revenue above budget by unit; and overdue money, in its due month, by client.
     """
-    movements = checkpoint(_movements(_contributions(books)))
+    with small_tasks(books.spark, sum(for_each(books.spark, books.size, DATED_FACTS))):
+        movements = checkpoint(_movements(_contributions(books)))
     company = (
         movements.groupBy(*_BREAKDOWN)
         .agg(
@@ -117,17 +118,37 @@ def _split(rows: DataFrame, *breakdowns: tuple[str, str, Column]) -> DataFrame:
 
 
 def _movements(contributions: DataFrame) -> DataFrame:
-    """Each member's change since the month before, also where it appeared or disappeared."""
-    keys = ["indicator", "dimension", "member"]
-    now = F.col("ahead") == 0
+    """Each member's change since the month before, also where it appeared or disappeared.
+
+    A member has at most two contributions a month, so walking through them in order takes
+    little memory however many members there are.
+    """
+    index = F.col("index")
+    months = window_by("indicator", "dimension", "member").orderBy(index)
+    walked = contributions.withColumn("index", month_index("month")).withColumns(
+        {
+            "now": F.sum("amount").over(months.rangeBetween(0, 0)),
+            "before": F.sum("amount").over(months.rangeBetween(-1, -1)),
+            "gap": F.lead(index).over(months) - index,
+        }
+    )
+    following = F.struct(
+        F.add_months("month", 1).alias("month"),
+        F.lit(None).alias("now"),
+        F.col("now").alias("before"),
+    )
+    own, stays = F.struct("month", "now", "before"), F.col("gap") == 1
+    steps = F.when(stays, F.array(own)).otherwise(F.array(own, following))
     return (
-        contributions.withColumn("ahead", F.explode(F.lit([0, 1])))
-        .groupBy(F.add_months("month", "ahead").alias("month"), *keys)
-        .agg(
-            total("amount", ~now).alias("previous_amount"),
-            money(total("amount", now) - total("amount", ~now)).alias("change"),
-            F.bool_or(now).alias("present"),
-            F.bool_or(~now).alias("was_present"),
+        walked.where(~F.col("gap").eqNullSafe(0))
+        .select("indicator", "dimension", "member", F.inline(steps))
+        .select(
+            *_BREAKDOWN,
+            "member",
+            money("before").alias("previous_amount"),
+            money(money("now") - money("before")).alias("change"),
+            F.col("now").isNotNull().alias("present"),
+            F.col("before").isNotNull().alias("was_present"),
         )
     )
 

@@ -17,6 +17,7 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+ROWS_PER_TASK = 250_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,6 +65,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Shuffle so many rows into as many tasks as keep each one small, for one block.
+
+    Spark sizes tasks by compressed bytes, which take several times the memory once grouped.
+    """
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(usual, row_count // ROWS_PER_TASK)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 def for_each(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

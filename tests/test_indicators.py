@@ -2,9 +2,11 @@
 
 from collections import Counter
 from datetime import date
+from unittest import mock
 
 import pytest
 
+from finmart import runtime
 from finmart.indicators import budget, costs, insights, profit, receivables, revenue, roll_rates
 from finmart.indicators.books import SheetBooks
 from finmart.indicators.policy import Policy
@@ -81,6 +83,31 @@ def test_insights_name_the_member_that_moved_rather_than_the_largest(spark):
     ]
 
 
+def test_insights_spread_more_members_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10, raising=False)
+    sales = [sale(month, n, f"c{n}") for n in range(100) for month in (JANUARY, MARCH)]
+    sales += [sale(FEBRUARY, 7, "c1")]
+    movements = []
+
+    def keep(rows):
+        movements.append(runtime.checkpoint(rows))
+        return movements[-1]
+
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with runtime.session_settings(spark, unmerged), mock.patch.object(insights, "checkpoint", keep):
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        own = books(spark, faturamento=sales, custos_despesas=[cost(JANUARY, 5)])
+        insights.executive_insights(own)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert movements[0].rdd.getNumPartitions() == 20
+    assert rows_of(movements[0].where("member = 'c9'"), "month", "previous_amount", "change") == [
+        (JANUARY, 0, 9),
+        (FEBRUARY, 9, -9),
+        (MARCH, 0, 9),
+        (date(2024, 4, 1), 9, -9),
+    ]
+
+
 def test_the_outlook_swaps_each_closed_months_budget_for_its_actuals(spark):
     plan = [(str(month), "Receita", "Norte", 100) for month in (JANUARY, FEBRUARY, MARCH)]
     sales = [sale(JANUARY, 130), sale(MARCH, 20)]
