@@ -55,7 +55,7 @@ def new_members(seen: DataFrame, stored: DataFrame) -> DataFrame:
     independently and interleaved. The ids depend on the members alone, so a retried task
     assigns the same ones.
     """
-    absent = seen.join(stored, ["dimension", "member"], "left_anti")
+    absent = seen.join(stored.hint("merge"), ["dimension", "member"], "left_anti")
     last_ids = stored.groupBy("dimension").agg(F.max("member_id").alias("last_id"))
     place = F.row_number().over(Window.partitionBy("dimension", "lane").orderBy("member"))
     offset = (place.cast("long") - 1) * ID_LANES + F.col("lane") + 1

@@ -38,6 +38,7 @@ _LISTED = {"path": TEXT, "modificationTime": T.TimestampType(), "length": LONG}
 _STATED_NAME = r"/(-?\d{1,19})__(\d[\dT_.-]*?|undated)__[^/]*$"
 _NAMES = "_names"
 _ENTRIES_PER_BATCH = 10_000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +74,13 @@ def stream_files(spark: SparkSession, folder: str, files_per_increment: int | No
 
 
 def stream_reader(spark: SparkSession, files_per_increment: int | None) -> DataStreamReader:
-    """A file stream that takes every new file; by default those a week old are skipped."""
+    """A file stream that takes every new file; by default those a week old are skipped.
+
+    Spark would look up each file of an increment in a task of its own, whose report is ten times
+    the size of its answer. From here on the session lists files in two tasks per core instead.
+    """
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set(_LISTING_TASKS, min(tasks, int(spark.conf.get(_LISTING_TASKS))))
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
@@ -90,7 +97,8 @@ def as_deliveries(listed: DataFrame, folder: str) -> DataFrame:
     if storage.Storage().exists(names):
         known = listed.sparkSession.read.schema("file_id long, file_name string")
         originals = known.parquet(f"{names}/*.parquet").dropDuplicates(["file_id"])
-        files, name = files.join(originals, "file_id", "left"), F.coalesce("file_name", name)
+        files = files.join(originals.hint("merge"), "file_id", "left")
+        name = F.coalesce("file_name", name)
     return files.select(
         "file_id",
         name.alias("source_file"),

@@ -115,7 +115,8 @@ def prepare_upsert(
     rows, is_new = arriving, F.lit(True)
     if snapshot.folders(table, periods):
         stored = snapshot.corrected(table, keys, periods)
-        ages = stored.select(*keys, recency(stored).alias("_stored"))
+        # Stored keys compress so well that Spark would take millions of them for a small table.
+        ages = stored.select(*keys, recency(stored).alias("_stored")).hint("merge")
         rows, is_new = join_null_safe(arriving, ages, keys, "left"), F.col("_stored").isNull()
         if precedence == Precedence.NEWEST_ROW:
             rows = rows.where(is_new | (recency(arriving) > F.col("_stored")))
