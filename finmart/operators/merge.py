@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finmart.operators.frames import join_null_safe
 from finmart.operators.grain import first_per_key, newest_first
 
+# The most rows, of 64 bits each, that a screen broadcasts.
+SCREEN_WORDS = 2**18
+
 
 class Precedence(StrEnum):
     """Which row a grain keeps when it is both stored and arriving."""
@@ -47,3 +50,29 @@ def overlay(rows: DataFrame, replacements: DataFrame, keys: Sequence[str]) -> Da
     """The ``replacements``, and those ``rows`` whose keys they don't have."""
     others = join_null_safe(rows, replacements.select(*keys), keys, "left_anti")
     return others.unionByName(replacements)
+
+
+def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` with the keys of a ``wanted`` row, and all rows of a few other keys.
+
+    This spares an exact join the shuffle of wide rows that mostly don't match. Only hashes of
+    the keys are shuffled; those on both sides set bits in a bitmap of fixed size, which filters
+    the rows where they lie. A crowded bitmap lets more rows pass, but never loses one. Keys must
+    have the same types on both sides.
+    """
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 6), F.lit(SCREEN_WORDS))
+
+    def bit(hashed: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+
+    hashed, shared = F.xxhash64(*keys), F.col("_hash")
+    present, sought = (side.select(hashed.alias("_hash")) for side in (rows, wanted))
+    bitmap = (
+        present.join(sought.hint("merge"), "_hash", "left_semi")
+        .groupBy(word(shared).alias("_word"))
+        .agg(F.bit_or(bit(shared)).alias("_bits"))
+    )
+    is_set = (word(hashed) == F.col("_word")) & (bit(hashed).bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.functions.dates import period_of
 from finmart.model import PERIOD, Fact
-from finmart.operators.grain import current_rows, fact_day, fact_rows
+from finmart.operators.grain import complete_rows, current_rows, fact_day, fact_rows, newest_first
 from finmart.operators.lookup import with_id, with_verdict
 from finmart.operators.merge import Precedence
 from finmart.warehouse.keyed import upsert_rows
 from finmart.warehouse.staging import Batch
 from finmart.warehouse.store import Snapshot, Transaction
 
+ROWS_PER_SLICE = 500_000
+# A month's rows are counted in this many buckets of grains, to notice a grain that is hot.
+_CENSUS_BUCKETS = 256
+
 
 @dataclass(frozen=True)
 class FactLoad:
@@ -42,14 +48,24 @@ def upsert_fact(
 ) -> FactLoad:
     """Merge a cleaned sheet into its fact. The dimensions must already hold its members.
 
-    Superseded versions are dropped before any lookup. A row's month is part of its grain, so
-    only the keys of the months that the sheet touches are read. Where the measures are in the
-    grain too, an older listing renews a row's lineage but cannot make the row look older.
+    A row's month is part of its grain, so only the keys of the months that the sheet touches are
+    read. Where the measures are in the grain too, an older listing renews a row's lineage but
+    cannot make the row look older.
+
+    A sheet that revisits stored months, or has a hot grain, loses its superseded versions before
+    any lookup. Any other loses them in the shuffle that also gathers its rows into files.
     """
+    bucket = F.pmod(F.xxhash64(*fact.grain), F.lit(_CENSUS_BUCKETS))
     months = (
         with_verdict(fact_rows(staged, fact), fact, transaction.dimension)
-        .groupBy(period_of(fact_day(fact)).alias(PERIOD))
+        .groupBy(period_of(fact_day(fact)).alias(PERIOD), bucket)
         .agg(F.count("*").alias("staged"), F.count_if("accepted").alias("accepted"))
+        .groupBy(PERIOD)
+        .agg(
+            F.sum("staged").alias("staged"),
+            F.sum("accepted").alias("accepted"),
+            F.max("accepted").alias("fullest"),
+        )
         .collect()
     )
     periods = [month[PERIOD] for month in months if month.accepted]
@@ -57,14 +73,23 @@ def upsert_fact(
     rejected = total - sum(month.accepted for month in months)
     if not periods:
         return FactLoad(fact, periods, total, rejected)
+    hot_rows = max(month.fullest - month.accepted // _CENSUS_BUCKETS for month in months)
+    sliced = hot_rows <= ROWS_PER_SLICE and not transaction.folders(fact.table, periods)
+    if sliced:
+        versions = as_stored(transaction, fact, batch.stamp(complete_rows(staged, fact)))
+        sizes = {month[PERIOD]: month.accepted for month in months}
+        arriving = _newest_in_slices(versions, fact, sizes)
+    else:
+        arriving = as_stored(transaction, fact, batch.stamp(current_rows(staged, fact)))
     change = upsert_rows(
         transaction,
         fact.table,
-        as_stored(transaction, fact, batch.stamp(current_rows(staged, fact))),
+        arriving,
         fact.stored_grain,
         periods,
         precedence,
         keep_recency=fact.measures_in_grain,
+        sliced=sliced,
     )
     return FactLoad(fact, periods, total, rejected, change.inserted, change.updated)
 
@@ -74,3 +99,22 @@ def as_stored(snapshot: Snapshot, fact: Fact, rows: DataFrame) -> DataFrame:
     for link in fact.links:
         rows = with_id(rows, link, snapshot.dimension)
     return rows.withColumn(PERIOD, period_of(fact_day(fact))).select(*fact.schema.names)
+
+
+def _newest_in_slices(versions: DataFrame, fact: Fact, sizes: Mapping[int, int]) -> DataFrame:
+    """The newest row per stored grain, with each month of ``sizes`` cut into even slices."""
+    cuts = {period: ceil(size / ROWS_PER_SLICE) for period, size in sizes.items()}
+    large = [F.lit(value) for entry in cuts.items() if entry[1] > 1 for value in entry]
+    slices = F.coalesce(F.create_map(*large)[F.col(PERIOD)], F.lit(1)) if large else F.lit(1)
+    cores = versions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(sum(sizes.values()) / ROWS_PER_SLICE))
+    hashed = F.hash(*fact.stored_grain)
+    dealt = versions.withColumn("_slice", F.pmod(hashed, slices))
+    # With the period in front, the sort for this window is also the one that the write needs.
+    grains = Window.partitionBy(PERIOD, "_slice", hashed, *fact.stored_grain)
+    return (
+        dealt.repartition(tasks, PERIOD, "_slice")
+        .withColumn("_rank", F.row_number().over(grains.orderBy(*newest_first(versions))))
+        .where(F.col("_rank") == 1)
+        .select(*versions.columns)
+    )

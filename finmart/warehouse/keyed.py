@@ -74,7 +74,9 @@ class Upsert:
         is_deferred = ~F.col("_new") & ~F.col(PERIOD).isin(due)
         rows, deferred = (winners.where(kind).drop("_new") for kind in (~is_deferred, is_deferred))
         if due:
-            rows = overlay(transaction.corrected(table, keys, due), rows, keys)
+            outdated = winners.where(~F.col("_new") & ~is_deferred).select(*keys)
+            stored = transaction.corrected(table, keys, due)
+            rows = join_null_safe(stored, outdated, keys, "left_anti").unionByName(rows)
         replaced = transaction.folders(table, due)
         _drop_corrections(transaction, table, due)
         writes = [partial(transaction.replace_partitions, table, rows, replaced, self.periods)]
@@ -115,8 +117,10 @@ def prepare_upsert(
     rows, is_new = arriving, F.lit(True)
     if snapshot.folders(table, periods):
         stored = snapshot.corrected(table, keys, periods)
+        needs_age = precedence == Precedence.NEWEST_ROW or keep_recency
+        age = recency(stored) if needs_age else F.lit(True)
         # Stored keys compress so well that Spark would take millions of them for a small table.
-        ages = stored.select(*keys, recency(stored).alias("_stored")).hint("merge")
+        ages = stored.select(*keys, age.alias("_stored")).hint("merge")
         rows, is_new = join_null_safe(arriving, ages, keys, "left"), F.col("_stored").isNull()
         if precedence == Precedence.NEWEST_ROW:
             rows = rows.where(is_new | (recency(arriving) > F.col("_stored")))
@@ -136,10 +140,14 @@ def upsert_rows(
     precedence: Precedence,
     *,
     keep_recency: bool = False,
+    sliced: bool = False,
 ) -> Change:
-    """:func:`prepare_upsert` and write it. Months that aren't stored yet are written directly."""
+    """:func:`prepare_upsert` and write it.
+
+    Months that aren't stored yet are written directly, and without a shuffle if ``sliced``.
+    """
     if not transaction.folders(table, periods):
-        transaction.replace_periods(table, arriving, periods)
+        transaction.replace_partitions(table, arriving, [], periods, sliced=sliced)
         return Change(inserted=transaction.table(table, periods).count(), updated=0)
     upsert = prepare_upsert(
         transaction, table, arriving, keys, periods, precedence, keep_recency=keep_recency

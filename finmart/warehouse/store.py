@@ -31,6 +31,8 @@ FOLDER = "_folder"
 TABLE = "_table"
 # Holds the writes that fill several tables at once.
 SHARED_WRITES = "shared-writes"
+# A third smaller than Spark's default, and about as fast at this level.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 class ConcurrentWrite(RuntimeError):
@@ -215,12 +217,22 @@ class Transaction(Snapshot):
         self.replace_partitions(name, rows, self.folders(name, periods), periods)
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, folders: Collection[str], periods: Collection[int]
+        self,
+        name: str,
+        rows: DataFrame,
+        folders: Collection[str],
+        periods: Collection[int],
+        *,
+        sliced: bool = False,
     ) -> None:
-        """Swap ``folders`` of a monthly table for ``rows``, which lie in ``periods``."""
+        """Swap ``folders`` of a monthly table for ``rows``, which lie in ``periods``.
+
+        Rows that are already ``sliced`` into large pieces of a month are written where they lie.
+        """
         columns = self._widened(name, rows)
         # Rebalancing gathers a small month in one file and splits a large one among many tasks.
-        root = self._write(_checked(name), rows.hint("rebalance", PERIOD), PERIOD)
+        rows = rows if sliced else rows.hint("rebalance", PERIOD)
+        root = self._write(_checked(name), rows, PERIOD)
         written = {month.partition("=")[2]: month for month in self._folder.names_in(root)}
         written.pop("", None)
         if strays := written.keys() - set(map(str, periods)):
@@ -240,7 +252,8 @@ class Transaction(Snapshot):
 
     def _write(self, parent: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{parent}/write={self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._folder / folder, partitionBy=list(partition_by) or None)
+        writer = rows.write.options(**_COMPRESSION)
+        writer.parquet(self._folder / folder, partitionBy=list(partition_by) or None)
         return folder
 
     def _widened(self, name: str, rows: DataFrame) -> dict[str, T.DataType]:

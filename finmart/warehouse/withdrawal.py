@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.functions.dates import period_of
 from finmart.model import FACTS, LONG, PERIOD, TEXT, Fact, schema_of
-from finmart.operators.frames import join_null_safe, literal_frame
+from finmart.operators.frames import join_null_safe, literal_frame, stack
 from finmart.operators.grain import fact_day, first_per_key, newest_first
-from finmart.operators.merge import Precedence
-from finmart.runtime import checkpoint, for_each
+from finmart.operators.lookup import with_member
+from finmart.operators.merge import Precedence, overlay, screen
+from finmart.runtime import checkpoint, for_each, written
 from finmart.warehouse.facts import as_stored
-from finmart.warehouse.keyed import rewrite_periods
+from finmart.warehouse.keyed import replace_keys
 from finmart.warehouse.load import finish_open_batch
 from finmart.warehouse.staging import Batch
-from finmart.warehouse.store import Transaction, Warehouse
+from finmart.warehouse.store import FOLDER, Snapshot, Transaction, Warehouse, corrections_of
 from finmart.warehouse.versions import stored_versions, versions_table
 
 WITHDRAWALS = "batch_withdrawals"
@@ -51,21 +55,58 @@ def withdraw_batch(
 def _withdraw_from(
     transaction: Transaction, fact: Fact, batch_id: str, precedence: Precedence
 ) -> tuple[int, int]:
-    """Correct one fact, and count its restored and its removed rows."""
+    """Correct one fact, and count its restored and its removed rows.
+
+    Each row is restored where it lies, in the fact's table or among its corrections, so only
+    the partitions that hold a row of the batch are rewritten.
+    """
     transaction.drop_part(versions_table(fact), batch_id)
-    is_own = F.col("batch_id") == batch_id
-    sizes = dict(transaction.fact(fact).where(is_own).groupBy(PERIOD).count().collect())
-    if not (periods := list(sizes)):
+    keys, is_own = fact.stored_grain, F.col("batch_id") == batch_id
+    tables = (fact.table, corrections_of(fact.table))
+    main, corrections = (
+        transaction.partitions(table, transaction.folders(table), fact.schema) for table in tables
+    )
+    taken = written(overlay(main, corrections, keys).where(is_own).select(*keys, PERIOD, FOLDER))
+    if not (places := taken.groupBy(FOLDER, PERIOD).count().collect()):
         return 0, 0
-    stored = transaction.fact(fact, periods)
-    versions = stored_versions(transaction, fact)
+    periods = sorted({place[PERIOD] for place in places})
+    restored = checkpoint(_replacements(transaction, fact, taken.drop(PERIOD), periods, precedence))
+    counts = Counter(dict(restored.groupBy(FOLDER).count().collect()))
+    thinned = {folder for folder, _, size in places if counts[folder] < size}
+    uncovering = sorted(thinned.intersection(transaction.folders(corrections_of(fact.table))))
+
+    def rewrite(table: str) -> None:
+        folders = sorted({place[FOLDER] for place in places} & set(transaction.folders(table)))
+        if not folders:
+            return
+        stored = transaction.partitions(table, folders)
+        kept = [stored.where(~is_own), restored.where(F.col(FOLDER).isin(folders))]
+        if table == fact.table:
+            # Another batch's correction still needs the row that it hides.
+            kept.append(join_null_safe(stored.where(is_own), corrections, keys, "left_semi"))
+        transaction.replace_partitions(table, stack(kept).drop(FOLDER), folders, periods)
+
+    for_each(transaction.spark, rewrite, tables)
+    if uncovering:
+        # A correction that is removed takes the row that it hid with it.
+        lifted = taken.where(F.col(FOLDER).isin(uncovering)).select(*keys)
+        removed = join_null_safe(lifted, restored, keys, "left_anti")
+        nothing = literal_frame(transaction.spark, fact.schema)
+        replace_keys(transaction, fact.table, removed, nothing, periods)
+    return counts.total(), sum(place["count"] for place in places) - counts.total()
+
+
+def _replacements(
+    snapshot: Snapshot, fact: Fact, taken: DataFrame, periods: list[int], precedence: Precedence
+) -> DataFrame:
+    """The version that now wins for each ``taken`` grain that has one, with its ``FOLDER``."""
+    versions = stored_versions(snapshot, fact).where(period_of(fact_day(fact)).isin(periods))
     order = [F.desc("load_no"), *newest_first(versions)]
     if precedence == Precedence.NEWEST_ROW:
         order = [*newest_first(versions), F.asc("load_no")]
-    nearby = versions.where(period_of(fact_day(fact)).isin(periods))
-    remaining = as_stored(transaction, fact, first_per_key(nearby, fact.grain, order))
-    taken = stored.where(is_own).select(*fact.stored_grain)
-    restored = checkpoint(join_null_safe(remaining, taken, fact.stored_grain, "left_semi"))
-    rewrite_periods(transaction, fact.table, stored.where(~is_own).unionByName(restored), periods)
-    count = restored.count()
-    return count, sum(sizes.values()) - count
+    labelled = taken
+    for link in fact.links:
+        labelled = with_member(labelled, link, snapshot.dimension)
+    winners = first_per_key(screen(versions, labelled, fact.grain), fact.grain, order)
+    remaining = as_stored(snapshot, fact, winners)
+    return join_null_safe(remaining, taken.hint("merge"), fact.stored_grain, "inner")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from finmart.indicators.books import WarehouseBooks
 from finmart.model import RECEIVABLES, REGISTER_SHEET, REVENUE
+from finmart.operators import merge
 from finmart.runtime import checkpoint, for_each
 from finmart.warehouse import keyed, upkeep
 from finmart.warehouse.center_history import CENTER_HISTORY, check_history, extend_history
@@ -98,6 +99,36 @@ def test_a_withdrawal_restores_removes_and_keeps_later_work(warehouse):
     assert ("later", 1, "r1") in stored_sales(warehouse)
 
 
+def test_a_withdrawal_rewrites_only_the_partitions_that_hold_its_rows(warehouse):
+    first = {f"c{n}": n for n in range(200)}
+    load_sales(warehouse, "r1", first, keep_versions=True)
+    untouched = warehouse.snapshot().folders(REVENUE.table)
+    load_sales(warehouse, "r2", {"c1": -1, "c2": -2, "hidden": 5, "removed": 6})
+    load_sales(warehouse, "r3", {"c2": 20, "hidden": 50})
+
+    withdraw_batch(warehouse, "r2")
+    assert {*untouched} <= {*warehouse.snapshot().folders(REVENUE.table)}
+    original = sorted((client, gross, "r1") for client, gross in first.items())
+    later = [("c2", 20, "r3"), ("hidden", 50, "r3")]
+    assert stored_sales(warehouse) == sorted([row for row in original if row[0] != "c2"] + later)
+
+    withdraw_batch(warehouse, "r3")
+    assert warehouse.snapshot().folders(REVENUE.table) == untouched
+    assert stored_sales(warehouse) == original
+    record = warehouse.snapshot().table(WITHDRAWALS).drop("fact", "withdrawn_at")
+    assert rows_of(record) == [(1, 1, "r2"), (1, 1, "r3")]
+
+
+@pytest.mark.parametrize("words, most", [(merge.SCREEN_WORDS, 120), (1, 10_000)])
+def test_a_screen_loses_no_wanted_row_however_crowded(spark, monkeypatch, words, most):
+    monkeypatch.setattr(merge, "SCREEN_WORDS", words)
+    rows = spark.range(10_000).withColumn("label", F.when(F.col("id") % 200 == 0, "a"))
+    wanted = rows.where("id % 100 = 0")
+    passed = rows_of(merge.screen(rows, wanted, ["id", "label"]))
+    assert {*rows_of(wanted)} <= {*passed}
+    assert len(passed) == len({*passed}) <= most
+
+
 def test_a_history_with_a_gap_is_refused(warehouse):
     load_sales(warehouse, "r1", {"acme": 1})
     with pytest.raises(ValueError, match="first load"):
