@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from finmart.model import DATE, REVENUE
 from finmart.operators.frames import join_null_safe
 from finmart.operators.lookup import summary_to_join, with_id
-from finmart.operators.members import distinct_members
+from finmart.operators.members import distinct_members, new_members
 from finmart.plans import reports
 from finmart.runtime import for_each, session_settings, shared_folder
 from tests.helpers import executed_plan, rows_of
@@ -95,6 +95,18 @@ def test_days_are_spelled_out_only_once_they_are_distinct(spark):
     assert "as string" not in executed_plan(members).rpartition("Exchange")[2]
 
 
+def test_only_distinct_members_are_matched_with_the_stored_ones(spark):
+    sales = spark.range(900).selectExpr("make_date(2024, 1, int(id % 2) + 1) AS data_competencia")
+    seen = distinct_members({REVENUE.sheet.name: sales}, [DATE])
+    stored = spark.range(1, 2).selectExpr(
+        "'dim_date' AS dimension", "concat('2024-01-0', id) AS member", "id AS member_id"
+    )
+    added = new_members(seen, stored)
+    assert rows_of(added, "member") == [("2024-01-02",)]
+    below_the_join = executed_plan(added).partition("LeftAnti")[2]
+    assert "Aggregate" in below_the_join.partition("Generate")[0]
+
+
 def test_concurrent_jobs_inherit_but_do_not_share_their_properties(spark):
     context, all_set = spark.sparkContext, Barrier(3, timeout=60)
 
